@@ -15,9 +15,9 @@ def count_where(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
-def guarded_stddev(value: Column) -> Column:
+def guarded_stddev(value: Column, row_count: Column) -> Column:
     """The sample standard deviation, but 0 for a group of one row, even if its value is null."""
-    return F.when(F.count("*") == 1, 0.0).otherwise(nan_to_null(F.stddev_samp(value)))
+    return F.when(row_count == 1, 0.0).otherwise(nan_to_null(F.stddev_samp(value)))
 
 
 def value_range(value: Column) -> Column:

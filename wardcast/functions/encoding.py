@@ -79,3 +79,8 @@ def log_counts(values: Column) -> Column:
 def name_at(names: Sequence[str], position: Column) -> Column:
     """The name at a position that counts from 0, as ``posexplode`` does."""
     return F.lit(list(names))[position]
+
+
+def rounded(value: Column, decimals: int = 6) -> Column:
+    """Round a double. Whole numbers skip ``round``, which works through slow decimal arithmetic."""
+    return F.when(value == F.rint(value), value).otherwise(F.round(value, decimals))

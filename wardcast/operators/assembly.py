@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def all_known(keys: Sequence[str]) -> Column:
+    """True where no key is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return reduce(lambda a, b: a & b, (F.col(key).isNotNull() for key in keys))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -35,7 +40,7 @@ def attach(spine: DataFrame, block: DataFrame, keys: Sequence[str]) -> DataFrame
     an outer one. So the block gets one all-null row for each key that it lacks, and the join is
     inner. As in any left join, a null key matches nothing.
     """
-    block = block.where(_all_known(keys))
+    block = block.where(all_known(keys))
     presence = tagged_union(
         [(spine.select(*keys), {"_in_block": False}), (block.select(*keys), {"_in_block": True})]
     )
@@ -58,5 +63,7 @@ def attach_summaries(
     return spine.join(merged, list(keys), "left")
 
 
-def _all_known(keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, (F.col(key).isNotNull() for key in keys))
+def one_row_each(report: DataFrame, key: str, values: Sequence[object]) -> DataFrame:
+    """A report's rows for a fixed list of keys, with an all-null row for each one that it lacks."""
+    expected = report.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(key))
+    return expected.join(report, key, "left")

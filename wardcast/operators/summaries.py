@@ -8,28 +8,33 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.aggregates import count_where, guarded_stddev, value_range
 from wardcast.functions.encoding import Vocabulary
+from wardcast.operators.assembly import all_known, union_all
+
+# Set in every event row, and null in the rows of counted values that a stream mixes in.
+_EVENT = "_event"
 
 _STATISTICS = {
     "max": F.max,
     "min": F.min,
     "ave": F.avg,
     "range": value_range,
-    "stdev": guarded_stddev,
+    "stdev": lambda value: guarded_stddev(value, F.count(_EVENT)),
 }
 
 
 @dataclass(frozen=True)
 class RowCount:
-    """The number of rows in the group."""
+    """The number of rows in the group, or of those in which ``column`` is not null."""
 
     name: str
+    column: str = _EVENT
 
     @property
     def names(self) -> tuple[str, ...]:
         return (self.name,)
 
     def aggregates(self) -> list[Column]:
-        return [F.count("*").alias(self.name)]
+        return [F.count(self.column).alias(self.name)]
 
 
 @dataclass(frozen=True)
@@ -130,28 +135,28 @@ def summarize(
     Null keys form groups like any other, unless ``keep_null_keys`` is false.
     """
     if not keep_null_keys:
-        events = events.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    vocabularies = {
-        spec.vocabulary.column: spec.vocabulary for spec in specs if isinstance(spec, CategoryCounts)
-    }
-    events = events.withColumns(
-        {_slot_column(v): v.slot_of(F.col(column)) for column, v in vocabularies.items()}
-    )
+        events = events.where(all_known(keys))
+    vocabularies = {s.vocabulary.column: s.vocabulary for s in specs if isinstance(s, CategoryCounts)}
+    slots = {_slot_column(v): v.slot_of(F.col(column)) for column, v in vocabularies.items()}
+    events = events.withColumns({_EVENT: F.lit(1), "_key": F.struct(*keys), **slots})
     distinct_specs = [spec for spec in specs if isinstance(spec, DistinctCount)]
     totals = [total for spec in specs if spec not in distinct_specs for total in spec.aggregates()]
     if not distinct_specs:
         return events.groupBy(*keys).agg(*totals)
 
-    # Struct keys compare null fields as equal, so the join needs no further shuffle, as a
-    # null-safe join on the plain columns would.
+    # Struct keys compare null fields as equal, so the two aggregations can be joined where they
+    # lie. A null-safe join on the plain columns would shuffle both again.
     group = ["_key"] if keep_null_keys else list(keys)
-    events = events.withColumn("_key", F.struct(*keys))
     values = _values_to_count(events, group, distinct_specs, vocabularies).distinct()
-    summary = (
-        events.groupBy(*group)
-        .agg(F.count("*").alias("_rows"), *totals)
-        .join(values.groupBy(*group).agg(*_value_counts(distinct_specs)), group, "left")
-    )
+    value_counts = [count_where(F.col("_spec") == i).alias(s.name) for i, s in enumerate(distinct_specs)]
+    if events.isStreaming:
+        # Two running aggregations cannot be joined, so each value's first sighting enters the
+        # same aggregation as the events.
+        summary = union_all([events, values]).groupBy(*group).agg(*totals, *value_counts)
+    else:
+        counted = values.groupBy(*group).agg(*value_counts)
+        summary = events.groupBy(*group).agg(F.count(_EVENT), *totals)
+        summary = summary.join(counted.hint("merge"), group, "left")
     key_columns = ["_key.*"] if keep_null_keys else [f"`{key}`" for key in keys]
     return summary.selectExpr(*key_columns, *_output_columns(specs, vocabularies))
 
@@ -177,10 +182,6 @@ def _values_to_count(
     return long_form.where(F.col("_value").isNotNull())
 
 
-def _value_counts(specs: Sequence[DistinctCount]) -> list[Column]:
-    return [count_where(F.col("_spec") == i).alias(spec.name) for i, spec in enumerate(specs)]
-
-
 def _output_columns(specs: Sequence[FeatureSpec], vocabularies: dict[str, Vocabulary]) -> list[str]:
     """The features as SQL. A distinct count adds the occupied slots to the counted values."""
     columns = []

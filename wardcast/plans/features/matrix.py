@@ -44,7 +44,7 @@ def training_matrix(tables: Tables) -> DataFrame:
 
 
 def assemble_matrix(
-    spine: DataFrame,
+    label_spine: DataFrame,
     member_features: DataFrame,
     claim_features: DataFrame,
     drug_summary: DataFrame,
@@ -55,7 +55,7 @@ def assemble_matrix(
     Every spine row stays, once per row that the register has for its member. A block without a
     match is null in all its columns: no data is not the same as a count of 0.
     """
-    with_members = attach(spine, member_features, [MEMBER])
+    with_members = attach(label_spine, member_features, [MEMBER])
     joined = attach_summaries(with_members, [claim_features, drug_summary, lab_summary], MEMBER_YEAR)
     named = joined.withColumns(missing_flags()).withColumnsRenamed(MATRIX_KEY_NAMES)
     return named.selectExpr(*MATRIX_COLUMNS)
@@ -67,6 +67,13 @@ def matrix_skeleton(tables: Tables, years: Sequence[str] = codes.YEARS) -> DataF
     return rows.withColumnsRenamed(MATRIX_KEY_NAMES)
 
 
+def count_matrix_rows(tables: Tables) -> DataFrame:
+    """One row with the number of all matrix rows and of the training rows among them."""
+    return matrix_skeleton(tables).agg(
+        F.count("*").alias("matrix_rows"), F.count_if(F.col("trainset") == 1).alias("training_rows")
+    )
+
+
 def with_model_features(matrix: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Add the array ``features``, in which the sentinel stands for missing values."""
     return matrix.withColumn("features", feature_array(names, fill=MISSING_SENTINEL))

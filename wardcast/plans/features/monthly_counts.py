@@ -21,21 +21,30 @@ class MonthlyCounts:
     column: str
     cap: int
 
+    @property
+    def months_column(self) -> str:
+        """The feature that counts a member-year's rows, with or without a readable count."""
+        return f"{self.column}_months"
+
     @property
     def specs(self) -> tuple[FeatureSpec, ...]:
-        """The largest, smallest and mean count, and the number of monthly rows."""
+        """The largest, smallest and mean count of the ``events``, and their number."""
         return (
-            Statistics(self.column, "count_value", ("max", "min", "ave")),
-            RowCount(f"{self.column}_months"),
+            Statistics(self.column, f"{self.source}_value", ("max", "min", "ave")),
+            RowCount(self.months_column, f"{self.source}_row"),
         )
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Add the count as the number ``count_value``, so that it never compares as text."""
-        return rows.withColumn("count_value", parse_top_coded(F.col(self.column), self.cap))
+    def value(self) -> Column:
+        """The count as a number, so that it never compares as text."""
+        return parse_top_coded(F.col(self.column), self.cap)
+
+    def events(self, rows: DataFrame) -> DataFrame:
+        """Add ``SOURCE_value`` and ``SOURCE_row``, which keep the kinds apart when stacked."""
+        return rows.withColumns({f"{self.source}_value": self.value(), f"{self.source}_row": F.lit(1)})
 
     def summarize(self, rows: DataFrame, keep_null_keys: bool = True) -> DataFrame:
         """The four features per member and year."""
-        return summarize(self.decode(rows), MEMBER_YEAR, self.specs, keep_null_keys)
+        return summarize(self.events(rows), MEMBER_YEAR, self.specs, keep_null_keys)
 
 
 DRUGS = MonthlyCounts("drug", "drug_counts", "drugcount", codes.DRUG_COUNT_CAP)

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     BooleanType,
     IntegerType,
     LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -42,6 +43,7 @@ CLAIMS = _member_table(
     "proceduregroup",
     "suplos",
 )
+STAGED_CLAIMS = StructType([*CLAIMS.fields[:-1], StructField("suplos", ShortType())])
 MEMBERS = _member_table("ageatfirstclaim", "sex")
 DRUG_COUNTS = _member_table(YEAR, "dsfs", "drugcount")
 LAB_COUNTS = _member_table(YEAR, "dsfs", "labcount")

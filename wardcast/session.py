@@ -1,13 +1,24 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with the settings that the jobs are designed for, and jobs run side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     # Joins are shaped so that adaptive execution can split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Running summaries keep state for every member-year, far more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -26,3 +37,15 @@ def build_session(
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", shuffle_partitions)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> list[Result]:
+    """Run an independent Spark job per item side by side, so that one fills another's idle cores.
+
+    The jobs inherit the caller's job group and tags, and are cancelled with them.
+    """
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]
