@@ -1,0 +1,42 @@
+"""The two distributed steps of fitting a linear model: sums over rows, and dot products."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def sum_over_rows(
+    rows: DataFrame,
+    values: Column,
+    summand: Callable[[np.ndarray], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """Add up a function of the rows that is itself a sum over rows, such as a Gram matrix.
+
+    ``summand`` gets a batch as a matrix, one line per array in ``values``, and returns an array of
+    the given shape. Tasks' totals are added cell by cell in a shuffle, so that what is collected
+    has that shape however many tasks there are.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            total += summand(batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+
+    parts = rows.select(values.cast("array<double>").alias("values"))
+    parts = parts.mapInArrow(add_up, "cell long, value double")
+    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    result = np.zeros(shape)
+    result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return result
+
+
+def dot(values: Column, weights: Sequence[float]) -> Column:
+    """The dot product of an array column with fixed weights."""
+    terms = F.zip_with(values, F.lit([float(w) for w in weights]), lambda x, w: x * w)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
