@@ -54,40 +54,38 @@ def pairwise_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame
 
 
 def _moments_per_task(arrays: DataFrame, width: int) -> DataFrame:
-    """Per task and pair of positions: count, means, centred sums of products and value ranges."""
+    """Per task and pair of positions: count, means, centred sums of products and value ranges.
+
+    Rows with the same nulls form a dense block. Features go missing together, so blocks are few.
+    Each is centred on its own mean and merged as by Chan, Golub and LeVeque (1979), which keeps
+    full precision however large the values.
+    """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Entry [i, j] describes column i over the rows in which column j has a value too.
-        n, sums, squares, products = np.zeros((4, width, width))
+        n, mean, squares, products = np.zeros((4, width, width))
         low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-        origin = np.zeros(width)
         for batch in batches:
             x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            present = ~np.isnan(x)
-            # Sums are taken around a column's first mean, so that large values keep precision.
-            first_mean = np.nansum(x, axis=0) / np.maximum(present.sum(axis=0), 1)
-            origin = np.where(np.diag(n) == 0, first_mean, origin)
-            centred, mask = np.where(present, x - origin, 0.0), present.astype(float)
-            n += mask.T @ mask
-            sums += centred.T @ mask
-            squares += (centred**2).T @ mask
-            products += centred.T @ centred
-            alike: dict[bytes, list[int]] = {}
-            for column in range(width):
-                alike.setdefault(present[:, column].tobytes(), []).append(column)
-            for columns in alike.values():
-                seen = x[present[:, columns[0]]]
-                lowest = np.fmin.reduce(seen, initial=np.inf)[:, None]
-                highest = np.fmax.reduce(seen, initial=-np.inf)[:, None]
-                low[:, columns] = np.minimum(low[:, columns], lowest)
-                high[:, columns] = np.maximum(high[:, columns], highest)
-
-        means = sums / np.maximum(n, 1)
+            nulls = np.packbits(np.isnan(x), axis=1)
+            patterns, pattern_of = np.unique(nulls.view(f"V{nulls.shape[1]}"), return_inverse=True)
+            for pattern in range(len(patterns)):
+                block = x[pattern_of.ravel() == pattern]
+                both = np.outer(~np.isnan(block[0]), ~np.isnan(block[0]))
+                block = np.nan_to_num(block)
+                centred = block - block.mean(axis=0)
+                gram, gap = centred.T @ centred, block.mean(axis=0)[:, None] - mean
+                share = both * len(block) / (n + len(block))
+                products += both * gram + n * share * gap * gap.T
+                squares += both * np.diag(gram)[:, None] + n * share * gap**2
+                mean += share * gap
+                n += both * len(block)
+                np.minimum(low, block.min(axis=0)[:, None], out=low, where=both)
+                np.maximum(high, block.max(axis=0)[:, None], out=high, where=both)
+
         a, b = np.triu_indices(width, 1)
-        result = {"a": a, "b": b, "n": n[a, b].astype(np.int64)}
-        result["products"] = (products - sums * means.T)[a, b]
-        sided = {"mean": means + origin[:, None], "squares": squares - sums * means}
-        for name, matrix in {**sided, "low": low, "high": high}.items():
+        result = {"a": a, "b": b, "n": n[a, b].astype(np.int64), "products": products[a, b]}
+        for name, matrix in {"mean": mean, "squares": squares, "low": low, "high": high}.items():
             result |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
         yield pa.record_batch(result)
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.sources import filesystem
 from wardcast.sources.parquet import read_parquet, stage
 
 MARKER = "_COMPLETE"
@@ -16,16 +17,13 @@ MARKER = "_COMPLETE"
 def write_complete(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows in place of whatever an earlier attempt left, mark them and read them back."""
     stored = stage(rows, folder)
-    file_system, marker = _locate(rows.sparkSession, f"{folder}/{MARKER}")
-    file_system.create(marker, True).close()
+    filesystem.touch(rows.sparkSession, f"{folder}/{MARKER}")
     return stored
 
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the complete folders directly under ``parent``."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [marker.split("/")[-2] for marker in filesystem.glob(spark, f"{parent}/*/{MARKER}")]
 
 
 def reuse_or_build(
@@ -35,9 +33,3 @@ def reuse_or_build(
     if name in complete_folders(spark, parent):
         return read_parquet(spark, f"{parent}/{name}")
     return write_complete(build(), f"{parent}/{name}")
-
-
-def _locate(spark: SparkSession, uri: str):
-    """A URI as a Hadoop file system and path, which reach every store that Spark itself can."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
