@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wardcast import schemas
+from wardcast.session import report_frame
 
 SOUND_CLAIM = {
     "memberid": 1,
@@ -67,9 +67,7 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping | tuple]) -> Da
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """Tuples as a DataFrame with columns such as ``"id long, name string"``."""
-    schema = StructType.fromDDL(columns)
-    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    return report_frame(spark, rows, columns)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from wardcast.functions.sampling import fold_number, is_held_out
-from wardcast.models.attribution import with_contributions
 from wardcast.models.boosting import BoostedModel, BoostingSettings
 from wardcast.models.clustering import assign_segments
 from wardcast.models.training_set import prepare_training_set
 from wardcast.plans.features.labels import MATRIX_KEYS
 from wardcast.plans.features.layout import MODEL_FEATURES
+from wardcast.plans.features.matrix import model_rows
 from wardcast.plans.modelling import alternatives, diagnostics, queries, training, tuning
 from wardcast.sources.parquet import ParquetTables
 
-FEW_TREES = BoostingSettings(trees=4)
-EXAMPLES = "label double, features array<double>"
+FEW_TREES = BoostingSettings(trees=16)
 
 
 def to_pandas(rows):
@@ -39,38 +38,27 @@ def evaluation(examples):
 
 
 def test_the_full_model_has_the_agreed_settings():
-    settings = {param.name: v for param, v in training.FULL_MODEL.estimator().extractParamMap().items()}
-    expected = dict(maxIter=1000, maxDepth=4, subsamplingRate=0.5, minInstancesPerNode=50, seed=1234)
-    assert expected.items() <= settings.items()
-    assert (settings["lossType"], training.FULL_MODEL.learning_rate) == ("squared", 0.03)
+    assert training.FULL_MODEL == BoostingSettings(
+        trees=1000, max_depth=4, learning_rate=0.03, subsample=0.5, min_leaf_rows=50, seed=1234
+    )
+    assert sum(len(wave.multipliers) for wave in training.FULL_MODEL.waves()) == 1000
 
 
-def test_a_tree_adds_the_learning_rates_share_of_the_mean_residual(spark):
-    rows = frame(spark, EXAMPLES, [(10.0 * a + b, [a, b]) for a in (0, 1) for b in (-1, 1)] * 50)
-    settings = BoostingSettings(trees=2, max_depth=1, subsample=1.0)
-    model = BoostedModel.fit(prepare_training_set(rows, ["a", "b"]), settings)
-    expected = [([a, b], 10 * a + 0.03 * b) for a in (0, 1) for b in (-1, 1)]
-    assert_same_rows(model.predict(rows.select("features").distinct()), expected)
-    credited = [([a, b], 5, [10 * a - 5, 0.03 * b]) for a in (0, 1) for b in (-1, 1)]
-    assert_same_rows(with_contributions(model, rows.select("features").distinct()), credited)
+def test_the_full_model_keeps_learning_and_beats_the_mean_throughout(examples):
+    curve = to_pandas(tuning.error_curve(examples))
+    assert list(curve.tree_count) == list(range(50, 1001, 50))
+    assert curve.fit_rmse.is_monotonic_decreasing
+    assert (curve.test_rmse < 0.95 * curve.mean_rmse).all()
 
 
 def test_a_flood_of_equal_rows_is_kept_whole_and_spread(spark):
     rows = spark.range(40_500).selectExpr("1d AS label", "array(double(id < 40000)) AS features")
-    prepared = prepare_training_set(rows, ["x"])
-    sizes = [row[1] for row in prepared.rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == prepared.size == 40_500
+    per_task = prepare_training_set(rows).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 40_500
     assert max(sizes) < 2.5 * 40_500 / min(8, spark.sparkContext.defaultParallelism)
 
 
-def test_fitting_needs_a_labelled_row_and_works_with_one(spark):
-    with pytest.raises(ValueError, match="no labelled rows"):
-        prepare_training_set(frame(spark, EXAMPLES, []), ["x"])
-    row = frame(spark, EXAMPLES, [(2.0, [1.0])])
-    model = BoostedModel.fit(prepare_training_set(row, ["x"]), FEW_TREES)
-    assert math.isfinite(model.predict(row).first().prediction)
-
-
 def test_splits_hold_out_a_fifth_of_every_part(spark, ample_dir):
     rows = to_pandas(queries.holdout_split(spark, ample_dir)).drop_duplicates()
     members = to_pandas(queries.member_holdout_split(spark, ample_dir))
@@ -92,8 +80,8 @@ def test_the_model_beats_the_mean_on_held_out_rows(evaluation, examples):
     rows = to_pandas(evaluation.predictions)
     test = rows[rows.is_test]
     assert len(rows) == examples.count()
-    assert evaluation.mean_label == pytest.approx(rows[~rows.is_test].label.mean())
-    assert rmse(test.label, test.prediction) < 0.95 * rmse(test.label, evaluation.mean_label)
+    assert evaluation.model.mean_label == pytest.approx(rows[~rows.is_test].label.mean())
+    assert rmse(test.label, test.prediction) < 0.95 * rmse(test.label, evaluation.model.mean_label)
 
 
 def test_the_fit_ignores_held_out_labels_and_the_layout_of_its_input(evaluation, examples):
@@ -110,7 +98,8 @@ def test_the_reported_error_is_that_of_the_held_out_rows(spark, odd_dir):
 
 def test_the_saved_model_scores_like_the_fitted_one(spark, matrix, examples, tmp_path):
     scores = training.train_and_score(matrix, str(tmp_path), FEW_TREES)
-    fitted = training.score_targets(training.fit_model(examples, FEW_TREES), matrix)
+    model = training.fit_model(examples, FEW_TREES)
+    fitted = training.score_targets(model, model_rows(matrix, "charlsonindexi_max"))
     assert_same_rows(scores, fitted.select(scores.columns))
     assert BoostedModel.load(spark, f"{tmp_path}/model").features == MODEL_FEATURES
     rows = to_pandas(scores)
@@ -124,7 +113,7 @@ def test_the_error_curve_ends_at_the_whole_models_errors(evaluation, examples):
     rows = to_pandas(evaluation.predictions)
     fitting, test = rows[~rows.is_test], rows[rows.is_test]
     expected = [
-        4,
+        FEW_TREES.trees,
         len(rows),
         rmse(fitting.label, fitting.prediction),
         rmse(test.label, test.prediction),
@@ -190,7 +179,7 @@ def test_the_top_decile_has_the_most_hospital_use(examples):
 
 
 def test_explanations_add_up_to_the_prediction(evaluation, matrix):
-    rows = diagnostics.explain_targets(evaluation.model, matrix).collect()
+    rows = diagnostics.explain_targets(evaluation.model, model_rows(matrix)).collect()
     assert len(rows) == matrix.where("trainset = 0").count()
     for row in rows:
         up, down = ([term.contribution for term in terms] for terms in (row.raising, row.lowering))

@@ -10,7 +10,7 @@ from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_same_rows, message, run_sql, settings_changed, table
 from wardcast.models.boosting import BoostedModel, BoostingSettings
 from wardcast.plans.features.layout import nest_claim_features
-from wardcast.plans.features.matrix import build_matrix
+from wardcast.plans.features.matrix import build_matrix, model_rows
 from wardcast.plans.maintenance.feed import current_claims, with_late_claims
 from wardcast.plans.modelling.training import score_targets
 from wardcast.plans.sql_definitions import duckdb_sql
@@ -122,16 +122,18 @@ def test_rescoring_equals_scoring_a_rebuilt_matrix_with_the_first_model(spark, f
         scores = folders.run(RiskRescoringStream, tables=tables, settings=settings)
 
     model = BoostedModel.load(spark, str(folders.output / "model"))
-    assert model.ensemble.getNumTrees == 3
+    assert model.trees.splits.tree_count == 3
     late = current_claims(table(spark, "claim_feed", messages))
     all_claims = with_late_claims(tables["claims"], late)
-    for column, claims in (("first_prediction", tables["claims"]), ("final_prediction", all_claims)):
-        expected = score_targets(model, build_matrix({**tables, "claims": claims}, ["Y3"]))
+    seen = {"first_prediction": tables["claims"], "final_prediction": all_claims}
+    for column, claims in seen.items():
+        rebuilt = model_rows(build_matrix({**tables, "claims": claims}, ["Y3"]))
         assert_same_rows(
             scores.select("memberid_mm", column),
-            expected.selectExpr("memberid_mm", f"log_prediction AS {column}"),
+            score_targets(model, rebuilt).selectExpr("memberid_mm", f"log_prediction AS {column}"),
         )
-    added = dict(late.where("claim_year = 'Y3'").dropna(subset="memberid").groupBy("memberid").count().collect())
+    counted = late.where("claim_year = 'Y3' AND memberid IS NOT NULL")
+    added = dict(counted.groupBy("memberid").count().collect())
     rows = scores.collect()
     assert all(row.added_claims == added.get(row.memberid_mm, 0) for row in rows)
     assert any(row.first_prediction != row.final_prediction for row in rows)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardcast.functions.literals import literal_array, sql_literal
+
 # Far below every real feature value, so that one tree split can set missing values apart.
 MISSING_SENTINEL = -9999.0
 
@@ -40,13 +42,16 @@ class Vocabulary:
     def slot_of(self, value: Column) -> Column:
         """The slot number of a value, from 1; 0 if it is not listed."""
         null_slot = self.slots.index(None) + 1 if None in self.slots else 0
-        position = F.array_position(F.lit(list(self.slots)), value).cast("int")
+        position = F.array_position(literal_array(self.slots), value).cast("int")
         return F.coalesce(position, F.lit(null_slot))
 
 
-def one_hot(value: Column, levels: Mapping[str, str | None]) -> list[Column]:
+def one_hot(column: str, levels: Mapping[str, str | None]) -> list[Column]:
     """One named 0/1 indicator per level. ``None`` matches null; an unlisted value sets none."""
-    return [value.eqNullSafe(level).cast("int").alias(name) for name, level in levels.items()]
+    return [
+        F.expr(f"int(`{column}` <=> {sql_literal(level)}) AS `{name}`")
+        for name, level in levels.items()
+    ]
 
 
 def missing_flag(value: Column) -> Column:
@@ -78,9 +83,19 @@ def log_counts(values: Column) -> Column:
 
 def name_at(names: Sequence[str], position: Column) -> Column:
     """The name at a position that counts from 0, as ``posexplode`` does."""
-    return F.lit(list(names))[position]
+    return literal_array(names)[position]
 
 
 def rounded(value: Column, decimals: int = 6) -> Column:
     """Round a double. Whole numbers skip ``round``, which works through slow decimal arithmetic."""
     return F.when(value == F.rint(value), value).otherwise(F.round(value, decimals))
+
+
+def dot(values: Column, weights: Sequence[float]) -> Column:
+    """The dot product of an array column with fixed weights."""
+    return array_sum(F.zip_with(values, literal_array(map(float, weights)), lambda x, w: x * w))
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardcast.functions.literals import literal_array
+
 _INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
 # Possessive quantifiers keep the match linear, and off the stack, for fields of any length.
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -29,7 +31,7 @@ def parse_top_coded(text: Column, cap: int) -> Column:
 
 def decode_buckets(label: Column, values: Mapping[str, int]) -> Column:
     """Look up the number that a bucket label stands for; null for any other label."""
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    table = F.map_from_arrays(literal_array(values), literal_array(values.values()))
     return F.try_element_at(table, label)
 
 

@@ -2,3 +2,10 @@
 
 Unless stated otherwise, a model reads a double ``label`` and an array of doubles ``features``.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the helpers that they use, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

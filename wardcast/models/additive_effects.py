@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.models.linear_algebra import dot, sum_over_rows
+from wardcast.functions.encoding import dot
+from wardcast.functions.literals import literal_array
+from wardcast.models.sums import sum_over_rows
 from wardcast.sources.workspace import materialize
 
 # Up to this many control levels, their equations form one matrix of at most 8 MB.
@@ -57,7 +59,7 @@ def adjusted_means(
 def _solve_directly(cells: DataFrame, control_levels: list[str], penalty: float) -> DataFrame:
     """Eliminate the factor, whose equations are independent of each other, and solve the rest."""
     width = len(control_levels)
-    known = F.lit(control_levels)
+    known = literal_array(control_levels)
     cells = cells.withColumn("at", F.transform("controls", lambda c: F.array_position(known, c) - 1))
 
     first = F.col("pos") == 0

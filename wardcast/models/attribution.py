@@ -5,60 +5,32 @@ the node to that of its child. The move is credited to the split's feature. The
 baseline add up exactly to the prediction.
 """
 
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.models.boosting import BoostedModel
-from wardcast.sources.parquet import read_parquet
-from wardcast.sources.workspace import scratch_path
+from wardcast.models.sums import as_matrix
+from wardcast.models.training_set import single_precision
 
 
 def with_contributions(model: BoostedModel, rows: DataFrame) -> DataFrame:
     """Add the constant ``baseline`` and an array ``contributions`` that parallels ``features``."""
-    nodes = _tree_nodes(model, rows.sparkSession)
-    index = np.arange(len(nodes))
-    root_of = index - nodes["id"].to_numpy()
-    is_leaf = nodes["leftChild"].to_numpy() < 0
-    # A leaf is its own child, so that rows which arrive early simply stay.
-    left = np.where(is_leaf, index, root_of + nodes["leftChild"])
-    right = np.where(is_leaf, index, root_of + nodes["rightChild"])
-    feature, threshold = nodes["feature"].to_numpy(), nodes["threshold"].to_numpy()
-    output = nodes["prediction"].to_numpy() * np.array(model.ensemble.treeWeights)[nodes["treeID"]]
-    roots, depth = np.unique(root_of), model.ensemble.getMaxDepth()
-
-    @F.pandas_udf("array<double>")
-    def contributions(features: pd.Series) -> pd.Series:
-        x = np.stack(features.to_numpy())
-        credits, row = np.zeros(x.shape), np.arange(len(x))
-        for root in roots:
-            node = np.full(len(x), root)
-            for _ in range(depth):
-                child = np.where(x[row, feature[node]] <= threshold[node], left[node], right[node])
-                credits[row, feature[node]] += output[child] - output[node]
-                node = child
-        return pd.Series(list(credits))
-
+    splits, (_, means) = model.trees.splits, model.trees.node_statistics()
+
+    @F.arrow_udf("array<double>")
+    def contributions(features: pa.Array) -> pa.Array:
+        x = as_matrix(features)
+        credits, line = np.zeros(x.shape), np.arange(len(x))
+        for tree, mean in enumerate(means):
+            for node, child in pairwise(splits.path(x, tree)):
+                credits[line, splits.feature[tree][node]] += mean[child] - mean[node]
+        return pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1]), credits.ravel())
+
+    baseline = F.lit(model.mean_label + float(means[:, 0].sum()))
     return rows.withColumns(
-        {
-            "baseline": F.lit(float(output[roots].sum())),
-            "contributions": contributions(F.col("features").cast("array<float>")),
-        }
-    )
-
-
-def _tree_nodes(model: BoostedModel, spark: SparkSession) -> pd.DataFrame:
-    """All nodes, ordered by tree and id. PySpark shows them only in a model's saved form."""
-    path = scratch_path(spark, "trees")
-    model.ensemble.save(path)
-    nodes = read_parquet(spark, f"{path}/data").selectExpr(
-        "treeID",
-        "nodeData.id",
-        "nodeData.prediction",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "greatest(nodeData.split.featureIndex, 0) AS feature",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0d) AS threshold",
+        {"baseline": baseline, "contributions": contributions(single_precision())}
     )
-    return nodes.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.models.linear_algebra import dot, sum_over_rows
+from wardcast.functions.encoding import dot
+from wardcast.models.sums import sum_over_rows
 
 _MAX_PASSES = 200
 _STEP_TOLERANCE = 1e-8

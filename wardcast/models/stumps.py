@@ -1,19 +1,20 @@
 """Boosted one-split rules, with every value of every feature tried as the threshold.
 
-MLlib's trees try only a sample's quantiles. Here nothing is sampled or binned, so the same rows
-always give the same rules.
+Nothing is sampled or binned, so the same rows always give the same rules, without any seed.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardcast.functions.encoding import rounded
+from wardcast.functions.literals import literal_array
+from wardcast.models.training_set import task_count
 from wardcast.operators.ordering import running_totals
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import checkpoint, materialize
 
 # Error reductions this close to the best one, relatively, count as equal.
 TIE_TOLERANCE = 1e-9
@@ -43,24 +44,45 @@ def boost_stumps(
     Features are rounded to six decimals. Each rule costs one pass, and carries the error that is
     left after it. There are no rules if no split leaves ``min_side_rows`` on both sides.
     """
-    rows = examples.select("label", F.transform("features", lambda x: rounded(x)).alias("features"))
-    rows = materialize(rows, "stumps")
+    rows = materialize(examples.select("label", "features"), "examples")
     size, mean, squared_error = rows.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    residual = F.col("label") - (mean or 0.0)
+    rows = rows.repartition(task_count(rows, size)).select(
+        (F.col("label") - (mean or 0.0)).alias("residual"),
+        F.transform("features", lambda value: rounded(value)).alias("features"),
+    )
+    rows = checkpoint(rows)
     stumps: list[Stump] = []
     while len(stumps) < count:
+        residual = F.col("residual") - _score(stumps, features)
         split = _best_split(rows.withColumn("residual", residual), size, min_side_rows)
         if split is None:
             break
         left = learning_rate * split.left_sum / split.left_rows
         right = learning_rate * -split.left_sum / (size - split.left_rows)
         squared_error -= learning_rate * (2 - learning_rate) * split.gain
-        error = math.sqrt(max(squared_error, 0.0))
-        stumps.append(Stump(features[split.position], split.value, split.left_rows, left, right, error))
-        residual -= F.when(F.col("features")[split.position] <= split.value, left).otherwise(right)
+        feature, error = features[split.position], math.sqrt(max(squared_error, 0.0))
+        stumps.append(Stump(feature, split.value, split.left_rows, left, right, error))
     return stumps
 
 
+def _score(stumps: Sequence[Stump], features: Sequence[str]) -> Column:
+    """The sum of the rules. As data rather than code, they let every pass reuse compiled code."""
+    if not stumps:
+        return F.lit(0.0)
+    rules = F.array(
+        [
+            literal_array([features.index(s.feature), s.threshold, s.left_value, s.right_value])
+            for s in stumps
+        ]
+    )
+
+    def add(total: Column, rule: Column) -> Column:
+        goes_left = F.get("features", rule[0].cast("int")) <= rule[1]
+        return total + F.when(goes_left, rule[2]).otherwise(rule[3])
+
+    return F.aggregate(rules, F.lit(0.0), add)
+
+
 def _best_split(rows: DataFrame, size: int, min_side_rows: int) -> Row | None:
     """The split that lowers the mean squared error most; ties go to the first feature and value.
 
@@ -71,7 +93,8 @@ def _best_split(rows: DataFrame, size: int, min_side_rows: int) -> Row | None:
         .groupBy("position", "value")
         .agg(F.count("*").alias("rows"), F.sum("residual").alias("residual"))
     )
-    splits = running_totals(histogram, "position", "value", ["rows", "residual"]).selectExpr(
+    totals = running_totals(histogram, "position", "value", ["rows", "residual"], size)
+    splits = totals.selectExpr(
         "position", "value", "rows_to_here AS left_rows", "residual_to_here AS left_sum"
     )
     left_rows, left_sum = F.col("left_rows"), F.col("left_sum")

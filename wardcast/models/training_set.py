@@ -1,68 +1,64 @@
-"""Rows laid out for MLlib, so that a fit is quick, repeatable and survives lost executors."""
+"""Lay training rows out so that a fit is quick, repeatable and survives lost executors."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.sources.workspace import checkpoint, materialize
+from wardcast.sources.workspace import checkpoint
 
 VECTOR = "_vector"
 
-# Below the first figure a task's overhead outweighs its work; above the second, its memory grows.
+# Below the first figure a task's overhead outweighs its work; above the second, the blocks that
+# MLlib caches grow too large.
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
 _COPIES_PER_CHUNK = 1_000
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Checkpointed ``label`` and vector columns, with the names of the vector's elements."""
-
-    rows: DataFrame
-    features: tuple[str, ...]
-    size: int
-    mean_label: float
-
-
-def to_vector(features: Column | str = "features") -> Column:
-    """An array as an MLlib vector, at single precision.
+def single_precision(features: Column | str = "features") -> Column:
+    """An array of doubles as floats.
 
     Deviations differ in their last bits from one run to the next, with the order of summation.
     Dropping those bits keeps a tree from splitting between two copies of the same value.
     """
-    features = F.col(features) if isinstance(features, str) else features
-    return array_to_vector(features.cast("array<float>")).alias(VECTOR)
+    return (F.col(features) if isinstance(features, str) else features).cast("array<float>")
+
 
+def to_vector(features: Column | str = "features") -> Column:
+    """An array as an MLlib vector, at single precision."""
+    return array_to_vector(single_precision(features)).alias(VECTOR)
 
-def prepare_training_set(examples: DataFrame, features: Sequence[str]) -> TrainingSet:
-    """Arrange labelled rows by their content alone, and cut their lineage.
 
-    MLlib draws its subsamples by position, so a seed repeats a fit only if the same rows lie in
-    the same places, whatever the layout of the input. Copies of one row travel in chunks, which
-    spreads a flood of them over all tasks.
-    """
-    content = examples.select("label", F.col("features").cast("array<float>"))
-    distinct = materialize(content.groupBy(content.columns).agg(F.count("*").alias("copies")), "fit")
-    size, label_sum = distinct.agg(F.sum("copies"), F.sum(F.col("copies") * F.col("label"))).first()
+def prepare_training_set(examples: DataFrame) -> DataFrame:
+    """Stored examples as checkpointed ``label`` and vector columns, for an MLlib estimator."""
+    size = examples.count()
     if not size:
         raise ValueError("there are no labelled rows to fit a model on")
+    content = examples.select("label", single_precision())
+    arranged = arrange_by_content(content, task_count(examples, size))
+    return checkpoint(arranged.select("label", to_vector()))
+
 
-    chunks = distinct.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK})) AS skip")
-    rows = (
-        chunks.withColumn("place", F.xxhash64("label", "features", "skip"))
-        .repartition(task_count(examples, size), "place")
+def arrange_by_content(rows: DataFrame, tasks: int) -> DataFrame:
+    """Place rows, and give each a random 64-bit ``draw``, by nothing but their values.
+
+    A seed then repeats a fit whatever the layout of the input. Copies of one row get draws of
+    their own, and travel in chunks, which spreads a flood of them over all tasks.
+    """
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return (
+        distinct.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK})) AS skip")
+        .withColumn("place", F.xxhash64(*rows.columns, "skip"))
+        .repartition(tasks, "place")
         .sortWithinPartitions("place")
-        .selectExpr("*", f"explode(sequence(1, least(copies - skip, {_COPIES_PER_CHUNK})))")
-        .select("label", to_vector())
+        .selectExpr("*", f"explode(sequence(1, least(copies - skip, {_COPIES_PER_CHUNK}))) AS copy")
+        .select(*rows.columns, F.xxhash64("place", "copy").alias("draw"))
     )
-    return TrainingSet(checkpoint(rows), tuple(features), size, label_sum / size)
 
 
-def task_count(rows: DataFrame, size: int) -> int:
+def task_count(rows: DataFrame, size: int, max_rows_per_task: int = _MAX_ROWS_PER_TASK) -> int:
     """How many partitions suit ``size`` rows that are passed over again and again."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(size / _MIN_ROWS_PER_TASK)), size // _MAX_ROWS_PER_TASK)
+    return max(1, min(cores, math.ceil(size / _MIN_ROWS_PER_TASK)), size // max_rows_per_task)

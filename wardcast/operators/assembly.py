@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.literals import literal_array
+
 
 def all_known(keys: Sequence[str]) -> Column:
     """True where no key is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
@@ -63,7 +65,7 @@ def attach_summaries(
     return spine.join(merged, list(keys), "left")
 
 
-def one_row_each(report: DataFrame, key: str, values: Sequence[object]) -> DataFrame:
+def one_row_each(report: DataFrame, key: str, values: Iterable[str]) -> DataFrame:
     """A report's rows for a fixed list of keys, with an all-null row for each one that it lacks."""
-    expected = report.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(key))
-    return expected.join(report, key, "left")
+    one_row = report.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.explode(literal_array(values)).alias(key)).join(report, key, "left")

@@ -67,10 +67,23 @@ def matrix_skeleton(tables: Tables, years: Sequence[str] = codes.YEARS) -> DataF
     return rows.withColumnsRenamed(MATRIX_KEY_NAMES)
 
 
+def matrix_rows_by(tables: Tables, column: str, years: Sequence[str] = codes.YEARS) -> DataFrame:
+    """The number of matrix ``rows`` per value of a spine column, without producing those rows.
+
+    Both sides are counted per member first, so one who is listed very often costs no more than
+    any other.
+    """
+    listed = build_spine(tables, years).groupBy(MEMBER, column).agg(F.count("*").alias("listed"))
+    registered = tables["members"].groupBy(MEMBER).agg(F.count("*").alias("registered"))
+    rows = F.col("listed") * F.coalesce("registered", F.lit(1))
+    return listed.join(registered, MEMBER, "left").groupBy(column).agg(F.sum(rows).alias("rows"))
+
+
 def count_matrix_rows(tables: Tables) -> DataFrame:
     """One row with the number of all matrix rows and of the training rows among them."""
-    return matrix_skeleton(tables).agg(
-        F.count("*").alias("matrix_rows"), F.count_if(F.col("trainset") == 1).alias("training_rows")
+    return matrix_rows_by(tables, "trainset").agg(
+        F.zeroifnull(F.sum("rows")).alias("matrix_rows"),
+        F.zeroifnull(F.sum(F.col("rows") * F.col("trainset"))).alias("training_rows"),
     )
 
 
@@ -83,3 +96,9 @@ def labelled_examples(matrix: DataFrame) -> DataFrame:
     """Keys, log label and feature array of the matrix rows that a model can learn from."""
     labelled = with_model_features(matrix.where(is_labelled()))
     return labelled.select(*MATRIX_KEYS, log_days().alias("label"), "features")
+
+
+def model_rows(matrix: DataFrame, *kept: str) -> DataFrame:
+    """All matrix rows in the same form, with ``trainset``; the label is null where unknown."""
+    label = F.when(is_labelled(), log_days()).alias("label")
+    return with_model_features(matrix).select(*MATRIX_KEYS, "trainset", label, "features", *kept)

@@ -1,7 +1,6 @@
 """Demographic indicators."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.codes import AGE_INDICATORS, SEX_INDICATORS
 from wardcast.functions.encoding import one_hot
@@ -13,7 +12,5 @@ MEMBER_FEATURES = (*AGE_INDICATORS, *SEX_INDICATORS)
 def encode_members(members: DataFrame) -> DataFrame:
     """Thirteen age and sex indicators per row of the member register; repeats stay."""
     return members.select(
-        MEMBER,
-        *one_hot(F.col("ageatfirstclaim"), AGE_INDICATORS),
-        *one_hot(F.col("sex"), SEX_INDICATORS),
+        MEMBER, *one_hot("ageatfirstclaim", AGE_INDICATORS), *one_hot("sex", SEX_INDICATORS)
     )

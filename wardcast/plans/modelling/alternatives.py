@@ -1,12 +1,13 @@
 """Other models of the same features: admission risk, a blend, expected days and segments."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor, Regressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.codes import MAX_HOSPITAL_DAYS
@@ -19,10 +20,13 @@ from wardcast.models.poisson import fit_poisson
 from wardcast.models.training_set import VECTOR, prepare_training_set, to_vector
 from wardcast.plans.features.labels import DAYS, MATRIX_KEYS, is_labelled
 from wardcast.plans.features.layout import MODEL_FEATURES
-from wardcast.plans.modelling.training import SHORT_MODEL, with_holdout
+from wardcast.plans.modelling.training import SHORT_MODEL, fit_model, with_holdout
 from wardcast.session import map_concurrently
 from wardcast.sources.workspace import materialize
 
+# Adds a fitted model's output to rows, under the given name.
+Predictor = Callable[[DataFrame, str], DataFrame]
+
 POISSON_PENALTY = 0.005
 
 # Coordinate of a member-year -> the feature whose logarithm it is.
@@ -44,10 +48,9 @@ def classify_admissions(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
     rows = with_holdout(examples, seed).withColumns(
         {"label": (F.col("label") > 0).cast("double"), "features": log_counts(F.col("features"))}
     )
-    training = prepare_training_set(rows.where("NOT is_test"), MODEL_FEATURES)
     model = LogisticRegression(
         featuresCol=VECTOR, family="binomial", regParam=0.02, elasticNetParam=0.25, tol=1e-4
-    ).fit(training.rows)
+    ).fit(prepare_training_set(rows.where("NOT is_test")))
     scored = model.transform(rows.select("*", to_vector())).select(
         *MATRIX_KEYS,
         F.col("label").cast("boolean").alias("admitted"),
@@ -56,7 +59,7 @@ def classify_admissions(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
     )
     scored = materialize(scored, "predictions")
 
-    test = scored.where("is_test").select("probability", F.col("admitted").cast("double").alias("label"))
+    test = scored.where("is_test").selectExpr("probability", "double(admitted) AS label")
     auc = None
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(test)
@@ -70,28 +73,22 @@ def blend_models(examples: DataFrame, settings: BoostingSettings = SHORT_MODEL)
     sentinel or of a catch-all account's counts. Predictions are limited to the label's range.
     """
     rows = with_holdout(examples, settings.seed)
-    raw, scaled = F.col("features"), log_counts(F.col("features"))
+    fitting = rows.where("NOT is_test")
+    linear = LinearRegression(regParam=0.02, elasticNetParam=0.25)
     forest = RandomForestRegressor(
-        featuresCol=VECTOR, numTrees=50, maxDepth=6, minInstancesPerNode=20, seed=settings.seed
+        numTrees=50, maxDepth=6, minInstancesPerNode=20, seed=settings.seed
     )
-    linear = LinearRegression(featuresCol=VECTOR, regParam=0.02, elasticNetParam=0.25)
-    members = {
-        "linear_prediction": (linear, scaled),
-        "forest_prediction": (forest, raw),
-        "boosted_prediction": (settings.estimator(), raw),
+    fits: dict[str, Callable[[], Predictor]] = {
+        "linear_prediction": lambda: _fit_mllib(linear, fitting, log_counts(F.col("features"))),
+        "forest_prediction": lambda: _fit_mllib(forest, fitting, F.col("features")),
+        "boosted_prediction": lambda: fit_model(fitting, settings).predict,
     }
-
-    def fit(name: str):
-        estimator, features = members[name]
-        fitting = rows.where("NOT is_test").withColumn("features", features)
-        return estimator.setPredictionCol(name).fit(prepare_training_set(fitting, MODEL_FEATURES).rows)
-
-    scored = rows
-    for name, model in zip(members, map_concurrently(rows.sparkSession, fit, members)):
-        scored = model.transform(scored.withColumn(VECTOR, to_vector(members[name][1])))
-        scored = scored.withColumn(name, clamp(F.col(name), 0.0, math.log1p(MAX_HOSPITAL_DAYS)))
-    blend = sum(F.col(name) for name in members) / len(members)
-    return scored.select(*MATRIX_KEYS, "label", "is_test", *members, blend.alias("blend_prediction"))
+    predictors = map_concurrently(rows.sparkSession, lambda fit: fit(), fits.values())
+    for name, predict in zip(fits, predictors):
+        in_range = clamp(F.col(name), 0.0, math.log1p(MAX_HOSPITAL_DAYS))
+        rows = predict(rows, name).withColumn(name, in_range)
+    blend = sum(F.col(name) for name in fits) / len(fits)
+    return rows.select(*MATRIX_KEYS, "label", "is_test", *fits, blend.alias("blend_prediction"))
 
 
 def expected_days(matrix: DataFrame, penalty: float = POISSON_PENALTY) -> DataFrame:
@@ -119,3 +116,14 @@ def care_segments(matrix: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED
         *[F.log1p(F.zeroifnull(feature)).alias(x) for x, feature in SEGMENT_COORDINATES.items()],
     )
     return assign_segments(points, list(SEGMENT_COORDINATES), segments, seed)
+
+
+def _fit_mllib(regressor: Regressor, examples: DataFrame, features: Column) -> Predictor:
+    training = prepare_training_set(examples.withColumn("features", features))
+    model = regressor.setFeaturesCol(VECTOR).fit(training)
+
+    def predict(rows: DataFrame, output: str) -> DataFrame:
+        vectors = rows.select("*", to_vector(features))
+        return model.transform(vectors, {model.predictionCol: output}).drop(VECTOR)
+
+    return predict

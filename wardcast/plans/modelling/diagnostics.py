@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wardcast.codes import TRAINING_YEARS
 from wardcast.functions.aggregates import count_where, rmse
-from wardcast.functions.encoding import name_at
+from wardcast.functions.encoding import array_sum, name_at
 from wardcast.models.attribution import with_contributions
 from wardcast.models.boosting import BoostedModel, BoostingSettings
 from wardcast.operators.assembly import union_all
 from wardcast.operators.ordering import number_rows
 from wardcast.plans.ingest.lookups import CODE_LISTS
 from wardcast.plans.modelling.training import SHORT_MODEL, fit_model, score_targets
+from wardcast.session import report_frame
 from wardcast.sources.parquet import Tables
 from wardcast.sources.workspace import materialize
 
@@ -23,7 +24,8 @@ def ranked_importances(model: BoostedModel, code_lists: Tables) -> DataFrame:
         feature = F.concat(F.lit(vocabulary.prefix), vocabulary.slot_of(F.col(vocabulary.column)))
         described.append(code_lists[table].select(feature.alias("feature"), "description"))
     descriptions = union_all(described)
-    ranking = descriptions.sparkSession.createDataFrame(
+    ranking = report_frame(
+        descriptions.sparkSession,
         [(*share, rank) for rank, share in enumerate(model.importances().items(), start=1)],
         "feature string, importance double, importance_rank int",
     )
@@ -51,7 +53,7 @@ def backtest_deciles(examples: DataFrame, settings: BoostingSettings = SHORT_MOD
     )
 
 
-def explain_targets(model: BoostedModel, matrix: DataFrame, count: int = 3) -> DataFrame:
+def explain_targets(model: BoostedModel, rows: DataFrame, count: int = 3) -> DataFrame:
     """For each target row, the ``count`` features that raise and that lower its prediction most.
 
     On the log scale, ``baseline``, the listed contributions and ``other_contribution`` add up to
@@ -71,7 +73,7 @@ def explain_targets(model: BoostedModel, matrix: DataFrame, count: int = 3) -> D
         return F.slice(F.sort_array(with_sign, asc=sign < 0), 1, count)
 
     explained = (
-        with_contributions(model, score_targets(model, matrix))
+        with_contributions(model, score_targets(model, rows))
         .withColumn("terms", terms)
         .withColumns({"raising": strongest(1), "lowering": strongest(-1)})
     )
@@ -83,9 +85,5 @@ def explain_targets(model: BoostedModel, matrix: DataFrame, count: int = 3) -> D
         "baseline",
         "raising",
         "lowering",
-        (_total(F.col("contributions")) - _total(listed)).alias("other_contribution"),
+        (array_sum(F.col("contributions")) - array_sum(listed)).alias("other_contribution"),
     )
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -10,11 +10,12 @@ from wardcast.models.stumps import boost_stumps
 from wardcast.operators.ordering import number_rows
 from wardcast.plans.features.labels import DAYS, MATRIX_KEY_NAMES, MATRIX_KEYS, build_spine
 from wardcast.plans.features.layout import MODEL_FEATURES
-from wardcast.plans.features.matrix import build_matrix, labelled_examples, matrix_skeleton
+from wardcast.plans.features.matrix import build_matrix, matrix_skeleton, model_rows
 from wardcast.plans.features.queries import model_inputs
 from wardcast.plans.modelling import alternatives, baselines, diagnostics, training, tuning
 from wardcast.plans.modelling.training import FULL_MODEL, SHORT_MODEL
 from wardcast.schemas import MEMBER
+from wardcast.session import report_frame
 from wardcast.sources.parquet import ParquetTables
 from wardcast.sources.workspace import materialize, scratch_path
 
@@ -97,7 +98,7 @@ def feature_importances(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
 ) -> DataFrame:
     """The features ranked by their weight in the boosted model, coded ones with a description."""
-    model = training.fit_model(model_inputs(spark, data_dir), settings)
+    model = training.fit_model(materialize(model_inputs(spark, data_dir), "examples"), settings)
     return diagnostics.ranked_importances(model, ParquetTables(spark, data_dir))
 
 
@@ -112,14 +113,16 @@ def prediction_explanations(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
 ) -> DataFrame:
     """The features that raise and lower each target member's predicted hospital days most."""
-    matrix = materialize(build_matrix(ParquetTables(spark, data_dir)), "matrix")
-    return diagnostics.explain_targets(training.fit_model(labelled_examples(matrix), settings), matrix)
+    rows = materialize(model_rows(build_matrix(ParquetTables(spark, data_dir))), "examples")
+    model = training.fit_model(rows.where("label IS NOT NULL"), settings)
+    return diagnostics.explain_targets(model, rows)
 
 
 def boosted_stump_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty one-split rules that form a readable, exactly reproducible score of log days."""
     stumps = boost_stumps(model_inputs(spark, data_dir), MODEL_FEATURES)
-    return spark.createDataFrame(
+    return report_frame(
+        spark,
         [(number, *stump) for number, stump in enumerate(stumps, start=1)],
         "round_no int, feature string, threshold double, left_rows bigint, left_value double, "
         "right_value double, rmse double",

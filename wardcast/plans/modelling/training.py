@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.aggregates import rmse
 from wardcast.functions.sampling import DEFAULT_SEED, is_held_out
+from wardcast.models.binning import bin_examples
 from wardcast.models.boosting import BoostedModel, BoostingSettings
-from wardcast.models.training_set import prepare_training_set
 from wardcast.plans.features.labels import MATRIX_KEYS, days_from_log
 from wardcast.plans.features.layout import MODEL_FEATURES
-from wardcast.plans.features.matrix import labelled_examples, with_model_features
+from wardcast.plans.features.matrix import labelled_examples, model_rows
 from wardcast.plans.ingest.export import run_feature_job
 from wardcast.plans.ingest.extracts import FILE_NAMES
 from wardcast.sources.parquet import stage
@@ -29,7 +29,6 @@ class Evaluation:
 
     model: BoostedModel
     predictions: DataFrame
-    mean_label: float
 
 
 def with_holdout(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -44,17 +43,15 @@ def holdout_rmse(prediction: Column) -> Column:
 
 
 def fit_model(examples: DataFrame, settings: BoostingSettings = FULL_MODEL) -> BoostedModel:
-    """Fit on all the given examples. Only their labels and features enter the fit."""
-    return BoostedModel.fit(prepare_training_set(examples, MODEL_FEATURES), settings)
+    """Fit on all the given examples, which should be stored. Ids and years play no part."""
+    return BoostedModel.fit(bin_examples(examples, MODEL_FEATURES), settings)
 
 
 def fit_and_predict(examples: DataFrame, settings: BoostingSettings = FULL_MODEL) -> Evaluation:
     """Hold out a fifth of the examples, fit on the rest and predict them all."""
     rows = with_holdout(examples, settings.seed)
-    training = prepare_training_set(rows.where("NOT is_test"), MODEL_FEATURES)
-    model = BoostedModel.fit(training, settings)
-    predictions = materialize(model.predict(rows).drop("features"), "predictions")
-    return Evaluation(model, predictions, training.mean_label)
+    model = fit_model(rows.where("NOT is_test"), settings)
+    return Evaluation(model, materialize(model.predict(rows).drop("features"), "predictions"))
 
 
 def run_end_to_end(
@@ -79,14 +76,15 @@ def run_end_to_end(
         F.lit(len(evaluation.model.features)).alias("feature_count"),
         F.count_if("is_test").alias("test_rows"),
         holdout_rmse(F.col("prediction")).alias("rmse"),
-        holdout_rmse(F.lit(evaluation.mean_label)).alias("mean_rmse"),
+        holdout_rmse(F.lit(evaluation.model.mean_label)).alias("mean_rmse"),
     )
 
 
-def score_targets(model: BoostedModel, matrix: DataFrame) -> DataFrame:
-    """The matrix's target rows with ``features``, ``log_prediction`` and ``predicted_days``."""
-    targets = with_model_features(matrix.where("trainset = 0"), model.features)
-    scored = model.predict(targets, "log_prediction")
+def score_targets(model: BoostedModel, rows: DataFrame) -> DataFrame:
+    """The target year's ``model_rows`` with ``log_prediction`` and ``predicted_days``."""
+    if model.features != MODEL_FEATURES:
+        raise ValueError("the model was fitted on other features than those of the matrix")
+    scored = model.predict(rows.where("trainset = 0"), "log_prediction")
     return scored.withColumn("predicted_days", days_from_log(F.col("log_prediction")))
 
 
@@ -95,8 +93,8 @@ def train_and_score(
 ) -> DataFrame:
     """Fit on all labelled rows, save the model, and store the saved model's predictions."""
     spark, model_path = matrix.sparkSession, f"{output_dir}/model"
-    matrix = materialize(matrix, "matrix")
-    fit_model(labelled_examples(matrix), settings).save(spark, model_path)
-    scored = score_targets(BoostedModel.load(spark, model_path), matrix)
+    rows = materialize(model_rows(matrix, "charlsonindexi_max"), "examples")
+    fit_model(rows.where("label IS NOT NULL"), settings).save(spark, model_path)
+    scored = score_targets(BoostedModel.load(spark, model_path), rows)
     columns = ["memberid_mm", "charlsonindexi_max", "log_prediction", "predicted_days"]
     return stage(scored.select(columns), f"{output_dir}/predictions")

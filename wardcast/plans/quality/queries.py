@@ -1,12 +1,9 @@
 """Data quality reports, computed from a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardcast.codes import TRAINING_YEARS
-from wardcast.plans.features.labels import DAYS
-from wardcast.plans.features.matrix import count_matrix_rows, matrix_skeleton
-from wardcast.plans.quality import keys, quarantine, unreadable, vocabulary
+from wardcast.plans.features.matrix import count_matrix_rows
+from wardcast.plans.quality import keys, labels, quarantine, unreadable, vocabulary
 from wardcast.sources.parquet import ParquetTables
 from wardcast.sources.workspace import scratch_path
 
@@ -46,10 +43,4 @@ def matrix_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of the hospital days in the matrix's training rows."""
-    return matrix_skeleton(ParquetTables(spark, data_dir), TRAINING_YEARS).agg(
-        F.count(DAYS).alias("value_count"),
-        F.avg(DAYS).alias("days_mean"),
-        F.stddev_samp(DAYS).alias("days_stdev"),
-        F.min(DAYS).alias("days_min"),
-        F.max(DAYS).alias("days_max"),
-    )
+    return labels.profile_days(ParquetTables(spark, data_dir))

@@ -4,8 +4,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,3 +52,13 @@ def map_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def report_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A model's few rows of figures as a DataFrame with columns such as ``"n int, rmse double"``.
+
+    They are handed over as Arrow, so that reading them starts no Python workers.
+    """
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

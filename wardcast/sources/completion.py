@@ -21,6 +21,11 @@ def write_complete(rows: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_complete`` has finished this folder."""
+    return filesystem.exists(spark, f"{folder}/{MARKER}")
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the complete folders directly under ``parent``."""
     return [marker.split("/")[-2] for marker in filesystem.glob(spark, f"{parent}/*/{MARKER}")]
@@ -30,6 +35,6 @@ def reuse_or_build(
     spark: SparkSession, parent: str, name: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
     """The stored rows of one stage, which is built only if no earlier run completed it."""
-    if name in complete_folders(spark, parent):
+    if is_complete(spark, f"{parent}/{name}"):
         return read_parquet(spark, f"{parent}/{name}")
     return write_complete(build(), f"{parent}/{name}")

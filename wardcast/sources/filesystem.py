@@ -10,6 +10,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder."""
+    file_system, path = _locate(spark, uri)
+    return file_system.exists(path)
+
+
 def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty file."""
     file_system, path = _locate(spark, uri)

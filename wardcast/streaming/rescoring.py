@@ -1,19 +1,21 @@
 """Keep the target members' predictions current as their late claims arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardcast.codes import TARGET_YEAR
+from wardcast.functions.encoding import MISSING_SENTINEL
 from wardcast.models.boosting import BoostedModel, BoostingSettings
 from wardcast.operators.summaries import RowCount, summarize
 from wardcast.plans.features.claims import CLAIM_FEATURES, MEMBER_SPECS, decode_claims
-from wardcast.plans.features.labels import MATRIX_KEY_NAMES, MATRIX_KEYS
-from wardcast.plans.features.matrix import build_matrix, labelled_examples
+from wardcast.plans.features.matrix import build_matrix, model_rows, with_model_features
 from wardcast.plans.maintenance.feed import ClaimStore, with_late_claims
-from wardcast.plans.modelling.training import SHORT_MODEL, fit_model, score_targets
+from wardcast.plans.modelling.training import SHORT_MODEL, fit_model
 from wardcast.schemas import MEMBER, YEAR
-from wardcast.sources.completion import reuse_or_build
+from wardcast.sources.completion import is_complete, reuse_or_build
 from wardcast.sources.parquet import Tables
 from wardcast.sources.workspace import materialize
 from wardcast.streaming.job import StreamJob
@@ -49,55 +51,65 @@ class RiskRescoringStream(StreamJob):
         return self._scores.read().drop(_ROW)
 
     def _writer(self) -> DataStreamWriter:
-        model, targets = self._model_and_targets()
+        model, targets = self._model_and_targets
         # The first scores are batch 0 of the stored table, and the feed's batches follow.
-        unchanged = {"added_claims": F.lit(None), "log_prediction": F.lit(None)}
+        unchanged = {"added_claims": F.lit(None), "prediction": F.lit(None)}
         self._scores.upsert(_scores(targets.withColumns(unchanged)), batch=0)
 
         def update(messages: DataFrame, batch: int) -> None:
             touched = self._store.merge(messages, batch).where(_IN_TARGET_YEAR).select(MEMBER)
-            rows = self._with_current_features(targets, materialize(touched, "touched"))
-            self._scores.upsert(_scores(score_targets(model, rows)), batch + 1)
+            members = materialize(touched.join(targets, MEMBER, "semi"), "touched")
+            rows = self._with_current_features(targets, members, model)
+            self._scores.upsert(_scores(model.predict(rows)), batch + 1)
 
         return self._arriving("claim_feed").writeStream.foreachBatch(update)
 
+    @cached_property
     def _model_and_targets(self) -> tuple[BoostedModel, DataFrame]:
-        """The saved model and the stored target rows with their first prediction."""
+        """The saved model, and the stored target rows with their features and first prediction."""
         spark, folder, model_path = self._spark, self._output_dir, f"{self._output_dir}/model"
-        matrix = reuse_or_build(spark, folder, "matrix", lambda: build_matrix(self._tables))
-        if not BoostedModel.is_saved(spark, model_path):
-            fit_model(labelled_examples(matrix), self._settings).save(spark, model_path)
+        rows = reuse_or_build(spark, folder, "rows", lambda: model_rows(build_matrix(self._tables)))
+        if not is_complete(spark, model_path):
+            fit_model(rows.where("label IS NOT NULL"), self._settings).save(spark, model_path)
         model = BoostedModel.load(spark, model_path)
 
         def score_all() -> DataFrame:
-            return score_targets(model, matrix).selectExpr(
-                *matrix.columns,
-                f"monotonically_increasing_id() AS {_ROW}",
-                "log_prediction AS first_prediction",
+            return model.predict(rows.where("trainset = 0"), "first_prediction").select(
+                F.monotonically_increasing_id().alias(_ROW),
+                F.col("memberid_mm").alias(MEMBER),
+                "features",
+                "first_prediction",
             )
 
         return model, reuse_or_build(spark, folder, "targets", score_all)
 
-    def _with_current_features(self, targets: DataFrame, members: DataFrame) -> DataFrame:
+    def _with_current_features(
+        self, targets: DataFrame, members: DataFrame, model: BoostedModel
+    ) -> DataFrame:
         """Some members' target rows, with claim features that cover the feed's standing claims."""
         claims = with_late_claims(self._tables["claims"], self._store.current())
         claims = decode_claims(claims.where(_IN_TARGET_YEAR).join(members, MEMBER, "semi"))
         specs = [*MEMBER_SPECS, RowCount("added_claims", "claim_id")]
-        features = materialize(summarize(claims, [MEMBER], specs, keep_null_keys=False), "features")
-        member = MATRIX_KEYS[0]
-        return (
-            targets.drop(*CLAIM_FEATURES)
-            .join(members.withColumnsRenamed(MATRIX_KEY_NAMES), member, "semi")
-            .join(features.withColumnsRenamed(MATRIX_KEY_NAMES), member, "left")
+        summary = summarize(claims, [MEMBER], specs, keep_null_keys=False)
+        current = with_model_features(summary, CLAIM_FEATURES).select(
+            MEMBER, "added_claims", F.col("features").alias("claim_features")
+        )
+        before, length = model.features.index(CLAIM_FEATURES[0]), len(CLAIM_FEATURES)
+        spliced = F.concat(
+            F.slice("features", 1, before),
+            F.coalesce("claim_features", F.array_repeat(F.lit(MISSING_SENTINEL), length)),
+            F.slice("features", before + length + 1, len(model.features)),
         )
+        rows = targets.join(members, MEMBER, "semi").join(current, MEMBER, "left")
+        return rows.withColumn("features", spliced)
 
 
 def _scores(rows: DataFrame) -> DataFrame:
     added = F.zeroifnull(F.col("added_claims").cast("bigint"))
-    final = F.when(added > 0, F.col("log_prediction")).otherwise(F.col("first_prediction"))
+    final = F.when(added > 0, F.col("prediction")).otherwise(F.col("first_prediction"))
     return rows.select(
         _ROW,
-        "memberid_mm",
+        F.col(MEMBER).alias("memberid_mm"),
         added.alias("added_claims"),
         "first_prediction",
         final.alias("final_prediction"),
