@@ -42,11 +42,13 @@ def message(message_id: int, claim_id: int, revision: int = 1, **changes: object
     """A made-up feed message about a valid claim."""
     moment = datetime(2025, 1, 15)
     envelope = {"message_id": message_id, "claim_id": claim_id, "revision": revision}
-    return {**envelope, "voided": False, "sent_at": moment, "received_at": moment, **claim(**changes)}
+    return {
+        **envelope, "voided": False, "sent_at": moment, "received_at": moment, **claim(**changes)
+    }
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
-    """Write all input tables to a folder, empty unless their rows are given, and return its path."""
+    """Write all input tables to a folder, empty unless rows are given, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in schemas.TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")

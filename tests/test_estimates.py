@@ -56,7 +56,9 @@ def test_large_estimates_are_close_and_ignore_repeats_and_layout(crowd):
         return dict(reach.select("period", "member_estimate").collect())
 
     found = estimates(crowd)
-    assert found == pytest.approx({"Y1": 50_000, "Y2": 50_000, "Y3": 50_000, "all": 75_000}, rel=0.04)
+    assert found == pytest.approx(
+        {"Y1": 50_000, "Y2": 50_000, "Y3": 50_000, "all": 75_000}, rel=0.04
+    )
     assert estimates(crowd.union(crowd).repartition(7)) == found
     assert estimates(crowd.coalesce(1)) == found
 

@@ -100,7 +100,8 @@ def test_both_solvers_find_the_ridge_solution(spark, max_direct_levels):
         ([None, "a", "b"][main], [None, "", "x"][control], float(main + control + draw.normal()))
         for main, control in draw.integers(0, 3, (400, 2))
     ]
-    rows = frame(spark, "main string, control string, y double", observations).selectExpr("*", "1 n")
+    rows = frame(spark, "main string, control string, y double", observations)
+    rows = rows.selectExpr("*", "1 AS n")
     result = adjusted_means(rows, "main", ["control"], "n", "y", 2.0, max_direct_levels)
     assert_same_rows(result, brute_force_effects(observations, 2.0))
 

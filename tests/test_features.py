@@ -30,7 +30,9 @@ def tables(spark, tmp_path_factory):
     folder = write_tables(
         tmp_path_factory.mktemp("cases"),
         claims=CLAIMS,
-        members=[(1, "80+", "F"), (2, None, None), (3, "", "f"), (8, "0-9", "M"), (8, "10-19", "M")],
+        members=[
+            (1, "80+", "F"), (2, None, None), (3, "", "f"), (8, "0-9", "M"), (8, "10-19", "M")
+        ],
         lab_counts=[(1, "Y1", None, "2"), (1, "Y1", None, "10+"), (2, "Y1", None, None)],
         drug_counts=[(1, "Y1", None, "7+"), (1, "Y1", None, "14")],
         hospital_days_y2=[(member, "0", "3") for member in (*range(1, 10), None)],

@@ -101,7 +101,9 @@ def test_the_sentinel_replaces_null_and_nan_but_not_zero(spark):
 def test_rmse_and_correlation(spark):
     rows = frame(spark, "a double, b double, c double", [(0, 3, 1), (0, 4, 3), (9, None, None)])
     a, b, c = map(F.col, "abc")
-    figures = rows.agg(aggregates.rmse(a, b), aggregates.correlation(a, b), aggregates.correlation(b, c))
+    figures = rows.agg(
+        aggregates.rmse(a, b), aggregates.correlation(a, b), aggregates.correlation(b, c)
+    )
     assert tuple(figures.first()) == (pytest.approx(3.535534), None, pytest.approx(1))
 
 

@@ -77,7 +77,9 @@ def test_code_lists_describe_claims_without_adding_or_losing_any(spark, tmp_path
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
         lists[name] = lookups.read_code_list(spark, name, str(tmp_path / name))
-    claims = [claim(), claim(), claim(memberid=None, primaryconditiongroup="ami", proceduregroup="SO")]
+    claims = [
+        claim(), claim(), claim(memberid=None, primaryconditiongroup="ami", proceduregroup="SO")
+    ]
     described = (1, "Y1", "AMI", 'Heart, "acute"\né', "EM", "Visit")
     assert_same_rows(
         lookups.describe_claims(table(spark, "claims", claims), lists),

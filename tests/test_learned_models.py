@@ -140,7 +140,9 @@ def test_cross_validation_never_predicts_a_member_from_their_own_labels(examples
 
 def test_the_search_tests_only_its_winner(examples):
     grid = to_pandas(tuning.search_parameters(examples, FEW_TREES))
-    assert list(zip(grid.max_depth, grid.rate_percent)) == [(d, r) for d in (2, 4, 6) for r in (3, 10)]
+    assert list(zip(grid.max_depth, grid.rate_percent)) == [
+        (d, r) for d in (2, 4, 6) for r in (3, 10)
+    ]
     assert list(grid.index[grid.is_best]) == [grid.validation_rmse.idxmin()]
     assert (grid.test_rmse.notna() == grid.is_best).all()
     assert (grid.labelled_rows == examples.count()).all()
@@ -151,7 +153,8 @@ def test_elimination_finds_the_two_features_of_a_planted_label(examples):
     claims, male = (MODEL_FEATURES.index(name) for name in ("no_claims", "sexmale"))
     label = F.expr(f"double(features[{claims}] > 6) + 2 * double(features[{male}] > 0)")
     noise = F.xxhash64(*MATRIX_KEYS) / 2.0**64
-    steps = tuning.eliminate_features(examples.withColumn("label", label + noise), FEW_TREES).collect()
+    planted = examples.withColumn("label", label + noise)
+    steps = tuning.eliminate_features(planted, FEW_TREES).collect()
     (selected,) = [step for step in steps if step.is_selected]
     assert set(selected.features) == {"no_claims", "sexmale"}
     assert steps[0].feature_count == 139 and steps[-1].feature_count == 1
@@ -192,7 +195,9 @@ def test_explanations_add_up_to_the_prediction(evaluation, matrix):
 def test_the_classifier_ranks_well_and_is_calibrated(examples):
     rows = to_pandas(alternatives.classify_admissions(examples))
     test = rows[rows.is_test]
-    admitted, others = (test.probability[test.admitted == side].to_numpy() for side in (True, False))
+    admitted, others = (
+        test.probability[test.admitted == side].to_numpy() for side in (True, False)
+    )
     auc = (np.sign(admitted[:, None] - others).mean() + 1) / 2
     assert np.allclose(rows.test_auc, auc) and auc > 0.65
     assert rows.probability.mean() == pytest.approx(rows.admitted.mean(), abs=0.02)

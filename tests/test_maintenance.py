@@ -25,7 +25,9 @@ def data_files(folder):
 def test_the_claim_store_ignores_the_order_and_repeats_of_batches(spark, tmp_path, order):
     batches = [
         [message(1, 10), message(2, 20), message(3, 30), message(9, 40)],
-        [message(4, 10, 2, pcp=None), message(5, 20, 2, voided=True), message(6, 30, 2, voided=True)],
+        [
+            message(4, 10, 2, pcp=None), message(5, 20, 2, voided=True), message(6, 30, 2, voided=True)
+        ],
         [message(7, 30, 3, pcp="back"), message(8, 40, pcp="earlier message")],
     ]
     store = feed.ClaimStore(spark, str(tmp_path))
@@ -59,8 +61,12 @@ def test_a_backfill_rewrites_only_its_own_year(spark, odd_dir, tmp_path):
     before = {year: data_files(tmp_path / f"year_mm={year}") for year in ("Y1", "Y2", "Y3")}
     claims = feed.with_late_claims(tables["claims"], feed.current_claims(tables["claim_feed"]))
     for _ in range(2):
-        stored = stored_matrix.rebuild_year(ChainMap({"claims": claims}, tables), str(tmp_path), "Y3")
-    unchanged = [year for year in before if before[year] == data_files(tmp_path / f"year_mm={year}")]
+        stored = stored_matrix.rebuild_year(
+            ChainMap({"claims": claims}, tables), str(tmp_path), "Y3"
+        )
+    unchanged = [
+        year for year in before if before[year] == data_files(tmp_path / f"year_mm={year}")
+    ]
     assert unchanged == ["Y1", "Y2"]
     assert_same_rows(nest_matrix(stored), run_sql(odd_dir, duckdb_sql("matrix_year_backfill")))
 
@@ -69,7 +75,9 @@ def test_a_failed_build_resumes_from_its_finished_stages(spark, odd_dir, tmp_pat
     tables = ParquetTables(spark, odd_dir)
     failing = tables["drug_counts"].where(F.assert_true(F.col("memberid").isNotNull()).isNull())
     with pytest.raises(PySparkException, match="is not true"):
-        stored_matrix.build_resumably(spark, ChainMap({"drug_counts": failing}, tables), str(tmp_path))
+        stored_matrix.build_resumably(
+            spark, ChainMap({"drug_counts": failing}, tables), str(tmp_path)
+        )
     # What a killed process leaves behind: data files, but no record that they are complete.
     leftovers = stored_matrix.BLOCK_STAGES["drug_summary"](tables).limit(3)
     leftovers.write.mode("append").parquet(str(tmp_path / "drug_summary"))

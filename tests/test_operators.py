@@ -156,7 +156,9 @@ def test_stability_is_null_without_a_side_and_large_after_a_shift(spark, measure
 
 def test_cooccurrence_equals_counting_every_pair(spark):
     draw, items = random.Random(5), [f"item{number:02}" for number in range(60)]
-    baskets = [(sorted(draw.sample(items, draw.randrange(5))), draw.randint(1, 9)) for _ in range(300)]
+    baskets = [
+        (sorted(draw.sample(items, draw.randrange(5))), draw.randint(1, 9)) for _ in range(300)
+    ]
     singles, pairs = Counter(), Counter()
     for basket, weight in baskets:
         singles.update(dict.fromkeys(basket, weight))

@@ -30,7 +30,9 @@ def test_csv_round_trip(spark, tmp_path, single_file):
     files = list((tmp_path / "out").glob("*.csv"))
     assert (len(files) == 1) == single_file
     assert all(file.read_text().startswith("id,text,share\n") for file in files)
-    assert_same_rows(csv_files.read_exported_csv(spark, str(tmp_path / "out"), rows.schema), AWKWARD)
+    assert_same_rows(
+        csv_files.read_exported_csv(spark, str(tmp_path / "out"), rows.schema), AWKWARD
+    )
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema), AWKWARD)
 
 

@@ -86,7 +86,9 @@ def test_either_of_drugs_and_labs_may_run_ahead(folders):
 def test_late_messages_count_on_their_own_day_in_any_time_zone(spark, folders):
     sent, week = datetime(2025, 3, 5, 23, 30), timedelta(hours=168)
     with settings_changed(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        folders.deliver("claim_feed", [message(1, 1, sent_at=None, received_at=datetime(2026, 1, 1))])
+        folders.deliver(
+            "claim_feed", [message(1, 1, sent_at=None, received_at=datetime(2026, 1, 1))]
+        )
         folders.run(DailyIntakeStream)
         on_time = message(2, 2, 2, sent_at=sent, received_at=sent + week)
         late = message(3, 3, 2, voided=True, sent_at=sent, received_at=sent + week * 1.000001)

@@ -35,7 +35,9 @@ def adjusted_means(
     adjusted mean is the overall mean plus the level's effect.
     """
     # Each control level gets a non-null key that is unique across the controls.
-    keys = [F.concat_ws(":", F.lit(str(i)), F.col(c).cast("string")) for i, c in enumerate(controls)]
+    keys = [
+        F.concat_ws(":", F.lit(str(i)), F.col(c).cast("string")) for i, c in enumerate(controls)
+    ]
     cells = rows.groupBy(F.struct(factor).alias("level"), F.array(*keys).alias("controls")).agg(
         F.sum(count).alias("n"), F.sum(total).alias("total")
     )
@@ -60,7 +62,9 @@ def _solve_directly(cells: DataFrame, control_levels: list[str], penalty: float)
     """Eliminate the factor, whose equations are independent of each other, and solve the rest."""
     width = len(control_levels)
     known = literal_array(control_levels)
-    cells = cells.withColumn("at", F.transform("controls", lambda c: F.array_position(known, c) - 1))
+    cells = cells.withColumn(
+        "at", F.transform("controls", lambda c: F.array_position(known, c) - 1)
+    )
 
     first = F.col("pos") == 0
     levels = (
@@ -109,9 +113,9 @@ def _solve_by_sweeps(cells: DataFrame, control_count: int, penalty: float) -> Da
         for term, level in terms.items():
             others = sum((F.col(other) for other in terms if other != term), F.lit(0.0))
             keyed = cells.withColumn("key", level)
+            unexplained = F.sum(F.col("excess") - F.col("n") * others)
             refit = keyed.groupBy("key").agg(
-                (F.sum(F.col("excess") - F.col("n") * others) / (F.sum("n") + penalty)).alias("new"),
-                F.max(term).alias("old"),
+                (unexplained / (F.sum("n") + penalty)).alias("new"), F.max(term).alias("old")
             )
             refit = materialize(refit, "effects")
             figures.append(
@@ -124,7 +128,9 @@ def _solve_by_sweeps(cells: DataFrame, control_count: int, penalty: float) -> Da
         sums, sizes, moves = np.array(figures, dtype=float).T
         if moves.max() < _SWEEP_TOLERANCE:
             return cells.groupBy("level").agg(
-                F.sum("n").alias("n"), F.sum("excess").alias("excess"), F.max("effect0").alias("effect")
+                F.sum("n").alias("n"), F.sum("excess").alias("excess"), F.max("effect0").alias(
+                    "effect"
+                )
             )
         shifts = (np.average(sums, weights=1 / sizes) - sums) / sizes
         cells = cells.withColumns({t: F.col(t) + shift for t, shift in zip(terms, shifts.tolist())})

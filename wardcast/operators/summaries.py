@@ -136,7 +136,9 @@ def summarize(
     """
     if not keep_null_keys:
         events = events.where(all_known(keys))
-    vocabularies = {s.vocabulary.column: s.vocabulary for s in specs if isinstance(s, CategoryCounts)}
+    vocabularies = {
+        s.vocabulary.column: s.vocabulary for s in specs if isinstance(s, CategoryCounts)
+    }
     slots = {_slot_column(v): v.slot_of(F.col(column)) for column, v in vocabularies.items()}
     events = events.withColumns({_EVENT: F.lit(1), "_key": F.struct(*keys), **slots})
     distinct_specs = [spec for spec in specs if isinstance(spec, DistinctCount)]
@@ -148,7 +150,9 @@ def summarize(
     # lie. A null-safe join on the plain columns would shuffle both again.
     group = ["_key"] if keep_null_keys else list(keys)
     values = _values_to_count(events, group, distinct_specs, vocabularies).distinct()
-    value_counts = [count_where(F.col("_spec") == i).alias(s.name) for i, s in enumerate(distinct_specs)]
+    value_counts = [
+        count_where(F.col("_spec") == i).alias(s.name) for i, s in enumerate(distinct_specs)
+    ]
     if events.isStreaming:
         # Two running aggregations cannot be joined, so each value's first sighting enters the
         # same aggregation as the events.

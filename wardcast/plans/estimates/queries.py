@@ -16,7 +16,9 @@ def approx_claim_distinct_counts(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.estimate_distinct_ids(ParquetTables(spark, data_dir)["claims"])
 
 
-def approx_member_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_member_reach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each provider's distinct patients per year and overall, from stored yearly sketches."""
     path = f"{output_dir or scratch_path(spark, 'reach')}/reach_sketches"
     yearly = sketches.yearly_reach_sketches(ParquetTables(spark, data_dir)["claims"])
@@ -28,7 +30,9 @@ def approx_pay_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_delay_quantiles(ParquetTables(spark, data_dir)["claims"])
 
 
-def approx_heavy_claim_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_heavy_claim_keys(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005
+) -> DataFrame:
     """The members, providers, vendors and physicians that hold an outsized share of all claims."""
     heavy = frequent_values(ParquetTables(spark, data_dir)["claims"], ID_COLUMNS, min_share)
     return heavy.selectExpr("column_name", "value AS id_value", "row_count AS claim_estimate")

@@ -26,7 +26,9 @@ def build_spine(tables: Tables, years: Sequence[str] = codes.YEARS) -> DataFrame
     whatever filler its list holds.
     """
     listed = tagged_union(
-        (tables[codes.MEMBER_LISTS[year]], {YEAR: year, "trainset": int(year in codes.LABEL_TABLES)})
+        (
+            tables[codes.MEMBER_LISTS[year]], {YEAR: year, "trainset": int(year in codes.LABEL_TABLES)}
+        )
         for year in years
     )
     return listed.select(

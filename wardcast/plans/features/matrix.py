@@ -56,7 +56,9 @@ def assemble_matrix(
     match is null in all its columns: no data is not the same as a count of 0.
     """
     with_members = attach(label_spine, member_features, [MEMBER])
-    joined = attach_summaries(with_members, [claim_features, drug_summary, lab_summary], MEMBER_YEAR)
+    joined = attach_summaries(
+        with_members, [claim_features, drug_summary, lab_summary], MEMBER_YEAR
+    )
     named = joined.withColumns(missing_flags()).withColumnsRenamed(MATRIX_KEY_NAMES)
     return named.selectExpr(*MATRIX_COLUMNS)
 

@@ -40,7 +40,9 @@ class MonthlyCounts:
 
     def events(self, rows: DataFrame) -> DataFrame:
         """Add ``SOURCE_value`` and ``SOURCE_row``, which keep the kinds apart when stacked."""
-        return rows.withColumns({f"{self.source}_value": self.value(), f"{self.source}_row": F.lit(1)})
+        return rows.withColumns(
+            {f"{self.source}_value": self.value(), f"{self.source}_row": F.lit(1)}
+        )
 
     def summarize(self, rows: DataFrame, keep_null_keys: bool = True) -> DataFrame:
         """The four features per member and year."""

@@ -16,21 +16,27 @@ from wardcast.sources.parquet import ParquetTables
 from wardcast.sources.workspace import scratch_path
 
 
-def stage_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_claim_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read each delivered claim file by its own header and store a typed, columnar copy."""
     output_dir = output_dir or scratch_path(spark, "delivery")
     lines = ParquetTables(spark, data_dir)["claim_csv_lines"]
     return deliveries.stage_delivery(lines, f"{output_dir}/delivered_claims")
 
 
-def csv_line_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_line_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set aside each faulty line of the delivered claim files, with its place and reason."""
     output_dir = output_dir or scratch_path(spark, "delivery")
     lines = ParquetTables(spark, data_dir)["claim_csv_lines"]
     return deliveries.set_aside_faulty_lines(lines, f"{output_dir}/rejected_lines")
 
 
-def parquet_glob_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parquet_glob_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store claims in one folder per year, and count rows and members through a path pattern."""
     output_dir = output_dir or scratch_path(spark, "years")
     year_folders.store_by_year(ParquetTables(spark, data_dir)["claims"], output_dir)
@@ -40,7 +46,9 @@ def parquet_glob_scan(spark: SparkSession, data_dir: str, output_dir: str | None
 def training_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the training rows as Parquet and as one CSV file, and load that file back."""
     output_dir = output_dir or scratch_path(spark, "export")
-    stored = export.export_training_rows(training_matrix(ParquetTables(spark, data_dir)), output_dir)
+    stored = export.export_training_rows(
+        training_matrix(ParquetTables(spark, data_dir)), output_dir
+    )
     return layout.nest_matrix(stored.rows_from_csv())
 
 

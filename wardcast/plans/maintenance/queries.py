@@ -17,7 +17,9 @@ from wardcast.sources.parquet import ParquetTables
 from wardcast.sources.workspace import scratch_path
 
 
-def claim_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def claim_feed_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed into a stored table month by month, and return the claims that stand."""
     store = feed.ClaimStore(spark, f"{output_dir or scratch_path(spark, 'feed')}/feed_claims")
     feed.merge_by_month(store, ParquetTables(spark, data_dir)["claim_feed"])

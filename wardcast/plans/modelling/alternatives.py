@@ -62,7 +62,8 @@ def classify_admissions(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
     test = scored.where("is_test").selectExpr("probability", "double(admitted) AS label")
     auc = None
     if test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(test)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        auc = evaluator.evaluate(test)
     return scored.withColumn("test_auc", F.lit(auc).cast("double"))
 
 

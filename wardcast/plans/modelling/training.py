@@ -1,4 +1,4 @@
-"""Fit the boosted model of log hospital days, test it on held-out rows and score the target year."""
+"""Fit the boosted model of log hospital days, test it on held-out rows and score the targets."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

@@ -31,7 +31,9 @@ def outcome_totals(tables: Tables) -> DataFrame:
 
 def claims_before_outcomes(tables: Tables) -> DataFrame:
     """The claims that can be followed by an outcome: those of a member in a training year."""
-    return tables["claims"].where(F.col(MEMBER).isNotNull() & F.col(YEAR).isin(*codes.TRAINING_YEARS))
+    return tables["claims"].where(
+        F.col(MEMBER).isNotNull() & F.col(YEAR).isin(*codes.TRAINING_YEARS)
+    )
 
 
 def by_condition(tables: Tables) -> DataFrame:
@@ -68,7 +70,7 @@ def by_condition_pair(tables: Tables) -> DataFrame:
 def by_physician(tables: Tables) -> DataFrame:
     """The outcomes of each physician's yearly panel: the members whose claims name them most."""
     panels = most_frequent(claims_before_outcomes(tables), MEMBER_YEAR, "pcp").dropna(subset="pcp")
-    mean_claims = F.sum(F.col("row_count").cast("double") * F.col("outcome_count")) / F.sum("outcome_count")
+    mean_claims = F.expr("sum(double(row_count) * outcome_count) / sum(outcome_count)")
     return (
         panels.join(outcome_totals(tables), list(MEMBER_YEAR))
         .groupBy("pcp", YEAR)
@@ -101,9 +103,13 @@ def by_demographics(tables: Tables) -> DataFrame:
 
 def transitions(tables: Tables) -> DataFrame:
     """Members by their hospital days in one year and in the next; null where these are unknown."""
-    first, second = (F.when(is_labelled() & (F.col(YEAR) == y), F.col(DAYS)) for y in codes.TRAINING_YEARS)
+    first, second = (
+        F.when(is_labelled() & (F.col(YEAR) == y), F.col(DAYS)) for y in codes.TRAINING_YEARS
+    )
     spine = build_spine(tables, codes.TRAINING_YEARS).where(F.col(MEMBER).isNotNull())
-    members = spine.groupBy(MEMBER).agg(F.max(first).alias("days_y2"), F.max(second).alias("days_y3"))
+    members = spine.groupBy(MEMBER).agg(
+        F.max(first).alias("days_y2"), F.max(second).alias("days_y3")
+    )
     moves = members.groupBy("days_y2", "days_y3").agg(F.count("*").alias("member_count"))
     same_start = F.sum("member_count").over(Window.partitionBy("days_y2"))
     return moves.withColumn("share", F.col("member_count") / same_start)

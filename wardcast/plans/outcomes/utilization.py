@@ -62,7 +62,9 @@ def history_features(tables: Tables) -> DataFrame:
     events = union_all(
         [
             claims.select(*MEMBER_YEAR, "charlsonindexi", "lengthofstay", F.lit(1).alias("claim")),
-            *[tables[k.table].select(*MEMBER_YEAR, F.lit(1).alias(k.source)) for k in (DRUGS, LABS)],
+            *[
+                tables[k.table].select(*MEMBER_YEAR, F.lit(1).alias(k.source)) for k in (DRUGS, LABS)
+            ],
             build_spine(tables, codes.TRAINING_YEARS).select(*MEMBER_YEAR, DAYS),
         ]
     )

@@ -8,7 +8,9 @@ from wardcast.sources.parquet import ParquetTables
 from wardcast.sources.workspace import scratch_path
 
 
-def claims_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def claims_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store sound and faulty claims apart, and return the faulty ones with their faults."""
     tables = ParquetTables(spark, data_dir)
     path = f"{output_dir or scratch_path(spark, 'quarantine')}/validated_claims"
@@ -32,7 +34,7 @@ def matrix_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories found in the claims, by frequency, each with its feature slot if it has one."""
+    """The categories found in the claims, by frequency, each with its feature slot if any."""
     return vocabulary.observed_categories(ParquetTables(spark, data_dir)["claims"])
 
 

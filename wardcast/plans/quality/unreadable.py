@@ -26,7 +26,9 @@ def unreadable_values(tables: Tables) -> DataFrame:
 
 
 def _unreadable_cells(rows: DataFrame, tests: dict[str, Column]) -> DataFrame:
-    failures = [F.when(~test, F.col(name).cast("string")).alias(name) for name, test in tests.items()]
+    failures = [
+        F.when(~test, F.col(name).cast("string")).alias(name) for name, test in tests.items()
+    ]
     cells = rows.select(failures).selectExpr(
         f"stack({len(tests)}, {', '.join(f'{name!r}, {name}' for name in tests)})"
     )
