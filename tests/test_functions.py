@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, settings_changed
-from wardcast.functions import aggregates, encoding, parsing, sampling
+from wardcast.functions import aggregates, encoding, literals, parsing, sampling
 
 X = "x"
 
@@ -121,3 +121,10 @@ def test_draws_are_even_and_depend_only_on_keys_and_seed(spark):
     folds = dict(rows.groupBy(sampling.fold_number(["id"], 5)).count().collect())
     assert sorted(folds) == [1, 2, 3, 4, 5]
     assert all(abs(count - size / 5) < 2 * math.sqrt(size) for count in folds.values())
+
+
+@pytest.mark.parametrize(
+    "values", [["it's", "a\\b", "${x}", "", "é", None], [0.1, -1e-300, math.inf]]
+)
+def test_constants_survive_being_written_as_sql(spark, values):
+    assert spark.range(1).select(literals.literal_array(values)).first()[0] == values

@@ -68,6 +68,13 @@ def test_monthly_counts_are_decoded_by_their_own_top_code(spark, tmp_path):
     assert_same_rows(extracts.decoded_monthly_counts(staged), expected)
 
 
+def test_a_layout_names_other_files_and_allows_line_breaks(spark, tmp_path):
+    (tmp_path / "people.txt").write_text('MemberID,AgeAtFirstClaim,Sex\n1,"0-\n9",F\n2,80+,\n')
+    layout = extracts.CsvLayout({"members": "people.txt"}, multiline=True)
+    tables = extracts.load_extracts(spark, str(tmp_path), f"{tmp_path}/staged", ["members"], layout)
+    assert_same_rows(tables["members"], [(1, "0-\n9", "F"), (2, "80+", None)])
+
+
 def test_code_lists_describe_claims_without_adding_or_losing_any(spark, tmp_path):
     texts = {
         "condition_groups": 'PrimaryConditionGroup,Description\r\nAMI,"Heart, ""acute""\né"\r\n',
@@ -111,6 +118,10 @@ class TestCommandLine:
         targets = counts["matrix_rows"] - counts["training_rows"]
         assert spark.read.parquet(f"{tmp_path}/predictions").count() == targets
 
+        again = f"{tmp_path}/again"
+        main(["score", delivery, again, "--model", f"{tmp_path}/model"])
+        assert_same_rows(*(spark.read.parquet(f"{run}/predictions") for run in (again, tmp_path)))
+
     def test_delivery_reads_each_file_by_its_own_header(self, spark, tmp_path, capsys):
         (tmp_path / "in").mkdir()
         (tmp_path / "in" / "a.csv").write_text("MemberID,Year\n1,Y1\n\n")

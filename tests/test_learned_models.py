@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
@@ -161,6 +162,43 @@ def test_elimination_finds_the_two_features_of_a_planted_label(examples):
     assert selected.test_rmse < 1.02 * steps[0].test_rmse < steps[-1].test_rmse
 
 
+def test_only_the_extract_that_holds_a_planted_label_is_missed(examples):
+    label = F.expr(f"double(features[{MODEL_FEATURES.index('labcount_max')}] > 5)")
+    planted = examples.withColumn("label", label)
+    rows = {row.left_out: row for row in tuning.leave_out_extracts(planted, FEW_TREES).collect()}
+    counts = {None: 139, "members": 126, "claims": 24, "drug_counts": 134, "lab_counts": 134}
+    assert {name: row.feature_count for name, row in rows.items()} == counts
+    assert [name for name, row in rows.items() if abs(row.rmse_increase) > 1e-9] == ["lab_counts"]
+    assert rows["lab_counts"].rmse_increase > 0.05
+
+
+def test_effect_curves_equal_predicting_with_the_feature_replaced(evaluation, examples):
+    model, x = evaluation.model, np.stack(to_pandas(examples).features).astype(np.float32)
+    curves = to_pandas(diagnostics.leading_effects(model, examples, count=2))
+    assert set(curves.feature) == set(list(model.importances())[:2])
+    for step in curves.fillna({"above": -1e9, "up_to": 1e9}).itertuples():
+        position, moved = MODEL_FEATURES.index(step.feature), x.copy()
+        moved[:, position] = (step.above + step.up_to) / 2
+        inside = (step.above < x[:, position]) & (x[:, position] <= step.up_to)
+        assert step.row_count == inside.sum()
+        expected = model.mean_label + model.trees.total_output(moved).mean()
+        assert step.mean_prediction == pytest.approx(expected)
+
+
+def test_subgroup_errors_agree_with_the_predictions_and_a_bootstrap(evaluation, examples):
+    report = to_pandas(diagnostics.errors_by_subgroup(examples, FEW_TREES)).set_index("subgroup")
+    test = to_pandas(evaluation.model.predict(examples.where(is_held_out(MATRIX_KEYS))))
+    women = test[test.features.str[MODEL_FEATURES.index("sexfemale")] == 1]
+    for name, rows in {"all": test, "sexfemale": women}.items():
+        *figures, standard_error = report.loc[name]
+        means = [rows.label.mean(), rows.prediction.mean(), rmse(rows.label, rows.prediction)]
+        assert figures == pytest.approx([len(rows), *means])
+        squares = ((rows.label - rows.prediction) ** 2).groupby(rows.memberid_mm, dropna=False)
+        weights = np.random.default_rng(0).poisson(size=(2000, squares.ngroups))
+        resampled = np.sqrt(weights @ squares.sum() / (weights @ squares.size()))
+        assert standard_error == pytest.approx(resampled.std(), rel=0.1)
+
+
 def test_importances_are_ranked_shares_with_descriptions(spark, evaluation, odd_dir):
     ranked = diagnostics.ranked_importances(evaluation.model, ParquetTables(spark, odd_dir))
     rows = to_pandas(ranked).sort_values(["importance", "feature"], ascending=[False, True])
@@ -203,6 +241,14 @@ def test_the_classifier_ranks_well_and_is_calibrated(examples):
     assert rows.probability.mean() == pytest.approx(rows.admitted.mean(), abs=0.02)
 
 
+def test_mllib_models_work_in_a_session_that_has_observed_metrics(examples, matrix):
+    # From the first observation on, a session cannot be serialised along with a model.
+    observed = examples.observe(Observation(), F.count("*"))
+    assert len(to_pandas(alternatives.classify_admissions(observed))) == examples.count()
+    assert len(to_pandas(alternatives.blend_models(examples, FEW_TREES))) == examples.count()
+    assert len(to_pandas(alternatives.care_segments(matrix))) == matrix.count()
+
+
 def test_there_is_no_auc_when_nobody_is_admitted(examples):
     result = alternatives.classify_admissions(examples.withColumn("label", F.lit(0.0)))
     assert_same_rows(result.select("probability", "test_auc").distinct(), [(0.0, None)])

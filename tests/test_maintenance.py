@@ -26,7 +26,9 @@ def test_the_claim_store_ignores_the_order_and_repeats_of_batches(spark, tmp_pat
     batches = [
         [message(1, 10), message(2, 20), message(3, 30), message(9, 40)],
         [
-            message(4, 10, 2, pcp=None), message(5, 20, 2, voided=True), message(6, 30, 2, voided=True)
+            message(4, 10, 2, pcp=None),
+            message(5, 20, 2, voided=True),
+            message(6, 30, 2, voided=True),
         ],
         [message(7, 30, 3, pcp="back"), message(8, 40, pcp="earlier message")],
     ]

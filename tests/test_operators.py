@@ -62,9 +62,11 @@ def test_rows_are_numbered_without_gaps_through_a_flood_of_ties(spark):
     assert_same_rows(ordering.number_rows(rows, [F.desc_nulls_last("x")], "position"), expected)
 
 
-def test_running_totals_cross_blocks_and_stay_within_groups(spark):
+@pytest.mark.parametrize("max_group_rows", [19, 10**9])
+def test_running_totals_cross_blocks_and_stay_within_groups(spark, max_group_rows):
     rows = [(group, value / 4, abs(value) + group) for group in (1, 2) for value in range(-9, 10)]
-    totals = ordering.running_totals(frame(spark, "g int, v double, w long", rows), "g", "v", ["w"])
+    histogram = frame(spark, "g int, v double, w long", rows)
+    totals = ordering.running_totals(histogram, "g", "v", ["w"], max_group_rows)
 
     def weight(group, up_to):
         return sum(w for g, v, w in rows if g == group and v <= up_to)

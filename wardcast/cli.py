@@ -7,11 +7,17 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from wardcast.codes import TARGET_YEAR
 from wardcast.plans.features.matrix import build_matrix
 from wardcast.plans.ingest import deliveries
 from wardcast.plans.ingest.export import run_feature_job
-from wardcast.plans.ingest.extracts import load_extracts
-from wardcast.plans.modelling.training import FULL_MODEL, run_end_to_end, train_and_score
+from wardcast.plans.ingest.extracts import CsvLayout, load_extracts
+from wardcast.plans.modelling.training import (
+    FULL_MODEL,
+    run_end_to_end,
+    score_with_saved_model,
+    train_and_score,
+)
 from wardcast.plans.registry import QUERIES
 from wardcast.session import build_session
 from wardcast.sources.file_lines import read_lines
@@ -37,22 +43,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn the seven CSV extracts into the stored training matrix."""
-    result = run_feature_job(spark, arguments.input, arguments.output, not arguments.csv_parts)
+    single_csv, layout = not arguments.csv_parts, CsvLayout(multiline=arguments.multiline)
+    result = run_feature_job(spark, arguments.input, arguments.output, single_csv, layout)
     print(f"{result.matrix_rows} matrix rows, {result.training_rows} exported for training")
 
 
 def evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the training matrix from the CSV extracts and report the model's held-out error."""
     settings = replace(FULL_MODEL, trees=arguments.trees)
-    single_csv = not arguments.csv_parts
-    run_end_to_end(spark, arguments.input, arguments.output, settings, single_csv).show()
+    single_csv, layout = not arguments.csv_parts, CsvLayout(multiline=arguments.multiline)
+    run_end_to_end(spark, arguments.input, arguments.output, settings, single_csv, layout).show()
 
 
 def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Fit on the CSV extracts, and store the model and the target members' predicted days."""
-    tables = load_extracts(spark, arguments.input, f"{arguments.output}/staged")
-    settings = replace(FULL_MODEL, trees=arguments.trees)
-    train_and_score(build_matrix(tables), arguments.output, settings).show()
+    """Store the target members' predicted days, by a saved model or by one fitted and saved now."""
+    layout = CsvLayout(multiline=arguments.multiline)
+    tables = load_extracts(spark, arguments.input, f"{arguments.output}/staged", layout=layout)
+    if arguments.model is None:
+        settings = replace(FULL_MODEL, trees=arguments.trees)
+        train_and_score(build_matrix(tables), arguments.output, settings).show()
+    else:
+        targets = build_matrix(tables, [TARGET_YEAR])
+        score_with_saved_model(targets, arguments.model, arguments.output).show()
 
 
 def delivery(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -95,13 +107,15 @@ _ARGUMENTS = {
     "--output": {"help": "folder under which the result is written as Parquet"},
     "--trees": {"type": int, "default": FULL_MODEL.trees, "help": "default: %(default)s"},
     "--csv-parts": {"action": "store_true", "help": "export many CSV files rather than one"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "--model": {"help": "folder of a saved model to use instead of fitting one"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
 }
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]] = {
-    build: ("input", "output", "--csv-parts"),
-    evaluate: ("input", "output", "--csv-parts", "--trees"),
-    score: ("input", "output", "--trees"),
+    build: ("input", "output", "--multiline", "--csv-parts"),
+    evaluate: ("input", "output", "--multiline", "--csv-parts", "--trees"),
+    score: ("input", "output", "--multiline", "--trees", "--model"),
     delivery: ("input", "output"),
     query: ("name", "tables", "--output"),
     stream: ("job", "input", "output", "--every"),

@@ -1,11 +1,8 @@
-"""Split a boosted model's prediction among the features that led to it.
-
-On a row's way from a tree's root to its leaf, each split moves the expected output from that of
-the node to that of its child. The move is credited to the split's feature. The credits and the
-baseline add up exactly to the prediction.
-"""
+"""How features move a boosted model's prediction: for each row, and on average."""
 
+from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.models.boosting import BoostedModel
-from wardcast.models.sums import as_matrix
+from wardcast.models.sums import KeyedArrays, as_matrix, sum_by_key
 from wardcast.models.training_set import single_precision
 
 
+class Effect(NamedTuple):
+    """An interval of a feature's values, the rows in it, and the mean prediction if all were."""
+
+    feature: str
+    above: float | None
+    up_to: float | None
+    row_count: int
+    mean_prediction: float
+
+
 def with_contributions(model: BoostedModel, rows: DataFrame) -> DataFrame:
-    """Add the constant ``baseline`` and an array ``contributions`` that parallels ``features``."""
+    """Add the constant ``baseline`` and an array ``contributions`` that parallels ``features``.
+
+    On a row's way from a tree's root to its leaf, each split moves the expected output from that
+    of the node to that of its child. The move is credited to the split's feature. The credits and
+    the baseline add up exactly to the prediction.
+    """
     splits, (_, means) = model.trees.splits, model.trees.node_statistics()
 
     @F.arrow_udf("array<double>")
@@ -34,3 +46,35 @@ def with_contributions(model: BoostedModel, rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"baseline": baseline, "contributions": contributions(single_precision())}
     )
+
+
+def effect_curves(model: BoostedModel, rows: DataFrame, features: Sequence[str]) -> list[Effect]:
+    """The model's partial dependence on each of some features, from one pass over all rows.
+
+    The trees' thresholds divide a feature's values into intervals that the model treats alike. Each
+    interval gets the mean prediction with every row's value moved into it.
+    """
+    trees, splits = model.trees, model.trees.splits
+    upper_ends = {
+        position: np.union1d(splits.threshold[splits.feature == position], [np.inf])
+        for position in map(model.features.index, features)
+    }
+
+    def rows_and_outputs(batch: pa.RecordBatch) -> KeyedArrays:
+        for position, ends in upper_ends.items():
+            x = as_matrix(batch["features"]).copy()
+            sums = np.zeros((2, len(ends)))
+            sums[0] = np.bincount(np.searchsorted(ends, x[:, position]), minlength=len(ends))
+            for interval, end in enumerate(ends):
+                x[:, position] = end
+                sums[1, interval] = trees.total_output(x).sum()
+            yield position, sums
+
+    effects = []
+    for position, sums in sum_by_key(rows.select(single_precision()), rows_and_outputs).items():
+        counts, outputs = sums.reshape(2, -1)
+        means = model.mean_label + outputs / counts.sum()
+        intervals = pairwise([None, *upper_ends[position][:-1].tolist(), None])
+        for bounds, count, mean in zip(intervals, counts, means):
+            effects.append(Effect(model.features[position], *bounds, int(count), float(mean)))
+    return effects

@@ -1,27 +1,39 @@
-"""Find the values that hold a large share of a table, without shuffling the rare ones."""
+"""Find the values that hold a large share of a table, without shuffling most of the rare ones."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.functions.encoding import name_at
+
+# So many buckets per possible frequent value let at most 1% of the rare values through.
+_BUCKETS_PER_FREQUENT_VALUE = 100
+
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values in at least ``min_share`` of all rows, as text, with exact counts.
 
-    One pass of fixed-size summaries (Karp, Shenker and Papadimitriou, 2003) names at most
-    ``2 / min_share`` candidates per column and misses no frequent value. A second pass counts the
-    candidates, lumping all other rows together.
+    A first pass counts rows per hash bucket. A value can be frequent only if its bucket is, and a
+    column has at most ``1 / min_share`` such buckets. They are broadcast, and a second pass counts
+    just the values in them.
     """
-    candidates = rows.freqItems(list(columns), support=min_share / 2).first()
-    as_candidate = [
-        F.when(F.col(column).isin([v for v in values if v is not None]), F.col(column))
-        .cast("string")
-        .alias(column)
-        for column, values in zip(columns, candidates)
-    ]
-    long_form = rows.select(as_candidate).unpivot([], list(columns), "column_name", "value")
-    counts = long_form.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
-    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("column_name"))
-    shares = counts.withColumn("share", share)
-    return shares.where(F.col("value").isNotNull() & (F.col("share") >= min_share))
+    if not 1e-5 <= min_share <= 1:
+        raise ValueError(f"min_share must be between 0.00001 and 1, not {min_share}")
+    texts = F.array(*[F.col(column).cast("string") for column in columns])
+    bucket = F.pmod(F.hash("value"), math.ceil(_BUCKETS_PER_FREQUENT_VALUE / min_share))
+    cells = rows.select(F.posexplode(texts).alias("position", "value")).withColumn("bucket", bucket)
+
+    share = F.col("count") / F.col("all_rows")
+    buckets = cells.groupBy("position", "bucket").count()
+    buckets = buckets.withColumn("all_rows", F.sum("count").over(Window.partitionBy("position")))
+    full_buckets = F.broadcast(buckets.where(share >= min_share).drop("count"))
+    candidates = cells.where(F.col("value").isNotNull()).join(full_buckets, ["position", "bucket"])
+    counts = candidates.groupBy("position", "value", "all_rows").count()
+    return counts.where(share >= min_share).select(
+        name_at(columns, F.col("position")).alias("column_name"),
+        "value",
+        F.col("count").alias("row_count"),
+        share.alias("share"),
+    )

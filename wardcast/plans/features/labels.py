@@ -25,11 +25,10 @@ def build_spine(tables: Tables, years: Sequence[str] = codes.YEARS) -> DataFrame
     ``trainset`` is 1 for years with known outcomes. The target year's days are always null,
     whatever filler its list holds.
     """
+    lists = {year: tables[codes.MEMBER_LISTS[year]] for year in years}
     listed = tagged_union(
-        (
-            tables[codes.MEMBER_LISTS[year]], {YEAR: year, "trainset": int(year in codes.LABEL_TABLES)}
-        )
-        for year in years
+        (rows, {YEAR: year, "trainset": int(year in codes.TRAINING_YEARS)})
+        for year, rows in lists.items()
     )
     return listed.select(
         *MEMBER_YEAR,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wardcast import codes
 from wardcast.operators.summaries import feature_names
 from wardcast.plans.features.claims import (
+    CLAIM_FEATURES,
     MEMBER_FEATURE_GROUPS,
     PROVIDER_FEATURE_GROUPS,
     PROVIDER_YEAR,
@@ -33,6 +34,12 @@ MATRIX_COLUMNS = (*SPINE_COLUMNS, *_BLOCK_COLUMNS)
 
 # What a model may see: everything but the keys, the label and the training flag.
 MODEL_FEATURES = ("claimstruncated", *_BLOCK_COLUMNS)
+FEATURES_BY_EXTRACT = {
+    "members": MEMBER_FEATURES,
+    "claims": CLAIM_FEATURES,
+    DRUGS.table: (*MATRIX_GROUPS["drug_stats"], "drugnull"),
+    LABS.table: (*MATRIX_GROUPS["lab_stats"], "labnull"),
+}
 
 
 def nest_claim_features(features: DataFrame) -> DataFrame:

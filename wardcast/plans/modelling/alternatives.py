@@ -5,19 +5,18 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor, Regressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.codes import MAX_HOSPITAL_DAYS
 from wardcast.functions.aggregates import clamp
-from wardcast.functions.encoding import feature_array, log_counts
+from wardcast.functions.encoding import dot, feature_array, log_counts
 from wardcast.functions.sampling import DEFAULT_SEED
 from wardcast.models.boosting import BoostingSettings
 from wardcast.models.clustering import assign_segments
 from wardcast.models.poisson import fit_poisson
-from wardcast.models.training_set import VECTOR, prepare_training_set, to_vector
+from wardcast.models.training_set import VECTOR, prepare_training_set, single_precision, to_vector
 from wardcast.plans.features.labels import DAYS, MATRIX_KEYS, is_labelled
 from wardcast.plans.features.layout import MODEL_FEATURES
 from wardcast.plans.modelling.training import SHORT_MODEL, fit_model, with_holdout
@@ -51,11 +50,13 @@ def classify_admissions(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
     model = LogisticRegression(
         featuresCol=VECTOR, family="binomial", regParam=0.02, elasticNetParam=0.25, tol=1e-4
     ).fit(prepare_training_set(rows.where("NOT is_test")))
-    scored = model.transform(rows.select("*", to_vector())).select(
+    # ``transform`` would send the model's training summary, and with it the session, to the tasks.
+    log_odds = dot(single_precision(), model.coefficients.toArray()) + model.intercept
+    scored = rows.select(
         *MATRIX_KEYS,
         F.col("label").cast("boolean").alias("admitted"),
         "is_test",
-        vector_to_array("probability")[1].alias("probability"),
+        (1 / (1 + F.exp(-log_odds))).alias("probability"),
     )
     scored = materialize(scored, "predictions")
 

@@ -1,4 +1,4 @@
-"""What the boosted model relies on, and how well it ranks members a year ahead."""
+"""What the boosted model relies on, for whom it works, and how well it ranks a year ahead."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from wardcast.codes import TRAINING_YEARS
 from wardcast.functions.aggregates import count_where, rmse
 from wardcast.functions.encoding import array_sum, name_at
-from wardcast.models.attribution import with_contributions
+from wardcast.models.attribution import effect_curves, with_contributions
 from wardcast.models.boosting import BoostedModel, BoostingSettings
 from wardcast.operators.assembly import union_all
 from wardcast.operators.ordering import number_rows
+from wardcast.plans.features.members import MEMBER_FEATURES
 from wardcast.plans.ingest.lookups import CODE_LISTS
-from wardcast.plans.modelling.training import SHORT_MODEL, fit_model, score_targets
+from wardcast.plans.modelling.training import SHORT_MODEL, fit_model, score_targets, with_holdout
 from wardcast.session import report_frame
 from wardcast.sources.parquet import Tables
 from wardcast.sources.workspace import materialize
@@ -34,6 +35,57 @@ def ranked_importances(model: BoostedModel, code_lists: Tables) -> DataFrame:
     )
 
 
+def leading_effects(model: BoostedModel, examples: DataFrame, count: int = 5) -> DataFrame:
+    """How the mean log prediction moves with each of the ``count`` most important features.
+
+    Intervals run from ``above``, exclusive, to ``up_to``; null is unbounded. Missing values lie in
+    the lowest one.
+    """
+    used = [name for name, importance in model.importances().items() if importance > 0]
+    return report_frame(
+        examples.sparkSession,
+        effect_curves(model, examples, used[:count]),
+        "feature string, above double, up_to double, row_count bigint, mean_prediction double",
+    )
+
+
+def errors_by_subgroup(examples: DataFrame, settings: BoostingSettings = SHORT_MODEL) -> DataFrame:
+    """Held-out bias and error for ``all`` members and for each age band and sex.
+
+    A member's years are not independent, so the standard error of the error is taken over members.
+    """
+    rows = with_holdout(examples, settings.seed)
+    model = fit_model(rows.where("NOT is_test"), settings)
+    indicated = [
+        f"if(features[{model.features.index(n)}] = 1, '{n}', NULL)" for n in MEMBER_FEATURES
+    ]
+    test = model.predict(rows.where("is_test")).selectExpr(
+        "*", f"explode(array_compact(array('all', {', '.join(indicated)}))) AS subgroup"
+    )
+    members = test.groupBy("subgroup", "memberid_mm").agg(
+        F.count("*").alias("n"),
+        F.sum("label").alias("labels"),
+        F.sum("prediction").alias("predictions"),
+        F.sum((F.col("prediction") - F.col("label")) ** 2).alias("squares"),
+    )
+    size = F.sum("n")
+    mean_square = F.sum("squares") / size
+    # The variance of a ratio of two sums, to first order.
+    spread = (
+        F.var_samp("squares")
+        - 2 * mean_square * F.covar_samp("squares", "n")
+        + mean_square**2 * F.var_samp("n")
+    )
+    uncertainty = F.sqrt(F.count("*") * F.abs(spread)) / size
+    return members.groupBy("subgroup").agg(
+        size.alias("test_rows"),
+        (F.sum("labels") / size).alias("mean_label"),
+        (F.sum("predictions") / size).alias("mean_prediction"),
+        F.sqrt(mean_square).alias("rmse"),
+        F.try_divide(uncertainty, 2 * F.sqrt(mean_square)).alias("rmse_standard_error"),
+    )
+
+
 def backtest_deciles(examples: DataFrame, settings: BoostingSettings = SHORT_MODEL) -> DataFrame:
     """Fit on the first year, and compare predicted with actual use by decile of the second."""
     rows = materialize(examples, "examples")

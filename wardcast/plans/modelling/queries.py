@@ -94,6 +94,13 @@ def backward_feature_selection(
     return tuning.eliminate_features(model_inputs(spark, data_dir), settings)
 
 
+def extract_ablation(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
+) -> DataFrame:
+    """How much the error rises without the members, claims, prescriptions or lab tests."""
+    return tuning.leave_out_extracts(model_inputs(spark, data_dir), settings)
+
+
 def feature_importances(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
 ) -> DataFrame:
@@ -102,6 +109,21 @@ def feature_importances(
     return diagnostics.ranked_importances(model, ParquetTables(spark, data_dir))
 
 
+def feature_effect_curves(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
+) -> DataFrame:
+    """In which direction, and at which values, the leading features move the prediction."""
+    examples = materialize(model_inputs(spark, data_dir), "examples")
+    return diagnostics.leading_effects(training.fit_model(examples, settings), examples)
+
+
+def subgroup_errors(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
+) -> DataFrame:
+    """Held-out bias and error by age band and sex, to see whom the model serves less well."""
+    return diagnostics.errors_by_subgroup(model_inputs(spark, data_dir), settings)
+
+
 def year_ahead_risk_deciles(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
 ) -> DataFrame:

@@ -1,6 +1,5 @@
 """Fit the boosted model of log hospital days, test it on held-out rows and score the targets."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from wardcast.plans.features.labels import MATRIX_KEYS, days_from_log
 from wardcast.plans.features.layout import MODEL_FEATURES
 from wardcast.plans.features.matrix import labelled_examples, model_rows
 from wardcast.plans.ingest.export import run_feature_job
-from wardcast.plans.ingest.extracts import FILE_NAMES
+from wardcast.plans.ingest.extracts import USUAL_LAYOUT, CsvLayout
 from wardcast.sources.parquet import stage
 from wardcast.sources.workspace import materialize
 
@@ -22,6 +21,9 @@ FULL_MODEL = BoostingSettings()
 # For jobs that fit many models or only rank things. Nearly all of the gain comes this early.
 SHORT_MODEL = BoostingSettings(trees=50)
 
+# Stored beside each prediction, so that readers can check it for plausibility.
+_COMORBIDITY = "charlsonindexi_max"
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -60,14 +62,14 @@ def run_end_to_end(
     output_dir: str,
     settings: BoostingSettings = FULL_MODEL,
     single_csv: bool = True,
-    file_names: Mapping[str, str] = FILE_NAMES,
+    layout: CsvLayout = USUAL_LAYOUT,
 ) -> DataFrame:
     """From seven CSV extracts, through the exported training matrix, to the held-out error.
 
     Returns one row with the counts along the way, the model's error, and the error of always
     predicting the mean. A rerun replaces all earlier output and holds out the same rows.
     """
-    features = run_feature_job(spark, input_dir, output_dir, single_csv, file_names)
+    features = run_feature_job(spark, input_dir, output_dir, single_csv, layout)
     evaluation = fit_and_predict(labelled_examples(features.export.rows), settings)
     return evaluation.predictions.agg(
         F.lit(features.matrix_rows).cast("bigint").alias("matrix_rows"),
@@ -93,8 +95,17 @@ def train_and_score(
 ) -> DataFrame:
     """Fit on all labelled rows, save the model, and store the saved model's predictions."""
     spark, model_path = matrix.sparkSession, f"{output_dir}/model"
-    rows = materialize(model_rows(matrix, "charlsonindexi_max"), "examples")
+    rows = materialize(model_rows(matrix, _COMORBIDITY), "examples")
     fit_model(rows.where("label IS NOT NULL"), settings).save(spark, model_path)
-    scored = score_targets(BoostedModel.load(spark, model_path), rows)
-    columns = ["memberid_mm", "charlsonindexi_max", "log_prediction", "predicted_days"]
-    return stage(scored.select(columns), f"{output_dir}/predictions")
+    return _store_predictions(rows, model_path, output_dir)
+
+
+def score_with_saved_model(matrix: DataFrame, model_path: str, output_dir: str) -> DataFrame:
+    """Store the target rows' predictions by a model that an earlier run saved."""
+    return _store_predictions(model_rows(matrix, _COMORBIDITY), model_path, output_dir)
+
+
+def _store_predictions(rows: DataFrame, model_path: str, output_dir: str) -> DataFrame:
+    scored = score_targets(BoostedModel.load(rows.sparkSession, model_path), rows)
+    predictions = scored.select("memberid_mm", _COMORBIDITY, "log_prediction", "predicted_days")
+    return stage(predictions, f"{output_dir}/predictions")

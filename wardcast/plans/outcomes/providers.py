@@ -1,15 +1,16 @@
-"""Who provides the care: billing groups, and physicians compared on equal terms."""
+"""Who provides the care: practices, continuity, and physicians compared on equal terms."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.codes import YEARS
 from wardcast.models.additive_effects import adjusted_means
-from wardcast.operators.assembly import union_all
+from wardcast.operators.assembly import all_known, union_all
 from wardcast.operators.components import connected_components
 from wardcast.operators.selection import most_frequent
 from wardcast.plans.features.claims import decode_claims
 from wardcast.plans.outcomes.rates import CONDITION, claims_before_outcomes, outcome_totals
-from wardcast.schemas import MEMBER_YEAR
+from wardcast.schemas import MEMBER, MEMBER_YEAR, YEAR
 from wardcast.sources.parquet import Tables
 from wardcast.sources.workspace import materialize
 
@@ -52,6 +53,37 @@ def billing_groups(claims: DataFrame) -> DataFrame:
     return grouped.select("providerid", *groups.columns)
 
 
+def practice_counts(claims: DataFrame) -> DataFrame:
+    """Per member-year, the providers seen and the billing groups that these belong to."""
+    seen = claims.select(*MEMBER_YEAR, "providerid").distinct()
+    groups = billing_groups(claims).select("providerid", "group_id")
+    return (
+        seen.join(groups, "providerid", "left")
+        .groupBy(*MEMBER_YEAR)
+        .agg(
+            F.count("providerid").alias("no_providers"),
+            F.count_distinct("group_id").alias("no_practices"),
+        )
+    )
+
+
+def continuity(claims: DataFrame) -> DataFrame:
+    """How much of each member-year's care stays with the same providers.
+
+    ``continuity_index`` (Bice and Boxerman, 1977) is the chance that two of the claims have the
+    same provider; null for a single claim. Claims without a member or provider play no part.
+    """
+    usable = claims.where(all_known([MEMBER, "providerid"]) & F.col(YEAR).isin(*YEARS))
+    per_provider = usable.groupBy(*MEMBER_YEAR, "providerid").agg(F.count("*").alias("claims"))
+    n = F.col("claims").cast("double")
+    return per_provider.groupBy(*MEMBER_YEAR).agg(
+        F.sum("claims").alias("claim_count"),
+        F.count("*").alias("provider_count"),
+        (F.max(n) / F.sum(n)).alias("usual_provider_share"),
+        F.try_divide(F.sum(n * (n - 1)), F.sum(n) * (F.sum(n) - 1)).alias("continuity_index"),
+    )
+
+
 def adjusted_physician_means(tables: Tables, penalty: float = EFFECT_PENALTY) -> DataFrame:
     """Each physician's mean log hospital days, raw and adjusted for how ill the panel is.
 

@@ -51,6 +51,16 @@ def provider_billing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.billing_groups(ParquetTables(spark, data_dir)["claims"])
 
 
+def member_practice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many practices, rather than single providers, each member saw in a year."""
+    return providers.practice_counts(ParquetTables(spark, data_dir)["claims"])
+
+
+def care_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated on a few providers, or how scattered, each member-year's care is."""
+    return providers.continuity(ParquetTables(spark, data_dir)["claims"])
+
+
 def pcp_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physicians compared by their members' later hospital use, adjusted for illness."""
     return providers.adjusted_physician_means(ParquetTables(spark, data_dir))

@@ -63,7 +63,8 @@ def history_features(tables: Tables) -> DataFrame:
         [
             claims.select(*MEMBER_YEAR, "charlsonindexi", "lengthofstay", F.lit(1).alias("claim")),
             *[
-                tables[k.table].select(*MEMBER_YEAR, F.lit(1).alias(k.source)) for k in (DRUGS, LABS)
+                tables[kind.table].select(*MEMBER_YEAR, F.lit(1).alias(kind.source))
+                for kind in (DRUGS, LABS)
             ],
             build_spine(tables, codes.TRAINING_YEARS).select(*MEMBER_YEAR, DAYS),
         ]

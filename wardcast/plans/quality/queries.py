@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.plans.features.matrix import count_matrix_rows
-from wardcast.plans.quality import keys, labels, quarantine, unreadable, vocabulary
+from wardcast.plans.quality import keys, labels, quarantine, repeats, unreadable, vocabulary
 from wardcast.sources.parquet import ParquetTables
 from wardcast.sources.workspace import scratch_path
 
@@ -28,6 +28,11 @@ def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.audit_keys(ParquetTables(spark, data_dir))
 
 
+def vendor_repeat_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vendors send the same claim more than once, and how many members that touches."""
+    return repeats.repeats_by_vendor(ParquetTables(spark, data_dir)["claims"])
+
+
 def matrix_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature block and year, the listed members without features and the rows dropped."""
     return keys.join_coverage(ParquetTables(spark, data_dir))
