@@ -74,6 +74,16 @@ def test_staging_replaces_its_own_folder_and_ignores_siblings(spark, tmp_path):
     assert parquet.read_parquet(spark, f"{tmp_path}/claims*").count() == 105
 
 
+@pytest.mark.parametrize("write", [parquet.write_parquet, csv_files.write_csv])
+def test_writers_refuse_to_replace_what_spark_did_not_write(spark, tmp_path, write):
+    extract = tmp_path / "Claims.csv"
+    extract.write_text("MemberID\n1\n")
+    for target in (tmp_path, extract):
+        with pytest.raises(FileExistsError, match="Claims.csv"):
+            write(spark.range(1), str(target))
+    assert extract.exists()
+
+
 def test_a_table_name_is_refused_unless_it_is_to_be_replaced(spark):
     catalog.save_table(spark.range(2), "saved_numbers")
     with pytest.raises(AnalysisException, match="already exists"):

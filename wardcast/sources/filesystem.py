@@ -1,8 +1,13 @@
 """The few file operations that DataFrames lack, on any store that Spark itself can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Data files, markers and checksums, and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted URIs that match a pattern."""
@@ -10,6 +15,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless a path is free or holds only Spark's output, before a writer replaces it."""
+    file_system, path = _locate(spark, folder)
+    for status in file_system.listStatus(path) if file_system.exists(path) else []:
+        if not _SPARK_OUTPUT.match(name := status.getPath().getName()):
+            raise FileExistsError(f"writing to {folder} would delete {name}")
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether there is a file or folder."""
     file_system, path = _locate(spark, uri)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardcast import schemas
+from wardcast.sources.filesystem import require_replaceable
 
 Tables = Mapping[str, DataFrame]
 """Input tables by name. Jobs accept a plain dict as well as ``ParquetTables``."""
@@ -18,7 +19,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write rows to a folder, replacing all of its earlier content."""
+    """Write rows to a folder, replacing earlier output. Any other content fails the call."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
