@@ -127,6 +127,9 @@ class TestKeyedTable:
         reopened = KeyedTable(spark, str(tmp_path), ["key"])
         assert_same_rows(reopened.read(), [(None, "b"), (0, "a"), (2, "c")])
         assert_same_rows(reopened.read(as_of=0), [(None, "a"), (0, "a"), (1, "a")])
+        # Rows that once had a wanted value, but have since changed, are not found by it.
+        wanted = rows((None, "a"), (None, "b")).select("value")
+        assert_same_rows(reopened.read(matching=wanted), [(None, "b"), (0, "a")])
 
     def test_repeated_and_unfinished_batches_leave_no_trace(self, spark, tmp_path, rows):
         stored = KeyedTable(spark, str(tmp_path), ["key"])

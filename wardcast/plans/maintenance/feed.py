@@ -51,7 +51,7 @@ class ClaimStore:
         batch = self._table.last_batch() + 1 if batch is None else batch
         newer = involved = materialize(latest_messages(messages), "messages")
         if self._table.exists(as_of=batch - 1):
-            stored = self._table.read(as_of=batch - 1).join(newer, "claim_id", "semi")
+            stored = self._table.read(as_of=batch - 1, matching=newer.select("claim_id"))
             involved = newer.unionByName(stored)
             versions = stored.select("claim_id", F.struct(*_VERSION).alias("_stored"))
             wins = F.col("_stored").isNull() | (F.struct(*_VERSION) > F.col("_stored"))
@@ -59,11 +59,11 @@ class ClaimStore:
         self._table.upsert(newer, batch)
         return involved.select(*MEMBER_YEAR).distinct()
 
-    def current(self) -> DataFrame:
-        """The claims that stand, each with its deciding revision and message id."""
+    def current(self, matching: DataFrame | None = None) -> DataFrame:
+        """The claims that stand, or those of them that agree with a row of ``matching``."""
         if not self._table.exists():
             return current_claims(self._spark.createDataFrame([], CLAIM_FEED))
-        return _standing(self._table.read())
+        return _standing(self._table.read(matching=matching))
 
 
 def merge_by_month(store: ClaimStore, feed: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are designed for, and jobs run side by side."""
+"""A Spark session with the settings that the jobs are designed for, and helpers around it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardcast.functions.aggregates import count_where
-from wardcast.operators.assembly import join_null_safe
 from wardcast.plans.features.claims import decode_claims
 from wardcast.plans.maintenance.feed import ClaimStore
 from wardcast.schemas import MEMBER_YEAR
@@ -50,7 +49,7 @@ class CorrectedTotalsStream(StreamJob):
 
         def update(messages: DataFrame, batch: int) -> None:
             touched = materialize(store.merge(messages, batch), "touched")
-            claims = decode_claims(join_null_safe(store.current(), touched, MEMBER_YEAR, "semi"))
+            claims = decode_claims(store.current(matching=touched))
             totals = claims.groupBy(*MEMBER_YEAR).agg(
                 F.count("*").alias("no_claims"),
                 F.count("lengthofstay").alias("los_tot_known"),

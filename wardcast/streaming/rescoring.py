@@ -87,8 +87,9 @@ class RiskRescoringStream(StreamJob):
         self, targets: DataFrame, members: DataFrame, model: BoostedModel
     ) -> DataFrame:
         """Some members' target rows, with claim features that cover the feed's standing claims."""
-        claims = with_late_claims(self._tables["claims"], self._store.current())
-        claims = decode_claims(claims.where(_IN_TARGET_YEAR).join(members, MEMBER, "semi"))
+        extract = self._tables["claims"].where(_IN_TARGET_YEAR).join(members, MEMBER, "semi")
+        late = self._store.current(matching=members).where(_IN_TARGET_YEAR)
+        claims = decode_claims(with_late_claims(extract, late))
         specs = [*MEMBER_SPECS, RowCount("added_claims", "claim_id")]
         summary = summarize(claims, [MEMBER], specs, keep_null_keys=False)
         current = with_model_features(summary, CLAIM_FEATURES).select(
