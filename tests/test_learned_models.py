@@ -43,6 +43,7 @@ def test_the_full_model_has_the_agreed_settings():
         trees=1000, max_depth=4, learning_rate=0.03, subsample=0.5, min_leaf_rows=50, seed=1234
     )
     assert sum(len(wave.multipliers) for wave in training.FULL_MODEL.waves()) == 1000
+    assert training.SHORT_MODEL == BoostingSettings(trees=100)
 
 
 def test_the_full_model_keeps_learning_and_beats_the_mean_throughout(examples):

@@ -65,11 +65,7 @@ def nan_to_null(value: Column) -> Column:
 
 
 def feature_array(names: Sequence[str], fill: float | None = None) -> Column:
-    """The named columns as one array of doubles, with ``fill`` in place of null and NaN if given.
-
-    The array is written as one SQL expression: for hundreds of columns, that is much quicker to
-    build than a chain of column objects.
-    """
+    """The named columns as one array of doubles; ``fill``, if given, replaces null and NaN."""
     elements = [f"double(`{name}`)" for name in names]
     if fill is not None:
         elements = [f"nanvl(coalesce({element}, {fill}d), {fill}d)" for element in elements]

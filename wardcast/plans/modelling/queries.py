@@ -13,7 +13,7 @@ from wardcast.plans.features.layout import MODEL_FEATURES
 from wardcast.plans.features.matrix import build_matrix, matrix_skeleton, model_rows
 from wardcast.plans.features.queries import model_inputs
 from wardcast.plans.modelling import alternatives, baselines, diagnostics, training, tuning
-from wardcast.plans.modelling.training import FULL_MODEL, SHORT_MODEL
+from wardcast.plans.modelling.training import FULL_MODEL, SCREENING_MODEL, SHORT_MODEL
 from wardcast.schemas import MEMBER
 from wardcast.session import report_frame
 from wardcast.sources.parquet import ParquetTables
@@ -81,28 +81,28 @@ def member_cross_validation(
 
 
 def boosting_parameter_search(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = tuning.SEARCH_MODEL
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
 ) -> DataFrame:
     """Choose tree depth and learning rate on validation members, and test the winner on others."""
     return tuning.search_parameters(model_inputs(spark, data_dir), settings)
 
 
 def backward_feature_selection(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SCREENING_MODEL
 ) -> DataFrame:
     """Halve the features step by step, to find a few that predict almost as well as all."""
     return tuning.eliminate_features(model_inputs(spark, data_dir), settings)
 
 
 def extract_ablation(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SCREENING_MODEL
 ) -> DataFrame:
     """How much the error rises without the members, claims, prescriptions or lab tests."""
     return tuning.leave_out_extracts(model_inputs(spark, data_dir), settings)
 
 
 def feature_importances(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_MODEL
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SCREENING_MODEL
 ) -> DataFrame:
     """The features ranked by their weight in the boosted model, coded ones with a description."""
     model = training.fit_model(materialize(model_inputs(spark, data_dir), "examples"), settings)

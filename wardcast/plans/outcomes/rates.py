@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast import codes
 from wardcast.functions.aggregates import count_where
+from wardcast.functions.literals import literal_array
 from wardcast.operators.pairwise import cooccurrence
 from wardcast.operators.selection import most_frequent
 from wardcast.plans.features.labels import DAYS, build_spine, is_labelled, known_outcomes, log_days
@@ -52,7 +53,7 @@ def by_condition_pair(tables: Tables) -> DataFrame:
     """The outcomes of the member-years with both of two conditions, for all pairs that occur."""
     conditions = sorted(codes.CONDITIONS.labels)
     claims = claims_before_outcomes(tables).where(F.col(CONDITION).isin(conditions))
-    bit = (F.array_position(F.lit(conditions), F.col(CONDITION)) - 1).cast("int")
+    bit = (F.array_position(literal_array(conditions), F.col(CONDITION)) - 1).cast("int")
     baskets = claims.withColumn("bit", bit).groupBy(*MEMBER_YEAR).agg(
         F.expr("bit_or(shiftleft(1L, bit)) AS conditions")
     )
