@@ -77,6 +77,13 @@ def test_scans_for_training_skip_other_years_and_unused_columns(spark, small_dir
     assert "target_members" not in plan
 
 
+def test_a_few_matrix_columns_read_only_the_claim_columns_behind_them(spark, small_dir):
+    narrow = build_matrix(ParquetTables(spark, small_dir)).select("no_claims", "dsfs_max", "ps1")
+    with settings_changed(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        schemas = re.findall(r"/claims\.parquet.*ReadSchema: (.*)", physical_plan(narrow))
+    assert schemas == ["struct<memberid:bigint,claim_year:string,placesvc:string,dsfs:string>"]
+
+
 def test_leaders_are_limited_before_their_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(top_utilizers(spark, small_dir)))
 

@@ -56,13 +56,18 @@ def attach_summaries(
 ) -> DataFrame:
     """Left-join several blocks that hold at most one row per key; unmatched ones are all null.
 
-    The blocks are merged first, narrowest to widest, where their aggregations left them. That
-    leaves one join with the spine, whose hot keys adaptive execution can split; in a chain of
-    joins that share a partitioning it cannot.
+    The blocks are merged first, narrowest to widest. That leaves one join with the spine, whose hot
+    keys adaptive execution can split; in a chain of joins that share a partitioning it cannot.
+    Each block travels as one struct, which joins copy whole rather than field by field.
     """
-    by_width = sorted(summaries, key=lambda summary: len(summary.columns))
-    merged = reduce(lambda a, b: a.join(b, list(keys), "full"), by_width)
-    return spine.join(merged, list(keys), "left")
+    packed = {}
+    for number, summary in enumerate(sorted(summaries, key=lambda block: len(block.columns))):
+        name = f"_block{number}"
+        fields = ", ".join(f"`{column}`" for column in summary.columns if column not in keys)
+        packed[name] = summary.select(*keys, F.expr(f"struct({fields}) AS {name}"))
+    merged = reduce(lambda a, b: a.join(b, list(keys), "full"), packed.values())
+    joined = spine.join(merged, list(keys), "left")
+    return joined.select(*spine.columns, *[f"{name}.*" for name in packed])
 
 
 def one_row_each(report: DataFrame, key: str, values: Iterable[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Summarise events into one wide row per key, from a list of feature specifications."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,11 +104,25 @@ class CategoryCounts:
         return self.vocabulary.names
 
     def aggregates(self) -> list[Column]:
-        slot = _slot_column(self.vocabulary)
-        return [
-            F.expr(f"count(if(`{slot}` = {number}, 1, NULL)) AS `{name}`")
-            for number, name in enumerate(self.names, start=1)
-        ]
+        """All counts as one array, which keeps the plan narrow until ``outputs`` unpacks it."""
+        slot, numbers = _slot_column(self.vocabulary), range(1, len(self.names) + 1)
+        counts = ", ".join(f"count(if(`{slot}` = {number}, 1, NULL))" for number in numbers)
+        return [F.expr(f"array({counts}) AS {self._counts}")]
+
+    def outputs(self) -> list[str]:
+        """The named counts, as SQL."""
+        return [f"{self._counts}[{index}] AS `{name}`" for index, name in enumerate(self.names)]
+
+    def occupied_slots(self) -> str:
+        """The number of listed, non-null categories that occur, as SQL."""
+        occupied = f"size(array_remove({self._counts}, 0L))"
+        if None not in self.vocabulary.slots:
+            return occupied
+        return f"{occupied} - int({self._counts}[{self.vocabulary.slots.index(None)}] > 0)"
+
+    @property
+    def _counts(self) -> str:
+        return f"`_{self.vocabulary.prefix}_counts`"
 
 
 FeatureSpec = RowCount | DistinctCount | Statistics | MissingnessCounts | CategoryCounts
@@ -136,22 +150,23 @@ def summarize(
     """
     if not keep_null_keys:
         events = events.where(all_known(keys))
-    vocabularies = {
-        s.vocabulary.column: s.vocabulary for s in specs if isinstance(s, CategoryCounts)
-    }
-    slots = {_slot_column(v): v.slot_of(F.col(column)) for column, v in vocabularies.items()}
+    categories = {s.vocabulary.column: s for s in specs if isinstance(s, CategoryCounts)}
+    vocabularies = [category.vocabulary for category in categories.values()]
+    slots = {_slot_column(v): v.slot_of(F.col(v.column)) for v in vocabularies}
     events = events.withColumns({_EVENT: F.lit(1), "_key": F.struct(*keys), **slots})
     distinct_specs = [spec for spec in specs if isinstance(spec, DistinctCount)]
     totals = [total for spec in specs if spec not in distinct_specs for total in spec.aggregates()]
+    key_columns, outputs = [f"`{key}`" for key in keys], _output_columns(specs, categories)
     if not distinct_specs:
-        return events.groupBy(*keys).agg(*totals)
+        return events.groupBy(*keys).agg(*totals).selectExpr(*key_columns, *outputs)
 
     # Struct keys compare null fields as equal, so the two aggregations can be joined where they
     # lie. A null-safe join on the plain columns would shuffle both again.
-    group = ["_key"] if keep_null_keys else list(keys)
-    values = _values_to_count(events, group, distinct_specs, vocabularies).distinct()
+    group, key_columns = (["_key"], ["_key.*"]) if keep_null_keys else (list(keys), key_columns)
+    values = _values_to_count(events, group, distinct_specs, categories).distinct()
     value_counts = [
-        count_where(F.col("_spec") == i).alias(s.name) for i, s in enumerate(distinct_specs)
+        F.expr(f"count(if(_spec = {position}, 1, NULL)) AS `{spec.name}`")
+        for position, spec in enumerate(distinct_specs)
     ]
     if events.isStreaming:
         # Two running aggregations cannot be joined, so each value's first sighting enters the
@@ -161,8 +176,7 @@ def summarize(
         counted = values.groupBy(*group).agg(*value_counts)
         summary = events.groupBy(*group).agg(F.count(_EVENT), *totals)
         summary = summary.join(counted.hint("merge"), group, "left")
-    key_columns = ["_key.*"] if keep_null_keys else [f"`{key}`" for key in keys]
-    return summary.selectExpr(*key_columns, *_output_columns(specs, vocabularies))
+    return summary.selectExpr(*key_columns, *outputs)
 
 
 def _slot_column(vocabulary: Vocabulary) -> str:
@@ -173,28 +187,30 @@ def _values_to_count(
     events: DataFrame,
     keys: Sequence[str],
     specs: Sequence[DistinctCount],
-    vocabularies: dict[str, Vocabulary],
+    categories: Mapping[str, CategoryCounts],
 ) -> DataFrame:
     """One row per event and counted value. Values with a slot are left to the slot counts."""
     values = []
     for spec in specs:
-        value = F.col(spec.column).cast("string")
-        if spec.column in vocabularies:
-            value = F.when(F.col(_slot_column(vocabularies[spec.column])) == 0, value)
+        value = f"string(`{spec.column}`)"
+        if category := categories.get(spec.column):
+            value = f"if(`{_slot_column(category.vocabulary)}` = 0, {value}, NULL)"
         values.append(value)
-    long_form = events.select(*keys, F.posexplode(F.array(*values)).alias("_spec", "_value"))
-    return long_form.where(F.col("_value").isNotNull())
+    exploded = F.expr(f"posexplode(array({', '.join(values)})) AS (_spec, _value)")
+    return events.select(*keys, exploded).where("_value IS NOT NULL")
 
 
-def _output_columns(specs: Sequence[FeatureSpec], vocabularies: dict[str, Vocabulary]) -> list[str]:
+def _output_columns(
+    specs: Sequence[FeatureSpec], categories: Mapping[str, CategoryCounts]
+) -> list[str]:
     """The features as SQL. A distinct count adds the occupied slots to the counted values."""
     columns = []
     for spec in specs:
-        if not isinstance(spec, DistinctCount):
+        if isinstance(spec, CategoryCounts):
+            columns += spec.outputs()
+        elif isinstance(spec, DistinctCount):
+            listed = categories[spec.column].occupied_slots() if spec.column in categories else 0
+            columns.append(f"coalesce(`{spec.name}`, 0) + {listed} AS `{spec.name}`")
+        else:
             columns += [f"`{name}`" for name in spec.names]
-            continue
-        slots = vocabularies[spec.column].labels_by_name if spec.column in vocabularies else ()
-        counts = ", ".join(f"`{name}`" for name in slots)
-        occupied = f"size(array_remove(array({counts}), 0L))" if slots else "0"
-        columns.append(f"coalesce(`{spec.name}`, 0) + {occupied} AS `{spec.name}`")
     return columns
