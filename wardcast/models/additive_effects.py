@@ -59,13 +59,18 @@ def adjusted_means(
 
 
 def _solve_directly(cells: DataFrame, control_levels: list[str], penalty: float) -> DataFrame:
-    """Eliminate the factor, whose equations are independent of each other, and solve the rest."""
+    """Eliminate the factor, whose equations are independent of each other, and solve the rest.
+
+    ``at`` holds the positions of a cell's control levels. A factor level's ``mix`` is its number of
+    observations at each position, which is all that ties its equation to those of the controls.
+    """
     width = len(control_levels)
     known = literal_array(control_levels)
     cells = cells.withColumn(
         "at", F.transform("controls", lambda c: F.array_position(known, c) - 1)
     )
 
+    # A cell is exploded once per control, and only its first copy counts towards the totals.
     first = F.col("pos") == 0
     levels = (
         cells.select("level", "n", "excess", F.posexplode("at"))
