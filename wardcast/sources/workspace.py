@@ -6,11 +6,15 @@ nothing is deleted: the deployment expires an application's folder after it has
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.sources.parquet import stage
 
+_PARTITIONS_PER_TASK = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without the setting."""
@@ -40,6 +44,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stage(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def materialize_narrow(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for a result that is far smaller than the tables, in ``few_tasks``."""
+    return materialize(few_tasks(rows), purpose)
+
+
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task work through several partitions in turn, but keep every core busy.
+
+    Shuffle partitions are sized for the largest table. For ids and counts derived from it, a file
+    or a Python call per partition would cost far more than the rows themselves.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, partitions // _PARTITIONS_PER_TASK))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block, which leaves nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage while keeping the rows' partitions and their order within each."""
     shared_folder(rows.sparkSession)
