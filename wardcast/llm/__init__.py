@@ -6,3 +6,10 @@ columns are ignored by reports and passed on by filters, and no rows in give no
 
 The rest of the library does not depend on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the helpers that they use, so executors need the dependencies but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

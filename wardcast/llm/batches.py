@@ -1,18 +1,37 @@
 """Work on Arrow batches of texts inside tasks, a bounded number of bytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 # The arrays made from this much text stay within a few megabytes.
 SLICE_BYTES = 1 << 20
 
+Model = TypeVar("Model")
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcast a model of bounded size along with its class, which Spark would send by name."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each with at most ``size`` bytes before its last text."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm import vocabulary
-from wardcast.llm.batches import as_lists, map_texts
+from wardcast.llm.batches import as_lists, broadcast, map_texts
 from wardcast.llm.exchange_clustering import cluster_units
 from wardcast.llm.vocabulary import Lexicon
 from wardcast.sources.workspace import materialize
@@ -64,7 +64,7 @@ class ClassLanguageModel:
         common = Lexicon.commonest(
             counts, settings.broadcast_words, settings.own_units, settings.ending_units
         )
-        lexicon = docs.sparkSession.sparkContext.broadcast(common)
+        lexicon = broadcast(docs.sparkSession, common)
         contexts = vocabulary.count_contexts(docs, lexicon)
         classes, bigrams = cluster_units(
             contexts, common.unit_count, settings.classes, settings.sweeps

@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.batches import as_lists, map_texts, slices
+from wardcast.llm.batches import as_lists, broadcast, map_texts, slices
 from wardcast.llm.latent_semantics import LatentSpace
 
 MIN_SCORE = 0.7
@@ -106,7 +106,7 @@ class QualityClassifier:
         )
         vectors = examples["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
         voters = Voters(space, vectors, examples["label"].to_numpy(), settings)
-        return cls(docs.sparkSession.sparkContext.broadcast(voters))
+        return cls(broadcast(docs.sparkSession, voters))
 
     def score(self, text: Column) -> Column:
         """The score of each whole text. Nothing is shuffled."""

@@ -10,7 +10,7 @@ import zstandard
 SKIPPABLE_MAGIC = 0x184D2A50
 DICTIONARY_MAGIC = 0x184D2A5D
 
-_SKIPPABLE_HEADER = struct.Struct("<II")
+_SKIPPABLE_HEADER = "<II"
 _MAX_FRAME_HEADER_BYTES = 18
 _REPEATED_BYTE_BLOCK = 1
 _DICTIONARY_BYTES = 1 << 16
@@ -26,7 +26,7 @@ class Frame(NamedTuple):
 
 def skippable_frame(content: bytes, magic: int = SKIPPABLE_MAGIC) -> bytes:
     """A frame that decompressors pass over."""
-    return _SKIPPABLE_HEADER.pack(magic, len(content)) + content
+    return struct.pack(_SKIPPABLE_HEADER, magic, len(content)) + content
 
 
 def start_archive(samples: Sequence[bytes], level: int) -> tuple[bytes, zstandard.ZstdCompressor]:
@@ -47,9 +47,9 @@ def read_frames(archive: bytes, max_bytes: int) -> Iterator[Frame]:
     decompressor, position = zstandard.ZstdDecompressor(), 0
     while position < len(archive):
         try:
-            magic, size = _SKIPPABLE_HEADER.unpack_from(archive, position)
+            magic, size = struct.unpack_from(_SKIPPABLE_HEADER, archive, position)
             if magic & ~0xF == SKIPPABLE_MAGIC:
-                end = _within(archive, position + _SKIPPABLE_HEADER.size + size)
+                end = _within(archive, position + struct.calcsize(_SKIPPABLE_HEADER) + size)
                 if magic == DICTIONARY_MAGIC:
                     decompressor = _load_dictionary(archive[end - size : end], max_bytes)
             else:
