@@ -25,10 +25,13 @@ _INVISIBLE = frozenset(
 )
 _LISTS = frozenset("dir menu ol ul".split())
 _SPACED = HEADINGS | _LISTS | frozenset("blockquote dl figure hr p pre table xmp".split())
-_ON_OWN_LINE = BLOCKS | {"caption", "option"}
+_ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option"}
 _VERBATIM = frozenset("pre textarea xmp".split())
 _INDENTED = frozenset(["blockquote", "dd"])
 
+# Each level of nesting copies a table's lines. Cells of deeper tables are laid out as plain blocks.
+_MAX_NESTED_GRIDS = 8
+
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -72,6 +75,7 @@ class _Context(NamedTuple):
     verbatim: bool = False
     numbering: _Numbering | None = None
     grid: Grid | None = None
+    tables: int = 0
 
 
 def render(html: str) -> tuple[str | None, str]:
@@ -130,9 +134,9 @@ def _enter(
     display = style.get("display", "block" if tag in _ON_OWN_LINE else "inline")
     if tag == "br":
         flow.line_break()
-    elif tag == "tr":
+    elif tag == "tr" and context.grid:
         context.grid.add_row()
-    elif tag in CELLS:
+    elif tag in CELLS and context.grid:
         spans = [max(_integer(element, name, 1), 1) for name in ("colspan", "rowspan")]
         context = context._replace(flow=context.grid.add_cell(*spans), numbering=None)
     elif tag == "table" or not display.startswith(("inline", "contents")):
@@ -149,12 +153,13 @@ def _enter_block(element: Element, context: _Context) -> tuple[_Context, Callabl
     elif tag in _LISTS:
         context = context._replace(numbering=_numbering(element))
     elif tag == "table":
-        context = context._replace(grid=Grid())
+        grid = Grid() if context.tables < _MAX_NESTED_GRIDS else None
+        context = context._replace(grid=grid, tables=context.tables + 1)
     flow.margin(margin)
     flow.indent(marker)
 
     def finish() -> None:
-        if tag == "table":
+        if tag == "table" and context.grid:
             flow.margin(1)
             flow.write_verbatim("\n".join(context.grid.lines()))
         flow.dedent(marker)
