@@ -6,6 +6,8 @@ item is one value in the document, and different names have stayed different.
 
 Windows of the plain words are joined as well. They catch copies whose case was changed, which
 hides the names, and passages of so many placeholders that their template says nothing.
+
+A Bloom filter of the benchmark drops nearly all windows of the documents during their scan.
 """
 
 from collections.abc import Sequence
@@ -16,11 +18,9 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.documents import document_key, without_documents
 from wardcast.llm.templates import NAME, PLACEHOLDERS, with_templates
+from wardcast.operators.membership import possibly_matching
 from wardcast.sources.workspace import materialize
 
-# The Bloom filter has at most this many blocks of 64 bits, however large the benchmark.
-_FILTER_BLOCKS = 1 << 20
-
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -57,7 +57,8 @@ def find_leaks(
     items = materialize(_item_windows(benchmark, settings), "benchmark-windows")
     widths = sorted(row[0] for row in items.select(F.size("original")).distinct().collect())
     texts = with_templates(docs.select(document_key(docs).alias("key"), "text"))
-    windows = _possibly_among(_document_windows(texts, widths or [settings.window]), items).select(
+    windows = _document_windows(texts, widths or [settings.window])
+    windows = possibly_matching(windows, items.select("hash")).select(
         "key", "hash", "at", F.slice("words", F.col("at") + 1, settings.window).alias("found")
     )
     covered = (
@@ -138,15 +139,6 @@ def _document_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     return starts.withColumn("hash", F.explode(F.array(*hashes)))
 
 
-def _possibly_among(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows that pass a Bloom filter of the items' hashes. Only they are ever shuffled."""
-    block = F.pmod("hash", F.lit(_FILTER_BLOCKS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {by} & 63))" for by in (40, 46, 52)))
-    blocks = items.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
-    passes = (block == F.col("block")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(blocks), passes, "left_semi")
-
-
 def _consistent_alignments(matches: DataFrame, settings: MatchSettings) -> DataFrame:
     """The word ``pairs`` of each consistent alignment: at most as many as the item has words."""
     pairs = F.transform(
