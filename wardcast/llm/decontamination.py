@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.documents import document_key, without_documents
 from wardcast.llm.templates import NAME, PLACEHOLDERS, with_templates
 from wardcast.operators.membership import possibly_matching
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import materialize_narrow
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def find_leaks(
     of the item, and the ``changed_slots`` among them. Repeated rows on either side count once;
     different texts under one id are matched apart; null texts match nothing.
     """
-    items = materialize(_item_windows(benchmark, settings), "benchmark-windows")
+    items = materialize_narrow(_item_windows(benchmark, settings), "benchmark-windows")
     widths = sorted(row[0] for row in items.select(F.size("original")).distinct().collect())
     texts = with_templates(docs.select(document_key(docs).alias("key"), "text"))
     windows = _document_windows(texts, widths or [settings.window])
@@ -86,10 +86,10 @@ def flag_contamination(
     figures = ["matched_words", "coverage", "changed_slots"]
     longest = F.min(F.struct(-F.col("matched_words"), "item_id", *figures))
     leaks = find_leaks(docs, benchmark, settings).groupBy("key")
-    leaks = materialize(leaks.agg(F.count("*").alias("n_items"), longest.alias("longest")), "leaks")
+    leaks = leaks.agg(F.count("*").alias("n_items"), longest.alias("longest"))
     return (
         docs.select(document_key(docs).alias("key"))
-        .join(leaks, "key", "left")
+        .join(materialize_narrow(leaks, "leaks"), "key", "left")
         .select(
             "key.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),

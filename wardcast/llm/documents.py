@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.sources.parquet import read_parquet
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import materialize_narrow
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
@@ -26,7 +26,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     They are broadcast if they number at most ``MAX_BROADCAST_ROWS``. Beyond that the join shuffles
     both sides afresh, which lets adaptive execution split a hot key.
     """
-    stored = materialize(rows, "lookup")
+    stored = materialize_narrow(rows, "lookup")
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 

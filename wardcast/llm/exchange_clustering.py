@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.sources.workspace import few_tasks
+
 # Words that all move at once chase each other from class to class, so a third moves at a time.
 _TURNS_PER_SWEEP = 3
 _UNITS_PER_STEP = 64
@@ -50,7 +52,8 @@ def class_bigrams(contexts: DataFrame, classes: np.ndarray, class_count: int) ->
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals.ravel()[cells]})
 
-    cells = contexts.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
+    partial = contexts.mapInArrow(count, "cell long, n double")
+    cells = few_tasks(partial.groupBy("cell").sum("n")).toArrow()
     counts = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), class_count**2)
     return counts.reshape(class_count, class_count).astype(float)
 

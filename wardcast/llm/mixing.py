@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.documents import document_key, without_repeats
 from wardcast.llm.expressions import permute, words_of
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import materialize, materialize_narrow
 
 Weights = Mapping[str | None, float] | Sequence[float]
 """By source, where an unlisted one weighs 0, or dealt in turn to the sorted sources, null last."""
@@ -115,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     sources = materialize(_share_volume(sizes, weights, settings), "sources")
     rank = F.xxhash64("key", F.lit(settings.seed))
     layout = _with_starts(sizes, "size", F.pmod(rank, F.lit(_STRANDS)), [rank, "key"])
-    layout = materialize(layout, "layout")
+    layout = materialize_narrow(layout, "layout")
     slots = _fill_slots(_draw_counts(sources, settings), sources, settings)
     return Mix(docs, sources, layout, _place(layout, slots, settings.block_words))
 
@@ -182,7 +182,8 @@ def _draw_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
     )
     owns = (bucket(ticket) == F.col("bucket")) & ticket.between(first, last)
     drawn = slots.join(owners.hint("merge"), owns)
-    return materialize(drawn.groupBy("origin", "shard").agg(F.count("*").alias("draws")), "counts")
+    counts = drawn.groupBy("origin", "shard").agg(F.count("*").alias("draws"))
+    return materialize_narrow(counts, "counts")
 
 
 def _fill_slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.expressions import or_empty
 from wardcast.operators.ordering import number_rows
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import materialize_narrow
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _climb(links: DataFrame) -> list[DataFrame]:
 
     ``length`` and ``score`` add up the messages from the node to just below that ancestor.
     """
-    reaches = [materialize(links.withColumn("length", F.lit(1).cast("long")), "replies")]
+    reaches = [materialize_narrow(links.withColumn("length", F.lit(1).cast("long")), "replies")]
     climbing_before = None
     while True:
         reach = reaches[-1]
@@ -89,7 +89,8 @@ def _climb(links: DataFrame) -> list[DataFrame]:
                 "low.length + zeroifnull(high.length) AS length",
             )
         )
-        reaches.append(materialize(reach.where("above IS NULL").unionByName(longer), "replies"))
+        arrived = reach.where("above IS NULL")
+        reaches.append(materialize_narrow(arrived.unionByName(longer), "replies"))
 
 
 def _rank_leaves(links: DataFrame, whole_paths: DataFrame) -> DataFrame:

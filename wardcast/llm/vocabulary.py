@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.batches import last_bytes, map_texts, slices, split_words
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import materialize_narrow
 
 END = ""
 """The token that ends a text. No word can equal it."""
@@ -98,7 +98,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(pc.value_counts(words).flatten(), ["token", "n"])
 
     partial = docs.select("text").mapInArrow(count, "token string, n long")
-    return materialize(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
+    return materialize_narrow(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
 
 
 def count_types(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -149,4 +149,4 @@ def count_contexts(docs: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
         .agg(F.collect_list(F.struct("context", "n")).alias("seen"))
         .selectExpr("unit", "seen.context AS contexts", "seen.n AS counts")
     )
-    return materialize(contexts, "contexts")
+    return materialize_narrow(contexts, "contexts")

@@ -15,7 +15,7 @@ from wardcast.llm.expressions import or_empty
 from wardcast.llm.warc_records import page_record, parse_record
 from wardcast.session import map_concurrently
 from wardcast.sources import filesystem
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import materialize, materialize_narrow
 
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -117,7 +117,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .dropDuplicates(["original_record_id"])
         .join(revisits.select("original_record_id").distinct(), "original_record_id")
     )
-    resolved = revisits.join(materialize(originals, "responses"), "original_record_id", "left")
+    originals = materialize_narrow(originals, "responses")
+    resolved = revisits.join(originals, "original_record_id", "left")
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
@@ -136,7 +137,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("copies > 1")
     )
     revisits = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
-    return rows.join(materialize(originals, "originals"), "content", "left").select(
+    return rows.join(materialize_narrow(originals, "originals"), "content", "left").select(
         "page_id", "url", "payload", F.when(revisits, F.col("original")).alias("original")
     )
 
