@@ -57,7 +57,7 @@ def find_leaks(
     items = materialize_narrow(_item_windows(benchmark, settings), "benchmark-windows")
     widths = sorted(row[0] for row in items.select(F.size("original")).distinct().collect())
     texts = with_templates(docs.select(document_key(docs).alias("key"), "text"))
-    windows = _document_windows(texts, widths or [settings.window])
+    windows = _document_windows(texts, items, widths or [settings.window])
     windows = possibly_matching(windows, items.select("hash")).select(
         "key", "hash", "at", F.slice("words", F.col("at") + 1, settings.window).alias("found")
     )
@@ -132,11 +132,32 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     return windows.withColumn("hash", F.explode(F.array_distinct(hashes)))
 
 
-def _document_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    last = F.size("words") - min(widths)
-    starts = texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    hashes = [_window_hash(tokens, width) for width in widths for tokens in ("words", "template")]
-    return starts.withColumn("hash", F.explode(F.array(*hashes)))
+def _document_windows(texts: DataFrame, items: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``hash`` of every window, ``at`` any place, that can be one of the items' windows.
+
+    Each window contains a shorter anchor that starts at a multiple of the stride. Only around the
+    anchors that also occur in the benchmark are whole windows hashed.
+    """
+    stride = (min(widths) + 1) // 2
+    length = min(widths) - stride + 1
+    item_anchors = [
+        F.xxhash64(F.slice(tokens, offset + 1, length))
+        for tokens in ("original", "template")
+        for offset in range(stride)
+    ]
+    last = F.size("words") - length
+    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
+    views = F.posexplode(F.array(_window_hash("words", length), _window_hash("template", length)))
+    anchors = possibly_matching(
+        texts.withColumn("at", F.explode(places)).select("*", views.alias("view", "anchor")),
+        items.select(F.explode(F.array(item_anchors)).alias("anchor")),
+    )
+    starts = F.sequence(F.greatest(F.col("at") - stride + 1, F.lit(0)), "at")
+    hashes = [
+        F.when(F.col("view") == 0, _window_hash("words", w)).otherwise(_window_hash("template", w))
+        for w in widths
+    ]
+    return anchors.withColumn("at", F.explode(starts)).withColumn("hash", F.explode(F.array(hashes)))
 
 
 def _consistent_alignments(matches: DataFrame, settings: MatchSettings) -> DataFrame:

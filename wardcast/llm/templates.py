@@ -1,6 +1,8 @@
 """Reduce a text to its template: the words, with numbers, names and units as typed placeholders."""
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.expressions import or_empty
@@ -10,7 +12,7 @@ NAME = "<name>"
 UNIT = "<unit>"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
 
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[\p{Sc}%]"
+_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{N}\p{Sc}%]"
 
 # Numbers that questions spell out.
 NUMBER_WORDS = """
@@ -46,16 +48,16 @@ def with_templates(rows: DataFrame) -> DataFrame:
     like any without letters or digits, has the empty word alone.
     """
     tokens = F.array_join(F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0), " ")
-    spaced = rows.withColumn("text", F.concat(F.lit(" "), tokens))
-
-    name = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(SENTENCE_OPENERS)})(?![^ ]))[^ ]++"
-    marked = F.regexp_replace("text", name, f" {NAME}")
-    marked = F.regexp_replace(marked, r" \p{N}[^ ]*+", f" {NUMBER}")
-    words, marked = (F.split(F.ltrim(F.lower(F.upper(text))), " ") for text in ("text", marked))
-    template = F.transform(
-        marked,
-        lambda word: F.when(word.isin(UNITS), UNIT)
-        .when(word.isin(NUMBER_WORDS), NUMBER)
-        .otherwise(word),
-    )
-    return spaced.withColumns({"words": words, "template": template}).drop("text")
+    # Names are marked by an underscore, which no token holds, before their case is lost.
+    name = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(SENTENCE_OPENERS)})(?![^ ]))"
+    marked = F.regexp_replace(F.concat(F.lit(" "), tokens), name, " _")
+    folded = rows.withColumn("text", F.replace(F.lower(marked), F.lit("ß"), F.lit("ss")))
+
+    def placeholder(word: Column) -> Column:
+        kind = F.when(word == "_", NAME).when(word.isin(UNITS), UNIT).otherwise(NUMBER)
+        return F.when(word.isin("_", *string.digits, *UNITS, *NUMBER_WORDS), kind).otherwise(word)
+
+    words = F.split(F.ltrim(F.replace("text", F.lit("_"))), " ")
+    initials = F.split(F.ltrim(F.regexp_replace("text", " ([_0-9])[^ ]++", " $1")), " ")
+    arrays = {"words": words, "template": F.transform(initials, placeholder)}
+    return folded.withColumns(arrays).drop("text")
