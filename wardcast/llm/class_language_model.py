@@ -43,6 +43,8 @@ class ClassSettings:
     def __post_init__(self) -> None:
         if self.classes < 2 or self.ending_units < 1:
             raise ValueError("there must be two classes and an ending unit")
+        if self.own_units + self.ending_units > vocabulary.MAX_UNITS:
+            raise ValueError(f"there can be at most {vocabulary.MAX_UNITS} units")
         if not 1 <= self.own_units <= self.broadcast_words:
             raise ValueError("own_units must be between 1 and broadcast_words")
 

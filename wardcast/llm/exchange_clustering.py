@@ -9,15 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.llm.vocabulary import read_contexts
 from wardcast.sources.workspace import few_tasks
 
 # Words that all move at once chase each other from class to class, so a third moves at a time.
 _TURNS_PER_SWEEP = 3
-_UNITS_PER_STEP = 64
 
 
 def cluster_units(
@@ -28,6 +27,7 @@ def cluster_units(
     Unit 0, the end of a text, has class 0 to itself. The result is the best assignment that any
     turn reached. It depends on the counts alone, not on how they are partitioned.
     """
+    contexts = few_tasks(contexts)
     classes = np.r_[0, 1 + np.arange(unit_count - 1) % (class_count - 1)]
     bigrams = class_bigrams(contexts, classes, class_count)
     best = classes, bigrams
@@ -47,8 +47,8 @@ def class_bigrams(contexts: DataFrame, classes: np.ndarray, class_count: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((class_count, class_count))
-        for units, after, _, _ in _profiles(batches, classes, class_count):
-            np.add.at(totals, classes[units], after)
+        for unit, after, _, _ in _profiles(batches, classes, class_count):
+            totals[classes[unit]] += after
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals.ravel()[cells]})
 
@@ -98,30 +98,26 @@ def _best_moves(contexts: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -
     rounding_noise = 1e-13 * _n_log_n(bigrams.sum())
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for units, *profiles in _profiles(batches, classes, len(bigrams)):
-            gains = np.array([exchange_gains(bigrams, *p) for p in zip(classes[units], *profiles)])
-            moves = pa.record_batch({"unit": units, "target": gains.argmax(axis=1)})
-            yield moves.filter(gains.max(axis=1) > rounding_noise)
+        moves = []
+        for unit, *profile in _profiles(batches, classes, len(bigrams)):
+            gains = exchange_gains(bigrams, classes[unit], *profile)[1:]
+            if unit > 0 and gains.max() > rounding_noise:
+                moves.append({"unit": unit, "target": 1 + gains.argmax()})
+        if moves:
+            yield pa.RecordBatch.from_pylist(moves)
 
-    return contexts.mapInArrow(propose, "unit int, target long").toArrow()
+    return contexts.mapInArrow(propose, "unit long, target long").toArrow()
 
 
 def _profiles(
     batches: Iterator[pa.RecordBatch], classes: np.ndarray, class_count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """A few units at a time, with their ``after``, ``before`` and ``doubled`` counts."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Each unit with its ``after``, ``before`` and ``doubled`` counts."""
     columns = np.r_[classes, classes + class_count]
-    for batch in batches:
-        for first in range(0, batch.num_rows, _UNITS_PER_STEP):
-            rows = batch.slice(first, _UNITS_PER_STEP)
-            units = rows["unit"].to_numpy()
-            lines = np.repeat(np.arange(len(units)), pc.list_value_length(rows["contexts"]))
-            contexts, counts = (rows[name].flatten().to_numpy() for name in ("contexts", "counts"))
-            cells = lines * 2 * class_count + columns[contexts]
-            table = np.bincount(cells, counts, len(units) * 2 * class_count)
-            after, before = np.hsplit(table.reshape(len(units), -1), 2)
-            itself = contexts == units[lines]
-            yield units, after, before, np.bincount(lines[itself], counts[itself], len(units))
+    for unit, seen in read_contexts(batches):
+        contexts, counts = seen["context"], seen["n"]
+        after, before = np.bincount(columns[contexts], counts, 2 * class_count).reshape(2, -1)
+        yield unit, after, before, counts[contexts == unit].sum()
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

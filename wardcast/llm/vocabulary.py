@@ -6,6 +6,8 @@ of any size. The commonest tokens are also broadcast, so that only rare ones nee
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.batches import last_bytes, map_texts, slices, split_words
-from wardcast.sources.workspace import materialize_narrow
+from wardcast.sources.workspace import few_tasks, materialize_narrow
 
 END = ""
 """The token that ends a text. No word can equal it."""
 
+CONTEXTS = np.dtype([("context", np.uint16), ("n", np.int64)])
+"""A unit's contexts travel as packed bytes, which Spark copies whole rather than one by one."""
+
+MAX_UNITS = 1 << 15
+
 # Each slice builds a hash table of the common words, which pays off only on a few megabytes.
 SLICE_BYTES = 1 << 22
 _PAIRS_IN_MEMORY = 1 << 22
+_UNITS_PER_BATCH = 128
 
 
 class Tokens(NamedTuple):
@@ -115,38 +123,59 @@ def count_types(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
 
 def count_contexts(docs: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
-    """For every ``unit``, its ``contexts`` and their ``counts`` in all texts, stored.
+    """For every ``unit``, its ``contexts`` in all texts as the bytes of ``CONTEXTS``, stored.
 
     A context is the unit that follows, or the unit before plus the number of units. A row thus
     holds at most twice as many contexts as there are units, however frequent its word.
     """
     size = lexicon.value.unit_count
 
-    def tally(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.hstack(pairs), return_counts=True)), ["pair", "n"])
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        units, contexts = np.divmod(pairs, 2 * size)
+        cuts = np.flatnonzero(np.diff(units)) + 1
+        packed = [part.tobytes() for part in np.split(_contexts(contexts, counts), cuts)]
+        return pa.record_batch({"unit": units[np.r_[0, cuts]].astype(np.int64), "contexts": packed})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, pair_type = [], np.min_scalar_type(2 * size * size)
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
                 tokens = lexicon.value.tokenize(batch["text"][part])
-                held.append(tokens.previous.astype(np.int64) * size + tokens.units)
+                first, second = tokens.previous.astype(pair_type), tokens.units.astype(pair_type)
+                held += [first * 2 * size + second, second * 2 * size + first + size]
                 if sum(map(len, held)) >= _PAIRS_IN_MEMORY:
                     yield tally(held)
                     held = []
         if held:
             yield tally(held)
 
-    partial = docs.select("text").mapInArrow(count, "pair long, n long")
-    first, second = f"int(pair DIV {size})", f"int(pair % {size})"
-    both_ways = f"stack(2, {first}, {second}, {second}, {first} + {size}) AS (unit, context)"
-    contexts = (
-        partial.groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .selectExpr(both_ways, "n")
-        .repartition("unit")
-        .groupBy("unit")
-        .agg(F.collect_list(F.struct("context", "n")).alias("seen"))
-        .selectExpr("unit", "seen.context AS contexts", "seen.n AS counts")
-    )
-    return materialize_narrow(contexts, "contexts")
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def totals() -> Iterator[dict]:
+            for unit, parts in groupby(read_contexts(batches), key=itemgetter(0)):
+                counts = np.zeros(2 * size, np.int64)
+                for _, part in parts:
+                    counts[part["context"]] += part["n"]
+                seen = np.flatnonzero(counts)
+                yield {"unit": unit, "contexts": _contexts(seen, counts[seen]).tobytes()}
+
+        rows = totals()
+        while some := list(islice(rows, _UNITS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    partial = docs.select("text").mapInArrow(count, "unit long, contexts binary")
+    by_unit = few_tasks(partial.repartition("unit").sortWithinPartitions("unit"))
+    return materialize_narrow(by_unit.mapInArrow(merge, partial.schema), "contexts")
+
+
+def read_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The unit and the array of ``CONTEXTS`` in each row of ``count_contexts``."""
+    for batch in batches:
+        for unit, packed in zip(batch["unit"].to_pylist(), batch["contexts"]):
+            yield unit, np.frombuffer(packed.as_buffer(), CONTEXTS)
+
+
+def _contexts(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    records = np.empty(len(contexts), CONTEXTS)
+    records["context"], records["n"] = contexts, counts
+    return records
