@@ -42,7 +42,7 @@ def test_the_full_model_has_the_agreed_settings():
     assert training.FULL_MODEL == BoostingSettings(
         trees=1000, max_depth=4, learning_rate=0.03, subsample=0.5, min_leaf_rows=50, seed=1234
     )
-    assert sum(len(wave.multipliers) for wave in training.FULL_MODEL.waves()) == 1000
+    assert len(training.FULL_MODEL.subsamples().multipliers) == 1000
     assert training.SHORT_MODEL == BoostingSettings(trees=100)
 
 
@@ -98,6 +98,26 @@ def test_the_reported_error_is_that_of_the_held_out_rows(spark, odd_dir):
     assert np.allclose(rows.test_rmse, rmse(test.label, test.prediction))
 
 
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (queries.train_and_evaluate, "label is_test prediction test_rmse"),
+        (queries.member_cross_validation, "label fold prediction fold_rmse"),
+        (queries.admission_classifier, "admitted is_test probability test_auc"),
+        (
+            queries.model_blend,
+            "label is_test linear_prediction forest_prediction boosted_prediction blend_prediction",
+        ),
+    ],
+)
+def test_no_examples_give_no_predictions(spark, empty_dir, query, columns):
+    result = query(spark, empty_dir)
+    types = {"is_test": "boolean", "admitted": "boolean", "fold": "int"}
+    typed = [(name, types.get(name, "double")) for name in columns.split()]
+    assert result.dtypes == [("memberid_mm", "bigint"), ("year_mm", "string"), *typed]
+    assert result.isEmpty()
+
+
 def test_the_saved_model_scores_like_the_fitted_one(spark, matrix, examples, tmp_path):
     scores = training.train_and_score(matrix, str(tmp_path), FEW_TREES)
     model = training.fit_model(examples, FEW_TREES)

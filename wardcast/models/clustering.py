@@ -24,7 +24,7 @@ def assign_segments(
     if size == 0:
         return rows.withColumn("segment", F.lit(1))
     point = to_vector(F.array(*coordinates))
-    arranged = distinct.repartition(task_count(rows, size), F.xxhash64(*coordinates))
+    arranged = distinct.repartition(task_count(size), F.xxhash64(*coordinates))
     points = checkpoint(arranged.sortWithinPartitions(*coordinates).select(point, "weight"))
     model = KMeans(
         featuresCol=VECTOR,

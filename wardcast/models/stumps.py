@@ -46,15 +46,16 @@ def boost_stumps(
     """
     rows = materialize(examples.select("label", "features"), "examples")
     size, mean, squared_error = rows.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    rows = rows.repartition(task_count(rows, size)).select(
-        (F.col("label") - (mean or 0.0)).alias("residual"),
-        F.transform("features", lambda value: rounded(value)).alias("features"),
-    )
-    rows = checkpoint(rows)
+    if size < 2 * max(min_side_rows, 1):
+        return []
+    rows = rows.repartition(task_count(size))
+    rows = rows.withColumn("features", F.transform("features", lambda value: rounded(value)))
+    commonest = _commonest_values(rows)
+    rows = checkpoint(rows.select((F.col("label") - mean).alias("residual"), _others(commonest)))
     stumps: list[Stump] = []
     while len(stumps) < count:
-        residual = F.col("residual") - _score(stumps, features)
-        split = _best_split(rows.withColumn("residual", residual), size, min_side_rows)
+        residual = F.col("residual") - _score(stumps, features, commonest)
+        split = _best_split(rows.withColumn("residual", residual), commonest, size, min_side_rows)
         if split is None:
             break
         left = learning_rate * split.left_sum / split.left_rows
@@ -65,7 +66,21 @@ def boost_stumps(
     return stumps
 
 
-def _score(stumps: Sequence[Stump], features: Sequence[str]) -> Column:
+def _commonest_values(rows: DataFrame) -> Column:
+    """An array of each feature's most frequent value."""
+    values = rows.select(F.posexplode("features").alias("position", "value"))
+    counts = values.groupBy("position", "value").count()
+    winners = counts.groupBy("position").agg(F.max_by("value", "count")).collect()
+    return literal_array([value for _, value in sorted(winners)])
+
+
+def _others(commonest: Column) -> Column:
+    """A row's values by position, but for the commonest ones, which most of them are."""
+    values = F.map_from_arrays(F.sequence(F.lit(0), F.size("features") - 1), "features")
+    return F.map_filter(values, lambda position, value: value != commonest[position]).alias("others")
+
+
+def _score(stumps: Sequence[Stump], features: Sequence[str], commonest: Column) -> Column:
     """The sum of the rules. As data rather than code, they let every pass reuse compiled code."""
     if not stumps:
         return F.lit(0.0)
@@ -77,25 +92,32 @@ def _score(stumps: Sequence[Stump], features: Sequence[str]) -> Column:
     )
 
     def add(total: Column, rule: Column) -> Column:
-        goes_left = F.get("features", rule[0].cast("int")) <= rule[1]
+        position = rule[0].cast("int")
+        goes_left = F.coalesce(F.col("others")[position], commonest[position]) <= rule[1]
         return total + F.when(goes_left, rule[2]).otherwise(rule[3])
 
     return F.aggregate(rules, F.lit(0.0), add)
 
 
-def _best_split(rows: DataFrame, size: int, min_side_rows: int) -> Row | None:
+def _best_split(rows: DataFrame, commonest: Column, size: int, min_side_rows: int) -> Row | None:
     """The split that lowers the mean squared error most; ties go to the first feature and value.
 
-    Residuals always sum to 0, so the sum on the left of a split determines that on its right.
+    Residuals always sum to 0. So the sum on the left of a split determines that on its right, and
+    a feature's other values determine the rows and residuals of its commonest one.
     """
-    histogram = (
-        rows.select("residual", F.posexplode("features").alias("position", "value"))
-        .groupBy("position", "value")
-        .agg(F.count("*").alias("rows"), F.sum("residual").alias("residual"))
+    listed = rows.select(F.explode("others").alias("position", "value"), "residual")
+    implied = rows.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(commonest), F.lit(None)
+    )
+    histogram = listed.union(implied).groupBy("position", "value").agg(
+        F.count("residual").alias("rows"), F.zeroifnull(F.sum("residual")).alias("residual")
     )
-    totals = running_totals(histogram, "position", "value", ["rows", "residual"], size)
-    splits = totals.selectExpr(
-        "position", "value", "rows_to_here AS left_rows", "residual_to_here AS left_sum"
+    has_commonest = (F.col("value") >= commonest[F.col("position")]).cast("int")
+    splits = running_totals(histogram, "position", "value", ["rows", "residual"]).select(
+        "position",
+        "value",
+        (F.col("rows_to_here") + has_commonest * (size - F.col("rows_in_all"))).alias("left_rows"),
+        (F.col("residual_to_here") - has_commonest * F.col("residual_in_all")).alias("left_sum"),
     )
     left_rows, left_sum = F.col("left_rows"), F.col("left_sum")
     allowed = splits.where(left_rows.between(min_side_rows, size - max(min_side_rows, 1)))

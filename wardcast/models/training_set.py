@@ -15,6 +15,8 @@ VECTOR = "_vector"
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
 _COPIES_PER_CHUNK = 1_000
+# Tasks grow beyond their least size only once there are this many.
+_USUAL_TASKS = 64
 
 
 def single_precision(features: Column | str = "features") -> Column:
@@ -37,7 +39,7 @@ def prepare_training_set(examples: DataFrame) -> DataFrame:
     if not size:
         raise ValueError("there are no labelled rows to fit a model on")
     content = examples.select("label", single_precision())
-    arranged = arrange_by_content(content, task_count(examples, size))
+    arranged = arrange_by_content(content, task_count(size))
     return checkpoint(arranged.select("label", to_vector()))
 
 
@@ -58,7 +60,11 @@ def arrange_by_content(rows: DataFrame, tasks: int) -> DataFrame:
     )
 
 
-def task_count(rows: DataFrame, size: int, max_rows_per_task: int = _MAX_ROWS_PER_TASK) -> int:
-    """How many partitions suit ``size`` rows that are passed over again and again."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(size / _MIN_ROWS_PER_TASK)), size // max_rows_per_task)
+def task_count(
+    size: int, min_rows: int = _MIN_ROWS_PER_TASK, max_rows: int = _MAX_ROWS_PER_TASK
+) -> int:
+    """How many partitions suit ``size`` rows that are passed over again and again.
+
+    MLlib draws its random numbers by partition, so the cluster's size must play no part.
+    """
+    return max(1, min(_USUAL_TASKS, math.ceil(size / min_rows)), size // max_rows)

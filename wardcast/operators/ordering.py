@@ -1,6 +1,5 @@
 """Positions and running totals over a whole table, without sorting it in a single task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,8 +7,6 @@ from pyspark.sql import functions as F
 
 from wardcast.sources.workspace import materialize
 
-_MAX_WINDOW_ROWS = 1_000_000
-
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in a total order, from 1 without gaps. Ties fall in any order.
@@ -38,26 +35,16 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
 
 
 def running_totals(
-    histogram: DataFrame,
-    group: str,
-    value: str,
-    weights: Sequence[str],
-    max_group_rows: float = math.inf,
+    histogram: DataFrame, group: str, value: str, weights: Sequence[str]
 ) -> DataFrame:
     """Add ``WEIGHT_to_here`` and ``WEIGHT_in_all`` to a histogram of non-null, distinct values.
 
-    They are the weight at or below the row's value, and in its whole group. Unless
-    ``max_group_rows`` proves the groups small, sums run within blocks of equal integer part, and
-    then over the blocks' totals. For values rounded to six decimals a block thus holds at most a
-    million rows, however large the data.
+    They are the weight at or below the row's value, and in its whole group. Sums run within blocks
+    of equal integer part, and then over the blocks' totals. For values rounded to six decimals a
+    block thus holds at most a million rows, however large the data.
     """
     whole_group = Window.partitionBy(group)
     in_all = [F.sum(w).over(whole_group).alias(f"{w}_in_all") for w in weights]
-    if max_group_rows <= _MAX_WINDOW_ROWS:
-        so_far = _rows_so_far([group], value)
-        to_here = [F.sum(w).over(so_far).alias(f"{w}_to_here") for w in weights]
-        return histogram.select("*", *to_here, *in_all)
-
     block = [group, "_block"]
     blocked = histogram.withColumn("_block", F.floor(value))
     earlier_blocks = whole_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,12 @@ from wardcast.models.poisson import fit_poisson
 from wardcast.models.training_set import VECTOR, prepare_training_set, single_precision, to_vector
 from wardcast.plans.features.labels import DAYS, MATRIX_KEYS, is_labelled
 from wardcast.plans.features.layout import MODEL_FEATURES
-from wardcast.plans.modelling.training import SHORT_MODEL, fit_model, with_holdout
+from wardcast.plans.modelling.training import (
+    SHORT_MODEL,
+    fit_model,
+    with_blank_outputs,
+    with_holdout,
+)
 from wardcast.session import map_concurrently
 from wardcast.sources.workspace import materialize
 
@@ -47,17 +52,15 @@ def classify_admissions(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
     rows = with_holdout(examples, seed).withColumns(
         {"label": (F.col("label") > 0).cast("double"), "features": log_counts(F.col("features"))}
     )
+    outcome = [*MATRIX_KEYS, F.col("label").cast("boolean").alias("admitted"), "is_test"]
+    if rows.isEmpty():
+        return with_blank_outputs(rows.select(outcome), "probability", "test_auc")
     model = LogisticRegression(
         featuresCol=VECTOR, family="binomial", regParam=0.02, elasticNetParam=0.25, tol=1e-4
     ).fit(prepare_training_set(rows.where("NOT is_test")))
     # ``transform`` would send the model's training summary, and with it the session, to the tasks.
     log_odds = dot(single_precision(), model.coefficients.toArray()) + model.intercept
-    scored = rows.select(
-        *MATRIX_KEYS,
-        F.col("label").cast("boolean").alias("admitted"),
-        "is_test",
-        (1 / (1 + F.exp(-log_odds))).alias("probability"),
-    )
+    scored = rows.select(*outcome, (1 / (1 + F.exp(-log_odds))).alias("probability"))
     scored = materialize(scored, "predictions")
 
     test = scored.where("is_test").selectExpr("probability", "double(admitted) AS label")
@@ -85,6 +88,8 @@ def blend_models(examples: DataFrame, settings: BoostingSettings = SHORT_MODEL)
         "forest_prediction": lambda: _fit_mllib(forest, fitting, F.col("features")),
         "boosted_prediction": lambda: fit_model(fitting, settings).predict,
     }
+    if rows.isEmpty():
+        return with_blank_outputs(rows.drop("features"), *fits, "blend_prediction")
     predictors = map_concurrently(rows.sparkSession, lambda fit: fit(), fits.values())
     for name, predict in zip(fits, predictors):
         in_range = clamp(F.col(name), 0.0, math.log1p(MAX_HOSPITAL_DAYS))

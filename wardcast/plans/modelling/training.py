@@ -20,8 +20,6 @@ from wardcast.sources.workspace import materialize
 FULL_MODEL = BoostingSettings()
 # By this many trees 95% of the first residuals' signal is taken up, and the error has flattened.
 SHORT_MODEL = BoostingSettings(trees=100)
-# Enough to rank features, which takes no calibrated predictions.
-SCREENING_MODEL = BoostingSettings(trees=50)
 
 # Stored beside each prediction, so that readers can check it for plausibility.
 _COMORBIDITY = "charlsonindexi_max"
@@ -29,9 +27,9 @@ _COMORBIDITY = "charlsonindexi_max"
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A model, and all rows with ``is_test`` and its ``prediction``."""
+    """A model, and all rows with ``is_test`` and its ``prediction``. No rows give no model."""
 
-    model: BoostedModel
+    model: BoostedModel | None
     predictions: DataFrame
 
 
@@ -41,6 +39,11 @@ def with_holdout(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return materialize(marked, "examples")
 
 
+def with_blank_outputs(rows: DataFrame, *names: str) -> DataFrame:
+    """Add the columns that a model would fill, for a result without rows to fit it on."""
+    return rows.withColumns({name: F.lit(None).cast("double") for name in names})
+
+
 def holdout_rmse(prediction: Column) -> Column:
     """The root mean squared error of a prediction over the held-out rows."""
     return rmse(F.when(F.col("is_test"), F.col("label")), prediction)
@@ -48,12 +51,14 @@ def holdout_rmse(prediction: Column) -> Column:
 
 def fit_model(examples: DataFrame, settings: BoostingSettings = FULL_MODEL) -> BoostedModel:
     """Fit on all the given examples, which should be stored. Ids and years play no part."""
-    return BoostedModel.fit(bin_examples(examples, MODEL_FEATURES), settings)
+    return BoostedModel.fit(bin_examples(examples, MODEL_FEATURES, settings.max_bins), settings)
 
 
 def fit_and_predict(examples: DataFrame, settings: BoostingSettings = FULL_MODEL) -> Evaluation:
     """Hold out a fifth of the examples, fit on the rest and predict them all."""
     rows = with_holdout(examples, settings.seed)
+    if rows.isEmpty():
+        return Evaluation(None, with_blank_outputs(rows.drop("features"), "prediction"))
     model = fit_model(rows.where("NOT is_test"), settings)
     return Evaluation(model, materialize(model.predict(rows).drop("features"), "predictions"))
 
@@ -63,7 +68,7 @@ def run_end_to_end(
     input_dir: str,
     output_dir: str,
     settings: BoostingSettings = FULL_MODEL,
-    single_csv: bool = True,
+    single_csv: bool = False,
     layout: CsvLayout = USUAL_LAYOUT,
 ) -> DataFrame:
     """From seven CSV extracts, through the exported training matrix, to the held-out error.
@@ -72,15 +77,30 @@ def run_end_to_end(
     predicting the mean. A rerun replaces all earlier output and holds out the same rows.
     """
     features = run_feature_job(spark, input_dir, output_dir, single_csv, layout)
-    evaluation = fit_and_predict(labelled_examples(features.export.rows), settings)
-    return evaluation.predictions.agg(
+    return evaluate_matrix(features.export.rows, settings).select(
         F.lit(features.matrix_rows).cast("bigint").alias("matrix_rows"),
         F.lit(features.training_rows).cast("bigint").alias("exported_rows"),
+        "*",
+    )
+
+
+def evaluate_matrix(
+    matrix: DataFrame, settings: BoostingSettings = FULL_MODEL, model_path: str | None = None
+) -> DataFrame:
+    """One row with the held-out error of a model of the matrix, and that of the mean label.
+
+    The model is saved if a path is given. Without labelled rows there is none, and no errors.
+    """
+    evaluation = fit_and_predict(labelled_examples(matrix), settings)
+    model = evaluation.model
+    if model and model_path:
+        model.save(matrix.sparkSession, model_path)
+    return evaluation.predictions.agg(
         F.count("*").alias("labelled_rows"),
-        F.lit(len(evaluation.model.features)).alias("feature_count"),
+        F.lit(len(MODEL_FEATURES)).alias("feature_count"),
         F.count_if("is_test").alias("test_rows"),
         holdout_rmse(F.col("prediction")).alias("rmse"),
-        holdout_rmse(F.lit(evaluation.model.mean_label)).alias("mean_rmse"),
+        holdout_rmse(F.lit(model.mean_label if model else None)).alias("mean_rmse"),
     )
 
 
