@@ -94,10 +94,15 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 
 def _recurrences(word_ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The bits in the distance back to the same word of the same text; 0 if there is none."""
+    """The bits in the distance back to the same word of the same text; 0 if there is none.
+
+    Words that go on with a repeated phrase share the last term, however long its period is.
+    """
     ordered = np.sort(word_ids.astype(np.int64) << 32 | np.arange(len(word_ids)))
     places = ordered & 0xFFFFFFFF
     recurs = (np.diff(ordered >> 32) == 0) & (np.diff(owners[places]) == 0)
     distances = np.zeros(len(word_ids), np.float32)
     distances[places[1:]] = np.diff(places) * recurs
-    return np.minimum(np.frexp(distances)[1], _RECURRENCE_TERMS - 1)
+    in_phrase = (distances > 0) & (distances == np.roll(distances, 1))
+    bits = np.minimum(np.frexp(distances)[1], _RECURRENCE_TERMS - 2)
+    return np.where(in_phrase, _RECURRENCE_TERMS - 1, bits)
