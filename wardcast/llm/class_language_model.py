@@ -60,7 +60,9 @@ class ClassLanguageModel:
     types: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: ClassSettings = ClassSettings()) -> "ClassLanguageModel":
+    def fit(
+        cls, docs: DataFrame, settings: ClassSettings = ClassSettings()
+    ) -> "ClassLanguageModel":
         """Learn from every whole ``text``, in two passes. Without rows, every token is unknown."""
         counts = vocabulary.count_tokens(docs)
         common = Lexicon.commonest(

@@ -157,7 +157,8 @@ def _document_windows(texts: DataFrame, items: DataFrame, widths: Sequence[int])
         F.when(F.col("view") == 0, _window_hash("words", w)).otherwise(_window_hash("template", w))
         for w in widths
     ]
-    return anchors.withColumn("at", F.explode(starts)).withColumn("hash", F.explode(F.array(hashes)))
+    windows = anchors.withColumn("at", F.explode(starts))
+    return windows.withColumn("hash", F.explode(F.array(hashes)))
 
 
 def _consistent_alignments(matches: DataFrame, settings: MatchSettings) -> DataFrame:

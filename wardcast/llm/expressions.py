@@ -33,6 +33,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A column that Spark computes once per row, and never copies into later filters or loops."""
+    return F.explode(F.array(value))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each element of an integer array, the fold of all earlier elements, starting from 0.
 

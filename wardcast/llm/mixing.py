@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardcast.llm.documents import document_key, without_repeats
-from wardcast.llm.expressions import permute, words_of
+from wardcast.llm.expressions import once, permute, words_of
 from wardcast.sources.workspace import materialize, materialize_narrow
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -27,7 +27,7 @@ _TICKETS_PER_BUCKET = 1024
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``volume`` times the corpus's words, and no word more than ``max_epochs`` times."""
+    """A mix has ``volume`` times the corpus's words, and each at most ``max_epochs`` times."""
 
     volume: float = 1.0
     max_epochs: int = 2
@@ -55,7 +55,7 @@ class Mix:
     placements: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
         document = ["origin", "start", "size"]
         taken = self.placements.groupBy(document).agg(F.sum("n_words").alias("taken"))
         return (
@@ -79,15 +79,15 @@ class Mix:
         text = F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), " ")
         return (
             cuts.join(docs.select(document_key(docs).alias("key"), "text"), "key")
-            .select("key.doc_id", "origin.source", "cuts", F.explode(F.array(words_of("text"))))
-            .select("doc_id", "source", F.col("col").alias("words"), F.inline("cuts"))
+            .select("key.doc_id", "origin.source", "cuts", once(words_of("text")).alias("words"))
+            .select("doc_id", "source", "words", F.inline("cuts"))
             .select("doc_id", "source", *order, "first_word", "n_words", text.alias("text"))
             .repartition("shard")
             .sortWithinPartitions(*order)
         )
 
     def blocks(self) -> DataFrame:
-        """One row per ``shard`` and ``slot``, with ``source``, ``doc_ids`` and the whole ``text``."""
+        """One row per ``shard`` and ``slot``, with ``source``, ``doc_ids`` and ``text``."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
         return (
             self.passages()
@@ -169,7 +169,7 @@ def _draw_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
     total = sources.agg(F.zeroifnull(F.sum("tickets"))).first()[0]
     slots = sources.sparkSession.range(total).select(
         F.expr(f"id DIV {settings.shard_blocks}").alias("shard"),
-        F.explode(F.array(permute(F.col("id"), F.lit(total), F.lit(settings.seed)))).alias("ticket"),
+        once(permute(F.col("id"), F.lit(total), F.lit(settings.seed))).alias("ticket"),
     )
     ticket, first = F.col("ticket"), F.col("first_ticket")
     last = first + F.col("tickets") - 1
@@ -230,7 +230,7 @@ def _place(layout: DataFrame, slots: DataFrame, words: int) -> DataFrame:
 def _with_starts(
     rows: DataFrame, amount: str, strand: Column, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add ``start``: the amount in the source's earlier strands and in the strand's earlier rows."""
+    """Add ``start``: the amount in the source's earlier strands and this one's earlier rows."""
     keys = ["origin", "strand"]
     stranded = rows.withColumn("strand", strand)
     totals = stranded.groupBy(keys).agg(F.sum(amount).alias("total"))

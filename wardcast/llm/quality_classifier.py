@@ -21,7 +21,7 @@ _TIE = 1e-9
 
 @dataclass(frozen=True)
 class VoteSettings:
-    """The ``neighbours`` nearest examples vote, weighted by their cosine to the power ``sharpness``.
+    """The nearest ``neighbours`` vote, each weighted by its cosine to the power ``sharpness``.
 
     ``max_examples`` bounds the labelled rows that are kept, and so the broadcast. If there are
     more, a hash of the id chooses among them.

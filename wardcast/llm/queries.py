@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm import web_archives
+from wardcast.llm.chat_format import format_conversations
 from wardcast.llm.class_language_model import ClassLanguageModel
 from wardcast.llm.decontamination import flag_contamination
 from wardcast.llm.documents import lookup_table, read_table
@@ -14,9 +15,15 @@ from wardcast.llm.near_duplicates import group_near_duplicates
 from wardcast.llm.personal_data import RECOGNIZERS, find_spans
 from wardcast.llm.quality_classifier import MIN_SCORE, QualityClassifier
 from wardcast.llm.quality_rules import LikelihoodRatio, judge_documents
+from wardcast.llm.reply_trees import thread_turns
 from wardcast.sources.workspace import scratch_path
 
 
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with the spans that the loss applies to."""
+    return format_conversations(thread_turns(read_table(spark, sf_dir, "conversations")))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality by the vote of its labelled neighbours, and whether it passes."""
     docs = read_table(spark, sf_dir, "documents")

@@ -62,7 +62,9 @@ class Lexicon:
     ending_units: int
 
     @classmethod
-    def commonest(cls, counts: DataFrame, size: int, own_units: int, ending_units: int) -> "Lexicon":
+    def commonest(
+        cls, counts: DataFrame, size: int, own_units: int, ending_units: int
+    ) -> "Lexicon":
         """The lexicon of the ``size`` commonest words in ``count_tokens``; ties go by spelling."""
         words = counts.where(F.col("token") != END)
         # Knowing the least count beforehand keeps each task from sending its own top words.
