@@ -77,7 +77,7 @@ def _commonest_values(rows: DataFrame) -> Column:
 def _others(commonest: Column) -> Column:
     """A row's values by position, but for the commonest ones, which most of them are."""
     values = F.map_from_arrays(F.sequence(F.lit(0), F.size("features") - 1), "features")
-    return F.map_filter(values, lambda position, value: value != commonest[position]).alias("others")
+    return F.map_filter(values, lambda at, value: value != commonest[at]).alias("others")
 
 
 def _score(stumps: Sequence[Stump], features: Sequence[str], commonest: Column) -> Column:
