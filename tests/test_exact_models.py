@@ -93,16 +93,16 @@ def brute_force_effects(observations, penalty):
     ]
 
 
-@pytest.mark.parametrize("max_direct_levels", [100, 1])
-def test_both_solvers_find_the_ridge_solution(spark, max_direct_levels):
-    draw = np.random.default_rng(1)
+@pytest.mark.parametrize("levels", [3, 1100])
+def test_effects_equal_the_dense_ridge_solution(spark, levels):
+    draw, names = np.random.default_rng(1), [None, "", *map(str, range(levels))]
     observations = [
-        ([None, "a", "b"][main], [None, "", "x"][control], float(main + control + draw.normal()))
-        for main, control in draw.integers(0, 3, (400, 2))
+        ([None, "a", "b"][main], names[n % levels], float(main + n % levels % 5 + draw.normal()))
+        for n, main in enumerate(draw.integers(0, 3, 3000))
     ]
     rows = frame(spark, "main string, control string, y double", observations)
     rows = rows.selectExpr("*", "1 AS n")
-    result = adjusted_means(rows, "main", ["control"], "n", "y", 2.0, max_direct_levels)
+    result = adjusted_means(rows, "main", ["control"], "n", "y", 2.0)
     assert_same_rows(result, brute_force_effects(observations, 2.0))
 
 

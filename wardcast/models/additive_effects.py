@@ -1,31 +1,27 @@
-"""Ridge regression on categorical factors, one of which may have millions of levels."""
+"""Ridge regression on categorical factors, one of which may have millions of levels.
 
-from collections.abc import Sequence
+That factor's equations are independent of each other, so it is eliminated where its rows lie. What
+remains is a sparse system for the other factors, the controls. Preconditioned conjugate gradients
+solve it with one pass over its stored terms per step; only the controls' effects are collected.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.encoding import dot
-from wardcast.functions.literals import literal_array
-from wardcast.models.sums import sum_over_rows
+from wardcast.models.sums import KeyedArrays, sum_by_key
+from wardcast.operators.ordering import number_rows
 from wardcast.sources.workspace import materialize
 
-# Up to this many control levels, their equations form one matrix of at most 8 MB.
-MAX_DIRECT_LEVELS = 1024
-
-_SWEEP_TOLERANCE = 1e-11
-_MAX_SWEEPS = 1000
+_RELATIVE_RESIDUAL = 1e-12
 
 
 def adjusted_means(
-    rows: DataFrame,
-    factor: str,
-    controls: Sequence[str],
-    count: str,
-    total: str,
-    penalty: float,
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
+    rows: DataFrame, factor: str, controls: Sequence[str], count: str, total: str, penalty: float
 ) -> DataFrame:
     """Per level of ``factor``: its count, its ``raw_mean`` and its ``adjusted_mean``.
 
@@ -34,6 +30,8 @@ def adjusted_means(
     effects jointly minimise the squared errors plus ``penalty`` times the squared effects. The
     adjusted mean is the overall mean plus the level's effect.
     """
+    if penalty <= 0 or not controls:
+        raise ValueError("there must be a positive penalty and at least one control")
     # Each control level gets a non-null key that is unique across the controls.
     keys = [
         F.concat_ws(":", F.lit(str(i)), F.col(c).cast("string")) for i, c in enumerate(controls)
@@ -43,100 +41,82 @@ def adjusted_means(
     )
     cells = materialize(cells, "cells")
     mean = cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
-    cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean).drop("total")
-
-    found = cells.select(F.explode("controls")).distinct().take(max_direct_levels + 1)
-    if 0 < len(found) <= max_direct_levels:
-        effects = _solve_directly(cells, sorted(key for (key,) in found), penalty)
-    else:
-        effects = _solve_by_sweeps(cells, len(controls), penalty)
-    return effects.select(
+    cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean)
+
+    places = number_rows(cells.selectExpr("explode(controls) AS key").distinct(), ["key"], "at")
+    terms = materialize(_terms(cells, places, penalty), "terms")
+    control_effects = _solve(terms, places.count(), penalty)
+
+    @F.arrow_udf("double")
+    def explained(at: pa.Array, mix: pa.Array) -> pa.Array:
+        products = control_effects[at.flatten().to_numpy()] * mix.flatten().to_numpy()
+        return pa.array(np.bincount(pc.list_parent_indices(at), products, len(at)))
+
+    effect = (F.col("excess") - explained("at", "mix")) / (F.col("n") + penalty)
+    return terms.where("level IS NOT NULL").select(
         "level.*",
         F.col("n").alias(count),
         (F.col("excess") / F.col("n") + mean).alias("raw_mean"),
-        (F.col("effect") + mean).alias("adjusted_mean"),
+        (effect + mean).alias("adjusted_mean"),
     )
 
 
-def _solve_directly(cells: DataFrame, control_levels: list[str], penalty: float) -> DataFrame:
-    """Eliminate the factor, whose equations are independent of each other, and solve the rest.
+def _terms(cells: DataFrame, places: DataFrame, penalty: float) -> DataFrame:
+    """Sparse vectors with the values ``mix`` at the positions ``at``, and two factors for each.
 
-    ``at`` holds the positions of a cell's control levels. A factor level's ``mix`` is its number of
-    observations at each position, which is all that ties its equation to those of the controls.
+    The system's matrix is the sum of ``weight`` times each vector's outer product, and its right
+    side the sum of ``pull`` times each vector. A combination of controls adds its observations; a
+    level of the factor takes away what its own effect absorbs.
     """
-    width = len(control_levels)
-    known = literal_array(control_levels)
-    cells = cells.withColumn(
-        "at", F.transform("controls", lambda c: F.array_position(known, c) - 1)
-    )
-
     # A cell is exploded once per control, and only its first copy counts towards the totals.
-    first = F.col("pos") == 0
-    levels = (
-        cells.select("level", "n", "excess", F.posexplode("at"))
-        .groupBy("level", "pos", "col")
-        .agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
-        .groupBy("level")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("col", "n"))).alias("counts"),
-            F.sum(F.when(first, F.col("n"))).alias("n"),
-            F.sum(F.when(first, F.col("excess"))).alias("excess"),
+    entries = cells.selectExpr("*", "posexplode(controls) AS (control, key)").join(places, "key")
+    first = F.col("control") == 0
+
+    def vectors(group: str) -> DataFrame:
+        return (
+            entries.groupBy(group, "control", "at")
+            .agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
+            .groupBy(group)
+            .agg(
+                F.expr("collect_list(struct(at - 1 AS at, double(n) AS n)) AS entries"),
+                F.sum(F.when(first, F.col("n"))).alias("n"),
+                F.sum(F.when(first, F.col("excess"))).alias("excess"),
+            )
         )
-        .withColumn("mix", F.expr(f"transform(sequence(0L, {width - 1}), i -> nvl(counts[i], 0))"))
-    )
-
-    def control_equations(batch: np.ndarray) -> np.ndarray:
-        n, excess, at = batch[:, 0], batch[:, 1], batch[:, 2:].astype(int)
-        design = np.zeros((len(batch), width))
-        np.put_along_axis(design, at, 1.0, axis=1)
-        return design.T @ np.c_[design * n[:, None], excess]
 
-    def absorbed_by_factor(batch: np.ndarray) -> np.ndarray:
-        n, excess, mix = batch[:, 0], batch[:, 1], batch[:, 2:]
-        return (mix.T / (n + penalty)) @ np.c_[mix, excess]
-
-    head, shape = F.array("n", "excess"), (width, width + 1)
-    system = sum_over_rows(cells, F.concat(head, "at"), control_equations, shape)
-    system -= sum_over_rows(levels, F.concat(head, "mix"), absorbed_by_factor, shape)
-    control_effects = np.linalg.solve(system[:, :-1] + penalty * np.eye(width), system[:, -1])
-    unexplained = F.col("excess") - dot(F.col("mix"), control_effects)
-    return levels.withColumn("effect", unexplained / (F.col("n") + penalty))
-
-
-def _solve_by_sweeps(cells: DataFrame, control_count: int, penalty: float) -> DataFrame:
-    """Refit one term at a time until nothing moves, with all effects kept in the cells' rows.
-
-    A constant can pass from one term to another without changing any error, and plain sweeps
-    settle that very slowly. So each sweep ends by passing on the constants that minimise the
-    penalty, which are those that give all terms the same sum of effects.
-    """
-    levels = [F.col("level"), *[F.col("controls")[i] for i in range(control_count)]]
-    terms = {f"effect{i}": level for i, level in enumerate(levels)}
-    cells = cells.withColumns({term: F.lit(0.0) for term in terms})
-    for _ in range(_MAX_SWEEPS):
-        figures = []
-        for term, level in terms.items():
-            others = sum((F.col(other) for other in terms if other != term), F.lit(0.0))
-            keyed = cells.withColumn("key", level)
-            unexplained = F.sum(F.col("excess") - F.col("n") * others)
-            refit = keyed.groupBy("key").agg(
-                (unexplained / (F.sum("n") + penalty)).alias("new"), F.max(term).alias("old")
-            )
-            refit = materialize(refit, "effects")
-            figures.append(
-                refit.selectExpr(
-                    "nvl(sum(new), 0)", "greatest(count(*), 1)", "nvl(max(abs(new - old)), 0)"
-                ).first()
-            )
-            updated = keyed.drop(term).join(refit.select("key", F.col("new").alias(term)), "key")
-            cells = materialize(updated.drop("key"), "cells")
-        sums, sizes, moves = np.array(figures, dtype=float).T
-        if moves.max() < _SWEEP_TOLERANCE:
-            return cells.groupBy("level").agg(
-                F.sum("n").alias("n"), F.sum("excess").alias("excess"), F.max("effect0").alias(
-                    "effect"
-                )
-            )
-        shifts = (np.average(sums, weights=1 / sizes) - sums) / sizes
-        cells = cells.withColumns({t: F.col(t) + shift for t, shift in zip(terms, shifts.tolist())})
-    raise ArithmeticError(f"the effects did not settle in {_MAX_SWEEPS} sweeps")
+    combinations = vectors("controls").selectExpr(
+        "entries.at", "array_repeat(1d, size(entries)) AS mix", "n AS weight", "excess AS pull"
+    )
+    absorbed = -1 / (F.col("n") + penalty)
+    levels = vectors("level").selectExpr("level", "n", "excess", "entries.at", "entries.n AS mix")
+    levels = levels.withColumns({"weight": absorbed, "pull": absorbed * F.col("excess")})
+    return levels.unionByName(combinations, allowMissingColumns=True)
+
+
+def _solve(terms: DataFrame, width: int, penalty: float) -> np.ndarray:
+    def total(summands: Callable[..., np.ndarray], factor: str) -> np.ndarray:
+        """By position, the sum of each term's factor times the ``summands`` of its entries."""
+
+        def add(batch: pa.RecordBatch) -> KeyedArrays:
+            term = pc.list_parent_indices(batch["at"]).to_numpy()
+            at, mix = (batch[name].flatten().to_numpy() for name in ("at", "mix"))
+            factors = batch[factor].to_numpy()[term]
+            yield 0, np.bincount(at, factors * summands(term, at, mix), width)
+
+        return sum_by_key(terms.select("at", "mix", factor), add).get(0, np.zeros(width))
+
+    def multiply(x: np.ndarray) -> np.ndarray:
+        outer = total(lambda term, at, mix: mix * np.bincount(term, mix * x[at])[term], "weight")
+        return outer + penalty * x
+
+    diagonal = total(lambda term, at, mix: mix * mix, "weight") + penalty
+    residual = total(lambda term, at, mix: mix, "pull")
+    solution, direction = np.zeros(width), residual / diagonal
+    size = first_size = residual @ direction
+    while size > _RELATIVE_RESIDUAL**2 * first_size:
+        change = multiply(direction)
+        step = size / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        size, size_before = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / size_before * direction
+    return solution
