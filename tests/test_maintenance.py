@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, claim, message, run_sql, table
 from wardcast.plans.features.claims import summarize_claims
 from wardcast.plans.features.layout import nest_matrix
-from wardcast.plans.maintenance import feed, stored_matrix
-from wardcast.plans.maintenance.late_claims import refresh_features
+from wardcast.plans.features.matrix import BLOCKS
+from wardcast.plans.maintenance import feed, late_claims, queries, stored_matrix
 from wardcast.plans.sql_definitions import duckdb_sql
 from wardcast.schemas import MEMBER_YEAR
 from wardcast.sources.keyed_table import KeyedTable
@@ -41,36 +41,38 @@ def test_the_claim_store_ignores_the_order_and_repeats_of_batches(spark, tmp_pat
     )
 
 
-def test_a_later_refresh_takes_back_moved_and_withdrawn_claims(spark, tmp_path):
+def test_a_later_refresh_takes_back_moved_and_withdrawn_claims(spark, tmp_path, monkeypatch):
     claims = table(spark, "claims", [claim(), claim(memberid=None), claim(memberid=5)])
     early = [message(1, 10, memberid=None, providerid="p2"), message(2, 20, memberid=2)]
     later = [message(3, 10, 2, voided=True), message(4, 20, 2, providerid="p3")]
-    features = KeyedTable(spark, str(tmp_path), MEMBER_YEAR)
+    features = KeyedTable(spark, f"{tmp_path}/features", MEMBER_YEAR)
+    store = feed.ClaimStore(spark, f"{tmp_path}/claims")
     features.upsert(summarize_claims(claims))
 
     def refreshed(messages):
-        refresh_features(features, claims, table(spark, "claim_feed", messages))
+        late_claims.refresh_features(features, store, claims, table(spark, "claim_feed", messages))
         return features.read().select("memberid", "no_claims", "no_providers")
 
     assert_same_rows(refreshed(early), [(1, 1, 1), (None, 2, 2), (5, 1, 1), (2, 1, 1)])
-    for _ in range(2):
-        assert_same_rows(refreshed(early + later), [(1, 2, 2), (None, 1, 1), (5, 1, 1)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        # The refresh dies after the messages are merged and before the features are stored.
+        patch.setattr(late_claims, "summarize_claims", lambda _: 1 / 0)
+        refreshed(early + later)
+    assert_same_rows(refreshed(early + later), [(1, 2, 2), (None, 1, 1), (5, 1, 1)])
+
+    # Without new messages, nothing is recomputed.
+    monkeypatch.setattr(late_claims, "summarize_claims", lambda _: 1 / 0)
+    assert_same_rows(refreshed(early + later), [(1, 2, 2), (None, 1, 1), (5, 1, 1)])
 
 
 def test_a_backfill_rewrites_only_its_own_year(spark, odd_dir, tmp_path):
-    tables = ParquetTables(spark, odd_dir)
-    stored_matrix.store_by_year(tables, str(tmp_path))
-    before = {year: data_files(tmp_path / f"year_mm={year}") for year in ("Y1", "Y2", "Y3")}
-    claims = feed.with_late_claims(tables["claims"], feed.current_claims(tables["claim_feed"]))
-    for _ in range(2):
-        stored = stored_matrix.rebuild_year(
-            ChainMap({"claims": claims}, tables), str(tmp_path), "Y3"
-        )
-    unchanged = [
-        year for year in before if before[year] == data_files(tmp_path / f"year_mm={year}")
-    ]
+    queries.matrix_year_backfill(spark, odd_dir, str(tmp_path))
+    matrix = tmp_path / "feature_matrix"
+    before = {year: data_files(matrix / f"year_mm={year}") for year in ("Y1", "Y2", "Y3")}
+    stored = queries.matrix_year_backfill(spark, odd_dir, str(tmp_path))
+    unchanged = [y for y, files in before.items() if files == data_files(matrix / f"year_mm={y}")]
     assert unchanged == ["Y1", "Y2"]
-    assert_same_rows(nest_matrix(stored), run_sql(odd_dir, duckdb_sql("matrix_year_backfill")))
+    assert_same_rows(stored, run_sql(odd_dir, duckdb_sql("matrix_year_backfill")))
 
 
 def test_a_failed_build_resumes_from_its_finished_stages(spark, odd_dir, tmp_path):
@@ -81,7 +83,7 @@ def test_a_failed_build_resumes_from_its_finished_stages(spark, odd_dir, tmp_pat
             spark, ChainMap({"drug_counts": failing}, tables), str(tmp_path)
         )
     # What a killed process leaves behind: data files, but no record that they are complete.
-    leftovers = stored_matrix.BLOCK_STAGES["drug_summary"](tables).limit(3)
+    leftovers = BLOCKS["drug_summary"](tables).limit(3)
     leftovers.write.mode("append").parquet(str(tmp_path / "drug_summary"))
     finished = data_files(tmp_path / "claim_features")
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, settings_changed
+from wardcast.operators.membership import matching
 from wardcast.plans.features import queries
 from wardcast.plans.features.matrix import build_matrix, matrix_skeleton
+from wardcast.plans.maintenance.late_claims import feature_changes
 from wardcast.plans.outcomes.queries import member_month_panel, top_utilizers
 from wardcast.plans.quality.quarantine import find_faults
 from wardcast.sources.file_lines import bind_to_headers
@@ -61,6 +63,18 @@ def test_a_huge_file_is_split_when_lines_meet_their_headers(flooded):
     assert split_joins(bind_to_headers(one_header_each, ["memberid"])) == 1
 
 
+def test_a_hot_account_is_split_when_its_late_claims_are_looked_up(flooded):
+    feed = flooded("claim_feed")["claim_feed"]
+    assert split_joins(matching(feed, feed.select("memberid").distinct())) == 1
+
+
+def test_the_extract_is_combined_before_it_moves_for_late_claims(flooded):
+    tables = flooded("claims")
+    plan = physical_plan(feature_changes(tables["claims"], tables["claim_feed"]))
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plan)) == {"BroadcastHashJoin"}
+    assert not re.search(r"Exchange hashpartitioning.*\n\W*(Filter|FileScan|Union)", plan)
+
+
 def test_claims_are_combined_before_every_shuffle_and_never_gathered(spark, small_dir):
     plan = physical_plan(queries.claim_features(spark, small_dir))
     below_shuffles = re.findall(r"Exchange hashpartitioning.*\n\W*(\w+)", plan)

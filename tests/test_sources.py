@@ -8,9 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, frame, settings_changed
+from tests.support import assert_same_rows, frame, physical_plan, settings_changed
 from wardcast.session import map_concurrently
-from wardcast.sources import catalog, csv_files, file_lines, parquet, workspace
+from wardcast.sources import catalog, csv_files, file_lines, filesystem, parquet, workspace
 from wardcast.sources.keyed_table import KeyedTable
 
 AWKWARD = [
@@ -21,14 +21,29 @@ AWKWARD = [
     (None, None, None),
 ]
 
-
-@pytest.mark.parametrize("single_file", [True, False])
-def test_csv_round_trip(spark, tmp_path, single_file):
+# Without its checksums, Hadoop's local file system can concatenate, as HDFS does.
+CONCATENATING_STORE = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+@pytest.mark.parametrize(
+    ("write", "store"),
+    [
+        (csv_files.write_csv, {}),
+        (csv_files.write_single_csv, {}),
+        (csv_files.write_single_csv, CONCATENATING_STORE),
+    ],
+)
+def test_csv_round_trip(spark, tmp_path, write, store):
     rows = frame(spark, "id long, text string, share double", AWKWARD).repartition(3)
-    for _ in range(2):
-        csv_files.write_csv(rows, str(tmp_path / "out"), single_file)
+    with settings_changed(spark, store):
+        assert filesystem.can_concatenate(spark, str(tmp_path)) == bool(store)
+        for export in (rows.limit(0), rows, rows):
+            write(export, str(tmp_path / "out"))
     files = list((tmp_path / "out").glob("*.csv"))
-    assert (len(files) == 1) == single_file
+    assert (len(files) == 1) == (write is csv_files.write_single_csv)
     assert all(file.read_text().startswith("id,text,share\n") for file in files)
     assert_same_rows(
         csv_files.read_exported_csv(spark, str(tmp_path / "out"), rows.schema), AWKWARD
@@ -36,6 +51,19 @@ def test_csv_round_trip(spark, tmp_path, single_file):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema), AWKWARD)
 
 
+def test_one_csv_file_takes_no_shuffle_or_sort(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(csv_files, "write_csv", lambda rows, _: plans.append(physical_plan(rows)))
+    csv_files.write_single_csv(spark.range(100), str(tmp_path))
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "Sort" not in plans[0]
+
+
+def test_an_unexpected_line_break_fails_the_read(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b,c\n1,"x\ny",2\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
+
+
 def test_csv_columns_bind_by_name(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes('﻿Year,Extra,ID\r\nY1,x, 12 \r\n"",y,abc\r\n'.encode())
@@ -152,3 +180,12 @@ class TestKeyedTable:
         superseded = {Path(folder).name.lstrip("0") for folder in stored.superseded_folders()}
         assert opened == {"4.snapshot", "5.changes"}
         assert len(superseded) == 6 and not opened & superseded
+
+    def test_old_states_are_deleted_only_by_the_run_that_wrote_them(self, spark, tmp_path, rows):
+        KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows((0, "earlier run")))
+        stored = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2, retained_batches=1)
+        for batch in range(1, 8):
+            stored.upsert(rows((1, str(batch))))
+        left = sorted(folder.name[11:] for folder in tmp_path.iterdir())
+        assert left == ["0.snapshot", "6.snapshot", "7.changes"]
+        assert_same_rows(stored.read(as_of=6), [(0, "earlier run"), (1, "6")])

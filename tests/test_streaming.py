@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from wardcast.plans.modelling.training import score_targets
 from wardcast.plans.sql_definitions import duckdb_sql
 from wardcast.sources.keyed_table import KeyedTable
 from wardcast.sources.parquet import ParquetTables
+from wardcast.sources.workspace import shared_folder
 from wardcast.streaming.features import ClaimFeaturesStream, CleanClaimsStream, DrugLabSummaryStream
 from wardcast.streaming.feed import CorrectedTotalsStream, DailyIntakeStream
 from wardcast.streaming.rescoring import RiskRescoringStream
@@ -116,12 +118,26 @@ def test_corrections_lower_maxima_and_empty_groups_even_after_a_crash(folders, m
     assert_same_rows(totals, [(1, "Y1", 1, 0, 10.0, 0), (2, "Y1", 1, 1, 162.0, 0)])
 
 
+def test_storage_stays_bounded_over_snapshot_cycles(spark, folders):
+    for revision in range(1, 7):
+        folders.deliver("claim_feed", [message(revision, 10, revision, memberid=revision)])
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("*/*"))
+    options = {"max_files_per_batch": 1, "snapshot_every": 2, "retained_batches": 1}
+    assert_same_rows(folders.run(CorrectedTotalsStream, **options), [(6, "Y1", 1, 0, 10.0, 0)])
+    for stored in ("feed_claims", "totals"):
+        left = sorted(folder.name.lstrip("0") for folder in (folders.output / stored).iterdir())
+        assert left == ["4.snapshot", "5.changes"]
+    assert set(scratch.glob("*/*")) <= before
+
+
 def test_rescoring_equals_scoring_a_rebuilt_matrix_with_the_first_model(spark, folders, odd_dir):
     tables, messages = ParquetTables(spark, odd_dir), odd_tables()["claim_feed"]
-    for trees, batch in ((3, messages[:120]), (1, messages[120:])):
+    # The second start gets no tables, so its batch cannot read the claims extract again.
+    for trees, given, batch in ((3, tables, messages[:120]), (1, {}, messages[120:])):
         folders.deliver("claim_feed", batch)
         settings = BoostingSettings(trees=trees, min_leaf_rows=2, max_depth=6)
-        scores = folders.run(RiskRescoringStream, tables=tables, settings=settings)
+        scores = folders.run(RiskRescoringStream, tables=given, settings=settings)
 
     model = BoostedModel.load(spark, str(folders.output / "model"))
     assert model.trees.splits.tree_count == 3

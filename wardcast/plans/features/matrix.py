@@ -1,6 +1,6 @@
 """The feature matrix: every listed member-year with its outcome and its 139 features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ from wardcast.plans.features.monthly_counts import DRUGS, LABS, missing_flags
 from wardcast.schemas import MEMBER, MEMBER_YEAR, YEAR
 from wardcast.sources.parquet import Tables
 
+# The tables that the matrix is assembled from. None depends on another.
+BLOCKS: dict[str, Callable[[Tables], DataFrame]] = {
+    "claim_features": lambda tables: summarize_claims(tables["claims"]),
+    "member_features": lambda tables: encode_members(tables["members"]),
+    "drug_summary": lambda tables: DRUGS.summarize(tables[DRUGS.table]),
+    "lab_summary": lambda tables: LABS.summarize(tables[LABS.table]),
+    "label_spine": build_spine,
+}
+
 
 def build_matrix(tables: Tables, years: Sequence[str] = codes.YEARS) -> DataFrame:
     """The flat 143-column matrix of some claim years.

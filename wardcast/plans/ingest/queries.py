@@ -46,16 +46,15 @@ def parquet_glob_scan(
 def training_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the training rows as Parquet and as one CSV file, and load that file back."""
     output_dir = output_dir or scratch_path(spark, "export")
-    stored = export.export_training_rows(
-        training_matrix(ParquetTables(spark, data_dir)), output_dir
-    )
+    matrix = training_matrix(ParquetTables(spark, data_dir))
+    stored = export.export_training_rows(matrix, output_dir, single_csv=True)
     return layout.nest_matrix(stored.rows_from_csv())
 
 
 def sql_over_views(
     spark: SparkSession, data_dir: str, statement: str = views.CLAIMS_BY_AGE_AND_YEAR
 ) -> DataFrame:
-    """Answer SQL over the decoded claims and the members; by default, claims by age and year."""
+    """Answer SQL over the input and derived tables; by default, claims by age and year."""
     return views.run_sql(spark, ParquetTables(spark, data_dir), statement)
 
 

@@ -1,11 +1,24 @@
 """SQL access for analysts."""
 
+import re
+from collections.abc import Callable
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.plans.features.claims import decode_claims
+from wardcast.plans.features.matrix import BLOCKS, build_matrix
+from wardcast.schemas import TABLES
 from wardcast.sources.catalog import publish_views
 from wardcast.sources.parquet import Tables
 
+VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
+    **{name: itemgetter(name) for name in TABLES},
+    "claims": lambda tables: decode_claims(tables["claims"]),
+    **BLOCKS,
+    "feature_matrix": build_matrix,
+}
+
 # Both sides are reduced to member level before the join, so that neither a catch-all account nor
 # a member who is listed many times multiplies or concentrates rows.
 CLAIMS_BY_AGE_AND_YEAR = """
@@ -33,7 +46,10 @@ GROUP BY ageatfirstclaim, claim_year
 
 
 def run_sql(spark: SparkSession, tables: Tables, statement: str) -> DataFrame:
-    """Answer SQL over the session views ``members`` and ``claims``, the latter decoded."""
-    publish_views({name: tables[name] for name in ("claims", "members")})
-    publish_views({"claims": decode_claims(tables["claims"])})
+    """Answer SQL over ``VIEWS``: the inputs, the claims decoded, the matrix and its blocks.
+
+    Only views whose names occur in the statement are published, so other tables need not exist.
+    """
+    mentioned = VIEWS.keys() & re.findall(r"\w+", statement.lower())
+    publish_views({name: VIEWS[name](tables) for name in mentioned})
     return spark.sql(statement)

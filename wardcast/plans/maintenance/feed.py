@@ -7,10 +7,11 @@ If that message is voided, the claim does not exist.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.operators.assembly import tagged_union
 from wardcast.operators.selection import latest_per_key
-from wardcast.schemas import CLAIM_FEED, CLAIMS, MEMBER_YEAR
+from wardcast.schemas import CLAIM_FEED, CLAIMS
 from wardcast.sources.keyed_table import KeyedTable
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import cached
 
 _VERSION = ("revision", "message_id")
 
@@ -38,26 +39,32 @@ class ClaimStore:
     Withdrawals stay stored, so that an older revision that arrives late cannot revive a claim.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, **retention: int) -> None:
         self._spark = spark
-        self._table = KeyedTable(spark, path, ["claim_id"])
-
-    def merge(self, messages: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store the messages that beat the stored ones; return the member-years they may change.
-
-        Those include the member-years that claims move away from. Repeating a numbered batch
-        stores nothing, but returns the same member-years as the first time.
-        """
-        batch = self._table.last_batch() + 1 if batch is None else batch
-        newer = involved = materialize(latest_messages(messages), "messages")
+        self._table = KeyedTable(spark, path, ["claim_id"], **retention)
+
+    def last_batch(self) -> int:
+        """The number of the newest batch; -1 before the first."""
+        return self._table.last_batch()
+
+    def merge(self, messages: DataFrame, batch: int | None = None) -> None:
+        """Store the messages that beat the stored ones. Repeating a numbered batch does nothing."""
+        with cached(latest_messages(messages)) as newer:
+            if self._table.exists():
+                stored = self._table.read(matching=newer.select("claim_id"))
+                versions = stored.select("claim_id", F.struct(*_VERSION).alias("_stored"))
+                wins = F.col("_stored").isNull() | (F.struct(*_VERSION) > F.col("_stored"))
+                newer = newer.join(versions, "claim_id", "left").where(wins).drop("_stored")
+            self._table.upsert(newer, batch)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The claims that a batch made stand, with ``sign`` 1, and those that it ended, with -1."""
+        newer = self._table.written_by(batch)
+        versions = [(newer, {"sign": 1})]
         if self._table.exists(as_of=batch - 1):
-            stored = self._table.read(as_of=batch - 1, matching=newer.select("claim_id"))
-            involved = newer.unionByName(stored)
-            versions = stored.select("claim_id", F.struct(*_VERSION).alias("_stored"))
-            wins = F.col("_stored").isNull() | (F.struct(*_VERSION) > F.col("_stored"))
-            newer = newer.join(versions, "claim_id", "left").where(wins).drop("_stored")
-        self._table.upsert(newer, batch)
-        return involved.select(*MEMBER_YEAR).distinct()
+            older = self._table.read(as_of=batch - 1, matching=newer.select("claim_id"))
+            versions.append((older, {"sign": -1}))
+        return _standing(tagged_union(versions))
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
         """The claims that stand, or those of them that agree with a row of ``matching``."""

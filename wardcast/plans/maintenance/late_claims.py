@@ -1,14 +1,14 @@
 """The effect of late claims on the claim features.
 
 Distinct counts cannot be patched, so a touched member-year is recomputed from all its claims.
-The claims of all other member-years are dropped before they are decoded or aggregated.
+A Bloom filter drops nearly all other claims during the scan, so no claim is shuffled uncombined.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.encoding import feature_array, name_at
-from wardcast.operators.assembly import join_null_safe
+from wardcast.operators.membership import possibly_matching
 from wardcast.operators.summaries import summarize
 from wardcast.plans.features.claims import (
     CLAIM_FEATURES,
@@ -16,24 +16,36 @@ from wardcast.plans.features.claims import (
     decode_claims,
     summarize_claims,
 )
-from wardcast.plans.maintenance.feed import current_claims, with_late_claims
+from wardcast.plans.maintenance.feed import ClaimStore, current_claims, with_late_claims
 from wardcast.schemas import MEMBER_YEAR
 from wardcast.sources.keyed_table import KeyedTable
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import cached, materialize
 
 # Differences up to this size come from the order of summation, not from the data.
 CHANGE_TOLERANCE = 1e-6
 
 
-def refresh_features(features: KeyedTable, claims: DataFrame, feed: DataFrame) -> None:
-    """Bring the stored features of ``claims`` up to date with the whole feed so far.
+def refresh_features(
+    features: KeyedTable, store: ClaimStore, claims: DataFrame, feed: DataFrame
+) -> None:
+    """Merge messages into the store, and bring the stored features of ``claims`` up to date.
 
-    Every member-year that any message ever named is recomputed. So a refresh also undoes what an
-    earlier one added for a claim that has since been moved or withdrawn.
+    Only member-years that gain or lose a claim are recomputed, so messages that are already known
+    cost nothing. The features' batches carry the store's numbers, which shows if an earlier refresh
+    stopped between the two.
     """
-    touched = materialize(feed.select(*MEMBER_YEAR).distinct(), "touched")
-    affected = join_null_safe(claims, touched, MEMBER_YEAR, "semi")
-    features.replace(touched, summarize_claims(with_late_claims(affected, current_claims(feed))))
+    if store.last_batch() > features.last_batch():
+        _apply_last_batch(features, store, claims)
+    store.merge(feed, max(store.last_batch(), features.last_batch()) + 1)
+    _apply_last_batch(features, store, claims)
+
+
+def _apply_last_batch(features: KeyedTable, store: ClaimStore, claims: DataFrame) -> None:
+    batch = store.last_batch()
+    with cached(store.changes(batch).select(*MEMBER_YEAR).distinct()) as touched:
+        if not touched.isEmpty():
+            affected = possibly_matching(with_late_claims(claims, store.current()), touched)
+            features.replace(touched, summarize_claims(affected), batch)
 
 
 def feature_changes(claims: DataFrame, feed: DataFrame) -> DataFrame:
@@ -42,8 +54,7 @@ def feature_changes(claims: DataFrame, feed: DataFrame) -> DataFrame:
     A member-year that only the feed has counts as all null before.
     """
     late = materialize(current_claims(feed), "late")
-    touched = materialize(late.select(*MEMBER_YEAR).distinct(), "touched")
-    affected = with_late_claims(join_null_safe(claims, touched, MEMBER_YEAR, "semi"), late)
+    affected = with_late_claims(possibly_matching(claims, late.select(*MEMBER_YEAR)), late)
 
     # Both builds come out of one aggregation, in which the extract's claims count twice.
     builds = F.when(F.col("claim_id").isNull(), F.lit([False, True])).otherwise(F.lit([True]))

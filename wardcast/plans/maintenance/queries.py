@@ -31,21 +31,22 @@ def claim_features_refresh(
 ) -> DataFrame:
     """Update the stored claim features with the feed's late claims, storing them first if new."""
     tables = ParquetTables(spark, data_dir)
-    path = f"{output_dir or scratch_path(spark, 'refresh')}/claim_features"
-    features = KeyedTable(spark, path, MEMBER_YEAR)
+    output_dir = output_dir or scratch_path(spark, "refresh")
+    features = KeyedTable(spark, f"{output_dir}/claim_features", MEMBER_YEAR)
+    store = feed.ClaimStore(spark, f"{output_dir}/refreshed_claims")
     if not features.exists():
         features.upsert(summarize_claims(tables["claims"]))
-    late_claims.refresh_features(features, tables["claims"], tables["claim_feed"])
+    late_claims.refresh_features(features, store, tables["claims"], tables["claim_feed"])
     return layout.nest_claim_features(features.read())
 
 
 def matrix_year_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: str = TARGET_YEAR
 ) -> DataFrame:
-    """Store the matrix by year, then rebuild one year alone with the feed's late claims."""
+    """Rebuild one year of the stored matrix with the late claims, storing it first if new."""
     tables = ParquetTables(spark, data_dir)
     path = f"{output_dir or scratch_path(spark, 'backfill')}/feature_matrix"
-    stored_matrix.store_by_year(tables, path)
+    stored_matrix.store_by_year(spark, tables, path)
     claims = feed.with_late_claims(tables["claims"], feed.current_claims(tables["claim_feed"]))
     updated = ChainMap({"claims": claims}, tables)
     return layout.nest_matrix(stored_matrix.rebuild_year(updated, path, year))

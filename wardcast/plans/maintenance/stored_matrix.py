@@ -1,36 +1,23 @@
 """Build the stored matrix in restartable stages, and rebuild single years of it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.plans.features.claims import summarize_claims
-from wardcast.plans.features.labels import build_spine
 from wardcast.plans.features.layout import MATRIX_COLUMNS
-from wardcast.plans.features.matrix import assemble_matrix, build_matrix
-from wardcast.plans.features.members import encode_members
-from wardcast.plans.features.monthly_counts import DRUGS, LABS
+from wardcast.plans.features.matrix import BLOCKS, assemble_matrix, build_matrix
 from wardcast.session import map_concurrently
-from wardcast.sources.completion import reuse_or_build
+from wardcast.sources.completion import is_complete, mark_complete, reuse_or_build
 from wardcast.sources.parquet import Tables, read_parquet, write_parquet
 
-# The stages that the matrix is assembled from. None depends on another.
-BLOCK_STAGES: dict[str, Callable[[Tables], DataFrame]] = {
-    "claim_features": lambda tables: summarize_claims(tables["claims"]),
-    "member_features": lambda tables: encode_members(tables["members"]),
-    "drug_summary": lambda tables: DRUGS.summarize(tables[DRUGS.table]),
-    "lab_summary": lambda tables: LABS.summarize(tables[LABS.table]),
-    "label_spine": build_spine,
-}
-
 
 def build_blocks(
-    spark: SparkSession, tables: Tables, build_dir: str, stages: Sequence[str] = tuple(BLOCK_STAGES)
+    spark: SparkSession, tables: Tables, build_dir: str, stages: Sequence[str] = tuple(BLOCKS)
 ) -> dict[str, DataFrame]:
     """The stored rows of some block stages, building those that no earlier run completed."""
 
     def run(name: str) -> DataFrame:
-        return reuse_or_build(spark, build_dir, name, lambda: BLOCK_STAGES[name](tables))
+        return reuse_or_build(spark, build_dir, name, lambda: BLOCKS[name](tables))
 
     return dict(zip(stages, map_concurrently(spark, run, stages)))
 
@@ -47,9 +34,11 @@ def build_resumably(spark: SparkSession, tables: Tables, build_dir: str) -> Data
     return reuse_or_build(spark, build_dir, "feature_matrix", assemble)
 
 
-def store_by_year(tables: Tables, path: str) -> None:
-    """Store the flat matrix with one folder per claim year."""
-    write_parquet(build_matrix(tables), path, partition_by=["year_mm"])
+def store_by_year(spark: SparkSession, tables: Tables, path: str) -> None:
+    """Store the flat matrix with one folder per claim year, unless an earlier run has done so."""
+    if not is_complete(spark, path):
+        write_parquet(build_matrix(tables), path, partition_by=["year_mm"])
+        mark_complete(spark, path)
 
 
 def rebuild_year(tables: Tables, path: str, year: str) -> DataFrame:

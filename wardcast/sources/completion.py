@@ -17,12 +17,17 @@ MARKER = "_COMPLETE"
 def write_complete(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows in place of whatever an earlier attempt left, mark them and read them back."""
     stored = stage(rows, folder)
-    filesystem.touch(rows.sparkSession, f"{folder}/{MARKER}")
+    mark_complete(rows.sparkSession, folder)
     return stored
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that all of a folder's data has been written."""
+    filesystem.create(spark, f"{folder}/{MARKER}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether ``write_complete`` has finished this folder."""
+    """Whether this folder has been marked as complete."""
     return filesystem.exists(spark, f"{folder}/{MARKER}")
 
 

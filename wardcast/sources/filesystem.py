@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any store that Spark itself can reach."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,10 +31,38 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
-def touch(spark: SparkSession, uri: str) -> None:
-    """Create an empty file."""
+def create(spark: SparkSession, uri: str, content: bytes = b"") -> None:
+    """Write a small file."""
     file_system, path = _locate(spark, uri)
-    file_system.create(path, True).close()
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(bytearray(content))
+
+
+def can_concatenate(spark: SparkSession, uri: str) -> bool:
+    """Whether the store can join files by itself."""
+    file_system, path = _locate(spark, uri)
+    return file_system.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, target: str, parts: Sequence[str]) -> None:
+    """Replace files that this run has just written by one with all their contents."""
+    create(spark, target)
+    file_system, path = _locate(spark, target)
+    sources = [_locate(spark, part)[1] for part in parts]
+    # HDFS refuses to append an empty file, and some other stores leave the parts in place.
+    if filled := [source for source in sources if file_system.getFileStatus(source).getLen()]:
+        path_class = spark._jvm.org.apache.hadoop.fs.Path
+        array = spark.sparkContext._gateway.new_array(path_class, len(filled))
+        array[:] = filled
+        file_system.concat(path, array)
+    for source in sources:
+        file_system.delete(source, False)
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has written."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

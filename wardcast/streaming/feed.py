@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardcast.codes import COMORBIDITY_SCORES
 from wardcast.functions.aggregates import count_where
 from wardcast.plans.features.claims import decode_claims
 from wardcast.plans.maintenance.feed import ClaimStore
 from wardcast.schemas import MEMBER_YEAR
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import cached
 from wardcast.streaming.job import RunningSummary, StreamJob
 
 LATE_AFTER_HOURS = 168
 
+_SCORES = sorted(COMORBIDITY_SCORES.values())
+
 
 class DailyIntakeStream(RunningSummary):
     """Counts messages, corrections, withdrawals and late arrivals per day sent and place.
@@ -36,26 +39,48 @@ class DailyIntakeStream(RunningSummary):
 class CorrectedTotalsStream(StreamJob):
     """Keeps member-year totals of the feed claims that currently stand.
 
-    A maximum cannot be taken back from a running aggregate. So each batch is merged into a claim
-    store, and the member-years that it touches are recomputed from there or, if emptied, removed.
+    Each batch is merged into a claim store, which tells the claims that it adds and ends. Only
+    those are added to the totals or taken from them. A maximum could not be taken back, so the
+    totals count the claims with each comorbidity score instead.
     """
 
     def result(self) -> DataFrame:
-        return self._table("totals", MEMBER_YEAR).read()
+        occurring = [F.when(F.col(f"scored_{score}") > 0, score) for score in _SCORES]
+        return self._table("totals", MEMBER_YEAR).read().select(
+            *MEMBER_YEAR,
+            "no_claims",
+            "los_tot_known",
+            F.try_divide("delay_total", "delays").alias("paydelay_ave"),
+            F.greatest(*occurring).alias("charlsonindexi_max"),
+        )
 
     def _writer(self) -> DataStreamWriter:
-        store = ClaimStore(self._spark, f"{self._output_dir}/feed_claims")
+        store = ClaimStore(self._spark, f"{self._output_dir}/feed_claims", **self._retention)
         table = self._table("totals", MEMBER_YEAR)
 
         def update(messages: DataFrame, batch: int) -> None:
-            touched = materialize(store.merge(messages, batch), "touched")
-            claims = decode_claims(store.current(matching=touched))
-            totals = claims.groupBy(*MEMBER_YEAR).agg(
-                F.count("*").alias("no_claims"),
-                F.count("lengthofstay").alias("los_tot_known"),
-                F.avg("paydelayi").alias("paydelay_ave"),
-                F.max("charlsonindexi").alias("charlsonindexi_max"),
-            )
-            table.replace(touched, totals, batch)
+            store.merge(messages, batch)
+            with cached(_add_up(_signed_terms(store.changes(batch)))) as differences:
+                touched, totals = differences.select(*MEMBER_YEAR), differences
+                if table.exists():
+                    totals = _add_up(differences.unionByName(table.read(matching=touched)))
+                table.replace(touched, totals.where("no_claims > 0"), batch)
 
         return self._arriving("claim_feed").writeStream.foreachBatch(update)
+
+
+def _signed_terms(changes: DataFrame) -> DataFrame:
+    terms = {
+        "no_claims": F.lit(1),
+        "los_tot_known": F.col("lengthofstay").isNotNull(),
+        "delays": F.col("paydelayi").isNotNull(),
+        "delay_total": F.zeroifnull("paydelayi"),
+        **{f"scored_{score}": F.col("charlsonindexi").eqNullSafe(score) for score in _SCORES},
+    }
+    signed = [(term.cast("long") * F.col("sign")).alias(name) for name, term in terms.items()]
+    return decode_claims(changes).select(*MEMBER_YEAR, *signed)
+
+
+def _add_up(terms: DataFrame) -> DataFrame:
+    names = terms.drop(*MEMBER_YEAR).columns
+    return terms.groupBy(*MEMBER_YEAR).agg(*[F.sum(name).alias(name) for name in names])

@@ -1,5 +1,6 @@
 """Keep the target members' predictions current as their late claims arrive."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,29 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardcast.codes import TARGET_YEAR
-from wardcast.functions.encoding import MISSING_SENTINEL
 from wardcast.models.boosting import BoostedModel, BoostingSettings
-from wardcast.operators.summaries import RowCount, summarize
+from wardcast.operators.assembly import join_null_safe
+from wardcast.operators.membership import matching
+from wardcast.operators.summary_updates import counted_values, extend_summary, extensible_summary
 from wardcast.plans.features.claims import CLAIM_FEATURES, MEMBER_SPECS, decode_claims
 from wardcast.plans.features.matrix import build_matrix, model_rows, with_model_features
-from wardcast.plans.maintenance.feed import ClaimStore, with_late_claims
+from wardcast.plans.maintenance.feed import ClaimStore
 from wardcast.plans.modelling.training import SHORT_MODEL, fit_model
 from wardcast.schemas import MEMBER, YEAR
 from wardcast.sources.completion import is_complete, reuse_or_build
 from wardcast.sources.parquet import Tables
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import cached
 from wardcast.streaming.job import StreamJob
 
-# A member can have several matrix rows, so stored scores are keyed by an id of the row.
-_ROW = "row_id"
+# A member's matrix rows are scored once for each variant of their features, however many they are.
+_KEYS = [MEMBER, "variant"]
 _IN_TARGET_YEAR = f"{YEAR} = '{TARGET_YEAR}' AND {MEMBER} IS NOT NULL"
 
 
 class RiskRescoringStream(StreamJob):
     """Rescores the target members whose claims a batch of the feed adds, changes or withdraws.
 
-    The first start fits the model on ``tables`` and scores everyone. Later starts load that model,
-    so that only claims can move a score.
+    The first start fits the model on ``tables``, scores everyone and stores a summary of their
+    claims. Nothing reads ``tables`` after that: batches extend the stored summary, and later starts
+    load the model, so that only claims can move a score.
     """
 
     def __init__(
@@ -40,78 +43,84 @@ class RiskRescoringStream(StreamJob):
         tables: Tables,
         settings: BoostingSettings = SHORT_MODEL,
         max_files_per_batch: int | None = None,
+        **retention: int,
     ) -> None:
-        super().__init__(spark, inbox, output_dir, max_files_per_batch)
+        super().__init__(spark, inbox, output_dir, max_files_per_batch, **retention)
         self._tables = tables
         self._settings = settings
-        self._store = ClaimStore(spark, f"{output_dir}/feed_claims")
-        self._scores = self._table("scores", [_ROW])
+        self._store = ClaimStore(spark, f"{output_dir}/feed_claims", **retention)
+        self._scores = self._table("scores", _KEYS)
 
     def result(self) -> DataFrame:
-        return self._scores.read().drop(_ROW)
+        rows = self._target_rows().select(_KEYS)
+        scored = join_null_safe(rows, self._scores.read(), _KEYS, "inner")
+        return scored.drop("variant").withColumnRenamed(MEMBER, "memberid_mm")
 
     def _writer(self) -> DataStreamWriter:
-        model, targets = self._model_and_targets
+        model = self._load_or_fit_model()
+        targets = self._stored(
+            "targets", lambda: model.predict(self._target_rows().distinct(), "first_prediction")
+        )
+        summary = self._stored("claim_summary", lambda: self._of_extract(extensible_summary))
+        values = self._stored("claim_values", lambda: self._of_extract(counted_values))
         # The first scores are batch 0 of the stored table, and the feed's batches follow.
-        unchanged = {"added_claims": F.lit(None), "prediction": F.lit(None)}
+        unchanged = {"added": F.lit(None), "prediction": F.lit(None)}
         self._scores.upsert(_scores(targets.withColumns(unchanged)), batch=0)
 
         def update(messages: DataFrame, batch: int) -> None:
-            touched = self._store.merge(messages, batch).where(_IN_TARGET_YEAR).select(MEMBER)
-            members = materialize(touched.join(targets, MEMBER, "semi"), "touched")
-            rows = self._with_current_features(targets, members, model)
-            self._scores.upsert(_scores(model.predict(rows)), batch + 1)
+            self._store.merge(messages, batch)
+            touched = self._store.changes(batch).where(_IN_TARGET_YEAR).select(MEMBER).distinct()
+            with cached(touched), cached(self._late_claims(touched)) as late:
+                current = extend_summary(summary, values, late, [MEMBER], MEMBER_SPECS)
+                rows = _with_claim_features(matching(targets, touched), current, model)
+                self._scores.upsert(_scores(model.predict(rows)), batch + 1)
 
         return self._arriving("claim_feed").writeStream.foreachBatch(update)
 
     @cached_property
-    def _model_and_targets(self) -> tuple[BoostedModel, DataFrame]:
-        """The saved model, and the stored target rows with their features and first prediction."""
-        spark, folder, model_path = self._spark, self._output_dir, f"{self._output_dir}/model"
-        rows = reuse_or_build(spark, folder, "rows", lambda: model_rows(build_matrix(self._tables)))
-        if not is_complete(spark, model_path):
-            fit_model(rows.where("label IS NOT NULL"), self._settings).save(spark, model_path)
-        model = BoostedModel.load(spark, model_path)
-
-        def score_all() -> DataFrame:
-            return model.predict(rows.where("trainset = 0"), "first_prediction").select(
-                F.monotonically_increasing_id().alias(_ROW),
-                F.col("memberid_mm").alias(MEMBER),
-                "features",
-                "first_prediction",
-            )
-
-        return model, reuse_or_build(spark, folder, "targets", score_all)
-
-    def _with_current_features(
-        self, targets: DataFrame, members: DataFrame, model: BoostedModel
-    ) -> DataFrame:
-        """Some members' target rows, with claim features that cover the feed's standing claims."""
-        extract = self._tables["claims"].where(_IN_TARGET_YEAR).join(members, MEMBER, "semi")
-        late = self._store.current(matching=members).where(_IN_TARGET_YEAR)
-        claims = decode_claims(with_late_claims(extract, late))
-        specs = [*MEMBER_SPECS, RowCount("added_claims", "claim_id")]
-        summary = summarize(claims, [MEMBER], specs, keep_null_keys=False)
-        current = with_model_features(summary, CLAIM_FEATURES).select(
-            MEMBER, "added_claims", F.col("features").alias("claim_features")
-        )
-        before, length = model.features.index(CLAIM_FEATURES[0]), len(CLAIM_FEATURES)
-        spliced = F.concat(
-            F.slice("features", 1, before),
-            F.coalesce("claim_features", F.array_repeat(F.lit(MISSING_SENTINEL), length)),
-            F.slice("features", before + length + 1, len(model.features)),
+    def _rows(self) -> DataFrame:
+        return self._stored("rows", lambda: model_rows(build_matrix(self._tables)))
+
+    def _target_rows(self) -> DataFrame:
+        return self._rows.where("trainset = 0").select(
+            F.col("memberid_mm").alias(MEMBER), F.xxhash64("features").alias("variant"), "features"
         )
-        rows = targets.join(members, MEMBER, "semi").join(current, MEMBER, "left")
-        return rows.withColumn("features", spliced)
+
+    def _load_or_fit_model(self) -> BoostedModel:
+        path = f"{self._output_dir}/model"
+        if not is_complete(self._spark, path):
+            fit_model(self._rows.where("label IS NOT NULL"), self._settings).save(self._spark, path)
+        return BoostedModel.load(self._spark, path)
+
+    def _of_extract(self, summarizer: Callable[..., DataFrame]) -> DataFrame:
+        claims = decode_claims(self._tables["claims"].where(_IN_TARGET_YEAR))
+        return summarizer(claims, [MEMBER], MEMBER_SPECS)
+
+    def _late_claims(self, members: DataFrame) -> DataFrame:
+        return decode_claims(self._store.current(matching=members).where(_IN_TARGET_YEAR))
+
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return reuse_or_build(self._spark, self._output_dir, name, build)
+
+
+def _with_claim_features(targets: DataFrame, summary: DataFrame, model: BoostedModel) -> DataFrame:
+    """Target rows with their claim features replaced where the summary has their member."""
+    current = with_model_features(summary, CLAIM_FEATURES).select(
+        MEMBER, "added", F.col("features").alias("claim_features")
+    )
+    before, length = model.features.index(CLAIM_FEATURES[0]), len(CLAIM_FEATURES)
+    spliced = F.concat(
+        F.slice("features", 1, before),
+        "claim_features",
+        F.slice("features", before + length + 1, len(model.features)),
+    )
+    rows = targets.join(current, MEMBER, "left")
+    return rows.withColumn("features", F.coalesce(spliced, "features"))
 
 
 def _scores(rows: DataFrame) -> DataFrame:
-    added = F.zeroifnull(F.col("added_claims").cast("bigint"))
+    added = F.zeroifnull(F.col("added").cast("bigint"))
     final = F.when(added > 0, F.col("prediction")).otherwise(F.col("first_prediction"))
     return rows.select(
-        _ROW,
-        F.col(MEMBER).alias("memberid_mm"),
-        added.alias("added_claims"),
-        "first_prediction",
-        final.alias("final_prediction"),
+        *_KEYS, added.alias("added_claims"), "first_prediction", final.alias("final_prediction")
     )
