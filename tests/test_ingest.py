@@ -8,13 +8,14 @@ from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_same_rows, claim, run_sql, table
 from wardcast import schemas
 from wardcast.cli import main
-from wardcast.models.boosting import BoostingSettings
+from wardcast.models.boosting import BoostedModel, BoostingSettings
 from wardcast.plans.features.layout import MATRIX_COLUMNS, nest_matrix
 from wardcast.plans.ingest import extracts, lookups, queries
 from wardcast.plans.ingest.export import run_feature_job
 from wardcast.plans.modelling.training import run_end_to_end
 from wardcast.plans.quality.quarantine import quarantine_claims
 from wardcast.plans.sql_definitions import duckdb_sql
+from wardcast.sources.csv_files import write_csv
 from wardcast.sources.parquet import ParquetTables
 
 
@@ -33,7 +34,7 @@ def delivery(tmp_path_factory):
 
 def test_the_feature_job_exports_the_training_rows_once(spark, delivery, odd_dir, tmp_path):
     for _ in range(2):
-        result = run_feature_job(spark, delivery, str(tmp_path))
+        result = run_feature_job(spark, delivery, str(tmp_path), single_csv=True)
     expected = run_sql(odd_dir, duckdb_sql("training_export"))
     assert_same_rows(nest_matrix(result.export.rows), expected)
     assert result.export.rows_from_csv().exceptAll(result.export.rows).isEmpty()
@@ -54,6 +55,15 @@ def test_the_whole_job_reports_its_counts_and_errors(spark, delivery, odd_dir, t
     assert report.rmse > 0 and report.mean_rmse > 0
 
 
+def test_the_whole_job_beats_the_mean_on_ample_data(spark, ample_dir, tmp_path):
+    for name, file_name in extracts.FILE_NAMES.items():
+        write_csv(ParquetTables(spark, ample_dir)[name], f"{tmp_path}/in/{file_name}")
+    settings = BoostingSettings(trees=30)
+    report = run_end_to_end(spark, f"{tmp_path}/in", f"{tmp_path}/out", settings).first()
+    assert abs(report.test_rows - report.labelled_rows / 5) <= 2 * report.labelled_rows**0.5
+    assert report.rmse < 0.95 * report.mean_rmse
+
+
 def test_monthly_counts_are_decoded_by_their_own_top_code(spark, tmp_path):
     (tmp_path / "DrugCount.csv").write_text("MemberID,Year,DrugCount\n1,Y1,7+\nx,,10+\n")
     (tmp_path / "LabCount.csv").write_text("LabCount,DSFS,Year,MemberID\n10+,m,Y2,2\n 3,,Y2,2\n")
@@ -112,6 +122,30 @@ class TestCommandLine:
         stored = spark.read.parquet(f"{tmp_path}/drug_summary")
         assert_same_rows(stored, run_sql(odd_dir, duckdb_sql("drug_summary")))
 
+    def test_query_hands_the_output_folder_to_its_job(self, spark, odd_dir, tmp_path):
+        main(["query", "csv_line_rejects", odd_dir, "--output", str(tmp_path)])
+        stored = ("csv_line_rejects", "csv_line_rejects_files/rejected_lines")
+        assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{folder}") for folder in stored))
+
+    def test_sql_sees_the_derived_tables(self, spark, odd_dir, tmp_path):
+        statement = """SELECT memberid, drugcount_max, trainset
+                       FROM {} JOIN {} USING (memberid, claim_year)"""
+        views = ("Drug_Summary", "label_spine")
+        main(["sql", statement.format(*views), odd_dir, "--output", str(tmp_path)])
+        spine = f"({duckdb_sql('label_spine')}) AS spine(memberid, claim_year)"
+        expected = run_sql(odd_dir, statement.format(f"({duckdb_sql('drug_summary')})", spine))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), expected)
+
+    def test_train_fits_either_export_with_the_given_settings(self, spark, delivery, tmp_path):
+        main(["build", delivery, str(tmp_path), "--staging-partitions", "3"])
+        assert len(list((tmp_path / "staged" / "claims").glob("*.parquet"))) == 3
+        options = "--trees 2 --max-depth 3 --min-leaf-rows 2 --learning-rate 0.5".split()
+        leaves = []
+        for kind in ("parquet", "csv"):
+            main(["train", f"{tmp_path}/training_matrix.{kind}", f"{tmp_path}/{kind}", *options])
+            leaves.append(BoostedModel.load(spark, f"{tmp_path}/{kind}/model").trees.leaf_values)
+        assert leaves[0].shape == (2, 8) and leaves[0] == pytest.approx(leaves[1])
+
     def test_score_stores_a_prediction_per_target_row(self, spark, delivery, odd_dir, tmp_path):
         main(["score", delivery, str(tmp_path), "--trees", "2"])
         (counts,) = run_sql(odd_dir, duckdb_sql("matrix_row_counts")).to_pylist()

@@ -3,17 +3,19 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.codes import TARGET_YEAR
+from wardcast.models.boosting import BoostingSettings
 from wardcast.plans.features.matrix import build_matrix
 from wardcast.plans.ingest import deliveries
-from wardcast.plans.ingest.export import run_feature_job
+from wardcast.plans.ingest.export import load_export, run_feature_job
 from wardcast.plans.ingest.extracts import CsvLayout, load_extracts
+from wardcast.plans.ingest.views import VIEWS, run_sql
 from wardcast.plans.modelling.training import (
     FULL_MODEL,
+    evaluate_matrix,
     run_end_to_end,
     score_with_saved_model,
     train_and_score,
@@ -43,25 +45,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn the seven CSV extracts into the stored training matrix."""
-    single_csv, layout = not arguments.csv_parts, CsvLayout(multiline=arguments.multiline)
-    result = run_feature_job(spark, arguments.input, arguments.output, single_csv, layout)
+    paths = arguments.input, arguments.output
+    result = run_feature_job(spark, *paths, arguments.single_csv, _layout(arguments))
     print(f"{result.matrix_rows} matrix rows, {result.training_rows} exported for training")
 
 
 def evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the training matrix from the CSV extracts and report the model's held-out error."""
-    settings = replace(FULL_MODEL, trees=arguments.trees)
-    single_csv, layout = not arguments.csv_parts, CsvLayout(multiline=arguments.multiline)
-    run_end_to_end(spark, arguments.input, arguments.output, settings, single_csv, layout).show()
+    paths, settings = (arguments.input, arguments.output), _settings(arguments)
+    run_end_to_end(spark, *paths, settings, arguments.single_csv, _layout(arguments)).show()
+
+
+def train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fit and save the model on a stored training matrix, and report its held-out error."""
+    matrix = load_export(spark, arguments.matrix)
+    evaluate_matrix(matrix, _settings(arguments), f"{arguments.output}/model").show()
 
 
 def score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the target members' predicted days, by a saved model or by one fitted and saved now."""
-    layout = CsvLayout(multiline=arguments.multiline)
-    tables = load_extracts(spark, arguments.input, f"{arguments.output}/staged", layout=layout)
+    staging_dir = f"{arguments.output}/staged"
+    tables = load_extracts(spark, arguments.input, staging_dir, layout=_layout(arguments))
     if arguments.model is None:
-        settings = replace(FULL_MODEL, trees=arguments.trees)
-        train_and_score(build_matrix(tables), arguments.output, settings).show()
+        train_and_score(build_matrix(tables), arguments.output, _settings(arguments)).show()
     else:
         targets = build_matrix(tables, [TARGET_YEAR])
         score_with_saved_model(targets, arguments.model, arguments.output).show()
@@ -77,11 +83,16 @@ def delivery(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables, and show or store its result."""
-    result = QUERIES[arguments.name](spark, arguments.tables)
-    if arguments.output is None:
-        result.show()
-    else:
-        write_parquet(result, f"{arguments.output}/{arguments.name}")
+    job, options = QUERIES[arguments.name], {}
+    if arguments.output and "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = f"{arguments.output}/{arguments.name}_files"
+    _deliver(job(spark, arguments.tables, **options), arguments.output, arguments.name)
+
+
+def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Answer SQL over the input tables, the feature matrix and its blocks."""
+    result = run_sql(spark, ParquetTables(spark, arguments.tables), arguments.statement)
+    _deliver(result, arguments.output, "answer")
 
 
 def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -92,34 +103,76 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def rescore(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Update the target members' predictions from the messages that arrive in INPUT/claim_feed."""
-    tables = ParquetTables(spark, arguments.tables)
-    settings = replace(FULL_MODEL, trees=arguments.trees)
+    tables, settings = ParquetTables(spark, arguments.tables), _settings(arguments)
     job = RiskRescoringStream(spark, arguments.input, arguments.output, tables, settings)
     job.start(arguments.every).awaitTermination()
 
 
+def _settings(arguments: argparse.Namespace) -> BoostingSettings:
+    return BoostingSettings(**{name: getattr(arguments, name) for name in _MODEL_SETTINGS})
+
+
+def _layout(arguments: argparse.Namespace) -> CsvLayout:
+    return CsvLayout(multiline=arguments.multiline, staging_partitions=arguments.staging_partitions)
+
+
+def _deliver(result: DataFrame, output_dir: str | None, name: str) -> None:
+    if output_dir is None:
+        result.show()
+    else:
+        write_parquet(result, f"{output_dir}/{name}")
+
+
+_MODEL_SETTINGS = {
+    "trees": "number of trees",
+    "max_depth": "levels of splits in a tree",
+    "learning_rate": "share of a leaf's mean residual that is added",
+    "subsample": "share of the rows that a tree is fitted on",
+    "min_leaf_rows": "fewest rows in a leaf",
+    "max_bins": "most bins of a feature's known values",
+    "seed": "seed of the hold-out split and the subsamples",
+}
+
+_MODEL_ARGUMENTS = {
+    f"--{name.replace('_', '-')}": {
+        "type": type(getattr(FULL_MODEL, name)),
+        "default": getattr(FULL_MODEL, name),
+        "help": f"{meaning} (default: %(default)s)",
+    }
+    for name, meaning in _MODEL_SETTINGS.items()
+}
+
+_LAYOUT_ARGUMENTS = {
+    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "--staging-partitions": {"type": int, "help": "spread each event table over this many tasks"},
+}
+
 _ARGUMENTS = {
+    **_MODEL_ARGUMENTS,
+    **_LAYOUT_ARGUMENTS,
+    "matrix": {"help": "an exported training_matrix.parquet or training_matrix.csv"},
+    "statement": {"help": f"may read {', '.join(VIEWS)}"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
     "job": {"choices": STREAMS},
     "tables": {"help": "folder that holds each table as NAME.parquet"},
     "input": {"help": "folder to read"},
     "output": {"help": "folder under which results are written"},
-    "--output": {"help": "folder under which the result is written as Parquet"},
-    "--trees": {"type": int, "default": FULL_MODEL.trees, "help": "default: %(default)s"},
-    "--csv-parts": {"action": "store_true", "help": "export many CSV files rather than one"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "--output": {"help": "folder for the result as Parquet, and for what the job stores"},
+    "--single-csv": {"action": "store_true", "help": "export one CSV file rather than parts"},
     "--model": {"help": "folder of a saved model to use instead of fitting one"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
 }
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]] = {
-    build: ("input", "output", "--multiline", "--csv-parts"),
-    evaluate: ("input", "output", "--multiline", "--csv-parts", "--trees"),
-    score: ("input", "output", "--multiline", "--trees", "--model"),
+    build: ("input", "output", "--single-csv", *_LAYOUT_ARGUMENTS),
+    evaluate: ("input", "output", "--single-csv", *_LAYOUT_ARGUMENTS, *_MODEL_ARGUMENTS),
+    train: ("matrix", "output", *_MODEL_ARGUMENTS),
+    score: ("input", "output", "--model", *_LAYOUT_ARGUMENTS, *_MODEL_ARGUMENTS),
     delivery: ("input", "output"),
     query: ("name", "tables", "--output"),
+    sql: ("statement", "tables", "--output"),
     stream: ("job", "input", "output", "--every"),
-    rescore: ("tables", "input", "output", "--every", "--trees"),
+    rescore: ("tables", "input", "output", "--every", *_MODEL_ARGUMENTS),
 }
 
 
