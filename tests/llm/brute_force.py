@@ -61,10 +61,13 @@ def base_spans(text):
     def digits(match):
         return re.sub("[^0-9]", "", match)
 
+    def is_card(match):
+        return 16 <= len(digits(match)) <= 19 and luhn(digits(match))
+
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
     return [
