@@ -36,6 +36,7 @@ CASES = {
     "wide characters": ("<table><tr><td>日本<td>a<tr><td>abcd<td>b</table>", "日本  a\nabcd  b"),
     "nested table": ("<table><td><table><td>a<tr><td>b</table><td>c</table>", "a  c\nb"),
     "stray tags": ("</div>a</span><td>b</td></p>c</br>d", "ab\n\nc\nd"),
+    "drawing": ("<svg><style/><path/><desc>x</desc></svg><b>a</b>", "a"),
     "misnested": ("<b hidden><p>x</b></p>a", "a"),
     "cut off": ('a<p>b<a href="x', "a\n\nb"),
 }

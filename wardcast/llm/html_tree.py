@@ -41,10 +41,10 @@ _MARKUP = re.compile(
     r"""<(?: (/?)([A-Za-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*) >?
            | !--(?:-?>|.*?(?:--!?>|\Z))
            | [!?/][^>]*>? )""",
-    re.DOTALL | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?ai)</{tag}(?=[\s/>])|\Z") for tag in _RAW_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -68,7 +68,7 @@ def build_tree(html: str) -> Element:
             tree.end(tag.lower())
         elif tag:
             tree.start(tag := tag.lower(), attributes)
-            if tag in _RAW_TEXT:
+            if tag in _RAW_TEXT and tree.stack[-1].tag == tag:
                 text = html[position : _RAW_TEXT_ENDS[tag].search(html, position).start()]
                 tree.add_text(_decode(text) if tag in ("title", "textarea") else text)
                 position += len(text)

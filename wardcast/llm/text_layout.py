@@ -4,8 +4,9 @@ import re
 import unicodedata
 from collections import defaultdict
 
-# Wider cells and deeper nesting keep all their text, but add no more padding to other lines.
+# Larger cells and deeper nesting keep all their text, but add no more padding to other lines.
 _MAX_COLUMN_WIDTH = 80
+_MAX_ROW_SPAN = 1000
 _MAX_INDENT = 80
 _COLUMN_GAP = 2
 
@@ -94,7 +95,7 @@ class Grid:
         while first in self._tall and self._tall[first][1] > row:
             first = self._tall[first][0]
         self._next_column = first + columns
-        self._tall[first] = (first + columns, row + rows)
+        self._tall[first] = (first + columns, row + min(rows, _MAX_ROW_SPAN))
         self._rows[-1].append((first, first + columns, flow := Flow()))
         return flow
 
