@@ -19,6 +19,9 @@ from wardcast.llm.expressions import WORD, let, or_empty, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 
+# Log ratios are whole numbers of such steps, so that their sums are the same in any order.
+_STEPS_PER_NAT = 10_000
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -39,7 +42,7 @@ class Rules:
 class LikelihoodRatio:
     """For each hash bucket, the logarithm of its trusted probability over its raw one."""
 
-    log_ratios: tuple[float, ...]
+    log_ratios: tuple[int, ...]
 
     @classmethod
     def fit(
@@ -59,24 +62,33 @@ class LikelihoodRatio:
         raw_total, trusted_total = (F.sum(c).over(Window.partitionBy()) for c in ("raw", "trusted"))
         expected = F.try_divide("raw", raw_total) * trusted_total
         ratio = (F.col("trusted") + smoothing) / (expected + smoothing)
-        known = dict(counts.select("bucket", F.zeroifnull(F.round(F.log(ratio), 4))).collect())
-        return cls(tuple(known.get(bucket, 0.0) for bucket in range(buckets)))
-
-    def score(self, words: Column) -> Column:
-        """The mean log ratio of the n-grams of an array of words; 0 if there are none."""
-        # One string, which Spark parses once, is far cheaper to hand over than as many literals.
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        steps = F.zeroifnull(F.round(F.log(ratio) * _STEPS_PER_NAT)).cast("long")
+        known = dict(counts.select("bucket", steps).collect())
+        return cls(tuple(known.get(bucket, 0) for bucket in range(buckets)))
 
-        def terms(word: Column, i: Column) -> Column:
-            single, ending, pair = _buckets(F.get(words, i - 1), word, len(self.log_ratios))
-            return table[single] + table[ending] + F.when(i > 0, table[pair]).otherwise(0.0)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace ``words`` by ``log_ratio``, the mean over their n-grams; 0 if there are none.
 
-        total = F.aggregate(F.transform(words, terms), F.lit(0.0), lambda a, b: a + b)
-        return total / F.greatest(F.size(words) * 3 - 1, F.lit(1))
+        Unfolded words are scored by compiled code, several times faster than within their array.
+        Each task adds them up again, so that only one narrow row per document is shuffled.
+        """
+        # One string, which Spark parses once, is far cheaper to hand over than as many literals.
+        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<long>")
+        total = F.sum(sum(F.zeroifnull(table[bucket]) for bucket in _buckets(len(self.log_ratios))))
+        copies = F.count_if(F.zeroifnull("at") == 0)
+        grams = F.greatest(F.count("word") * 3 - copies, F.lit(1))
+        kept = rows.drop("words").columns
+        return (
+            _unfold(rows.withColumn("content", F.xxhash64("words")))
+            .groupBy(*kept, "content")
+            .agg((total / grams / _STEPS_PER_NAT).alias("log_ratio"), copies.alias("copies"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(*kept, "log_ratio")
+        )
 
 
 def judge_documents(docs: DataFrame, model: LikelihoodRatio, rules: Rules = Rules()) -> DataFrame:
-    """The measures of every row and the verdict on it, in one pass without a shuffle.
+    """The measures of every row and the verdict on it, from one pass that moves no text.
 
     Returns ``doc_id``; ``n_words``; the code points in them, ``word_chars``; ``n_symbols``;
     ``n_dup_lines``, the lines with a word that equal an earlier line; ``n_repeat_words``;
@@ -93,15 +105,13 @@ def judge_documents(docs: DataFrame, model: LikelihoodRatio, rules: Rules = Rule
         "n_repeat_words": repeated_words(words, rules.repeat_window),
     }
     measured = docs.select("doc_id", "text", words_of("text").alias("words")).select(
-        "doc_id",
-        *[value.cast("long").alias(name) for name, value in measures.items()],
-        model.score(words).alias("log_ratio"),
+        "doc_id", *[value.cast("long").alias(name) for name, value in measures.items()], words
     )
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     kept = ~failed & (F.col("log_ratio") >= rules.min_log_ratio)
-    return measured.select(
+    return model.score(measured).select(
         "doc_id", *measures, failed.alias("base_failed"), kept.alias("kept"), "log_ratio"
     )
 
@@ -109,29 +119,41 @@ def judge_documents(docs: DataFrame, model: LikelihoodRatio, rules: Rules = Rule
 def repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` that occurs twice or more, the first included.
 
-    Hashes rule out most texts. In the others, sorting brings equal windows next to each other.
+    Windows are compared by 64-bit hashes. Only texts in which any two are equal are sorted.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, width)))
-    windows = F.transform(
-        starts,
-        lambda at: F.struct(F.concat_ws(" ", F.slice(words, at, width)).alias("w"), at.alias("at")),
-    )
 
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return (window["w"] == F.get(ordered, i - 1).w) | (window["w"] == F.get(ordered, i + 1).w)
+        def twins(window: Column, following: Column) -> Column:
+            both = F.array(window["at"], following["at"])
+            return F.when(window["hash"] == following["hash"], both)
+
+        pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), twins)
+        return F.sort_array(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull())))
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def count(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("at")))
+        starts = let(F.sort_array(windows), repeated_starts)
+        return F.when(_surplus(hashes) > 0, let(starts, covered)).otherwise(0)
 
     def covered(places: Column) -> Column:
         gains = F.transform(places, lambda at, i: F.least(at - F.get(places, i - 1), F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda a, b: a + b)
 
-    return (
-        F.when(F.size(words) <= width, 0)
-        .when(let(hashes, _surplus) == 0, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
+    return F.when(F.size(words) > width, let(_window_hashes(words, width), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A value for each window, hashed from those of its two halves."""
+    if width == 1:
+        return words
+    step, count = width // 2, F.size(words) - width + 1
+    return let(
+        _window_hashes(words, width - step),
+        lambda halves: F.zip_with(
+            F.slice(halves, 1, count),
+            F.slice(halves, 1 + step, count),
+            lambda first, second: F.xxhash64(first, second),
+        ),
     )
 
 
@@ -139,17 +161,23 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _buckets(previous: Column, word: Column, buckets: int) -> list[Column]:
-    """The buckets of a word, of its last characters, and of the pair that it completes."""
-    grams = [word], [F.substring(word, -2, 2), F.lit(" ")], [previous, word]
-    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in grams]
+def _unfold(rows: DataFrame) -> DataFrame:
+    """One row for each ``word`` ``at`` its place in ``words``, or one of nulls without any."""
+    return rows.select("*", F.posexplode_outer("words").alias("at", "word"))
+
+
+def _buckets(buckets: int) -> list[Column]:
+    """The buckets of an unfolded word, of its last characters, and of the pair that it ends."""
+    at, word = F.col("at"), F.col("word")
+    grams = [
+        (at >= 0, [word]),
+        (at >= 0, [F.substring(word, -2, 2), F.lit(" ")]),
+        (at >= 1, [F.get("words", at - 1), word]),
+    ]
+    return [F.when(exists, F.pmod(F.hash(*gram), F.lit(buckets))) for exists, gram in grams]
 
 
 def _bucket_counts(docs: DataFrame, buckets: int, name: str) -> DataFrame:
-    words = docs.select(words_of("text").alias("words"))
-    places = words.select("words", F.posexplode_outer("words").alias("at", "word"))
-    single, ending, pair = _buckets(F.get("words", F.col("at") - 1), F.col("word"), buckets)
-    grams = places.where("word IS NOT NULL").select(
-        F.explode(F.array(single, ending, F.when(F.col("at") > 0, pair))).alias("bucket")
-    )
+    words = _unfold(docs.select(words_of("text").alias("words")))
+    grams = words.select(F.explode(F.array(_buckets(buckets))).alias("bucket"))
     return grams.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count("*").alias(name))
