@@ -37,7 +37,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each with at most ``size`` bytes before its last text."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    # Workers are reused, and would otherwise each hold on to the most that they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

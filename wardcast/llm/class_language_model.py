@@ -68,13 +68,12 @@ class ClassLanguageModel:
         common = Lexicon.commonest(
             counts, settings.broadcast_words, settings.own_units, settings.ending_units
         )
-        lexicon = broadcast(docs.sparkSession, common)
-        contexts = vocabulary.count_contexts(docs, lexicon)
+        contexts = vocabulary.count_contexts(docs, common)
         classes, bigrams = cluster_units(
             contexts, common.unit_count, settings.classes, settings.sweeps
         )
         types = np.bincount(classes, vocabulary.count_types(counts, common), settings.classes)
-        return cls(counts, lexicon, classes, bigrams, types)
+        return cls(counts, broadcast(docs.sparkSession, common), classes, bigrams, types)
 
     def transitions(self) -> np.ndarray:
         """The smoothed probability of the column's class after the line's class."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.vocabulary import read_contexts
-from wardcast.sources.workspace import few_tasks
+from wardcast.sources.workspace import few_tasks, materialize_narrow
 
 # Words that all move at once chase each other from class to class, so a third moves at a time.
 _TURNS_PER_SWEEP = 3
@@ -27,7 +27,8 @@ def cluster_units(
     Unit 0, the end of a text, has class 0 to itself. The result is the best assignment that any
     turn reached. It depends on the counts alone, not on how they are partitioned.
     """
-    contexts = few_tasks(contexts)
+    # The contexts are read dozens of times, which is worth a copy in few files.
+    contexts = materialize_narrow(contexts, "contexts")
     classes = np.r_[0, 1 + np.arange(unit_count - 1) % (class_count - 1)]
     bigrams = class_bigrams(contexts, classes, class_count)
     best = classes, bigrams
@@ -114,10 +115,9 @@ def _profiles(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Each unit with its ``after``, ``before`` and ``doubled`` counts."""
     columns = np.r_[classes, classes + class_count]
-    for unit, seen in read_contexts(batches):
-        contexts, counts = seen["context"], seen["n"]
+    for unit, contexts, counts in read_contexts(batches):
         after, before = np.bincount(columns[contexts], counts, 2 * class_count).reshape(2, -1)
-        yield unit, after, before, counts[contexts == unit].sum()
+        yield unit, after, before, int(counts[contexts == unit].sum())
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

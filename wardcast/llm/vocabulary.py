@@ -13,25 +13,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.batches import last_bytes, map_texts, slices, split_words
-from wardcast.sources.workspace import few_tasks, materialize_narrow
+from wardcast.sources.workspace import materialize
 
 END = ""
 """The token that ends a text. No word can equal it."""
 
-CONTEXTS = np.dtype([("context", np.uint16), ("n", np.int64)])
-"""A unit's contexts travel as packed bytes, which Spark copies whole rather than one by one."""
-
 MAX_UNITS = 1 << 15
+"""With this many units, a context still fits into two bytes and a pair into four."""
+
+# Each slice builds a hash table of words, which pays off only on this much text.
+SLICE_BYTES = 1 << 21
+_SLICES_PER_TALLY = 16
+_UNITS_PER_BATCH = 64
 
-# Each slice builds a hash table of the common words, which pays off only on a few megabytes.
-SLICE_BYTES = 1 << 22
-_PAIRS_IN_MEMORY = 1 << 22
-_UNITS_PER_BATCH = 128
+Contexts = tuple[int, np.ndarray, np.ndarray]
+"""A unit, its distinct contexts and their counts."""
 
 
 class Tokens(NamedTuple):
@@ -80,6 +80,11 @@ class Lexicon:
     def unit_count(self) -> int:
         return self.own_units + self.ending_units
 
+    def units_only(self) -> "Lexicon":
+        """A far smaller lexicon that gives every word the same unit."""
+        own = np.arange(min(self.own_units, len(self.tokens)))
+        return replace(self, tokens=self.tokens.take(own), counts=self.counts[own])
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The rank and the unit of each word."""
         ranks = pc.index_in(words, self.tokens).fill_null(-1).to_numpy()
@@ -103,18 +108,17 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"token": [END], "n": [batch.num_rows]})
-            for part in slices(batch["text"], 4 * SLICE_BYTES):
+            for part in slices(batch["text"], 2 * SLICE_BYTES):
                 words, _ = split_words(pc.ascii_lower(batch["text"][part]))
                 yield pa.record_batch(pc.value_counts(words).flatten(), ["token", "n"])
 
     partial = docs.select("text").mapInArrow(count, "token string, n long")
-    return materialize_narrow(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
+    return materialize(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
 
 
 def count_types(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """How many of the distinct tokens in ``count_tokens`` belong to each unit."""
-    own = np.arange(min(lexicon.own_units, len(lexicon.tokens)))
-    short = replace(lexicon, tokens=lexicon.tokens.take(own), counts=lexicon.counts[own])
+    short = lexicon.units_only()
 
     def units(tokens: pa.Array) -> list[pa.Array]:
         return [pa.array(short.look_up(tokens.cast(pa.string()))[1])]
@@ -124,60 +128,61 @@ def count_types(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return np.bincount(types["unit"].to_numpy(), types["count"].to_numpy(), lexicon.unit_count)
 
 
-def count_contexts(docs: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
-    """For every ``unit``, its ``contexts`` in all texts as the bytes of ``CONTEXTS``, stored.
+def count_contexts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """For every ``unit``, its ``contexts`` and their ``counts`` in all texts, stored.
 
     A context is the unit that follows, or the unit before plus the number of units. A row thus
-    holds at most twice as many contexts as there are units, however frequent its word.
+    holds at most twice as many contexts as there are units, however frequent its word. Both arrays
+    are packed into as few bytes as they need, which Spark copies whole rather than one by one.
     """
-    size = lexicon.value.unit_count
-
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        units, contexts = np.divmod(pairs, 2 * size)
-        cuts = np.flatnonzero(np.diff(units)) + 1
-        packed = [part.tobytes() for part in np.split(_contexts(contexts, counts), cuts)]
-        return pa.record_batch({"unit": units[np.r_[0, cuts]].astype(np.int64), "contexts": packed})
+    short, size = lexicon.units_only(), lexicon.unit_count
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, pair_type = [], np.min_scalar_type(2 * size * size)
+    def pairs_by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
-                tokens = lexicon.value.tokenize(batch["text"][part])
-                first, second = tokens.previous.astype(pair_type), tokens.units.astype(pair_type)
-                held += [first * 2 * size + second, second * 2 * size + first + size]
-                if sum(map(len, held)) >= _PAIRS_IN_MEMORY:
-                    yield tally(held)
-                    held = []
-        if held:
-            yield tally(held)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def totals() -> Iterator[dict]:
-            for unit, parts in groupby(read_contexts(batches), key=itemgetter(0)):
-                counts = np.zeros(2 * size, np.int64)
-                for _, part in parts:
-                    counts[part["context"]] += part["n"]
-                seen = np.flatnonzero(counts)
-                yield {"unit": unit, "contexts": _contexts(seen, counts[seen]).tobytes()}
-
-        rows = totals()
-        while some := list(islice(rows, _UNITS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some)
-
-    partial = docs.select("text").mapInArrow(count, "unit long, contexts binary")
-    by_unit = few_tasks(partial.repartition("unit").sortWithinPartitions("unit"))
-    return materialize_narrow(by_unit.mapInArrow(merge, partial.schema), "contexts")
-
-
-def read_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """The unit and the array of ``CONTEXTS`` in each row of ``count_contexts``."""
+            for part in slices(batch["text"]):
+                tokens = short.tokenize(batch["text"][part])
+                first, second = tokens.previous, tokens.units
+                yield np.r_[first * 2 * size + second, second * 2 * size + first + size]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Contexts]:
+        remaining = pairs_by_slice(batches)
+        while held := list(islice(remaining, _SLICES_PER_TALLY)):
+            pairs = np.concatenate(held)
+            pairs.sort()
+            firsts = np.searchsorted(pairs, np.arange(1, size, dtype=pairs.dtype) * 2 * size)
+            for unit, own in enumerate(np.split(pairs, firsts)):
+                if len(own):
+                    yield unit, *np.unique(own - unit * 2 * size, return_counts=True)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Contexts]:
+        for unit, parts in groupby(read_contexts(batches), key=itemgetter(0)):
+            totals = np.zeros(2 * size, np.uint64)
+            for _, contexts, counts in parts:
+                totals[contexts] += counts
+            yield unit, np.flatnonzero(totals), totals[totals > 0]
+
+    columns = "unit long, contexts binary, counts binary"
+    partial = docs.select("text").mapInArrow(lambda batches: _pack(count(batches)), columns)
+    by_unit = partial.repartition("unit").sortWithinPartitions("unit")
+    merged = by_unit.mapInArrow(lambda batches: _pack(merge(batches)), columns)
+    return materialize(merged, "contexts")
+
+
+def read_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[Contexts]:
+    """Unpack the rows of ``count_contexts``."""
     for batch in batches:
-        for unit, packed in zip(batch["unit"].to_pylist(), batch["contexts"]):
-            yield unit, np.frombuffer(packed.as_buffer(), CONTEXTS)
-
-
-def _contexts(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    records = np.empty(len(contexts), CONTEXTS)
-    records["context"], records["n"] = contexts, counts
-    return records
+        for unit, packed, counts in zip(batch["unit"], batch["contexts"], batch["counts"]):
+            contexts, counts = np.frombuffer(packed.as_buffer(), np.uint16), counts.as_buffer()
+            yield unit.as_py(), contexts, np.frombuffer(counts, f"u{len(counts) // len(contexts)}")
+
+
+def _pack(rows: Iterator[Contexts]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _UNITS_PER_BATCH)):
+        units, contexts, counts = zip(*some)
+        yield pa.record_batch(
+            {
+                "unit": units,
+                "contexts": [values.astype(np.uint16).tobytes() for values in contexts],
+                "counts": [n.astype(np.min_scalar_type(n.max())).tobytes() for n in counts],
+            }
+        )
