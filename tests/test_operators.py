@@ -62,11 +62,10 @@ def test_rows_are_numbered_without_gaps_through_a_flood_of_ties(spark):
     assert_same_rows(ordering.number_rows(rows, [F.desc_nulls_last("x")], "position"), expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [19, 10**9])
-def test_running_totals_cross_blocks_and_stay_within_groups(spark, max_group_rows):
+def test_running_totals_cross_blocks_and_stay_within_groups(spark):
     rows = [(group, value / 4, abs(value) + group) for group in (1, 2) for value in range(-9, 10)]
     histogram = frame(spark, "g int, v double, w long", rows)
-    totals = ordering.running_totals(histogram, "g", "v", ["w"], max_group_rows)
+    totals = ordering.running_totals(histogram, "g", "v", ["w"])
 
     def weight(group, up_to):
         return sum(w for g, v, w in rows if g == group and v <= up_to)
@@ -87,7 +86,8 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
     assert_same_rows(result, [("n", "-1", 900, 0.18), ("n", "-2", 50, 0.01)])
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("links_per_task", [250, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, links_per_task):
     ids = [f"{prefix}{number}" for prefix in ("a", "ｚ", "\U0001f600") for number in range(500)]
     random.Random(3).shuffle(ids)
     chain, hub, cycle = ids[:1000], ids[1000:1490], ids[1490:]
@@ -98,7 +98,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
         ("alone", "alone"),
         ("alone", None),
     ]
-    result = connected_components(frame(spark, "a string, b string", links), "a", "b")
+    rows = frame(spark, "a string, b string", links)
+    with settings_changed(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = connected_components(rows, "a", "b", links_per_task)
     groups = [sorted(group) for group in (chain, hub, cycle)]
     assert_same_rows(result, [(node, group[0]) for group in groups for node in group[1:]])
 

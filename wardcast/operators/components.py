@@ -17,30 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.aggregates import count_where
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import few_tasks, materialize_narrow
 
 # Arrow batches merged at a time: two million edges at Spark's default batch size.
 _BATCHES_IN_MEMORY = 200
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, left: str, right: str, links_per_task: int = 1_000_000
+) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest id that it is connected to.
 
-    A node that is itself the smallest of its component has no row.
+    A node that is itself the smallest of its component has no row. The more
+    ``links_per_task`` are merged in one place, the fewer passes it takes.
     """
+    tasks = links.count() // links_per_task + 1
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
     while True:
-        edges = materialize(_merge_within_tasks(edges.distinct()), "edges")
+        edges = materialize_narrow(_merge_within_tasks(edges.distinct().coalesce(tasks)), "edges")
         if _only_stars(edges):
             return edges.withColumnRenamed("parent", "component")
-        edges = _small_star(materialize(_large_star(edges), "edges"))
+        edges = _small_star(materialize_narrow(_large_star(edges), "edges"))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     """Stored, so that joining it back shuffles both sides afresh and a hub can be split."""
-    return materialize(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "parents")
+    return materialize_narrow(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "parents")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def _only_stars(edges: DataFrame) -> bool:
         count_where(F.col("role") == "node").alias("parents"),
         count_where(F.col("role") == "parent").alias("children"),
     )
-    return roles.where("parents > 1 OR (parents = 1 AND children > 0)").isEmpty()
+    return few_tasks(roles.where("parents > 1 OR (parents = 1 AND children > 0)")).count() == 0
 
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
