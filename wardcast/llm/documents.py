@@ -21,13 +21,16 @@ def document_key(docs: DataFrame) -> Column:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store rows of fixed width for a join with the texts.
+    """Store rows of fixed width for a join with a larger table."""
+    return broadcast_if_few(materialize_narrow(rows, "lookup"))
 
-    They are broadcast if they number at most ``MAX_BROADCAST_ROWS``. Beyond that the join shuffles
-    both sides afresh, which lets adaptive execution split a hot key.
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if they number at most ``MAX_BROADCAST_ROWS``.
+
+    Beyond that a join shuffles both sides afresh, which lets adaptive execution split a hot key.
     """
-    stored = materialize_narrow(rows, "lookup")
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm.shingles import DIGIT
+from wardcast.sources.workspace import few_tasks
 
 # Four digits fill 64 bits, so regions of different trees do not meet and one sort serves them all.
 REGION_DEPTH = 4
@@ -31,12 +32,14 @@ def sorted_leaves(nodes: DataFrame, trees: int) -> DataFrame:
     label = F.substring(F.concat("signature", "signature"), first_byte, MAX_DEPTH * DIGIT.itemsize)
     leaves = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
     order = ["label", F.hash("label", "node")]
-    return (
+    ranges = (
         leaves.select("node", label.alias("label"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_compare_adjacent, "region long, node long, neighbour long, depth long")
+        .withColumn("range", F.spark_partition_id())
     )
+    columns = "region long, node long, neighbour long, depth long"
+    return few_tasks(ranges).mapInArrow(_compare_adjacent, columns)
 
 
 def nearest_pairs(leaves: DataFrame, neighbours: int) -> DataFrame:
@@ -62,8 +65,9 @@ def _compare_adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         packed = batch["label"].cast(pa.binary(MAX_DEPTH * DIGIT.itemsize)).buffers()[1]
         labels = np.frombuffer(packed, DIGIT, batch.num_rows * MAX_DEPTH).reshape(-1, MAX_DEPTH)
         agreeing = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
-        # The first and last leaf may share their regions with leaves of other batches.
-        joined = np.r_[True, agreeing >= REGION_DEPTH, True]
+        # At the edge of a batch or range, a leaf may share its region with leaves elsewhere.
+        at_edge = np.diff(batch["range"].to_numpy()) != 0
+        joined = np.r_[True, (agreeing >= REGION_DEPTH) | at_edge, True]
         leaves = {
             "region": labels[:, :REGION_DEPTH].copy().view(np.int64).ravel(),
             "node": batch["node"],

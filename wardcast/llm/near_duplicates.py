@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm import lsh_forest
-from wardcast.llm.documents import document_key, lookup_table, without_documents, without_repeats
+from wardcast.llm.documents import (
+    broadcast_if_few,
+    document_key,
+    lookup_table,
+    without_documents,
+    without_repeats,
+)
 from wardcast.llm.prefix_filter import possible_bridges
 from wardcast.llm.shingles import with_shingles, with_signatures
 from wardcast.operators.components import connected_components
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import few_tasks, materialize, materialize_narrow
 
 
 @dataclass(frozen=True)
@@ -65,12 +71,12 @@ def group_near_duplicates(
             F.first("signature").alias("signature"),
         )
     )
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = materialize_narrow(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = _with_components(nodes, _link_nodes(nodes, texts, settings))
-    members = materialize(members.select("fingerprint", "component", "first_id"), "members")
+    members = materialize_narrow(members.select("fingerprint", "component", "first_id"), "members")
     names = members.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    named = members.join(materialize(names, "components"), "component")
+    named = members.join(lookup_table(names), "component")
     component_id = F.coalesce("smallest_id", "key.doc_id")
     return sketches.join(named, "fingerprint", "left").select(
         "key.doc_id",
@@ -85,7 +91,7 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimilaritySettings = SimilaritySettings()
 ) -> DataFrame:
     """The kept rows, with all their columns. Of rows equal in id and text, one stays."""
-    groups = materialize(group_near_duplicates(docs, settings).select("key", "kept"), "groups")
+    groups = materialize_narrow(group_near_duplicates(docs, settings), "groups")
     return without_repeats(without_documents(docs, groups.where("NOT kept")), groups.where("kept"))
 
 
@@ -94,24 +100,25 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, settings: SimilaritySettings
     leaves = materialize(lsh_forest.sorted_leaves(nodes, settings.trees), "leaves")
     wanted = nodes.join(leaves.select("node").distinct(), "node").select("key", "node")
     candidates = texts.join(lookup_table(wanted), "key").drop("key").dropDuplicates(["node"])
-    sets = materialize(with_shingles(candidates, settings.shingle_words), "sets")
+    sets = materialize(with_shingles(few_tasks(candidates), settings.shingle_words), "sets")
 
     links = _confirm(lsh_forest.nearest_pairs(leaves, settings.neighbours), sets, settings)
-    components = connected_components(links, "high", "low")
+    components = broadcast_if_few(connected_components(links, "high", "low"))
 
     unsettled = sets.join(lookup_table(_in_mixed_regions(leaves, components)), "node")
     bridges = _confirm(possible_bridges(unsettled, settings.min_percent), sets, settings)
     if bridges.isEmpty():
         return components
-    return connected_components(bridges.union(components), "high", "low")
+    return broadcast_if_few(connected_components(links.union(bridges), "high", "low"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, settings: SimilaritySettings) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("high", "a"), "high").join(sets.toDF("low", "b"), "low")
+    with_first = lookup_table(pairs).join(sets.toDF("high", "a"), "high")
+    both = with_first.join(sets.toDF("low", "b"), "low")
     percent = settings.min_percent
     similar = f"{100 + percent}L * size(array_intersect(a, b)) >= {percent}L * (size(a) + size(b))"
-    return materialize(both.where(similar).select("high", "low"), "links")
+    return materialize_narrow(both.where(similar).select("high", "low"), "links")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -123,5 +130,5 @@ def _in_mixed_regions(leaves: DataFrame, components: DataFrame) -> DataFrame:
     """Each ``node``, with its ``component``, that shares a region with another component."""
     placed = _with_components(leaves.select("region", "node"), components)
     regions = placed.groupBy("region").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = materialize(regions.where("mixed").select("region"), "regions")
+    mixed = lookup_table(regions.where("mixed").select("region"))
     return placed.join(mixed, "region").select("node", "component").distinct()

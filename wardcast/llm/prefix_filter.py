@@ -9,7 +9,8 @@ cannot be shared across components at all, which rules out most sets before any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.sources.workspace import materialize
+from wardcast.llm.documents import lookup_table
+from wardcast.sources.workspace import materialize_narrow
 
 
 def possible_bridges(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -19,7 +20,7 @@ def possible_bridges(sets: DataFrame, min_percent: int) -> DataFrame:
     ``min_percent``. The component that holds a shingle most often is never joined with itself, so
     a large group of near copies costs in proportion to its size.
     """
-    prefixes = materialize(_prefixes(sets, min_percent), "prefixes")
+    prefixes = materialize_narrow(_prefixes(sets, min_percent), "prefixes")
     holders = prefixes.groupBy("shingle", "component").agg(
         F.count("*").alias("sets"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
@@ -29,9 +30,9 @@ def possible_bridges(sets: DataFrame, min_percent: int) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    contested = materialize(contested.where("components > 1"), "contested")
-    hopeful = prefixes.join(contested, "shingle").where("reach >= least_size AND size <= most_reach")
-    hopeful = materialize(hopeful, "prefixes")
+    contested = lookup_table(contested.where("components > 1"))
+    fits_some = "reach >= least_size AND size <= most_reach"
+    hopeful = materialize_narrow(prefixes.join(contested, "shingle").where(fits_some), "prefixes")
     return (
         hopeful.where("component != dominant")
         .alias("a")
@@ -47,8 +48,8 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
 
     ``reach`` is the size of the largest partner for which the shingles that are left suffice.
     """
-    members = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    members = sets.selectExpr(
+        "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     shared = (
         members.groupBy("shingle")
@@ -57,9 +58,8 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
         .drop("shared")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
-    # Spark takes the members to be as few as the sets, and might broadcast them.
     return (
-        members.join(materialize(shared, "shingles").hint("merge"), "shingle")
+        members.join(lookup_table(shared), "shingle")
         .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
         .where(f"100 * remaining >= {min_percent}L * size")
         .withColumn("reach", F.expr(f"remaining * {100 + min_percent} DIV {min_percent} - size"))
