@@ -42,11 +42,12 @@ def sorted_leaves(nodes: DataFrame, trees: int) -> DataFrame:
     return few_tasks(ranges).mapInArrow(_compare_adjacent, columns)
 
 
-def nearest_pairs(leaves: DataFrame, neighbours: int) -> DataFrame:
-    """Pairs of a node, ``high``, and the smaller nodes, ``low``, with the longest common prefixes.
+def ranked_pairs(leaves: DataFrame) -> DataFrame:
+    """Each node, ``high``, with every smaller one, ``low``, that lies next to it in some region.
 
-    A node climbs all trees in step until it has met ``neighbours`` of them. The depth thus adapts:
-    it stays deep where many texts are alike, and rises to the whole region where there are few.
+    A node has at most two such neighbours per tree. Their ``rank`` is the order in which it meets
+    them when it climbs all trees in step. The depth thus adapts: the first ones are found deep down
+    where many texts are alike, and only at the top of the region where there are few.
     """
     pairs = (
         leaves.where(F.col("depth") >= REGION_DEPTH)
@@ -56,8 +57,7 @@ def nearest_pairs(leaves: DataFrame, neighbours: int) -> DataFrame:
         .agg(F.max("depth").alias("depth"), F.count("*").alias("trees"))
     )
     deepest_first = Window.partitionBy("high").orderBy(F.desc("depth"), F.desc("trees"), "low")
-    ranked = pairs.withColumn("rank", F.row_number().over(deepest_first))
-    return ranked.where(F.col("rank") <= neighbours).select("high", "low")
+    return pairs.select("high", "low", F.row_number().over(deepest_first).alias("rank"))
 
 
 def _compare_adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 1. Documents with equal sets become one node, however many they are.
 2. An LSH forest proposes each node's nearest neighbours. The links that the full sets confirm are
-   joined into components.
+   joined into components. Further neighbours are then tried wherever they are still apart.
 3. Where a region of the forest still holds several components, exact bounds find every further
    pair that could join them. So the choice of neighbours never costs a link.
 
@@ -33,7 +33,7 @@ from wardcast.sources.workspace import few_tasks, materialize, materialize_narro
 class SimilaritySettings:
     """Documents are linked if they share ``min_percent`` of their shingles of ``shingle_words``.
 
-    A lower threshold needs more ``trees``. The number of ``neighbours`` only affects the speed.
+    A lower threshold needs more ``trees``. How many ``neighbours`` go first only affects the speed.
     """
 
     shingle_words: int = 5
@@ -102,19 +102,31 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, settings: SimilaritySettings
     candidates = texts.join(lookup_table(wanted), "key").drop("key").dropDuplicates(["node"])
     sets = materialize(with_shingles(few_tasks(candidates), settings.shingle_words), "sets")
 
-    links = _confirm(lsh_forest.nearest_pairs(leaves, settings.neighbours), sets, settings)
-    components = broadcast_if_few(connected_components(links, "high", "low"))
+    pairs = materialize_narrow(lsh_forest.ranked_pairs(leaves), "pairs")
+    is_nearest = F.col("rank") <= settings.neighbours
+    links = _confirm(pairs.where(is_nearest), sets, settings)
+    further = _still_apart(pairs.where(~is_nearest), _components(links))
+    links = links.union(_confirm(further, sets, settings))
+    components = _components(links)
 
     unsettled = sets.join(lookup_table(_in_mixed_regions(leaves, components)), "node")
     bridges = _confirm(possible_bridges(unsettled, settings.min_percent), sets, settings)
-    if bridges.isEmpty():
-        return components
-    return broadcast_if_few(connected_components(links.union(bridges), "high", "low"))
+    return components if bridges.isEmpty() else _components(links.union(bridges))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return broadcast_if_few(connected_components(links, "high", "low"))
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    for end in ("high", "low"):
+        pairs = pairs.join(components.toDF(end, f"{end}_component"), end, "left")
+    return pairs.where("nvl(high_component, high) != nvl(low_component, low)")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, settings: SimilaritySettings) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    with_first = lookup_table(pairs).join(sets.toDF("high", "a"), "high")
+    with_first = lookup_table(pairs.select("high", "low")).join(sets.toDF("high", "a"), "high")
     both = with_first.join(sets.toDF("low", "b"), "low")
     percent = settings.min_percent
     similar = f"{100 + percent}L * size(array_intersect(a, b)) >= {percent}L * (size(a) + size(b))"
