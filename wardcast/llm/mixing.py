@@ -189,10 +189,12 @@ def _draw_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
 def _fill_slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
     """The ``block`` that fills each slot, and the ``length`` of it that is used."""
     words, seed = settings.block_words, F.lit(settings.seed)
+    # A stated number keeps Spark from merging the few counts into one task before they unfold.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = (
         _with_starts(counts, "draws", F.expr(f"shard DIV {_STRANDS}"), ["shard"])
         .join(sources, "origin")
-        .repartition("shard")
+        .repartition(tasks, "shard")
         .withColumn("draw", F.expr("explode(sequence(start, start + draws - 1))"))
     )
     epoch, index = F.expr("draw DIV blocks"), F.expr("draw % blocks")
