@@ -5,6 +5,7 @@ score. Everything is one column expression, so nothing is shuffled and no Python
 """
 
 import codecs
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -144,7 +145,7 @@ def find_spans(
         return F.filter(marked, lambda span: span.isNotNull())
 
     def search(whole: Column) -> Column:
-        proposed = F.concat(*[_propose(whole, r, rank) for rank, r in enumerate(recognizers)])
+        proposed = _propose(whole, recognizers)
         likely = F.filter(proposed, lambda span: span["always"] | (span["score"] >= min_score))
         return let(F.sort_array(likely), reported)
 
@@ -190,53 +191,66 @@ def redact_documents(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
     return redacted.withColumn("n_chars", F.length(text).cast("long"))
 
 
-def _propose(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """One kind's valid matches with their scores, as structs that sort in reporting order."""
+def _propose(text: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """All valid matches with their scores, as structs that sort in reporting order.
 
-    def place(matches: Column, gaps: Column) -> Column:
+    The recognizers are data that one expression loops over, which keeps the plan small.
+    """
+    described = [
+        {**vars(r), "context": _any_word(r.context), "validator": None, "rank": rank}
+        for rank, r in enumerate(recognizers)
+    ]
+    fields = "kind string, pattern string, score double, context string, always boolean, rank int"
+
+    def is_valid(match: Column, rank: Column) -> Column:
+        checks = {n: r.validator for n, r in enumerate(recognizers) if r.validator}
+        return F.coalesce(*[F.when(rank == n, ok(match)) for n, ok in checks.items()], F.lit(True))
+
+    def place(kind: Column, matches: Column, gaps: Column) -> Column:
         def span(gap_start: Column, i: Column) -> Column:
             start, length = gap_start + F.length(gaps[i]), F.length(matches[i])
-            valid = recognizer.validator(matches[i]) if recognizer.validator else F.lit(True)
-            fields = F.struct(
+            found = F.struct(
                 start.alias("start"),
                 (-length).alias("shortness"),
-                F.lit(rank).alias("rank"),
+                *[kind[name].alias(name) for name in ("rank", "kind", "always")],
                 (start + length).alias("end"),
-                F.lit(recognizer.kind).alias("kind"),
-                F.lit(recognizer.always).alias("always"),
-                _score(recognizer, gaps[i], gaps[i + 1]).alias("score"),
+                _score(kind, gaps[i], gaps[i + 1]).alias("score"),
             )
-            return F.when(valid, fields)
+            return F.when(is_valid(matches[i], kind["rank"]), found)
 
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        spans = F.transform(running(steps, lambda a, b: a + b), span)
-        return F.filter(spans, lambda found: found.isNotNull())
+        return F.transform(running(steps, lambda a, b: a + b), span)
+
+    def search(kind: Column) -> Column:
+        return let(
+            F.regexp_extract_all(text, kind["pattern"], 0),
+            lambda matches: F.when(
+                F.size(matches) > 0,
+                let(F.split(text, kind["pattern"]), lambda gaps: place(kind, matches, gaps)),
+            ).otherwise(F.array()),
+        )
 
-    return let(
-        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
-        lambda matches: F.when(
-            F.size(matches) > 0,
-            let(F.split(text, recognizer.pattern), lambda gaps: place(matches, gaps)),
-        ).otherwise(F.array()),
-    )
+    kinds = F.from_json(F.lit(json.dumps(described)), f"array<struct<{fields}>>")
+    return F.filter(F.flatten(F.transform(kinds, search)), lambda span: span.isNotNull())
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
+def _score(kind: Column, before: Column, after: Column) -> Column:
     nearby = F.concat_ws(
         " ", F.right(before, F.lit(_CHARS_BEFORE)), F.left(after, F.lit(_CHARS_AFTER))
     )
-
-    def mentions(words: str) -> Column:
-        choices = "|".join(map(re.escape, words.split())) or "(?!)"
-        return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})")
-
+    score = kind["score"]
     return (
-        F.when(mentions(recognizer.context), min(recognizer.score + _SUPPORT, 1.0))
-        .when(mentions(_DOUBTING_WORDS), max(recognizer.score - _DOUBT, 0.0))
-        .otherwise(recognizer.score)
+        F.when(F.rlike(nearby, kind["context"]), F.least(score + _SUPPORT, F.lit(1)))
+        .when(nearby.rlike(_any_word(_DOUBTING_WORDS)), F.greatest(score - _DOUBT, F.lit(0)))
+        .otherwise(score)
     )
 
 
+def _any_word(words: str) -> str:
+    choices = "|".join(map(re.escape, words.split())) or "(?!)"
+    return rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})"
+
+
 def _covered_before(spans: Column) -> Column:
     """For each span, the furthest end of the spans before it."""
     return running(spans["end"], lambda a, b: F.greatest(a, b))
