@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import sha256
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 from wardcast.llm import chat_format
 from wardcast.llm.reply_trees import best_paths, thread_turns
 
@@ -24,7 +24,7 @@ def walk_best_paths(messages, branches):
         ranked = sorted(zip(means, paths), key=lambda p: (-p[0], -len(p[1]), p[1][-1][1]))
         for branch, (mean, path) in enumerate(ranked[:branches], start=1):
             for position, message in enumerate(path):
-                yield conv_id, branch, mean, position, *message[3:5]
+                yield conv_id, branch, mean, len(path), position, *message[3:5]
 
 
 def test_the_chosen_paths_are_those_of_walking_every_tree(spark):
@@ -51,7 +51,7 @@ def test_circles_are_left_out_and_the_best_of_two_versions_is_formatted(spark):
     text = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
     span = {"start": text.index("Hello"), "end": text.index("Hello") + 5}
     formatted = chat_format.format_conversations(frame(spark, MESSAGES, messages))
-    assert_same_rows(formatted, [(1, 1, 1.5, 0, text, [span])])
+    assert_same_rows(formatted, [(1, 1, 1.5, 0, 1, text, [span])])
 
 
 def test_escaping_is_reversible_and_leaves_no_marker(spark):
@@ -86,5 +86,17 @@ def test_odd_turns_are_read_back_exactly_across_parts(spark):
     )
 
 
+def test_threads_of_every_depth_are_whole_and_their_texts_are_shuffled_once(spark):
+    said = {n: [f"{n}.{turn}" for turn in range(n)] for n in range(1, 11)}
+    rows = [(n, 3 * at, "assistant", text) for n in said for at, text in enumerate(said[n])]
+    messages = thread_turns(frame(spark, TURNS, rows))
+    formatted = chat_format.format_conversations(messages, turns_per_part=4)
+    assert physical_plan(formatted).count("Exchange hashpartitioning") == 1
+    assert_same_rows(
+        chat_format.digest_conversations(formatted).select("conv_id", "n_turns", "loss_sha256"),
+        [(n, n, sha256("".join(texts))) for n, texts in said.items()],
+    )
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_format.format_conversations(thread_turns(frame(spark, TURNS, []))).isEmpty()

@@ -36,21 +36,23 @@ def format_conversations(
 ) -> DataFrame:
     """Format each path that ``reply_trees.best_paths`` chooses as one conversation.
 
-    Returns ``conv_id``, ``branch``, ``branch_score``, ``part``, ``text`` and ``loss_spans``. The
-    spans give ``start`` and exclusive ``end``, in code points, of what the ``loss_roles`` said.
-    A conversation is one row, part 0, unless it has more than ``turns_per_part`` turns: then it
-    goes on in further parts, so that no task gathers an endless thread. A null role or text is
-    written as empty.
+    Returns ``conv_id``, ``branch``, ``branch_score``, ``part``, ``n_parts``, ``text`` and
+    ``loss_spans``. The spans give ``start`` and exclusive ``end``, in code points, of what the
+    ``loss_roles`` said. A conversation is one row, part 0, unless it has more than
+    ``turns_per_part`` turns: then it goes on in further parts, so that no task gathers an endless
+    thread. A null role or text is written as empty.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
     turns = best_paths(messages, branches).withColumns(
         {
             "part": F.floor(F.col("position") / turns_per_part),
+            "n_parts": F.ceil(F.col("n_turns") / turns_per_part),
             "text": F.concat(header, escape(or_empty("text")), F.lit(TURN_END)),
             "header_chars": F.length(header),
         }
     )
-    part = ["conv_id", "branch", "branch_score", "part"]
+    # With the score among these keys, the window and the grouping would not share their shuffle.
+    part = ["conv_id", "branch", "part", "n_parts"]
     end = F.sum(F.length("text")).over(Window.partitionBy(*part).orderBy("position"))
     span = F.struct(
         (F.col("end") - F.length("text") + F.col("header_chars")).alias("start"),
@@ -61,9 +63,11 @@ def format_conversations(
         turns.withColumn("end", end)
         .groupBy(*part)
         .agg(
+            F.first("branch_score").alias("branch_score"),
             _joined_in_order("position", "text").alias("text"),
             F.sort_array(F.collect_list(masked)).alias("loss_spans"),
         )
+        .select("conv_id", "branch", "branch_score", "part", "n_parts", "text", "loss_spans")
     )
 
 
@@ -92,12 +96,19 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, and ``loss_sha256``
     the text under the mask. A digest cannot be computed in pieces, so this audit, unlike the
-    formatting, needs each conversation to fit into one task.
+    formatting, needs each conversation to fit into one task. One that has a single part is
+    digested where it lies.
     """
+    is_whole = F.col("n_parts") == 1
+
+    def digest_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
     parts = formatted.withColumn("turns", read_turns(F.col("text"))).select(
         "conv_id",
         "branch",
         "part",
+        "n_parts",
         F.size("turns").alias("n_turns"),
         F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')").alias(
             "said"
@@ -106,14 +117,17 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         F.length("text").alias("chars"),
     )
     return (
-        parts.groupBy("conv_id", "branch")
+        parts.withColumn("loss_chars", F.length("masked"))
+        .withColumns({name: digest_if(is_whole, F.col(name)) for name in ("said", "masked")})
+        .groupBy("conv_id", "branch", "n_parts")
         .agg(
             F.sum("n_turns").alias("n_turns"),
-            F.sha2(_joined_in_order("part", "said"), 256).alias("turns_sha256"),
-            F.sum(F.length("masked")).alias("loss_chars"),
-            F.sha2(_joined_in_order("part", "masked"), 256).alias("loss_sha256"),
+            digest_if(~is_whole, _joined_in_order("part", "said")).alias("turns_sha256"),
+            F.sum("loss_chars").alias("loss_chars"),
+            digest_if(~is_whole, _joined_in_order("part", "masked")).alias("loss_sha256"),
             F.sum("chars").alias("formatted_chars"),
         )
+        .drop("n_parts")
     )
 
 

@@ -3,12 +3,18 @@
 A message is a row of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
 Paths are found by self-joins that double their reach each time, on ids alone. A thread of a
 million replies thus takes twenty joins each way, and no row ever holds a list of its ancestors.
+Each thread takes part only in the joins that its own depth needs, and the texts only in the last.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.llm.documents import broadcast_if_few, lookup_table
 from wardcast.llm.expressions import or_empty
+from wardcast.operators.membership import possibly_matching
 from wardcast.operators.ordering import number_rows
 from wardcast.sources.workspace import materialize_narrow
 
@@ -19,19 +25,27 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     All rows stay, repeated ones too. Null turns come last, equal turns go by role and then text,
     and a null role or text is empty.
     """
-    rows = turns.select("conv_id", "turn", *[or_empty(c).alias(c) for c in ("role", "text")])
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-    return number_rows(rows, order, "message_id").withColumns(
-        {"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)}
+    messages = _with_message_ids(turns)
+    order = ["node.conv_id", F.asc_nulls_last("node.message_id.turn"), "node.message_id.tie"]
+    ids = number_rows(messages.select(_node("message_id").alias("node")), order, "number")
+    earlier = ids.selectExpr("number + 1 AS number", "node AS above")
+    # Grouping proves to Spark that nodes are unique, so it skips the join where no parent is read.
+    parents = (
+        ids.join(earlier, "number")
+        .where("node.conv_id <=> above.conv_id")
+        .groupBy("node")
+        .agg(F.first("above.message_id").alias("parent_id"))
     )
+    threaded = messages.join(parents, _node("message_id") == F.col("node"), "left")
+    return threaded.drop("node").withColumn("score", F.lit(0.0))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The turns of the ``branches`` best root-to-leaf paths of each conversation.
 
-    Returns ``conv_id``, ``branch`` (1 is best), ``branch_score``, ``position`` (0 at the root),
-    ``role`` and ``text``. Paths rank by their messages' mean score, null and NaN counting as 0;
-    ties go to the longer path and then to the smaller leaf id.
+    Returns ``conv_id``, ``branch`` (1 is best), ``branch_score``, the path's ``n_turns``,
+    ``position`` (0 at the root), ``role`` and ``text``. Paths rank by their messages' mean score,
+    null and NaN counting as 0; ties go to the longer path and then to the smaller leaf id.
 
     A message whose parent is null or not in its conversation is a root. Replies that form a circle
     lie on no path. Of rows with the same ids the best scored one counts. Null is an id like any
@@ -41,47 +55,71 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         raise ValueError("branches must be at least 1")
     nodes = messages.select(
         _node("message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above"),
         F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score"),
+        F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above"),
         "role",
         "text",
     )
-    reaches = _climb(_one_per_node(nodes, "score", "above"))
-    paths = _rank_leaves(reaches[0], reaches[-1]).where(F.col("branch") <= branches)
-    for level in reversed(range(len(reaches) - 1)):
-        paths = _add_ancestors(paths, reaches[level], 2**level)
-    contents = _one_per_node(nodes, "score", "above", "role", "text")
-    return paths.join(contents, "node").select(
-        "node.conv_id", "branch", "branch_score", "position", "role", "text"
+    links = materialize_narrow(_one_per_node(nodes, "score", "above"), "replies")
+    reaches = _climb(links)
+    leaves = _rank_leaves(links, _arrived(reaches)).where(F.col("branch") <= branches)
+    paths = _unfold(materialize_narrow(leaves, "leaves"), reaches)
+    turns = _contents(nodes, links).join(lookup_table(paths), "node")
+    return turns.select(
+        "node.conv_id", "branch", "branch_score", "n_turns", "position", "role", "text"
     )
 
 
+def _with_message_ids(turns: DataFrame) -> DataFrame:
+    """Name each row by its ``turn`` and a ``tie``. Only rows that share a turn need sorting."""
+    place = F.struct("conv_id", "turn").alias("place")
+    rows = turns.select(place, *[or_empty(c).alias(c) for c in ("role", "text")])
+    shared = lookup_table(rows.groupBy("place").count().where("count > 1").select("place"))
+    tied = number_rows(rows.join(shared, "place", "left_semi"), rows.columns, "tie")
+    alone = rows.join(shared, "place", "left_anti").withColumn("tie", F.lit(0).cast("long"))
+    message_id = F.struct("place.turn", "tie").alias("message_id")
+    return alone.unionByName(tied).select("place.conv_id", message_id, "role", "text")
+
+
 def _node(message_id: str) -> Column:
     return F.struct("conv_id", F.col(message_id).alias("message_id"))
 
 
 def _one_per_node(nodes: DataFrame, *columns: str) -> DataFrame:
-    best = nodes.groupBy("node").agg(F.max(F.struct(*columns)).alias("best"))
-    return best.select("node", "best.*")
+    best = F.max(F.struct(*columns)).alias("best")
+    grouped = nodes.groupBy("node").agg(best, F.count("*").alias("versions"))
+    return grouped.select("node", "best.*", "versions")
+
+
+def _contents(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``role`` and ``text`` of each node. Only those with several versions are regrouped."""
+    repeated = broadcast_if_few(links.where("versions > 1").select("node"))
+    if not repeated.isEmpty():
+        versions = nodes.join(repeated, "node", "left_semi")
+        best = _one_per_node(versions, "score", "above", "role", "text").drop("versions")
+        nodes = nodes.join(repeated, "node", "left_anti").unionByName(best)
+    return nodes.select("node", "role", "text")
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
     """For k = 0, 1, ...: each node's ancestor 2**k steps ``above``, null if past the root.
 
-    ``length`` and ``score`` add up the messages from the node to just below that ancestor.
+    ``length`` and ``score`` add up the messages from the node to just below that ancestor. A node
+    that has passed its root appears at no later level.
     """
-    reaches = [materialize_narrow(links.withColumn("length", F.lit(1).cast("long")), "replies")]
+    reaches = [links.selectExpr("node", "above", "score", "1L AS length")]
     climbing_before = None
     while True:
-        reach = reaches[-1]
-        climbing = reach.where("above IS NOT NULL")
+        climbing = reaches[-1].where("above IS NOT NULL")
         # Every step brings some node of a tree to its root, so a steady count means circles.
         if (count := climbing.count()) in (0, climbing_before):
             return reaches
         climbing_before = count
+        known = _arrived(reaches).unionByName(climbing)
+        ancestors = possibly_matching(known, climbing.selectExpr("above AS node"))
         longer = (
             climbing.alias("low")
-            .join(reach.alias("high"), F.col("low.above") == F.col("high.node"), "left")
+            .join(ancestors.alias("high"), F.col("low.above") == F.col("high.node"), "left")
             .selectExpr(
                 "low.node",
                 "high.above",
@@ -89,16 +127,18 @@ def _climb(links: DataFrame) -> list[DataFrame]:
                 "low.length + zeroifnull(high.length) AS length",
             )
         )
-        arrived = reach.where("above IS NULL")
-        reaches.append(materialize_narrow(arrived.unionByName(longer), "replies"))
+        reaches.append(materialize_narrow(longer, "replies"))
+
+
+def _arrived(reaches: Sequence[DataFrame]) -> DataFrame:
+    """The nodes whose whole path to the root has been added up."""
+    return reduce(DataFrame.unionByName, reaches).where("above IS NULL")
 
 
 def _rank_leaves(links: DataFrame, whole_paths: DataFrame) -> DataFrame:
     parents = links.select(F.col("above").alias("node")).distinct()
-    leaves = (
-        whole_paths.where("above IS NULL")
-        .join(parents, "node", "left_anti")
-        .selectExpr("node", "score / length AS branch_score", "length - 1 AS position")
+    leaves = whole_paths.join(parents, "node", "left_anti").selectExpr(
+        "node", "score / length AS branch_score", "length AS n_turns", "length - 1 AS position"
     )
     best_first = Window.partitionBy("node.conv_id").orderBy(
         F.desc("branch_score"), F.desc("position"), "node.message_id"
@@ -106,12 +146,22 @@ def _rank_leaves(links: DataFrame, whole_paths: DataFrame) -> DataFrame:
     return leaves.withColumn("branch", F.row_number().over(best_first))
 
 
+def _unfold(leaves: DataFrame, reaches: Sequence[DataFrame]) -> DataFrame:
+    """Every turn of the leaves' paths. A leaf joins in at the longest jump that its path allows."""
+    paths = leaves.limit(0)
+    for level in reversed(range(len(reaches) - 1)):
+        steps = 2**level
+        joining = leaves.where(F.col("position").between(steps, 2 * steps - 1))
+        paths = _add_ancestors(paths.unionByName(joining), reaches[level], steps)
+    return paths.unionByName(leaves.where("position = 0"))
+
+
 def _add_ancestors(paths: DataFrame, reach: DataFrame, steps: int) -> DataFrame:
     """Add to every known turn of a path the turn that lies ``steps`` before it."""
     jumps = reach.where("above IS NOT NULL").select("node", "above")
     both = f"stack(2, node, position, above, position - {steps}) AS (node, position)"
     return (
         paths.join(jumps, "node", "left")
-        .selectExpr("branch", "branch_score", both)
+        .selectExpr("branch", "branch_score", "n_turns", both)
         .where("position >= 0")
     )
