@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import sha256
 from tests.support import assert_same_rows, frame, physical_plan
-from wardcast.llm import chat_format
+from wardcast.llm import chat_format, documents
 from wardcast.llm.reply_trees import best_paths, thread_turns
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -98,5 +98,15 @@ def test_threads_of_every_depth_are_whole_and_their_texts_are_shuffled_once(spar
     )
 
 
+def test_tied_turns_keep_their_order_when_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_ROWS", 0)
+    in_order = [(0, "b"), (1, "a"), (1, "a"), (1, "c"), (None, "a"), (None, "b")]
+    rows = [(conv, turn, "user", text) for conv in (1, None) for turn, text in in_order[::-1]]
+    assert_same_rows(
+        best_paths(thread_turns(frame(spark, TURNS, rows))).select("conv_id", "position", "text"),
+        [(conv, at, text) for conv in (1, None) for at, (_, text) in enumerate(in_order)],
+    )
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_format.format_conversations(thread_turns(frame(spark, TURNS, []))).isEmpty()
