@@ -9,14 +9,16 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_same_rows
+from wardcast.llm import exchange_clustering
 from wardcast.llm.class_language_model import ClassLanguageModel, ClassSettings
 from wardcast.llm.exchange_clustering import exchange_gains, log_likelihood
+from wardcast.llm.vocabulary import END, endings
 
 PARTS = [part.split() for part in ("the a this", "cat dog hen fox owl", "sees hears bites likes")]
-SETTINGS = ClassSettings(classes=4, sweeps=3, own_units=20, ending_units=8, broadcast_words=20)
-QUICK = replace(SETTINGS, sweeps=1, own_units=5, broadcast_words=7)
+SETTINGS = ClassSettings(classes=4, sweeps=3, ending_units=8, broadcast_words=20)
+QUICK = replace(SETTINGS, sweeps=1, broadcast_words=7)
 
 
 def sentences(seed):
@@ -27,6 +29,12 @@ def sentences(seed):
 TEXTS = [sentences(n) for n in range(200)]
 
 
+def classes_of(model, words):
+    own = {END: 0} | dict(model.words.select("token", "class").collect())
+    shared = model.ending_classes[endings(pa.array(words), len(model.ending_classes))]
+    return [own.get(word, by_ending) for word, by_ending in zip(words, shared)]
+
+
 def test_gains_equal_recounting_after_each_move():
     draw = np.random.default_rng(0)
     units, classes = draw.integers(0, 9, 500), draw.integers(0, 4, 9)
@@ -48,7 +56,7 @@ def test_gains_equal_recounting_after_each_move():
 
 def test_parts_of_speech_are_found_and_word_order_counts(spark):
     model = ClassLanguageModel.fit(documents(spark, TEXTS), SETTINGS)
-    found = [set(model.classes[model.lexicon.value.look_up(pa.array(part))[1]]) for part in PARTS]
+    found = [set(classes_of(model, part)) for part in PARTS]
     assert sorted(map(sorted, found)) == [[1], [2], [3]]
     assert model.transitions().sum(axis=1) == pytest.approx([1] * 4)
     unseen = documents(spark, ["THE owl bites", "bites owl the", "the owl xqzt"])
@@ -57,14 +65,34 @@ def test_parts_of_speech_are_found_and_word_order_counts(spark):
     assert fluent.score > fluent.base_score > max(scrambled.score, gibberish.score)
 
 
+def test_words_that_end_alike_are_told_apart_in_a_large_vocabulary(spark):
+    nouns, verbs = ([f"{part}{n}ing" for n in range(20_000)] for part in "nv")
+    texts = [f"the {noun} is {verb}" for noun, verb in zip(nouns, verbs)] * 2
+    model = ClassLanguageModel.fit(documents(spark, texts), ClassSettings(classes=8, sweeps=2))
+    probes = [f"the {noun} is {verb}" for noun, verb in zip(nouns, reversed(verbs))]
+    swapped = [f"the {verb} is {noun}" for noun, verb in zip(nouns, reversed(verbs))]
+    scores = model.score(documents(spark, probes + swapped)).toArrow().sort_by("doc_id")
+    fluent, scrambled = scores["score"].to_numpy().reshape(2, -1)
+    assert (fluent > scrambled + 1).all()
+
+
+def test_scores_do_not_depend_on_shards_or_on_what_is_broadcast(spark, monkeypatch):
+    docs = documents(spark, [prose(n) for n in range(60)])
+    whole = ClassLanguageModel.fit(docs, replace(QUICK, broadcast_words=10_000))
+    monkeypatch.setattr(exchange_clustering, "_MAX_BROADCAST_UNITS", 0)
+    split = ClassLanguageModel.fit(docs.repartition(3), replace(QUICK, shard_units=37))
+    assert_same_rows(split.score(docs), whole.score(docs))
+
+
 def test_scores_follow_the_formula_for_broadcast_joined_and_unknown_words(spark):
-    model = ClassLanguageModel.fit(documents(spark, TEXTS).repartition(3), QUICK)
-    texts = [*TEXTS[:5], "the unseen dog dog", ""]
-    counts = Counter(token for text in TEXTS for token in brute_force.tokens(text))
+    trained = [*TEXTS, "the lone owl owl"]
+    model = ClassLanguageModel.fit(documents(spark, trained).repartition(3), QUICK)
+    texts = [*TEXTS[:5], "the unseen dog dog", "", "a lone hen"]
+    counts = Counter(token for text in trained for token in brute_force.tokens(text))
     words = [*counts, "unseen"]
-    class_of = dict(zip(words, model.classes[model.lexicon.value.look_up(pa.array(words))[1]]))
+    class_of = dict(zip(words, classes_of(model, words)))
     types, pairs = Counter(class_of[token] for token in counts), np.zeros((4, 4))
-    for tokens in map(brute_force.tokens, TEXTS):
+    for tokens in map(brute_force.tokens, trained):
         for before, token in zip(["", *tokens], tokens):
             pairs[class_of[before], class_of[token]] += 1
 

@@ -5,6 +5,7 @@ its class. Transitions are interpolated with the classes' overall shares (Witten
 class, every known word gives up a fixed discount, and the unknown words share what they gave up.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +13,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardcast.llm import vocabulary
-from wardcast.llm.batches import as_lists, broadcast, map_texts
+from wardcast.llm.batches import broadcast
+from wardcast.llm.contexts import Layout, count_contexts
 from wardcast.llm.exchange_clustering import cluster_units
-from wardcast.llm.vocabulary import Lexicon
-from wardcast.sources.workspace import materialize
+from wardcast.llm.vocabulary import Vocabulary, read_tokens, tokenize
+from wardcast.sources.workspace import few_tasks, materialize_narrow
 
 DISCOUNT = 0.75
 UNKNOWN_PER_KNOWN = 4
@@ -29,33 +31,38 @@ an unknown word less likely than one seen once, so that gibberish cannot score w
 class ClassSettings:
     """Each of the ``sweeps`` tries every unit in each of the ``classes``.
 
-    The ``own_units`` commonest tokens move on their own, and all others in ``ending_units`` groups.
-    Every word keeps its own exact count. ``broadcast_words`` bounds how many counts are broadcast
-    rather than joined, which does not change the scores.
+    Every word seen ``min_count`` times moves on its own contexts, however many such words there
+    are. Scarcer ones move in ``ending_units`` groups, which also give unseen words their class.
+    Every word keeps its own exact count. ``broadcast_words`` bounds how many words are broadcast
+    rather than joined, and ``shard_units`` how many classes are stored in one row. Neither changes
+    the scores.
     """
 
     classes: int = 64
     sweeps: int = 4
-    own_units: int = 8192
+    min_count: int = 2
     ending_units: int = 2048
     broadcast_words: int = 200_000
+    shard_units: int = 1 << 18
 
     def __post_init__(self) -> None:
         if self.classes < 2 or self.ending_units < 1:
             raise ValueError("there must be two classes and an ending unit")
-        if self.own_units + self.ending_units > vocabulary.MAX_UNITS:
-            raise ValueError(f"there can be at most {vocabulary.MAX_UNITS} units")
-        if not 1 <= self.own_units <= self.broadcast_words:
-            raise ValueError("own_units must be between 1 and broadcast_words")
+        if min(self.min_count, self.broadcast_words, self.shard_units) < 1:
+            raise ValueError("min_count, broadcast_words and shard_units must be positive")
 
 
 @dataclass(frozen=True, eq=False)
 class ClassLanguageModel:
-    """The token ``counts``, the units' ``classes``, and per class its ``bigrams`` and ``types``."""
+    """The table of ``words`` with their ``class``, and per class its ``bigrams`` and ``types``.
 
-    counts: DataFrame
-    lexicon: Broadcast[Lexicon]
-    classes: np.ndarray
+    ``common`` repeats the counts and the classes of the vocabulary's lexicon.
+    """
+
+    vocabulary: Vocabulary
+    words: DataFrame
+    common: Broadcast[tuple[np.ndarray, np.ndarray]]
+    ending_classes: np.ndarray
     bigrams: np.ndarray
     types: np.ndarray
 
@@ -64,16 +71,26 @@ class ClassLanguageModel:
         cls, docs: DataFrame, settings: ClassSettings = ClassSettings()
     ) -> "ClassLanguageModel":
         """Learn from every whole ``text``, in two passes. Without rows, every token is unknown."""
-        counts = vocabulary.count_tokens(docs)
-        common = Lexicon.commonest(
-            counts, settings.broadcast_words, settings.own_units, settings.ending_units
-        )
-        contexts = vocabulary.count_contexts(docs, common)
-        classes, bigrams = cluster_units(
-            contexts, common.unit_count, settings.classes, settings.sweeps
+        vocabulary = Vocabulary.count(
+            docs, settings.min_count, settings.ending_units, settings.broadcast_words
         )
-        types = np.bincount(classes, vocabulary.count_types(counts, common), settings.classes)
-        return cls(counts, broadcast(docs.sparkSession, common), classes, bigrams, types)
+        layout = Layout(vocabulary.unit_count, settings.shard_units)
+        contexts = count_contexts(docs, vocabulary, layout)
+        classes, bigrams = cluster_units(contexts, layout, settings.classes, settings.sweeps)
+
+        words = materialize_narrow(vocabulary.words.join(classes.hint("merge"), "unit"), "words")
+        top = words.where(F.col("unit") <= settings.broadcast_words).drop("token")
+        endings = classes.where(F.col("unit") >= vocabulary.first_ending)
+        top, endings = (rows.toArrow().sort_by("unit") for rows in (top, endings))
+        ends, ending_classes = int(bigrams[0].sum()), endings["class"].to_numpy()
+        common = np.r_[ends, top["n"].to_numpy()], np.r_[0, top["class"].to_numpy()]
+
+        sizes = few_tasks(words.groupBy("class").count()).toArrow()
+        types = np.bincount(ending_classes, vocabulary.ending_types(), settings.classes)
+        types[sizes["class"].to_numpy()] += sizes["count"].to_numpy()
+        types[0] = ends > 0
+        common = broadcast(docs.sparkSession, common)
+        return cls(vocabulary, words, common, ending_classes, bigrams, types)
 
     def transitions(self) -> np.ndarray:
         """The smoothed probability of the column's class after the line's class."""
@@ -89,61 +106,40 @@ class ClassLanguageModel:
         probability of the text under an add-one unigram model, ``base_score``, and under this
         model, ``score``, and the ``perplexity`` per token that follows from the latter.
         """
-        common = self._score_common_tokens(docs.select("doc_id", "text"))
-        common = materialize(common.withColumn("row", F.monotonically_increasing_id()), "scores")
-        both = common.drop("rare").join(self._score_rare_words(common), "row", "left")
-        known, base, score = (
-            F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("known", "base", "score")
-        )
         train_tokens = int(self.bigrams.sum())
         base_total = float(np.log10(train_tokens + self.types.sum() + 1))
-        return both.select(
+        return self._sum_terms(docs.select("doc_id", "text")).select(
             "doc_id",
             "n_tokens",
-            known.alias("n_known"),
+            "n_known",
             F.lit(train_tokens).cast("long").alias("train_tokens"),
-            (base - F.col("n_tokens") * base_total).alias("base_score"),
-            score.alias("score"),
-            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+            (F.col("base") - F.col("n_tokens") * base_total).alias("base_score"),
+            "score",
+            F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
         )
 
-    def _score_common_tokens(self, docs: DataFrame) -> DataFrame:
-        """All terms but those that need the count of one of the listed ``rare`` words."""
-        lexicon, classes = self.lexicon, self.classes
+    def _sum_terms(self, docs: DataFrame) -> DataFrame:
+        common, ending_classes = self.common, self.ending_classes
         # The end is the only token of its class, and so certain within it.
         class_totals = np.r_[1, self.bigrams.sum(axis=0)[1:] + 1]
-        steps = np.log10(self.transitions() / class_totals)
-
-        def compute(texts: pa.Array) -> list[pa.Array]:
-            tokens, counts = lexicon.value.tokenize(texts), lexicon.value.counts
-            firsts, is_rare = np.cumsum(tokens.lengths) - tokens.lengths, tokens.ranks < 0
-
-            def total(by_rank: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(np.r_[by_rank, 0][tokens.ranks], firsts)
-
-            word_classes = classes[tokens.units]
-            moves = np.add.reduceat(steps[classes[tokens.previous], word_classes], firsts)
-            rare = pa.StructArray.from_arrays(
-                [tokens.rare, word_classes[is_rare].astype(np.int32)], ["token", "class"]
-            )
-            return [
-                pa.array(tokens.lengths),
-                pa.array(total(np.sign(counts))),
-                pa.array(total(np.log10(counts + 1))),
-                pa.array(moves + total(np.log10(np.r_[1, counts[1:] - DISCOUNT]))),
-                as_lists(rare, np.add.reduceat(is_rare, firsts, dtype=np.int64)),
-            ]
-
-        columns = """n_tokens long, known long, base double, score double,
-                     rare array<struct<token: string, class: int>>"""
-        return map_texts(docs, compute, columns, vocabulary.SLICE_BYTES)
-
-    def _score_rare_words(self, scored: DataFrame) -> DataFrame:
-        shares = (DISCOUNT * self.types + 1) / (UNKNOWN_PER_KNOWN * self.types + 1)
-        unknown = F.lit(shares.tolist())[F.col("class")]
-        words = scored.select("row", F.inline("rare")).join(self.counts, "token", "left")
-        return words.groupBy("row").agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
-            F.sum(F.log10(F.coalesce(F.col("n") - DISCOUNT, unknown))).alias("rare_score"),
-        )
+        steps = self.transitions() / class_totals
+        unknown = (DISCOUNT * self.types + 1) / (UNKNOWN_PER_KNOWN * self.types + 1)
+        sums = StructType.fromDDL("n_tokens long, n_known long, base double, score double")
+        schema = StructType([docs.schema["doc_id"], *sums]).toNullable()
+
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            common_counts, common_classes = common.value
+            for tokens in read_tokens(batches):
+                counts = tokens.look_up("n", common_counts, np.zeros_like(ending_classes))
+                classes = tokens.look_up("class", common_classes, ending_classes)
+                weights = np.where(counts > 0, counts - DISCOUNT, unknown[classes])
+                weights[tokens.codes == 0] = 1
+                chances = steps[np.roll(classes, 1), classes] * weights
+                terms = np.sign(counts), np.log10(counts + 1), np.log10(chances)
+                firsts = np.cumsum(tokens.lengths) - tokens.lengths
+                totals = [np.add.reduceat(term, firsts) for term in terms]
+                yield pa.record_batch([*tokens.carried, tokens.lengths, *totals], schema.names)
+
+        rare = self.words.where(F.col("unit") >= len(self.vocabulary.lexicon.value)).drop("unit")
+        rare = rare.unionByName(self.vocabulary.scarce, allowMissingColumns=True)
+        return tokenize(docs, self.vocabulary, rare).mapInArrow(compute, schema)

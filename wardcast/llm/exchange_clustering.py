@@ -2,61 +2,56 @@
 
 The exchange algorithm (Kneser and Ney, 1993) takes a word out of its class and puts it into the one
 that raises the likelihood most. As in Uszkoreit and Brants (2008), a share of the words is tried at
-once, each in the task that holds its contexts, and the class counts are renewed in between.
+once, each in the task that sums its contexts, and the class counts are renewed in between.
+
+The assignment is a table with one row of classes per shard. Only the class counts are collected.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardcast.llm.vocabulary import read_contexts
-from wardcast.sources.workspace import few_tasks, materialize_narrow
+from wardcast.llm.contexts import AFTER, ITSELF, SIDES, Layout
+from wardcast.llm.packing import (
+    PACKED,
+    as_batches,
+    by_key,
+    pack,
+    read_groups,
+    run_starts,
+    runs,
+    unpack,
+)
+from wardcast.sources.workspace import cached, few_tasks, materialize
 
 # Words that all move at once chase each other from class to class, so a third moves at a time.
 _TURNS_PER_SWEEP = 3
+# At a byte for each class, some tens of megabytes. A larger assignment is joined by a shuffle.
+_MAX_BROADCAST_UNITS = 1 << 25
+_UNITS_PER_STEP = 256
 
 
 def cluster_units(
-    contexts: DataFrame, unit_count: int, class_count: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit in ``count_contexts``, and how often each class follows each other.
+    contexts: DataFrame, layout: Layout, class_count: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``class`` of each ``unit`` in ``count_contexts``, and how often one follows another.
 
     Unit 0, the end of a text, has class 0 to itself. The result is the best assignment that any
     turn reached. It depends on the counts alone, not on how they are partitioned.
     """
-    # The contexts are read dozens of times, which is worth a copy in few files.
-    contexts = materialize_narrow(contexts, "contexts")
-    classes = np.r_[0, 1 + np.arange(unit_count - 1) % (class_count - 1)]
-    bigrams = class_bigrams(contexts, classes, class_count)
-    best = classes, bigrams
-    for turn in range(sweeps * _TURNS_PER_SWEEP):
-        movers = contexts.where(F.pmod(F.hash("unit"), _TURNS_PER_SWEEP) == turn % _TURNS_PER_SWEEP)
-        moves = _best_moves(movers, classes, bigrams)
-        if moves.num_rows:
-            classes = classes.copy()
-            classes[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-            bigrams = class_bigrams(contexts, classes, class_count)
-            best = max(best, (classes, bigrams), key=lambda state: log_likelihood(state[1]))
-    return best
-
-
-def class_bigrams(contexts: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
-    """How often a token of the line's class is followed by one of the column's class."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((class_count, class_count))
-        for unit, after, _, _ in _profiles(batches, classes, class_count):
-            totals[classes[unit]] += after
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "n": totals.ravel()[cells]})
-
-    partial = contexts.mapInArrow(count, "cell long, n double")
-    cells = few_tasks(partial.groupBy("cell").sum("n")).toArrow()
-    counts = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), class_count**2)
-    return counts.reshape(class_count, class_count).astype(float)
+    exchange, turns = _Exchange(layout, class_count), sweeps * _TURNS_PER_SWEEP
+    assignment, best = exchange.assign(contexts.limit(0)), None
+    for turn in range(turns + 1):
+        with cached(exchange.profiles(contexts, assignment)) as profiles:
+            bigrams = exchange.class_bigrams(profiles)
+            if best is None or log_likelihood(bigrams) > log_likelihood(best[1]):
+                best = assignment, bigrams
+            if turn < turns:
+                assignment = exchange.assign(exchange.choices(profiles, bigrams, turn))
+    return exchange.by_unit(best[0]), best[1]
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -66,58 +61,154 @@ def log_likelihood(bigrams: np.ndarray) -> float:
 
 
 def exchange_gains(
-    bigrams: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, doubled: float
+    bigrams: np.ndarray,
+    current: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    doubled: np.ndarray,
 ) -> np.ndarray:
     """For each class, what moving a unit there adds to ``log_likelihood``.
 
     ``after`` and ``before`` count the unit's neighbours by class, and ``doubled`` is how often it
-    follows itself.
+    follows itself. Given a line for each of several units, each is tried as if it moved alone.
     """
-    own = np.arange(len(bigrams)) == current
-    size = after.sum()
+    shape, doubled = after.shape, np.reshape(doubled, (-1, 1))
+    current, (after, before) = np.atleast_1d(current), np.atleast_2d(after, before)
+    own = np.arange(len(bigrams)) == current[:, None]
+    size = after.sum(axis=1, keepdims=True)
     after, before = after - own * doubled, before - own * doubled
-    rest = bigrams.copy()
-    rest[current] -= after + own * doubled
-    rest[:, current] -= before
-
-    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _n_log_n(counts + added) - _n_log_n(counts)
-
-    within = rest.diagonal()
+    # Taking a unit out changes only the line and the column of its class.
+    line = bigrams[current] - after - own * (before + doubled)
+    column = bigrams.T[current] - before - own * (after + doubled)
+    within = np.where(own, line, bigrams.diagonal())
     gains = (
-        growth(rest[:, after > 0], after[after > 0]).sum(axis=1)
-        + growth(rest.T[:, before > 0], before[before > 0]).sum(axis=1)
-        + growth(within + after, before + doubled)
-        - growth(within, before)
-        - 2 * growth(bigrams.sum(axis=1) - own * size, size)
+        _side_gains(bigrams, own, after, line, column)
+        + _side_gains(bigrams.T, own, before, column, line)
+        + _growth(within + after, before + doubled)
+        - _growth(within, before)
+        - 2 * _growth(bigrams.sum(axis=1) - own * size, size)
     )
-    return gains - gains[current]
-
-
-def _best_moves(contexts: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> pa.Table:
-    """The ``target`` class of each ``unit`` that is better off there."""
-    rounding_noise = 1e-13 * _n_log_n(bigrams.sum())
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = []
-        for unit, *profile in _profiles(batches, classes, len(bigrams)):
-            gains = exchange_gains(bigrams, classes[unit], *profile)[1:]
-            if unit > 0 and gains.max() > rounding_noise:
-                moves.append({"unit": unit, "target": 1 + gains.argmax()})
-        if moves:
-            yield pa.RecordBatch.from_pylist(moves)
-
-    return contexts.mapInArrow(propose, "unit long, target long").toArrow()
-
-
-def _profiles(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, class_count: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """Each unit with its ``after``, ``before`` and ``doubled`` counts."""
-    columns = np.r_[classes, classes + class_count]
-    for unit, contexts, counts in read_contexts(batches):
-        after, before = np.bincount(columns[contexts], counts, 2 * class_count).reshape(2, -1)
-        yield unit, after, before, int(counts[contexts == unit].sum())
+    return (gains - gains[own][:, None]).reshape(shape)
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    layout: Layout
+    class_count: int
+
+    def assign(self, choices: DataFrame) -> DataFrame:
+        """Store the classes of every shard. Units without a choice are dealt out in turn."""
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+            for shard, parts in read_groups(batches):
+                units = self.layout.units_of_shard(shard)
+                classes = np.where(units > 0, 1 + (units - 1) % (self.class_count - 1), 0)
+                for places, chosen in parts:
+                    classes[places] = chosen
+                yield shard, pack(classes)
+
+        nothing = pack(np.zeros(0), np.zeros(0))
+        shards = choices.sparkSession.range(self.layout.shards, numPartitions=1)
+        rows = choices.union(shards.selectExpr("id", f"X'{nothing.hex()}'"))
+        gathered = by_key(rows).mapInArrow(lambda batches: as_batches(gather(batches)), PACKED)
+        return materialize(gathered, "classes")
+
+    def by_unit(self, assignment: DataFrame) -> DataFrame:
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, ((classes,),) in read_groups(batches):
+                yield pa.record_batch({"unit": self.layout.units_of_shard(shard), "class": classes})
+
+        return assignment.mapInArrow(spread, "unit long, class long")
+
+    def profiles(self, contexts: DataFrame, assignment: DataFrame) -> DataFrame:
+        """For every block, the parts that sum to its units' neighbours by side and class."""
+        width = self.class_count
+        block_cells = self.layout.block_units * SIDES * width
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+            for batch in batches:
+                for packed, assigned in zip(batch["packed"], batch["classes"]):
+                    (steps, sizes, places, counts), (classes,) = unpack(packed), unpack(assigned)
+                    lines = np.repeat(np.arange(len(sizes)) * width, sizes)
+                    totals = np.bincount(lines + classes[places], counts)
+                    filled = np.flatnonzero(totals > 0)
+                    cells = np.cumsum(steps)[filled // width] * width + filled % width
+                    for block, run in runs(cells // block_cells):
+                        gaps = np.diff(cells[run], prepend=block * block_cells)
+                        yield block, pack(gaps, totals[filled[run]])
+
+        small = self.layout.unit_count <= _MAX_BROADCAST_UNITS
+        classes = assignment.withColumnRenamed("packed", "classes")
+        joined = few_tasks(contexts).join(classes.hint("broadcast" if small else "merge"), "key")
+        return by_key(joined.mapInArrow(lambda batches: as_batches(count(batches)), PACKED))
+
+    def class_bigrams(self, profiles: DataFrame) -> np.ndarray:
+        """How often a token of the line's class is followed by one of the column's class."""
+        width = self.class_count
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(width * width)
+            for _, sides in self._read_blocks(batches):
+                cells = sides[:, ITSELF].argmax(axis=1)[:, None] * width + np.arange(width)
+                totals += np.bincount(cells.ravel(), sides[:, AFTER].ravel(), len(totals))
+            cells = np.flatnonzero(totals)
+            yield pa.record_batch({"cell": cells, "n": totals[cells]})
+
+        partial = profiles.mapInArrow(count, "cell long, n double")
+        cells = few_tasks(partial.groupBy("cell").sum("n")).toArrow()
+        counts = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), width * width)
+        return counts.reshape(width, width).astype(float)
+
+    def choices(self, profiles: DataFrame, bigrams: np.ndarray, turn: int) -> DataFrame:
+        """The class of each unit that occurs: a better one if it is its turn, or else its own."""
+        rounding_noise = 1e-13 * _n_log_n(bigrams.sum())
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+            for units, sides in self._read_blocks(batches):
+                classes, occurs = sides[:, ITSELF].argmax(axis=1), sides[:, ITSELF].any(axis=1)
+                is_due = ((units * 0x9E3779B1 >> 16) - turn) % _TURNS_PER_SWEEP == 0
+                movers = np.flatnonzero(occurs & is_due & (units > 0))
+                for first in range(0, len(movers), _UNITS_PER_STEP):
+                    some = movers[first : first + _UNITS_PER_STEP]
+                    after, before, _, doubled = sides[some].swapaxes(0, 1)
+                    gains = exchange_gains(bigrams, classes[some], after, before, doubled.sum(1))
+                    is_better = gains[:, 1:].max(axis=1) > rounding_noise
+                    classes[some[is_better]] = 1 + gains[is_better, 1:].argmax(axis=1)
+                shards, places = np.divmod(units[occurs], self.layout.shard_units)
+                chosen = classes[occurs]
+                for shard, run in runs(shards):
+                    yield shard, pack(places[run], chosen[run])
+
+        return profiles.mapInArrow(lambda batches: as_batches(choose(batches)), PACKED)
+
+    def _read_blocks(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each block's units, and their counts by unit, side and class."""
+        for block, parts in read_groups(batches):
+            totals = np.zeros(self.layout.block_units * SIDES * self.class_count)
+            for gaps, counts in parts:
+                totals[np.cumsum(gaps)] += counts
+            yield self.layout.units_of_block(block), totals.reshape(-1, SIDES, self.class_count)
+
+
+def _side_gains(
+    bigrams: np.ndarray, own: np.ndarray, added: np.ndarray, line: np.ndarray, column: np.ndarray
+) -> np.ndarray:
+    """For each unit and class, how the class's line grows when the unit's counts are ``added``."""
+    units, neighbours = np.nonzero((added > 0) & ~own)
+    # Most counts are small, so that few distinct ones need logarithms.
+    cases = added[units, neighbours].astype(np.int64) * len(bigrams) + neighbours
+    cases, which = np.unique(cases, return_inverse=True)
+    terms = _growth(bigrams.T[cases % len(bigrams)], cases[:, None] // len(bigrams))
+    gains, starts = _growth(column, added[own][:, None]), run_starts(units)
+    gains[units[starts]] += np.add.reduceat(terms[which], starts)
+    gains[own] = _growth(line, added).sum(axis=1)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

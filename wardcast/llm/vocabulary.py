@@ -1,188 +1,151 @@
-"""Exact counts of all tokens of a corpus, and of the pairs that follow each other.
+"""Exact counts of all tokens of a corpus, and the units that they are clustered as.
 
 A text's tokens are its words, with A to Z in lower case, and then ``END``. The counts are a table
 of any size. The commonest tokens are also broadcast, so that only rare ones need a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import groupby, islice
-from operator import itemgetter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from wardcast.llm.batches import last_bytes, map_texts, slices, split_words
-from wardcast.sources.workspace import materialize
+from wardcast.llm.batches import as_lists, last_bytes, map_texts, slices, split_words
+from wardcast.llm.packing import pack, unpack
+from wardcast.operators.ordering import number_rows
+from wardcast.sources.workspace import few_tasks, materialize, materialize_narrow
 
 END = ""
 """The token that ends a text. No word can equal it."""
 
-MAX_UNITS = 1 << 15
-"""With this many units, a context still fits into two bytes and a pair into four."""
-
 # Each slice builds a hash table of words, which pays off only on this much text.
 SLICE_BYTES = 1 << 21
-_SLICES_PER_TALLY = 16
-_UNITS_PER_BATCH = 64
-
-Contexts = tuple[int, np.ndarray, np.ndarray]
-"""A unit, its distinct contexts and their counts."""
-
-
-class Tokens(NamedTuple):
-    """The tokens of some texts, end to end.
-
-    ``ranks`` are places in the lexicon, or -1 for each of the ``rare`` words. ``previous`` is the
-    unit before each token; a text starts after an end.
-    """
-
-    lengths: np.ndarray
-    ranks: np.ndarray
-    units: np.ndarray
-    previous: np.ndarray
-    rare: pa.Array
 
 
 @dataclass(frozen=True, eq=False)
-class Lexicon:
-    """``END`` and the commonest words, by falling count, and the units that are clustered.
+class Vocabulary:
+    """All tokens of a corpus with their counts ``n``.
 
-    Each of the first ``own_units`` tokens is a unit. Any other word, seen or not, has too few
-    contexts to be placed on its own, and shares one of ``ending_units`` with words that end alike.
+    Unit 0 is ``END``. The ``words`` that reach the least count have a ``unit`` each, from 1 by
+    falling count. Any other word, ``scarce`` or unseen, shares one of the ``ending_units`` from
+    ``first_ending`` on with words that end alike. ``lexicon`` lists the tokens of the first units.
     """
 
-    tokens: pa.Array
-    counts: np.ndarray
-    own_units: int
+    words: DataFrame
+    scarce: DataFrame
+    lexicon: Broadcast[pa.Array]
+    first_ending: int
     ending_units: int
 
     @classmethod
-    def commonest(
-        cls, counts: DataFrame, size: int, own_units: int, ending_units: int
-    ) -> "Lexicon":
-        """The lexicon of the ``size`` commonest words in ``count_tokens``; ties go by spelling."""
-        words = counts.where(F.col("token") != END)
-        # Knowing the least count beforehand keeps each task from sending its own top words.
-        levels = words.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
-        enough = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) >= size]
-        contenders = words.where(F.col("n") >= int(enough.max(initial=0)))
-        top = contenders.orderBy(F.desc("n"), "token").limit(size).toArrow()
-        ends = counts.where(F.col("token") == END).agg(F.zeroifnull(F.sum("n"))).first()[0]
+    def count(
+        cls, docs: DataFrame, min_count: int, ending_units: int, broadcast_words: int
+    ) -> "Vocabulary":
+        """The vocabulary of every whole ``text``. Words of equal count go by spelling."""
+        counts = count_words(docs)
+        ranked = number_rows(counts.where(F.col("n") >= min_count), [F.desc("n"), "token"], "unit")
+        words = materialize_narrow(ranked, "words")
+        top = words.where(F.col("unit") <= broadcast_words).toArrow().sort_by("unit")
         tokens = pa.concat_arrays([pa.array([END]), *top["token"].cast(pa.string()).chunks])
-        return cls(tokens, np.r_[ends, top["n"].to_numpy()], own_units, ending_units)
+        lexicon = docs.sparkSession.sparkContext.broadcast(tokens)
+        scarce = counts.where(F.col("n") < min_count)
+        return cls(words, scarce, lexicon, words.count() + 1, ending_units)
 
     @property
     def unit_count(self) -> int:
-        return self.own_units + self.ending_units
+        return self.first_ending + self.ending_units
 
-    def units_only(self) -> "Lexicon":
-        """A far smaller lexicon that gives every word the same unit."""
-        own = np.arange(min(self.own_units, len(self.tokens)))
-        return replace(self, tokens=self.tokens.take(own), counts=self.counts[own])
+    def ending_types(self) -> np.ndarray:
+        """How many of the scarce words have each ending."""
+        size = self.ending_units
+        words = self.scarce.select(F.col("token").alias("text"))
+        found = map_texts(words, lambda some: [pa.array(endings(some, size))], "ending long")
+        types = few_tasks(found.groupBy("ending").count()).toArrow()
+        return np.bincount(types["ending"].to_numpy(), types["count"].to_numpy(), size)
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The rank and the unit of each word."""
-        ranks = pc.index_in(words, self.tokens).fill_null(-1).to_numpy()
-        shares_unit = (ranks < 0) | (ranks >= self.own_units)
-        ending = np.array([1, 257, 66_049]) @ last_bytes(words.filter(shares_unit), 3)
-        units = ranks.copy()
-        units[shares_unit] = self.own_units + (ending * 0x9E3779B1 >> 16) % self.ending_units
-        return ranks, units
 
-    def tokenize(self, texts: pa.Array) -> Tokens:
-        """The tokens of whole texts. A null text is an empty one, and has only its end."""
-        words, counts = split_words(pc.ascii_lower(texts))
-        word_ranks, word_units = self.look_up(words)
-        ranks, units = (np.insert(ids, np.cumsum(counts), 0) for ids in (word_ranks, word_units))
-        return Tokens(counts + 1, ranks, units, np.roll(units, 1), words.filter(word_ranks < 0))
+class Tokens(NamedTuple):
+    """The tokens of some texts, end to end, and the texts' ``carried`` columns.
 
+    ``codes`` are places in the lexicon, continued by the distinct rare words of these texts. Each
+    of those has one of ``endings``, and those in the joined table are ``found`` with their place.
+    """
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """Every distinct ``token`` with its count ``n``, stored."""
+    lengths: np.ndarray
+    codes: np.ndarray
+    endings: np.ndarray
+    found: pa.StructArray
+    carried: list[pa.Array]
+
+    def look_up(self, column: str, common: np.ndarray, by_ending: np.ndarray) -> np.ndarray:
+        """Each token's value: in the lexicon, else in the joined table, else that of its ending."""
+        rare, known = by_ending[self.endings], self.found.field(column).is_valid()
+        found = self.found.filter(known)
+        rare[found.field("place").to_numpy()] = found.field(column).to_numpy()
+        return np.r_[common, rare][self.codes]
+
+
+def endings(words: pa.Array, count: int) -> np.ndarray:
+    """One of ``count`` groups for each word, by its last three bytes."""
+    ending = np.array([1, 257, 66_049]) @ last_bytes(words.cast(pa.string()), 3)
+    return (ending * 0x9E3779B1 >> 16) % count
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Every distinct word as a ``token`` with its count ``n``, stored."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"token": [END], "n": [batch.num_rows]})
             for part in slices(batch["text"], 2 * SLICE_BYTES):
                 words, _ = split_words(pc.ascii_lower(batch["text"][part]))
                 yield pa.record_batch(pc.value_counts(words).flatten(), ["token", "n"])
 
     partial = docs.select("text").mapInArrow(count, "token string, n long")
-    return materialize(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
-
+    return materialize_narrow(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
 
-def count_types(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How many of the distinct tokens in ``count_tokens`` belong to each unit."""
-    short = lexicon.units_only()
 
-    def units(tokens: pa.Array) -> list[pa.Array]:
-        return [pa.array(short.look_up(tokens.cast(pa.string()))[1])]
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, table: DataFrame) -> DataFrame:
+    """One row for each slice of whole texts, with what a table by ``token`` says of its rare words.
 
-    tokens = counts.select(F.col("token").alias("text"))
-    types = map_texts(tokens, units, "unit int").groupBy("unit").count().toArrow()
-    return np.bincount(types["unit"].to_numpy(), types["count"].to_numpy(), lexicon.unit_count)
+    A null text is an empty one, and has only its end.
+    """
+    lexicon, ending_units = vocabulary.lexicon, vocabulary.ending_units
+    carried = [StructField(f.name, ArrayType(f.dataType)) for f in docs.drop("text").schema]
+    schema = StructType([*carried, *StructType.fromDDL("packed binary, rare array<string>")])
+
+    def encode(texts: pa.RecordBatch) -> pa.RecordBatch:
+        words, counts = split_words(pc.ascii_lower(texts["text"]))
+        codes = pc.index_in(words, lexicon.value).fill_null(-1).to_numpy().copy()
+        rare = words.filter(codes < 0).dictionary_encode()
+        codes[codes < 0] = len(lexicon.value) + rare.indices.to_numpy()
+        codes = np.insert(codes, np.cumsum(counts), 0)
+        packed = pack(counts + 1, codes, endings(rare.dictionary, ending_units))
+        columns = [*texts.drop_columns("text").columns, rare.dictionary]
+        *others, spellings = (as_lists(column, [len(column)]) for column in columns)
+        return pa.record_batch([*others, pa.array([packed]), spellings], schema.names)
+
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (encode(batch[part]) for part in slices(batch["text"], SLICE_BYTES))
 
+    coded = docs.mapInArrow(encode_all, schema).withColumn("row", F.monotonically_increasing_id())
+    coded = materialize(coded, "codes")
+    rare = coded.select("row", F.posexplode("rare").alias("place", "token"))
+    facts = F.collect_list(F.struct("place", *table.drop("token").columns)).alias("found")
+    found = rare.join(table, "token").groupBy("row").agg(facts)
+    joined = coded.drop("rare").join(found.hint("merge"), "row", "left").drop("row")
+    return few_tasks(joined.withColumn("found", F.coalesce("found", F.array())))
 
-def count_contexts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """For every ``unit``, its ``contexts`` and their ``counts`` in all texts, stored.
 
-    A context is the unit that follows, or the unit before plus the number of units. A row thus
-    holds at most twice as many contexts as there are units, however frequent its word. Both arrays
-    are packed into as few bytes as they need, which Spark copies whole rather than one by one.
-    """
-    short, size = lexicon.units_only(), lexicon.unit_count
-
-    def pairs_by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                tokens = short.tokenize(batch["text"][part])
-                first, second = tokens.previous, tokens.units
-                yield np.r_[first * 2 * size + second, second * 2 * size + first + size]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Contexts]:
-        remaining = pairs_by_slice(batches)
-        while held := list(islice(remaining, _SLICES_PER_TALLY)):
-            pairs = np.concatenate(held)
-            pairs.sort()
-            firsts = np.searchsorted(pairs, np.arange(1, size, dtype=pairs.dtype) * 2 * size)
-            for unit, own in enumerate(np.split(pairs, firsts)):
-                if len(own):
-                    yield unit, *np.unique(own - unit * 2 * size, return_counts=True)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Contexts]:
-        for unit, parts in groupby(read_contexts(batches), key=itemgetter(0)):
-            totals = np.zeros(2 * size, np.uint64)
-            for _, contexts, counts in parts:
-                totals[contexts] += counts
-            yield unit, np.flatnonzero(totals), totals[totals > 0]
-
-    columns = "unit long, contexts binary, counts binary"
-    partial = docs.select("text").mapInArrow(lambda batches: _pack(count(batches)), columns)
-    by_unit = partial.repartition("unit").sortWithinPartitions("unit")
-    merged = by_unit.mapInArrow(lambda batches: _pack(merge(batches)), columns)
-    return materialize(merged, "contexts")
-
-
-def read_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[Contexts]:
-    """Unpack the rows of ``count_contexts``."""
+def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """Unpack the rows of ``tokenize``."""
     for batch in batches:
-        for unit, packed, counts in zip(batch["unit"], batch["contexts"], batch["counts"]):
-            contexts, counts = np.frombuffer(packed.as_buffer(), np.uint16), counts.as_buffer()
-            yield unit.as_py(), contexts, np.frombuffer(counts, f"u{len(counts) // len(contexts)}")
-
-
-def _pack(rows: Iterator[Contexts]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _UNITS_PER_BATCH)):
-        units, contexts, counts = zip(*some)
-        yield pa.record_batch(
-            {
-                "unit": units,
-                "contexts": [values.astype(np.uint16).tobytes() for values in contexts],
-                "counts": [n.astype(np.min_scalar_type(n.max())).tobytes() for n in counts],
-            }
-        )
+        others = batch.drop_columns(["packed", "found"]).columns
+        for packed, found, *carried in zip(batch["packed"], batch["found"], *others):
+            yield Tokens(*unpack(packed), found.values, [column.values for column in carried])
