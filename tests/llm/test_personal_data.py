@@ -26,6 +26,9 @@ REDACTED = {
     "just 1234567893": "just 1234567893",
     "123456780 (routing)": "[ROUTING] (routing)",
     "call 202-555-0100": "call [TELEPHONE]",
+    "call 202-555-0100 or 202-555-0101": "call [TELEPHONE] or [TELEPHONE]",
+    "NPI 1234567890, 1234567893": "NPI 1234567890, [NPI]",
+    "123456780, 123456780 (bank)": "[ROUTING], [ROUTING] (bank)",
     "figure 202-555-0100": "figure 202-555-0100",
     'API_KEY = "0123456789abcdef0123"': 'API_KEY = "[SECRET]"',
     "commit 0123456789abcdef0123, 1.2.3.256": "commit 0123456789abcdef0123, 1.2.3.256",
@@ -57,6 +60,13 @@ def test_context_moves_the_score_but_never_hides_a_basic_kind(spans):
     assert [span.score for (span,) in found] == pytest.approx([0.35, 0.6, 0.95])
 
 
+def test_context_reaches_past_other_matches_up_to_its_exact_width(spans):
+    pair, wide = "202-555-0100 202-555-0101", "\U0001f600"
+    before = [f"call{wide * n} {pair}" for n in (22, 23)]
+    after = [f"{pair} {wide * n}call" for n in (2, 3)]
+    assert [len(found) for found in spans(before + after)] == [2, 1, 2, 1]
+
+
 def test_endless_runs_neither_stall_nor_overflow_the_stack(spans):
     runs = ["1" * 200_000, "1 " * 100_000, "+1" + "." * 200_000, "a@b" + ".c" * 100_000]
     assert [[span.end for span in found] for found in spans(runs)] == [[], [], [], [200_003]]

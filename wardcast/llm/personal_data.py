@@ -145,7 +145,7 @@ def find_spans(
         return F.filter(marked, lambda span: span.isNotNull())
 
     def search(whole: Column) -> Column:
-        proposed = _propose(whole, recognizers)
+        proposed = let(F.encode(whole, "UTF-32"), lambda wide: _propose(whole, wide, recognizers))
         likely = F.filter(proposed, lambda span: span["always"] | (span["score"] >= min_score))
         return let(F.sort_array(likely), reported)
 
@@ -161,17 +161,12 @@ def redact(text: Column, spans: Column) -> Column:
     """
 
     def rewrite(found: Column, wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # Four bytes per code point give direct access; the decoder consumes the added mark.
-            piece = F.substr(wide, start * 4 + 1, (end - start) * 4)
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
-
         def up_to(span: Column, covered: Column) -> Column:
-            gap = between(covered, F.greatest(covered, span["start"]))
+            gap = _between(wide, covered, F.greatest(covered, span["start"]))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["end"] > covered, F.concat(gap, mark))
 
-        rest = between(F.array_max(found["end"]), F.length(text))
+        rest = _between(wide, F.array_max(found["end"]), F.length(text))
         return F.concat(F.array_join(F.zip_with(found, _covered_before(found), up_to), ""), rest)
 
     return let(
@@ -191,7 +186,14 @@ def redact_documents(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
     return redacted.withColumn("n_chars", F.length(text).cast("long"))
 
 
-def _propose(text: Column, recognizers: Sequence[Recognizer]) -> Column:
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of a text in UTF-32, as far as it reaches."""
+    # Four bytes per code point give direct access; the decoder consumes the added mark.
+    piece = F.substr(wide, start * 4 + 1, (end - start) * 4)
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+
+def _propose(text: Column, wide: Column, recognizers: Sequence[Recognizer]) -> Column:
     """All valid matches with their scores, as structs that sort in reporting order.
 
     The recognizers are data that one expression loops over, which keeps the plan small.
@@ -214,7 +216,7 @@ def _propose(text: Column, recognizers: Sequence[Recognizer]) -> Column:
                 (-length).alias("shortness"),
                 *[kind[name].alias(name) for name in ("rank", "kind", "always")],
                 (start + length).alias("end"),
-                _score(kind, gaps[i], gaps[i + 1]).alias("score"),
+                _score(kind, wide, start, start + length).alias("score"),
             )
             return F.when(is_valid(matches[i], kind["rank"]), found)
 
@@ -234,10 +236,9 @@ def _propose(text: Column, recognizers: Sequence[Recognizer]) -> Column:
     return F.filter(F.flatten(F.transform(kinds, search)), lambda span: span.isNotNull())
 
 
-def _score(kind: Column, before: Column, after: Column) -> Column:
-    nearby = F.concat_ws(
-        " ", F.right(before, F.lit(_CHARS_BEFORE)), F.left(after, F.lit(_CHARS_AFTER))
-    )
+def _score(kind: Column, wide: Column, start: Column, end: Column) -> Column:
+    before = _between(wide, F.greatest(start - _CHARS_BEFORE, F.lit(0)), start)
+    nearby = F.concat_ws(" ", before, _between(wide, end, end + _CHARS_AFTER))
     score = kind["score"]
     return (
         F.when(F.rlike(nearby, kind["context"]), F.least(score + _SUPPORT, F.lit(1)))
