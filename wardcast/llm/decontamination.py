@@ -7,6 +7,9 @@ item is one value in the document, and different names have stayed different.
 Windows of the plain words are joined as well. They catch copies whose case was changed, which
 hides the names, and passages of so many placeholders that their template says nothing.
 
+Templates are compared both word by word and with each run of one placeholder merged into a single
+slot, so that a value may be replaced by one of more or fewer words.
+
 A Bloom filter of the benchmark drops nearly all windows of the documents during their scan.
 """
 
@@ -17,10 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.documents import document_key, without_documents
+from wardcast.llm.expressions import once
 from wardcast.llm.templates import NAME, PLACEHOLDERS, with_templates
 from wardcast.operators.membership import possibly_matching
 from wardcast.sources.workspace import materialize_narrow
 
+_VIEWS = ("words", "template", "slots")
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -59,11 +65,13 @@ def find_leaks(
     texts = with_templates(docs.select(document_key(docs).alias("key"), "text"))
     windows = _document_windows(texts, items, widths or [settings.window])
     windows = possibly_matching(windows, items.select("hash")).select(
-        "key", "hash", "at", F.slice("words", F.col("at") + 1, settings.window).alias("found")
+        "key", "hash", "merged", "at", _fillings(F.col("at"), settings.window).alias("found")
     )
+    last_place = F.col("place") + F.size(F.split("original", " ")) - 1
     covered = (
-        _consistent_alignments(windows.join(items, "hash"), settings)
+        _consistent_alignments(windows.join(items, ["hash", "merged"]), settings)
         .select("key", "item", F.inline("pairs"))
+        .withColumn("place", F.explode(F.sequence("place", last_place)))
         .groupBy("key", "item", "place")
         .agg(F.min((F.col("original") != F.col("found")).cast("int")).alias("changed"))
         .groupBy("key", "item")
@@ -112,23 +120,39 @@ def _window_hash(tokens: str, width: int) -> Column:
     return F.xxhash64(*[F.get(tokens, F.col("at") + step) for step in range(width)])
 
 
+def _fillings(at: Column, width: int) -> Column:
+    """The words of a window. If it is ``merged``, those of each slot are joined by spaces."""
+
+    def filling(end: Column, step: Column) -> Column:
+        start = F.col("bounds")[at + step]
+        return F.array_join(F.slice("words", start + 1, end - start), " ")
+
+    by_slot = F.transform(F.slice("bounds", at + 2, width), filling)
+    return F.when(F.col("merged"), by_slot).otherwise(F.slice("words", at + 1, width))
+
+
 def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("text_hash")).distinct()
-    length, first = F.size("words"), F.col("item_at") + 1
-    starts = F.sequence(F.lit(0), F.greatest(length - settings.window, F.lit(0)))
+    length, first, merged = F.size("words"), F.col("item_at") + 1, F.col("merged")
+    tokens = F.when(merged, F.col("slots")).otherwise(F.col("template"))
+    places = F.when(merged, F.col("bounds")).otherwise(F.sequence(F.lit(0), length))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - settings.window, F.lit(0)))
     windows = (
         with_templates(items)
+        .withColumn("merged", F.explode(F.lit([False, True])))
         .withColumn("item_at", F.explode(F.when(length >= settings.min_item_words, starts)))
         .select(
             F.struct("item_id", "text_hash", length.alias("words")).alias("item"),
+            "merged",
             "item_at",
-            F.slice("words", first, settings.window).alias("original"),
-            F.slice("template", first, settings.window).alias("template"),
+            F.slice(places, first, settings.window).alias("places"),
+            _fillings(F.col("item_at"), settings.window).alias("original"),
+            F.slice(tokens, first, settings.window).alias("template"),
         )
     )
     plain_words = F.size(F.filter("template", lambda token: ~token.isin(*PLACEHOLDERS)))
-    telling = F.when(plain_words >= settings.min_plain_words, F.col("template"))
-    hashes = F.array(F.xxhash64("original"), F.xxhash64(F.coalesce(telling, "original")))
+    telling = F.when(plain_words >= settings.min_plain_words, F.xxhash64("template"))
+    hashes = F.array_compact(F.array(F.when(~merged, F.xxhash64("original")), telling))
     return windows.withColumn("hash", F.explode(F.array_distinct(hashes)))
 
 
@@ -147,26 +171,53 @@ def _document_windows(texts: DataFrame, items: DataFrame, widths: Sequence[int])
     ]
     last = F.size("words") - length
     places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
-    views = F.posexplode(F.array(_window_hash("words", length), _window_hash("template", length)))
+    views = F.posexplode(F.array([_window_hash(view, length) for view in _VIEWS]))
     anchors = possibly_matching(
         texts.withColumn("at", F.explode(places)).select("*", views.alias("view", "anchor")),
         items.select(F.explode(F.array(item_anchors)).alias("anchor")),
     )
     starts = F.sequence(F.greatest(F.col("at") - stride + 1, F.lit(0)), "at")
     hashes = [
-        F.when(F.col("view") == 0, _window_hash("words", w)).otherwise(_window_hash("template", w))
+        F.coalesce(*[F.when(F.col("view") == n, _window_hash(v, w)) for n, v in enumerate(_VIEWS)])
         for w in widths
     ]
-    windows = anchors.withColumn("at", F.explode(starts))
+    windows = (
+        anchors.withColumn("merged", F.col("view") == _VIEWS.index("slots"))
+        .where(~F.col("merged") | (F.col("at") <= F.size("slots") - length))
+        .withColumn("at", F.explode(starts))
+    )
     return windows.withColumn("hash", F.explode(F.array(hashes)))
 
 
+def _without_surroundings(pair: Column) -> Column:
+    """One of ``pairs``, without the words of the text around the alignment.
+
+    The first and the last slot run on into any names or numbers next to them. They are cut back to
+    what the same value became elsewhere, or to the value itself, if that is at their inner end.
+    """
+    found, places = pair["found"], F.col("pairs")["place"]
+
+    def fits(value: Column) -> Column:
+        ends = found.endswith(F.concat(F.lit(" "), value)) & (pair.place == F.array_min(places))
+        starts = found.startswith(F.concat(value, F.lit(" "))) & (pair.place == F.array_max(places))
+        return (found == value) | ends | starts
+
+    def shared(value: Column) -> Column:
+        return F.array_join(F.array_intersect(F.split(found, " "), F.split(value, " ")), " ")
+
+    twins = F.filter("pairs", lambda p: (p.original == pair.original) & (p.place != pair.place))
+    elsewhere = F.sort_array(twins)["found"]
+    values = F.concat(elsewhere, F.transform(elsewhere, shared), F.array(pair.original))
+    trimmed = F.when(found.contains(" "), F.get(F.filter(values, fits), 0))
+    return pair.withField("found", F.coalesce(trimmed, found))
+
+
 def _consistent_alignments(matches: DataFrame, settings: MatchSettings) -> DataFrame:
     """The word ``pairs`` of each consistent alignment: at most as many as the item has words."""
     pairs = F.transform(
         "original",
         lambda original, i: F.struct(
-            (F.col("item_at") + i).alias("place"),
+            F.col("places")[i].alias("place"),
             F.col("template")[i].alias("kind"),
             original.alias("original"),
             F.get("found", i).alias("found"),
@@ -174,15 +225,16 @@ def _consistent_alignments(matches: DataFrame, settings: MatchSettings) -> DataF
     )
     alignments = (
         matches.withColumn("pair", F.explode(pairs))
-        .groupBy("key", "item", F.col("at") - F.col("item_at"))
+        .groupBy("key", "item", "merged", F.col("at") - F.col("item_at"))
         .agg(F.collect_set("pair").alias("pairs"))
+        .withColumn("pairs", once(F.transform("pairs", _without_surroundings)))
     )
 
     def slots(*kinds: str) -> Column:
         return F.filter("pairs", lambda pair: pair["kind"].isin(*kinds))
 
     def surplus_partners(among: Column, side: str) -> Column:
-        fillings = F.transform(among, lambda pair: F.concat_ws(" ", pair.original, pair.found))
+        fillings = F.transform(among, lambda pair: F.concat_ws("=", pair.original, pair.found))
         return F.size(F.array_distinct(fillings)) - F.size(F.array_distinct(among[side]))
 
     all_slots = slots(*PLACEHOLDERS)

@@ -46,6 +46,9 @@ def with_templates(rows: DataFrame) -> DataFrame:
     Both ignore case, spacing and punctuation. A name is a capital followed by a small letter,
     wherever it stands, so a passage has the same template whatever text surrounds it. A null text,
     like any without letters or digits, has the empty word alone.
+
+    ``slots`` is the template with each run of one placeholder merged, as for a name or a number of
+    several words. ``bounds`` holds the place of each slot's first word, and then the word count.
     """
     tokens = F.array_join(F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0), " ")
     # Names are marked by an underscore, which no token holds, before their case is lost.
@@ -57,7 +60,15 @@ def with_templates(rows: DataFrame) -> DataFrame:
         kind = F.when(word == "_", NAME).when(word.isin(UNITS), UNIT).otherwise(NUMBER)
         return F.when(word.isin("_", *string.digits, *UNITS, *NUMBER_WORDS), kind).otherwise(word)
 
+    def opens_slot(place: Column) -> Column:
+        token = F.get("template", place)
+        return ~(token.eqNullSafe(F.get("template", place - 1)) & token.isin(*PLACEHOLDERS))
+
     words = F.split(F.ltrim(F.replace("text", F.lit("_"))), " ")
     initials = F.split(F.ltrim(F.regexp_replace("text", " ([_0-9])[^ ]++", " $1")), " ")
     arrays = {"words": words, "template": F.transform(initials, placeholder)}
-    return folded.withColumns(arrays).drop("text")
+    merged = {
+        "slots": F.filter("template", lambda _, place: opens_slot(place)),
+        "bounds": F.filter(F.sequence(F.lit(0), F.size("template")), opens_slot),
+    }
+    return folded.withColumns(arrays).withColumns(merged).drop("text")
