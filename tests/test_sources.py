@@ -53,11 +53,29 @@ def test_csv_round_trip(spark, tmp_path, write, store):
 
 def test_one_csv_file_takes_no_shuffle_or_sort(spark, tmp_path, monkeypatch):
     plans = []
-    monkeypatch.setattr(csv_files, "write_csv", lambda rows, _: plans.append(physical_plan(rows)))
+    monkeypatch.setattr(
+        csv_files, "write_csv", lambda rows, _, header: plans.append(physical_plan(rows))
+    )
     csv_files.write_single_csv(spark.range(100), str(tmp_path))
     assert len(plans) == 1 and "Exchange" not in plans[0] and "Sort" not in plans[0]
 
 
+@pytest.mark.parametrize("store", [{}, CONCATENATING_STORE])
+def test_one_csv_file_is_formatted_by_many_tasks(spark, tmp_path, store):
+    context, folder = spark.sparkContext, tmp_path / "out[1]"
+    context.addJobTag(tmp_path.name)
+    with settings_changed(spark, store):
+        csv_files.write_single_csv(spark.range(100, numPartitions=37), str(folder))
+    context.removeJobTag(tmp_path.name)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tmp_path.name)
+    stages = [stage for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert 37 in [tracker.getStageInfo(stage).numTasks for stage in stages]
+    (file,) = folder.glob("*.csv")
+    assert file.read_text().split() == ["id", *map(str, range(100))]
+
+
 def test_an_unexpected_line_break_fails_the_read(spark, tmp_path):
     (tmp_path / "in.csv").write_text('a,b,c\n1,"x\ny",2\n')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 # Data files, markers and checksums, and partition folders.
 _SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -17,6 +18,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted URIs of the data files in a folder, whose name is not read as a pattern."""
+    file_system, path = _locate(spark, folder)
+    files = [status.getPath() for status in file_system.listStatus(path)]
+    return sorted(file.toString() for file in files if file.getName().startswith("part-"))
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail unless a path is free or holds only Spark's output, before a writer replaces it."""
     file_system, path = _locate(spark, folder)
@@ -45,12 +53,21 @@ def can_concatenate(spark: SparkSession, uri: str) -> bool:
 
 
 def concatenate(spark: SparkSession, target: str, parts: Sequence[str]) -> None:
-    """Replace files that this run has just written by one with all their contents."""
+    """Replace files that this run has just written by one with all their contents.
+
+    Where the store cannot join them by itself, their bytes are copied through a small buffer.
+    """
     create(spark, target)
     file_system, path = _locate(spark, target)
     sources = [_locate(spark, part)[1] for part in parts]
+    if not can_concatenate(spark, target):
+        copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(file_system.create(path, True)) as whole:
+            for source in sources:
+                with closing(file_system.open(source)) as part:
+                    copy_bytes(part, whole, _COPY_BUFFER_BYTES, False)
     # HDFS refuses to append an empty file, and some other stores leave the parts in place.
-    if filled := [source for source in sources if file_system.getFileStatus(source).getLen()]:
+    elif filled := [source for source in sources if file_system.getFileStatus(source).getLen()]:
         path_class = spark._jvm.org.apache.hadoop.fs.Path
         array = spark.sparkContext._gateway.new_array(path_class, len(filled))
         array[:] = filled
