@@ -121,13 +121,18 @@ def _window_hash(tokens: str, width: int) -> Column:
 
 
 def _fillings(at: Column, width: int) -> Column:
-    """The words of a window. If it is ``merged``, those of each slot are joined by spaces."""
+    """The words of a window. If it is ``merged``, those of each slot are joined by spaces.
 
-    def filling(end: Column, step: Column) -> Column:
-        start = F.col("bounds")[at + step]
+    The slots are spelled out because a ``transform`` would end the generated code before it. All
+    of a document's windows would then wait in memory, each with a copy of the whole document.
+    """
+
+    def filling(step: int) -> Column:
+        start, end = F.get("bounds", at + step), F.get("bounds", at + step + 1)
         return F.array_join(F.slice("words", start + 1, end - start), " ")
 
-    by_slot = F.transform(F.slice("bounds", at + 2, width), filling)
+    slot_count = F.size(F.slice("bounds", at + 2, width))
+    by_slot = F.slice(F.array([filling(step) for step in range(width)]), 1, slot_count)
     return F.when(F.col("merged"), by_slot).otherwise(F.slice("words", at + 1, width))
 
 
