@@ -71,6 +71,22 @@ def test_claim_streams_equal_the_batch_result(folders, odd_dir, job, shape, defi
     assert_same_rows(shape(folders.run(job)), run_sql(odd_dir, duckdb_sql(definition)))
 
 
+def test_claim_features_survive_a_stop_between_their_tables_without_executor_state(
+    folders, odd_dir, monkeypatch
+):
+    monkeypatch.setattr("wardcast.operators.grouping.ROWS_PER_TASK", 200)
+    claims = odd_tables()["claims"]
+    folders.deliver("claims", claims[::2])
+    folders.run(ClaimFeaturesStream)
+    assert not (folders.output / "checkpoint" / "state").exists()
+    folders.deliver("claims", claims[1::2])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr("wardcast.streaming.features.carry_forward", lambda *_: 1 / 0)
+        folders.run(ClaimFeaturesStream, snapshot_every=1, retained_batches=1)
+    features = nest_claim_features(folders.run(ClaimFeaturesStream))
+    assert_same_rows(features, run_sql(odd_dir, duckdb_sql("claim_features")))
+
+
 def test_either_of_drugs_and_labs_may_run_ahead(folders):
     folders.deliver("drug_counts", [(1, "Y1", None, "7+"), (None, None, None, "2")])
     folders.deliver("lab_counts", [])
