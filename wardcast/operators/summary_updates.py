@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.assembly import union_all
+from wardcast.operators.grouping import by_key
 from wardcast.operators.membership import matching, possibly_matching
 from wardcast.operators.summaries import (
     DistinctCount,
@@ -38,7 +39,7 @@ def counted_values(
     """One row per key, distinct count and ``value``, so that a hot key's values are spread out."""
     pairs = [f"'{s.name}', string(`{s.column}`)" for s in specs if isinstance(s, DistinctCount)]
     values = F.expr(f"explode(map({', '.join(pairs)})) AS (feature, value)")
-    return events.select(*keys, values).dropna().distinct()
+    return by_key(events, keys, lambda rows: rows.select(*keys, values).dropna().distinct())
 
 
 def extend_summary(
