@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.operators.grouping import by_key
 from wardcast.schemas import CLAIMS, MEMBER, YEAR
 
 
 def repeats_by_vendor(claims: DataFrame) -> DataFrame:
     """Per vendor and year, the claims that equal an earlier one in every column, nulls included."""
-    distinct = claims.groupBy(*CLAIMS.names).agg(F.count("*").alias("copies"))
-    copies = F.col("copies")
+    distinct = by_key(claims, CLAIMS.names, lambda rows: rows.groupBy(*CLAIMS.names).count())
+    copies = F.col("count")
     return distinct.groupBy("vendor", YEAR).agg(
         F.sum(copies).alias("claim_count"),
         F.sum(copies - 1).alias("repeat_count"),
