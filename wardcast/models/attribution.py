@@ -61,13 +61,18 @@ def effect_curves(model: BoostedModel, rows: DataFrame, features: Sequence[str])
     }
 
     def rows_and_outputs(batch: pa.RecordBatch) -> KeyedArrays:
+        features = np.asfortranarray(as_matrix(batch["features"]))
         for position, ends in upper_ends.items():
-            x = as_matrix(batch["features"]).copy()
+            x = features.copy(order="F")
             sums = np.zeros((2, len(ends)))
             sums[0] = np.bincount(np.searchsorted(ends, x[:, position]), minlength=len(ends))
-            for interval, end in enumerate(ends):
-                x[:, position] = end
-                sums[1, interval] = trees.total_output(x).sum()
+            for tree, (feature, threshold) in enumerate(zip(*splits)):
+                # One tree tells apart only the intervals between its own thresholds.
+                own_ends, outputs = np.union1d(threshold[feature == position], [np.inf]), []
+                for end in own_ends:
+                    x[:, position] = end
+                    outputs.append(trees.output(x, tree).sum())
+                sums[1] += np.take(outputs, np.searchsorted(own_ends, ends))
             yield position, sums
 
     effects = []
