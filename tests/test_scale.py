@@ -104,3 +104,11 @@ def test_leaders_are_limited_before_their_shuffle(spark, small_dir):
 
 def test_the_monthly_panel_needs_one_shuffle(spark, small_dir):
     assert physical_plan(member_month_panel(spark, small_dir)).count("Exchange") == 1
+
+
+def test_claims_stay_in_place_when_the_register_is_too_large_to_broadcast(spark, small_dir):
+    tables = ParquetTables(spark, small_dir)
+    more = spark.range(200_000).selectExpr("xxhash64(id) AS memberid")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        judged = find_faults(tables["claims"], tables["members"].select("memberid").union(more))
+        assert "Exchange hashpartitioning" not in physical_plan(judged)

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from wardcast import codes
 from wardcast.functions.parsing import parse_integer, parse_top_coded
+from wardcast.operators.grouping import by_key
 from wardcast.schemas import CLAIMS, MEMBER, YEAR
-from wardcast.sources.parquet import read_parquet, write_parquet
-from wardcast.sources.workspace import materialize
+from wardcast.sources.filesystem import require_replaceable
+from wardcast.sources.parquet import stage
+from wardcast.sources.workspace import materialize, materialize_narrow
 
 
 def find_faults(claims: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``faults``: the claim's faulty columns, joined by commas; empty for a sound claim."""
-    # Stored first, so that the join either broadcasts the ids or can split a hot account.
-    register = materialize(members.select(MEMBER).distinct(), "register")
-    looked_up = claims.join(register.withColumn("_registered", F.lit(True)), MEMBER, "left")
+    # Unknown ids are far fewer than registered ones. They are stored first, so that the join either
+    # broadcasts them and leaves the claims where they are, or can split a hot account.
+    ids = by_key(claims.select(MEMBER), [MEMBER], lambda rows: rows.distinct())
+    unknown = materialize_narrow(ids.join(members, MEMBER, "anti"), "unknown-members")
+    looked_up = claims.join(unknown.withColumn("_unknown", F.lit(True)), MEMBER, "left")
     sound = _soundness()
     faults = [F.when(sound[name], None).otherwise(name) for name in CLAIMS.names if name in sound]
     return looked_up.select(*CLAIMS.names, F.concat_ws(",", *faults).alias("faults"))
@@ -25,15 +29,14 @@ def quarantine_claims(
 ) -> tuple[DataFrame, DataFrame]:
     """Sort claims into ``status=quarantined`` and ``status=accepted``, and return those two.
 
-    Both folders are written in one pass, and together hold exactly the input.
+    The folders together hold exactly the input. Claims are judged once, and each folder is written
+    by itself, since a write into partitions would first sort all of a task's claims.
     """
-    status = F.when(F.col("faults") == "", "accepted").otherwise("quarantined")
-    judged = find_faults(claims, members).withColumn("status", status)
-    write_parquet(judged, path, partition_by=["status"])
-    stored = read_parquet(claims.sparkSession, path, judged.schema)
+    require_replaceable(claims.sparkSession, path)
+    judged = materialize(find_faults(claims, members), "judged-claims")
     return (
-        stored.where("status = 'quarantined'").drop("status"),
-        stored.where("status = 'accepted'").drop("status", "faults"),
+        stage(judged.where("faults <> ''"), f"{path}/status=quarantined"),
+        stage(judged.where("faults = ''"), f"{path}/status=accepted").drop("faults"),
     )
 
 
@@ -46,7 +49,7 @@ def _soundness() -> dict[str, Column]:
         "suplos": parse_integer(F.col("suplos").cast("string")).isin(0, 1),
     }
     return {
-        MEMBER: F.col("_registered"),
+        MEMBER: F.col(MEMBER).isNotNull() & F.col("_unknown").isNull(),
         YEAR: F.col(YEAR).isin(*codes.YEARS),
         **{name: F.col(name).isNull() | test for name, test in if_present.items()},
     }
