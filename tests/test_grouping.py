@@ -18,6 +18,7 @@ from wardcast.plans.sql_definitions import duckdb_sql
 QUERIES = [
     quality.vendor_repeat_billing,
     ingest.claim_features_table,
+    quality.category_vocabulary,
 ]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.codes import VOCABULARIES
+from wardcast.operators.grouping import by_key
 from wardcast.operators.ordering import number_rows
 from wardcast.schemas import MEMBER
 
@@ -15,9 +16,13 @@ def observed_categories(claims: DataFrame) -> DataFrame:
     of those, so the ranking does not assume that a column's categories fit one task.
     """
     columns = [vocabulary.column for vocabulary in VOCABULARIES]
-    cells = claims.select(MEMBER, F.posexplode(F.array(*columns)).alias("position", "category"))
-    counts = cells.groupBy("position", "category").agg(
-        F.count("*").alias("claim_count"), F.count_distinct(MEMBER).alias("member_count")
+
+    def count_per_member(rows: DataFrame) -> DataFrame:
+        cells = rows.select(MEMBER, F.posexplode(F.array(*columns)).alias("position", "category"))
+        return cells.groupBy(MEMBER, "position", "category").count()
+
+    counts = by_key(claims, [MEMBER], count_per_member).groupBy("position", "category").agg(
+        F.sum("count").alias("claim_count"), F.count(MEMBER).alias("member_count")
     )
     order = ["position", F.desc("claim_count"), F.asc_nulls_last("category")]
     numbered = number_rows(counts, order, "number")
