@@ -19,6 +19,7 @@ QUERIES = [
     quality.vendor_repeat_billing,
     ingest.claim_features_table,
     quality.category_vocabulary,
+    outcomes.member_month_panel,
 ]
 
 

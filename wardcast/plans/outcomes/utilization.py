@@ -7,6 +7,7 @@ from wardcast import codes
 from wardcast.functions.parsing import decode_buckets
 from wardcast.operators.assembly import all_known, attach_summaries, union_all
 from wardcast.operators.selection import top_per_key
+from wardcast.operators.grouping import by_key
 from wardcast.plans.features.claims import decode_claims
 from wardcast.plans.features.labels import DAYS, MATRIX_KEY_NAMES, build_spine
 from wardcast.plans.features.monthly_counts import DRUGS, LABS
@@ -31,13 +32,12 @@ def monthly_panel(tables: Tables) -> DataFrame:
     )
     dated = events.where(all_known(MEMBER_YEAR) & F.col("dsfs").isin(*codes.SERVICE_MONTHS))
     dated = dated.withColumn("month_no", decode_buckets(F.col("dsfs"), codes.SERVICE_MONTHS))
-    side_by_side = dated.groupBy(*MEMBER_YEAR).agg(
-        *[
-            F.expr(f"zeroifnull(sum(if(month_no = {month}, {source}, NULL))) AS {source}{month}")
-            for source in ("claim", DRUGS.source, LABS.source)
-            for month in MONTHS
-        ]
-    )
+    totals = [
+        F.expr(f"zeroifnull(sum(if(month_no = {month}, {source}, NULL))) AS {source}{month}")
+        for source in ("claim", DRUGS.source, LABS.source)
+        for month in MONTHS
+    ]
+    side_by_side = by_key(dated, MEMBER_YEAR, lambda rows: rows.groupBy(*MEMBER_YEAR).agg(*totals))
 
     def claims_in(last: int, span: int) -> str:
         return " + ".join(f"claim{month}" for month in MONTHS if last - span < month <= last)
