@@ -16,6 +16,7 @@ from wardcast.plans.quality import queries as quality
 from wardcast.plans.sql_definitions import duckdb_sql
 
 QUERIES = [
+    monitoring.feature_profile,
     quality.vendor_repeat_billing,
     ingest.claim_features_table,
     quality.category_vocabulary,
