@@ -19,6 +19,7 @@ QUERIES = [
     monitoring.feature_profile,
     quality.vendor_repeat_billing,
     ingest.claim_features_table,
+    features.model_inputs,
     quality.category_vocabulary,
     outcomes.member_month_panel,
 ]
