@@ -21,6 +21,7 @@ QUERIES = [
     ingest.claim_features_table,
     features.model_inputs,
     quality.category_vocabulary,
+    maintenance.claim_features_refresh,
     outcomes.member_month_panel,
 ]
 
