@@ -22,6 +22,7 @@ QUERIES = [
     features.model_inputs,
     quality.category_vocabulary,
     maintenance.claim_features_refresh,
+    features.feature_matrix,
     outcomes.member_month_panel,
 ]
 
