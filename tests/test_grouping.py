@@ -24,6 +24,7 @@ QUERIES = [
     maintenance.claim_features_refresh,
     features.feature_matrix,
     outcomes.member_month_panel,
+    maintenance.matrix_year_backfill,
 ]
 
 

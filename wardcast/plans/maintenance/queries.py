@@ -14,7 +14,7 @@ from wardcast.plans.maintenance import feed, late_claims, stored_matrix
 from wardcast.schemas import MEMBER_YEAR
 from wardcast.sources.keyed_table import KeyedTable
 from wardcast.sources.parquet import ParquetTables
-from wardcast.sources.workspace import scratch_path
+from wardcast.sources.workspace import materialize, scratch_path
 
 
 def claim_feed_upsert(
@@ -47,7 +47,8 @@ def matrix_year_backfill(
     tables = ParquetTables(spark, data_dir)
     path = f"{output_dir or scratch_path(spark, 'backfill')}/feature_matrix"
     stored_matrix.store_by_year(spark, tables, path)
-    claims = feed.with_late_claims(tables["claims"], feed.current_claims(tables["claim_feed"]))
+    late = materialize(feed.current_claims(tables["claim_feed"]), "late")
+    claims = feed.with_late_claims(tables["claims"], late)
     updated = ChainMap({"claims": claims}, tables)
     return layout.nest_matrix(stored_matrix.rebuild_year(updated, path, year))
 
