@@ -25,6 +25,7 @@ QUERIES = [
     features.feature_matrix,
     outcomes.member_month_panel,
     maintenance.matrix_year_backfill,
+    features.provider_year_features,
 ]
 
 
