@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import brute_force
@@ -14,7 +15,10 @@ from tests.support import assert_same_rows
 from wardcast.llm import exchange_clustering
 from wardcast.llm.class_language_model import ClassLanguageModel, ClassSettings
 from wardcast.llm.exchange_clustering import exchange_gains, log_likelihood
+from wardcast.llm.packing import PACKED_SETTINGS
 from wardcast.llm.vocabulary import END, endings
+from wardcast.session import using_settings
+from wardcast.sources import workspace
 
 PARTS = [part.split() for part in ("the a this", "cat dog hen fox owl", "sees hears bites likes")]
 SETTINGS = ClassSettings(classes=4, sweeps=3, ending_units=8, broadcast_words=20)
@@ -119,3 +123,29 @@ def test_the_unigram_figures_of_odd_rows_are_exact(spark, trained_on):
     figures = brute_force.unigram_figures(texts[:trained_on], texts)
     assert_same_rows(scores.select(range(5)), [(n, *row) for n, row in zip(ids, figures)])
     assert all(-np.inf < score < 0 for score in scores["score"].to_pylist())
+
+
+def test_packed_rows_are_stored_and_handed_over_a_few_megabytes_at_a_time(spark, tmp_path):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    def noise(_):
+        draw = np.random.default_rng(0)
+        yield from (pa.record_batch({"packed": [draw.bytes(200_000)]}) for _ in range(200))
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(noise, "packed binary")
+    with using_settings(spark, PACKED_SETTINGS):
+        rows.write.parquet(f"{tmp_path}/rows")
+        assert max(rows.mapInArrow(sizes, "size long").collect()).size < 5e6
+    (stored,) = tmp_path.glob("rows/part-*")
+    assert pq.read_metadata(stored).num_row_groups >= 5
+
+
+def test_only_the_model_and_its_scores_outlast_the_run(spark, tmp_path, monkeypatch):
+    docs, before = documents(spark, TEXTS), [spark.conf.get(key, None) for key in PACKED_SETTINGS]
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    scores = ClassLanguageModel.fit(docs, replace(QUICK, sweeps=0)).score(docs)
+    left = {folder.name.partition("-")[0] for folder in tmp_path.glob("wardcast-*/*")}
+    assert "words" in left and not left & {"codes", "contexts", "profiles"}
+    assert scores.count() == len(TEXTS)
+    assert [spark.conf.get(key, None) for key in PACKED_SETTINGS] == before

@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from wardcast.llm.batches import broadcast
 from wardcast.llm.contexts import Layout, count_contexts
 from wardcast.llm.exchange_clustering import cluster_units
+from wardcast.llm.packing import PACKED_SETTINGS
 from wardcast.llm.vocabulary import Vocabulary, read_tokens, tokenize
+from wardcast.session import using_settings
 from wardcast.sources.workspace import few_tasks, materialize_narrow
 
 DISCOUNT = 0.75
@@ -71,12 +73,17 @@ class ClassLanguageModel:
         cls, docs: DataFrame, settings: ClassSettings = ClassSettings()
     ) -> "ClassLanguageModel":
         """Learn from every whole ``text``, in two passes. Without rows, every token is unknown."""
+        with using_settings(docs.sparkSession, PACKED_SETTINGS):
+            return cls._learn(docs, settings)
+
+    @classmethod
+    def _learn(cls, docs: DataFrame, settings: ClassSettings) -> "ClassLanguageModel":
         vocabulary = Vocabulary.count(
             docs, settings.min_count, settings.ending_units, settings.broadcast_words
         )
         layout = Layout(vocabulary.unit_count, settings.shard_units)
-        contexts = count_contexts(docs, vocabulary, layout)
-        classes, bigrams = cluster_units(contexts, layout, settings.classes, settings.sweeps)
+        with count_contexts(docs, vocabulary, layout) as contexts:
+            classes, bigrams = cluster_units(contexts, layout, settings.classes, settings.sweeps)
 
         words = materialize_narrow(vocabulary.words.join(classes.hint("merge"), "unit"), "words")
         top = words.where(F.col("unit") <= settings.broadcast_words).drop("token")
@@ -142,4 +149,8 @@ class ClassLanguageModel:
 
         rare = self.words.where(F.col("unit") >= len(self.vocabulary.lexicon.value)).drop("unit")
         rare = rare.unionByName(self.vocabulary.scarce, allowMissingColumns=True)
-        return tokenize(docs, self.vocabulary, rare).mapInArrow(compute, schema)
+        with (
+            using_settings(docs.sparkSession, PACKED_SETTINGS),
+            tokenize(docs, self.vocabulary, rare) as tokens,
+        ):
+            return materialize_narrow(tokens.mapInArrow(compute, schema), "scores")

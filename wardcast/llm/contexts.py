@@ -6,6 +6,7 @@ Shards and blocks are of bounded size: a larger vocabulary makes more of them.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import islice
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.packing import PACKED, as_batches, by_key, pack, read_groups, run_starts, runs
 from wardcast.llm.vocabulary import Vocabulary, read_tokens, tokenize
-from wardcast.sources.workspace import few_tasks, materialize
+from wardcast.sources.workspace import few_tasks, temporary
 
 SIDES = 4
 AFTER, BEFORE, ITSELF, DOUBLED = range(SIDES)
@@ -53,6 +54,10 @@ class Layout:
         places, blocks = np.divmod(units, self.blocks)
         return (blocks * self.block_units + places) * SIDES
 
+    def units_of_slots(self, slots: np.ndarray) -> np.ndarray:
+        blocks, places = np.divmod(slots // SIDES, self.block_units)
+        return blocks + places * self.blocks
+
     def units_of_block(self, block: int) -> np.ndarray:
         return block + np.arange(self.block_units) * self.blocks
 
@@ -61,11 +66,12 @@ class Layout:
         return np.arange(first, min(first + self.shard_units, self.unit_count))
 
 
-def count_contexts(docs: DataFrame, vocabulary: Vocabulary, layout: Layout) -> DataFrame:
+@contextmanager
+def count_contexts(docs: DataFrame, vocabulary: Vocabulary, layout: Layout) -> Iterator[DataFrame]:
     """The neighbours of every unit in all texts, stored with their shard as the ``key``.
 
     A row packs the steps between its slots, how many distinct neighbours each slot has, their
-    places in the shard, and their counts.
+    places in the shard, and their counts. The rows last until the ``with`` statement ends.
     """
     parts = _parts_by_shard(vocabulary, layout)
     first_groups = np.cumsum(parts) - parts
@@ -109,10 +115,12 @@ def count_contexts(docs: DataFrame, vocabulary: Vocabulary, layout: Layout) -> D
                 yield shard, pack(steps, np.diff(bounds), places[own], counts[own])
 
     rare = vocabulary.words.where(F.col("unit") >= common).select("token", "unit")
-    tokens = tokenize(docs.select("text"), vocabulary, rare)
-    partial = tokens.mapInArrow(lambda batches: as_batches(count(batches)), PACKED)
-    merged = by_key(partial).mapInArrow(lambda batches: as_batches(merge(batches)), PACKED)
-    return materialize(merged, "contexts")
+    with ExitStack() as stored:
+        with tokenize(docs.select("text"), vocabulary, rare) as tokens:
+            partial = tokens.mapInArrow(lambda batches: as_batches(count(batches)), PACKED)
+            merged = by_key(partial).mapInArrow(lambda batches: as_batches(merge(batches)), PACKED)
+            contexts = stored.enter_context(temporary(merged, "contexts"))
+        yield contexts
 
 
 def _parts_by_shard(vocabulary: Vocabulary, layout: Layout) -> np.ndarray:

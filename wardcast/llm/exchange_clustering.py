@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.llm.contexts import AFTER, ITSELF, SIDES, Layout
 from wardcast.llm.packing import (
@@ -25,13 +26,15 @@ from wardcast.llm.packing import (
     runs,
     unpack,
 )
-from wardcast.sources.workspace import cached, few_tasks, materialize
+from wardcast.sources.workspace import few_tasks, materialize, temporary
 
 # Words that all move at once chase each other from class to class, so a third moves at a time.
 _TURNS_PER_SWEEP = 3
 # At a byte for each class, some tens of megabytes. A larger assignment is joined by a shuffle.
 _MAX_BROADCAST_UNITS = 1 << 25
 _UNITS_PER_STEP = 256
+# Among the rows of blocks, the key of those that hold a task's share of the class counts.
+_BIGRAMS = -1
 
 
 def cluster_units(
@@ -45,12 +48,12 @@ def cluster_units(
     exchange, turns = _Exchange(layout, class_count), sweeps * _TURNS_PER_SWEEP
     assignment, best = exchange.assign(contexts.limit(0)), None
     for turn in range(turns + 1):
-        with cached(exchange.profiles(contexts, assignment)) as profiles:
+        with temporary(exchange.profiles(contexts, assignment, turn), "profiles") as profiles:
             bigrams = exchange.class_bigrams(profiles)
             if best is None or log_likelihood(bigrams) > log_likelihood(best[1]):
                 best = assignment, bigrams
             if turn < turns:
-                assignment = exchange.assign(exchange.choices(profiles, bigrams, turn))
+                assignment = exchange.assign(exchange.choices(profiles, bigrams))
     return exchange.by_unit(best[0]), best[1]
 
 
@@ -120,76 +123,100 @@ class _Exchange:
 
         return assignment.mapInArrow(spread, "unit long, class long")
 
-    def profiles(self, contexts: DataFrame, assignment: DataFrame) -> DataFrame:
-        """For every block, the parts that sum to its units' neighbours by side and class."""
-        width = self.class_count
-        block_cells = self.layout.block_units * SIDES * width
+    def profiles(self, contexts: DataFrame, assignment: DataFrame, turn: int) -> DataFrame:
+        """A row for every block, and for every task one of ``_BIGRAMS``.
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-            for batch in batches:
-                for packed, assigned in zip(batch["packed"], batch["classes"]):
-                    (steps, sizes, places, counts), (classes,) = unpack(packed), unpack(assigned)
-                    lines = np.repeat(np.arange(len(sizes)) * width, sizes)
-                    totals = np.bincount(lines + classes[places], counts)
-                    filled = np.flatnonzero(totals > 0)
-                    cells = np.cumsum(steps)[filled // width] * width + filled % width
-                    for block, run in runs(cells // block_cells):
-                        gaps = np.diff(cells[run], prepend=block * block_cells)
-                        yield block, pack(gaps, totals[filled[run]])
+        A block's row packs the places and classes of its units that occur, which of those may move
+        in this turn, and the movers' neighbours by side and class.
+        """
+        width = self.class_count
 
-        small = self.layout.unit_count <= _MAX_BROADCAST_UNITS
-        classes = assignment.withColumnRenamed("packed", "classes")
-        joined = few_tasks(contexts).join(classes.hint("broadcast" if small else "merge"), "key")
-        return by_key(joined.mapInArrow(lambda batches: as_batches(count(batches)), PACKED))
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+            bigrams = np.zeros(width * width)
+            for block, sides in self._read_blocks(batches):
+                places, classes = np.nonzero(sides[:, ITSELF] > 0)
+                cells = classes[:, None] * width + np.arange(width)
+                bigrams += np.bincount(cells.ravel(), sides[places, AFTER].ravel(), len(bigrams))
+                movers = np.flatnonzero(_is_due(self.layout.units_of_block(block)[places], turn))
+                counts = sides[places[movers]].ravel()
+                filled = np.flatnonzero(counts > 0)
+                gaps = np.diff(filled, prepend=0)
+                yield block, pack(places, classes, movers, gaps, counts[filled])
+            yield _BIGRAMS, pack(bigrams)
+
+        parts = self._parts_by_block(contexts, assignment, turn)
+        return parts.mapInArrow(lambda batches: as_batches(add_up(batches)), PACKED)
 
     def class_bigrams(self, profiles: DataFrame) -> np.ndarray:
         """How often a token of the line's class is followed by one of the column's class."""
-        width = self.class_count
+        counts = np.zeros(self.class_count**2)
+        for packed in few_tasks(profiles.where(F.col("key") == _BIGRAMS)).toArrow()["packed"]:
+            counts += unpack(packed)[0]
+        return counts.reshape(self.class_count, self.class_count)
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(width * width)
-            for _, sides in self._read_blocks(batches):
-                cells = sides[:, ITSELF].argmax(axis=1)[:, None] * width + np.arange(width)
-                totals += np.bincount(cells.ravel(), sides[:, AFTER].ravel(), len(totals))
-            cells = np.flatnonzero(totals)
-            yield pa.record_batch({"cell": cells, "n": totals[cells]})
-
-        partial = profiles.mapInArrow(count, "cell long, n double")
-        cells = few_tasks(partial.groupBy("cell").sum("n")).toArrow()
-        counts = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), width * width)
-        return counts.reshape(width, width).astype(float)
-
-    def choices(self, profiles: DataFrame, bigrams: np.ndarray, turn: int) -> DataFrame:
+    def choices(self, profiles: DataFrame, bigrams: np.ndarray) -> DataFrame:
         """The class of each unit that occurs: a better one if it is its turn, or else its own."""
         rounding_noise = 1e-13 * _n_log_n(bigrams.sum())
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-            for units, sides in self._read_blocks(batches):
-                classes, occurs = sides[:, ITSELF].argmax(axis=1), sides[:, ITSELF].any(axis=1)
-                is_due = ((units * 0x9E3779B1 >> 16) - turn) % _TURNS_PER_SWEEP == 0
-                movers = np.flatnonzero(occurs & is_due & (units > 0))
+            for block, ((places, classes, movers, gaps, counts),) in read_groups(batches):
+                sides = np.zeros((len(movers), SIDES, self.class_count))
+                sides.put(np.cumsum(gaps), counts)
                 for first in range(0, len(movers), _UNITS_PER_STEP):
-                    some = movers[first : first + _UNITS_PER_STEP]
-                    after, before, _, doubled = sides[some].swapaxes(0, 1)
+                    step = slice(first, first + _UNITS_PER_STEP)
+                    some, (after, before, _, doubled) = movers[step], sides[step].swapaxes(0, 1)
                     gains = exchange_gains(bigrams, classes[some], after, before, doubled.sum(1))
                     is_better = gains[:, 1:].max(axis=1) > rounding_noise
                     classes[some[is_better]] = 1 + gains[is_better, 1:].argmax(axis=1)
-                shards, places = np.divmod(units[occurs], self.layout.shard_units)
-                chosen = classes[occurs]
+                units = self.layout.units_of_block(block)[places]
+                shards, places = np.divmod(units, self.layout.shard_units)
                 for shard, run in runs(shards):
-                    yield shard, pack(places[run], chosen[run])
+                    yield shard, pack(places[run], classes[run])
+
+        blocks = few_tasks(profiles.where(F.col("key") != _BIGRAMS))
+        return blocks.mapInArrow(lambda batches: as_batches(choose(batches)), PACKED)
 
-        return profiles.mapInArrow(lambda batches: as_batches(choose(batches)), PACKED)
+    def _parts_by_block(self, contexts: DataFrame, assignment: DataFrame, turn: int) -> DataFrame:
+        """For every block, the parts that sum to its units' neighbours by side and class.
 
-    def _read_blocks(
-        self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each block's units, and their counts by unit, side and class."""
+        Units that do not move in this turn get only the sides that the class counts need.
+        """
+        width = self.class_count
+        block_slots = self.layout.block_units * SIDES
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+            for batch in batches:
+                for packed, assigned in zip(batch["packed"], batch["classes"]):
+                    (steps, sizes, places, counts), (classes,) = unpack(packed), unpack(assigned)
+                    slots, bounds = np.cumsum(steps), np.r_[0, np.cumsum(sizes)]
+                    is_needed = _is_due(self.layout.units_of_slots(slots), turn)
+                    is_needed |= np.isin(slots % SIDES, (AFTER, ITSELF))
+                    for block, run in runs(slots // block_slots):
+                        own, size = slice(bounds[run.start], bounds[run.stop]), len(slots[run])
+                        lines = np.repeat(np.arange(size) * width, sizes[run])
+                        sums = np.bincount(lines + classes[places[own]], counts[own], size * width)
+                        filled = np.flatnonzero((sums.reshape(size, -1) > 0) & is_needed[run, None])
+                        shifts = (slots[run] - block * block_slots - np.arange(size)) * width
+                        cells = filled + shifts[filled // width]
+                        yield block, pack(np.diff(cells, prepend=0), sums[filled])
+
+        small = self.layout.unit_count <= _MAX_BROADCAST_UNITS
+        classes = assignment.withColumnRenamed("packed", "classes")
+        joined = few_tasks(contexts).join(classes.hint("broadcast" if small else "merge"), "key")
+        return by_key(joined.mapInArrow(lambda batches: as_batches(count(batches)), PACKED))
+
+    def _read_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each block with its counts by unit, side and class."""
         for block, parts in read_groups(batches):
-            totals = np.zeros(self.layout.block_units * SIDES * self.class_count)
+            totals = np.zeros(self.layout.block_units * SIDES * self.class_count, np.int64)
             for gaps, counts in parts:
-                totals[np.cumsum(gaps)] += counts
-            yield self.layout.units_of_block(block), totals.reshape(-1, SIDES, self.class_count)
+                np.add.at(totals, np.cumsum(gaps), counts)
+            yield block, totals.reshape(-1, SIDES, self.class_count)
+
+
+def _is_due(units: np.ndarray, turn: int) -> np.ndarray:
+    """Whether each unit may move in a turn. The end of a text never does."""
+    return (((units * 0x9E3779B1 >> 16) - turn) % _TURNS_PER_SWEEP == 0) & (units > 0)
 
 
 def _side_gains(

@@ -5,6 +5,7 @@ of any size. The commonest tokens are also broadcast, so that only rare ones nee
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from wardcast.llm.batches import as_lists, last_bytes, map_texts, slices, split_words
 from wardcast.llm.packing import pack, unpack
 from wardcast.operators.ordering import number_rows
-from wardcast.sources.workspace import few_tasks, materialize, materialize_narrow
+from wardcast.sources.workspace import few_tasks, materialize_narrow, temporary
 
 END = ""
 """The token that ends a text. No word can equal it."""
@@ -110,10 +111,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize_narrow(partial.groupBy("token").agg(F.sum("n").alias("n")), "tokens")
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary, table: DataFrame) -> DataFrame:
+@contextmanager
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, table: DataFrame) -> Iterator[DataFrame]:
     """One row for each slice of whole texts, with what a table by ``token`` says of its rare words.
 
-    A null text is an empty one, and has only its end.
+    A null text is an empty one, and has only its end. The rows last until the block ends.
     """
     lexicon, ending_units = vocabulary.lexicon, vocabulary.ending_units
     carried = [StructField(f.name, ArrayType(f.dataType)) for f in docs.drop("text").schema]
@@ -135,12 +137,12 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, table: DataFrame) -> DataF
             yield from (encode(batch[part]) for part in slices(batch["text"], SLICE_BYTES))
 
     coded = docs.mapInArrow(encode_all, schema).withColumn("row", F.monotonically_increasing_id())
-    coded = materialize(coded, "codes")
-    rare = coded.select("row", F.posexplode("rare").alias("place", "token"))
-    facts = F.collect_list(F.struct("place", *table.drop("token").columns)).alias("found")
-    found = rare.join(table, "token").groupBy("row").agg(facts)
-    joined = coded.drop("rare").join(found.hint("merge"), "row", "left").drop("row")
-    return few_tasks(joined.withColumn("found", F.coalesce("found", F.array())))
+    with temporary(coded, "codes") as coded:
+        rare = coded.select("row", F.posexplode("rare").alias("place", "token"))
+        facts = F.collect_list(F.struct("place", *table.drop("token").columns)).alias("found")
+        found = rare.join(table, "token").groupBy("row").agg(facts)
+        joined = coded.drop("rare").join(found.hint("merge"), "row", "left").drop("row")
+        yield few_tasks(joined.withColumn("found", F.coalesce("found", F.array())))
 
 
 def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
