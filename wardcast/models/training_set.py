@@ -35,14 +35,18 @@ def to_vector(features: Column | str = "features") -> Column:
 
 def prepare_training_set(examples: DataFrame) -> DataFrame:
     """Stored examples as checkpointed ``label`` and vector columns, for an MLlib estimator."""
-    size = examples.count()
-    if not size:
-        raise ValueError("there are no labelled rows to fit a model on")
+    size = _required_size(examples)
     content = examples.select("label", single_precision())
     arranged = arrange_by_content(content, task_count(size))
     return checkpoint(arranged.select("label", to_vector()))
 
 
+def training_vectors(examples: DataFrame) -> DataFrame:
+    """The same columns without a shuffle or a copy, for an estimator that only sums the rows."""
+    _required_size(examples)
+    return examples.select("label", to_vector())
+
+
 def arrange_by_content(rows: DataFrame, tasks: int) -> DataFrame:
     """Place rows, and give each a random 64-bit ``draw``, by nothing but their values.
 
@@ -68,3 +72,9 @@ def task_count(
     MLlib draws its random numbers by partition, so the cluster's size must play no part.
     """
     return max(1, min(_USUAL_TASKS, math.ceil(size / min_rows)), size // max_rows)
+
+
+def _required_size(examples: DataFrame) -> int:
+    if not (size := examples.count()):
+        raise ValueError("there are no labelled rows to fit a model on")
+    return size

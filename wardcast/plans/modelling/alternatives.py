@@ -16,7 +16,13 @@ from wardcast.functions.sampling import DEFAULT_SEED
 from wardcast.models.boosting import BoostingSettings
 from wardcast.models.clustering import assign_segments
 from wardcast.models.poisson import fit_poisson
-from wardcast.models.training_set import VECTOR, prepare_training_set, single_precision, to_vector
+from wardcast.models.training_set import (
+    VECTOR,
+    prepare_training_set,
+    single_precision,
+    to_vector,
+    training_vectors,
+)
 from wardcast.plans.features.labels import DAYS, MATRIX_KEYS, is_labelled
 from wardcast.plans.features.layout import MODEL_FEATURES
 from wardcast.plans.modelling.training import (
@@ -126,7 +132,9 @@ def care_segments(matrix: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED
 
 
 def _fit_mllib(regressor: Regressor, examples: DataFrame, features: Column) -> Predictor:
-    training = prepare_training_set(examples.withColumn("features", features))
+    # Only random draws depend on where the rows lie.
+    prepare = prepare_training_set if regressor.hasParam("seed") else training_vectors
+    training = prepare(examples.withColumn("features", features))
     model = regressor.setFeaturesCol(VECTOR).fit(training)
 
     def predict(rows: DataFrame, output: str) -> DataFrame:
