@@ -3,8 +3,15 @@
 import pytest
 
 from tests.support import assert_same_rows, physical_plan
+from wardcast.functions.encoding import Vocabulary
 from wardcast.operators import grouping
-from wardcast.operators.summaries import DistinctCount, RowCount, Statistics, summarize
+from wardcast.operators.summaries import (
+    CategoryCounts,
+    DistinctCount,
+    RowCount,
+    Statistics,
+    summarize,
+)
 from wardcast.plans.features.claims import summarize_claims
 from wardcast.sources.parquet import ParquetTables
 
@@ -39,3 +46,21 @@ def test_hot_null_and_rare_keys_keep_their_summaries(spark, monkeypatch, dtype):
     summary = summarize(events, ["key"], SPECS)
     assert summary.dtypes == expected.dtypes
     assert_same_rows(summary, expected)
+
+
+@pytest.mark.parametrize(("columns", "left_over"), [(4, 0), (11, 1)])
+def test_slots_move_in_one_number_while_they_fit(spark, monkeypatch, capsys, columns, left_over):
+    values = [f"string((id + {n}) % 33) AS c{n}" for n in range(columns)]
+    events, slots = spark.range(33).selectExpr("id", *values), tuple(map(str, range(32)))
+    specs = [CategoryCounts(Vocabulary(f"c{n}", f"c{n}_", slots)) for n in range(columns)]
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr(type(events), "sample", lambda rows, *_: rows.limit(0))
+    summary = summarize(events, ["id"], [DistinctCount("kinds", "c0"), *specs])
+    summary.explain("formatted")
+    moved = capsys.readouterr().out.partition(") Exchange\n")[2].splitlines()[0]
+    assert (moved.count("_slots#"), moved.count("_slot#")) == (1, left_over)
+    expected = [
+        (row, 1, *[int((row + n) % 33 == slot) for n in range(columns) for slot in range(32)])
+        for row in range(33)
+    ]
+    assert_same_rows(summary, expected)
