@@ -8,6 +8,7 @@ from wardcast.functions.aggregates import count_where, rmse
 from wardcast.functions.encoding import array_sum, name_at
 from wardcast.models.attribution import effect_curves, with_contributions
 from wardcast.models.boosting import BoostedModel, BoostingSettings
+from wardcast.models.training_set import single_precision
 from wardcast.operators.assembly import union_all
 from wardcast.operators.ordering import number_rows
 from wardcast.plans.features.members import MEMBER_FEATURES
@@ -88,7 +89,8 @@ def errors_by_subgroup(examples: DataFrame, settings: BoostingSettings = SHORT_M
 
 def backtest_deciles(examples: DataFrame, settings: BoostingSettings = SHORT_MODEL) -> DataFrame:
     """Fit on the first year, and compare predicted with actual use by decile of the second."""
-    rows = materialize(examples, "examples")
+    # Stored as the model reads them, which spares each later pass the conversion of every value.
+    rows = materialize(examples.withColumn("features", single_precision()), "examples")
     past, ahead = (rows.where(F.col("year_mm") == year) for year in TRAINING_YEARS)
     predicted = fit_model(past, settings).predict(ahead)
     # Equal predictions are ordered by a hash of the id, which knows nothing of the label.
